@@ -68,12 +68,12 @@ def frequent_profiles(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     groups = profiles.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("all_rows")
     )
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("all_rows").alias("all_rows"))
-    candidates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "all_rows")
-    threshold = F.col("all_rows") * min_share
-    counted = (
-        profiles.join(F.broadcast(candidates.where(F.col("count") >= threshold)), "item")
-        .groupBy(*PROFILE_COLUMNS, "all_rows")
-        .agg(F.count("*").alias("approx_rows"))
+    # Grouped by a constant because Spark cannot combine sketches in a task that has none.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("all_rows").alias("all_rows")
     )
-    return counted.where(F.col("approx_rows") >= threshold).drop("all_rows")
+    is_frequent = F.col("count") / F.col("all_rows") >= min_share
+    candidates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "all_rows")
+    shortlist = F.broadcast(candidates.where(is_frequent).drop("count"))
+    counted = profiles.join(shortlist, "item").groupBy(*PROFILE_COLUMNS, "all_rows").count()
+    return counted.where(is_frequent).select(*PROFILE_COLUMNS, F.col("count").alias("approx_rows"))

@@ -40,7 +40,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_bronze(spark, data_dir)
     build_silver(lake)
     gold.write_statistics(lake, lake.silver.read())
-    return suites.check_layers(lake)
+    return suites.layer_verdicts(suites.check_all(lake))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

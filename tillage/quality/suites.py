@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from tillage.schemas import PURCHASE, PURCHASE_COLUMNS
 from tillage.storage.lake import Lake
 from tillage.storage.table import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 # The fewest rows that bronze and silver may have.
 MIN_ROWS = 100000
 
@@ -56,21 +58,23 @@ def check_gold(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, outcomes)
 
 
-def check_layers(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
+def check_all(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The outcomes of all three suites, each with its `layer`."""
+    suites = (check_bronze(lake, min_rows), check_silver(lake, min_rows), check_gold(lake))
+    outcomes = (outcome.select(F.lit(layer).alias("layer"), "*") for layer, outcome in zip(LAYERS, suites))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outcomes)
+
+
+def layer_verdicts(outcomes: DataFrame) -> DataFrame:
     """One row per layer with its number of failed checks. `first_failure` marks where to start looking."""
-    suites = {"bronze": check_bronze(lake, min_rows), "silver": check_silver(lake, min_rows), "gold": check_gold(lake)}
-    outcomes = (
-        outcome.select(F.lit(layer).alias("layer"), F.lit(depth).alias("depth"), "passed")
-        for depth, (layer, outcome) in enumerate(suites.items())
-    )
-    layers = reduce(DataFrame.union, outcomes).groupBy("layer", "depth")
-    summary = layers.agg(
+    layers = outcomes.groupBy("layer").agg(
         F.count("*").cast("int").alias("checks"),
         F.count_if(~F.col("passed")).cast("int").alias("failed_checks"),
         F.bool_and("passed").alias("passed"),
     )
-    failures_so_far = F.count_if(~F.col("passed")).over(Window.orderBy("depth"))
-    return summary.withColumn("first_failure", ~F.col("passed") & (failures_so_far == 1)).drop("depth")
+    in_order = Window.orderBy(F.array_position(F.lit(list(LAYERS)), F.col("layer")))
+    failures_so_far = F.count_if(~F.col("passed")).over(in_order)
+    return layers.withColumn("first_failure", ~F.col("passed") & (failures_so_far == 1))
 
 
 def _purchase_types() -> list[checks.Check]:
