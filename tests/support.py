@@ -1,12 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillage import schemas
@@ -29,6 +32,17 @@ _DUCKDB_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def failing(owner, name):
+    """Make a step fail within the block, and require that the failure comes through."""
+    with mock.patch.object(owner, name, side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
 def purchase(age=40, income=50000.0, education="master", amount=10.0, day=date(2024, 3, 15), category="food"):
     """A valid purchase, but for the values given."""
     return (age, income, education, amount, day, category)

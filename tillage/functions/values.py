@@ -40,6 +40,11 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def canonical_number(name: str) -> Column:
+    """The number with one bit pattern for zero and one for NaN, for keys that are compared byte by byte."""
+    return F.nanvl(F.col(name) + 0.0, F.lit(float("nan")))
+
+
 def same_values(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:
     """A join condition on `names` under which null equals null, as it does in grouping."""
     return all_of(left[name].eqNullSafe(right[name]) for name in names)

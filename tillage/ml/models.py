@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor, RegressionModel, Regressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+    RegressionModel,
+    Regressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +32,9 @@ log = logging.getLogger(__name__)
 # While it trains, MLlib keeps about a kilobyte per row for a hundred trees.
 _ROWS_PER_TRAINING_TASK = 500_000
 
+_FILE_NAME = "model.json"
+_REGRESSORS = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel, LinearRegressionModel)}
+
 
 @dataclass(frozen=True, order=True)
 class ForestSize:
@@ -33,27 +46,39 @@ class ForestSize:
 
 @dataclass(frozen=True)
 class AmountModel:
-    """An encoding and the regressor behind it. Without training rows there is no regressor."""
+    """An encoding and the regressor behind it. Without training rows there is no regressor.
+
+    Predictions are held within `amount_range` if there is one.
+    """
 
     encoding: FeatureEncoding
     regressor: RegressionModel | None
+    amount_range: Sequence[float] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AmountModel:
         """The model saved in the folder `path`."""
-        stages = PipelineModel.read().session(spark).load(f"{path}/regressor").stages
-        return cls(FeatureEncoding.load(spark, f"{path}/encoding"), stages[0] if stages else None)
+        saved = json.loads(Folder(spark, path).read_text(_FILE_NAME))
+        regressor = _REGRESSORS[saved["kind"]].read().session(spark).load(f"{path}/regressor") if saved["kind"] else None
+        return cls(FeatureEncoding.load(spark, f"{path}/encoding"), regressor, saved["amount_range"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model in the folder `path`, which must not hold one yet."""
         self.encoding.save(spark, f"{path}/encoding")
-        PipelineModel([self.regressor] if self.regressor else []).write().session(spark).save(f"{path}/regressor")
+        if self.regressor:
+            self.regressor.write().session(spark).save(f"{path}/regressor")
+        saved = {"kind": self.regressor and type(self.regressor).__name__, "amount_range": self.amount_range}
+        Folder(spark, path).create_text(_FILE_NAME, json.dumps(saved))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows with usable inputs. It is null if there is no regressor."""
         if self.regressor is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        return self.regressor.transform(self.encoding.transform(rows)).drop(FEATURES)
+        predicted = self.regressor.transform(self.encoding.transform(rows)).drop(FEATURES)
+        if self.amount_range is None:
+            return predicted
+        lowest, highest = map(F.lit, self.amount_range)
+        return predicted.withColumn("prediction", F.least(highest, F.greatest(lowest, "prediction")))
 
 
 def fit_forest(train: DataFrame, encoding: FeatureEncoding, size: ForestSize = ForestSize(), seed: int = SEED) -> AmountModel:
@@ -96,7 +121,7 @@ def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
 
 
 def _fit_trees(regressor: Regressor, train: DataFrame, encoding: FeatureEncoding) -> AmountModel:
-    count = train.count()
+    count, *amount_range = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
     if not count:
         log.warning("there are no rows to train on")
         return AmountModel(encoding, None)
@@ -106,4 +131,4 @@ def _fit_trees(regressor: Regressor, train: DataFrame, encoding: FeatureEncoding
     order = dict.fromkeys([CATEGORICAL_FEATURES[0], *NUMERIC_FEATURES[::-1], *PURCHASE_COLUMNS])
     arranged = train.repartition(tasks, *PURCHASE_COLUMNS).sortWithinPartitions(*order)
     log.info("training %s on %d rows in %d tasks", type(regressor).__name__, count, tasks)
-    return AmountModel(encoding, regressor.fit(encoding.transform(arranged)))
+    return AmountModel(encoding, regressor.fit(encoding.transform(arranged)), amount_range)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import buyer_bands, month_parts
-from tillage.functions.values import empty_as_null, is_finite
+from tillage.functions.values import canonical_number, empty_as_null, is_finite
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
 
@@ -26,6 +26,13 @@ def finite_purchases(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("income") & is_finite("purchase_amount"))
 
 
+def drop_repeats(purchases: DataFrame) -> DataFrame:
+    """Each purchase once, where null equals null, NaN equals NaN and 0.0 equals -0.0."""
+    if purchases.isStreaming:
+        purchases = purchases.withColumns({name: canonical_number(name) for name in ("income", "purchase_amount")})
+    return purchases.dropDuplicates()
+
+
 def enrich(purchases: DataFrame) -> DataFrame:
     """Add the purchase's year and month and the buyer's income band and age group."""
     return purchases.withColumns({**month_parts(), **buyer_bands()})
@@ -37,7 +44,7 @@ def clean(rows: DataFrame) -> DataFrame:
     Copies are merged within each task before the one shuffle, so no purchase is a hot key however
     often it is repeated.
     """
-    return enrich(valid_purchases(rows).dropDuplicates())
+    return enrich(drop_repeats(valid_purchases(rows)))
 
 
 def clean_finite(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.operators.aggregates import totals
-from tillage.operators.cleaning import valid_purchases
+from tillage.operators.cleaning import drop_repeats, valid_purchases
 from tillage.session import run_together
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress, Table
@@ -69,7 +69,7 @@ def track_sliding_revenue(lake: Lake, feed: DataFrame, every: str | None = None)
     Lateness is judged by a row's own dates and not by a watermark, so the order of the stream does
     not matter and nothing is dropped unseen.
     """
-    timely = valid_purchases(feed.where(rules.arrived_on_time())).dropDuplicates().withColumn("on_time", F.lit(True))
+    timely = drop_repeats(valid_purchases(feed.where(rules.arrived_on_time()))).withColumn("on_time", F.lit(True))
     untimely = feed.where(~rules.arrived_on_time()).withColumn("on_time", F.lit(False))
 
     def sink(rows: DataFrame, progress: Progress) -> None:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillage.operators.merge import insert_missing
-from tillage.session import cached, is_local
+from tillage.session import cached, is_local, setting
 from tillage.storage.compaction import compact
 from tillage.storage.table import Progress, Table
 from tillage.storage.vacuum import vacuum
@@ -56,11 +56,15 @@ def run_stream(rows: DataFrame, checkpoint: str, sink: Sink, every: str | None =
     """
 
     def deliver(increment: DataFrame, number: int) -> None:
-        stream_id = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        session = increment.sparkSession
+        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(increment):
             # Counting commits the stream's state once, whether the sink reads the rows often or not at all.
             log.info("increment %d of %s has %d rows", number, checkpoint, increment.count())
-            sink(increment, Progress(stream_id, number))
+            # Spark turns adaptive execution off for a stream with state. The sink's batch jobs need
+            # it to size their files and to split skewed partitions.
+            with setting(session, "spark.sql.adaptive.enabled", "true"):
+                sink(increment, Progress(stream_id, number))
 
     writer = rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
