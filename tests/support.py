@@ -43,6 +43,17 @@ def failing(owner, name):
         yield
 
 
+@contextmanager
+def setting(spark, key, value):
+    """Change one SQL setting for the block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def purchase(age=40, income=50000.0, education="master", amount=10.0, day=date(2024, 3, 15), category="food"):
     """A valid purchase, but for the values given."""
     return (age, income, education, amount, day, category)

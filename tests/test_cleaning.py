@@ -47,7 +47,7 @@ def test_what_counts_as_the_same_purchase(spark):
 
 
 def test_parquet_statistics_hide_no_valid_row(spark, tmp_path):
-    rows = [purchase(income=NAN), purchase(income=-1.0), purchase(amount=NAN), purchase(amount=-1.0), purchase(amount=-0.0)]
+    rows = [purchase(income=NAN), purchase(income=-1.0), *(purchase(amount=amount) for amount in (NAN, -1.0, -0.0))]
     write_parquet(tmp_path / "rows.parquet", rows, PURCHASE, row_group_size=2)
     assert clean(read_declared(spark, str(tmp_path / "rows.parquet"), PURCHASE)).count() == 3
 

@@ -1,6 +1,6 @@
 """The batch jobs can be repeated, stopped and resumed without losing or doubling a row."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -113,6 +113,14 @@ def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake
         assert_same_rows(lake.silver.read(), clean(history.union(arrivals)))
 
 
+def test_a_merge_finds_stored_rows_on_many_scattered_days(spark, lake):
+    days = [date(1, 1, 1), *(date(2020, 1, 1) + timedelta(days=step**2) for step in range(30)), date(9999, 12, 31)]
+    rows = [purchase(day=day) for day in days]
+    for load in (rows[::2], rows[:5], rows):
+        silver.merge_into_silver(lake, purchases(spark, *load))
+    assert_same_rows(lake.silver.read().select(*PURCHASE_COLUMNS), rows)
+
+
 def test_undated_and_unlabelled_rows_are_merged_once(spark, lake):
     sparse = purchases(spark, purchase(income=NAN, education=None, day=None, category=""))
     for _ in range(2):

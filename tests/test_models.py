@@ -11,7 +11,17 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, failing, feed, purchase, purchases, record, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    failing,
+    feed,
+    final_plan,
+    purchase,
+    purchases,
+    record,
+    run_sql,
+    write_tables,
+)
 from tillage.ml import dataset, evaluation, queries, scoring, training
 from tillage.ml.encoding import FeatureEncoding, TooManyLabelsError
 from tillage.ml.models import ForestSize, fit_forest
@@ -69,7 +79,8 @@ def test_the_split_holds_out_a_fifth_of_every_group(spark, medium_dir):
     expected = run_sql(f"SELECT {', '.join(PURCHASE_COLUMNS)} FROM {MODEL_ROWS}", medium_dir).fetchall()
     assert_same_rows(split.drop("data_split"), expected)
     for key in (F.lit("all"), "product_category", "education", F.year("purchase_date")):
-        for _, count, held_out in split.groupBy(key).agg(F.count("*"), F.expr("count_if(data_split = 'test')")).collect():
+        groups = split.groupBy(key).agg(F.count("*"), F.expr("count_if(data_split = 'test')"))
+        for _, count, held_out in groups.collect():
             assert abs(held_out - 0.2 * count) <= 2 * math.sqrt(count) + 1
 
 
@@ -91,12 +102,13 @@ def test_the_encoding_equals_the_stock_pipeline(data):
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(inputCols=[*blocks, *dataset.NUMERIC_FEATURES], outputCol="stock"),
     ]
-    both = data.encoding.transform(Pipeline(stages=stages).fit(data.rows).transform(data.rows))
-    assert all(row.features == row.stock for row in both.collect())
+    stock = Pipeline(stages=stages).fit(data.rows).transform(data.rows)
+    for encoder in (data.encoding, data.encoding.to_pipeline_model(data.rows)):
+        assert all(row.features == row.stock for row in encoder.transform(stock).collect())
 
 
 def test_last_unseen_and_only_labels_have_no_slot(spark):
-    learned = [purchase(category="b", amount=1.0), purchase(category="b"), purchase(category="c"), purchase(category="a")]
+    learned = [purchase(category="b", amount=1.0), *(purchase(category=label) for label in "bca")]
     encoding = FeatureEncoding.fit(clean(purchases(spark, *learned)))
     encoded = encoding.transform(clean(purchases(spark, *(purchase(category=label) for label in "abcz"))))
     vectors = {row.product_category: row.features.toArray().tolist() for row in encoded.collect()}
@@ -152,7 +164,8 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(data, model):
 
 def test_errors_agree_with_the_stock_evaluator_and_with_pandas(data, model):
     predicted = model.predict(data.test)
-    assert evaluation.overall_rmse(predicted) == pytest.approx(RegressionEvaluator(labelCol=dataset.TARGET).evaluate(predicted))
+    stock = RegressionEvaluator(labelCol=dataset.TARGET).evaluate(predicted)
+    assert evaluation.overall_rmse(predicted) == pytest.approx(stock)
     rows = data.with_predictions(model)
     expected = []
     for segment, own in rows.toPandas().groupby(SEGMENT):
@@ -191,7 +204,8 @@ def test_the_gold_job_returns_its_tables_and_a_useful_error(spark, small_dir, ba
 def test_a_tracked_run_adds_three_entries_under_a_new_id(spark, small_dir, data, bar):
     (run,) = queries.forest_training_run(spark, small_dir).collect()
     entries, run_ids = run_sql("SELECT count(*), list(run_id) FROM tracking_log", small_dir).fetchone()
-    assert (run.experiment, run.num_trees, run.max_depth, run.log_entries) == ("customer_analysis", 100, 10, entries + 3)
+    assert (run.experiment, run.num_trees, run.max_depth) == ("customer_analysis", 100, 10)
+    assert run.log_entries == entries + 3
     assert (run.model_rows, run.train_rows, run.test_rows) == (data.rows.count(), data.train.count(), data.test.count())
     assert run.run_id not in run_ids
     assert 0 < run.rmse < bar
@@ -200,7 +214,8 @@ def test_a_tracked_run_adds_three_entries_under_a_new_id(spark, small_dir, data,
 def test_new_ids_are_unused_even_beside_the_largest_id(spark, lake):
     runs = RunLog(lake)
     taken = [-(2**63), 1, 2, 4, 2**63 - 1]
-    runs.table.overwrite(small_frame(spark, [(n, n, None, "tag", "x", "", datetime(2024, 1, 1)) for n in taken], RUN_LOG))
+    entries = [(number, number, None, "tag", "x", "", datetime(2024, 1, 1)) for number in taken]
+    runs.table.overwrite(small_frame(spark, entries, RUN_LOG))
     run_ids = runs.record(Run({"a": 1, "b": 2}, {"rmse": 1.0}), Run({"a": 1}, {}))
     assert len({*run_ids, *taken}) == 7
     assert runs.table.read().select("entry_id").distinct().count() == 9
@@ -245,8 +260,8 @@ def test_tuning_logs_every_candidate_and_tests_and_saves_the_best(lake, data, ba
 def test_tuning_ties_go_to_the_smallest_forest(spark, tmp_path):
     rows = [purchase(age=age, amount=8.0) for age in range(18, 100)]
     report = queries.forest_tuning(spark, write_tables(tmp_path, customer_purchases=rows))
-    expected = [(20, 5, 82, 0.0, True, 0.0)] + [(*size, 82, 0.0, False, None) for size in ((20, 10), (100, 5), (100, 10))]
-    assert_same_rows(report, expected)
+    losers = [(*size, 82, 0.0, False, None) for size in ((20, 10), (100, 5), (100, 10))]
+    assert_same_rows(report, [(20, 5, 82, 0.0, True, 0.0), *losers])
 
 
 def test_the_backtest_beats_the_category_means(spark, small_dir, data, bar):
@@ -280,9 +295,19 @@ def test_bad_requests_get_a_status_and_batch_and_stream_agree(spark, awkward_dir
     assert_same_rows(stream_score_requests(spark, awkward_dir), scored)
 
 
-def test_scoring_shuffles_nothing(spark, small_dir, model):
-    scored = scoring.score(REQUESTS.read(spark, small_dir), model)
-    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+def test_predicting_shuffles_no_row_with_or_without_the_lookup(data, model):
+    looked_up, walked = model.predict(data.rows), model.predict(data.rows, max_lookup_bytes=0)
+    assert_same_rows(looked_up, walked, tolerance=0)
+    assert "Exchange" not in final_plan(walked)
+    rows_side, cells_side = final_plan(looked_up).split("BroadcastExchange")
+    assert "Exchange" not in rows_side
+    assert "HashAggregate" in cells_side.split("Exchange")[1]
+
+
+def test_scoring_shuffles_no_request(spark, small_dir, model):
+    requests_side, _ = final_plan(scoring.score(REQUESTS.read(spark, small_dir), model)).split("BroadcastExchange")
+    assert "FileScan" in requests_side
+    assert "Exchange" not in requests_side
 
 
 def test_the_feed_monitor_scores_each_usable_record_once(spark):

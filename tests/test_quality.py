@@ -69,7 +69,8 @@ def test_a_lake_without_tables_fails_every_check(lake):
 def test_reconciliation_notices_lost_and_invented_rows(spark):
     january, february, march, april = (purchase(day=date(2024, month, 1)) for month in (1, 2, 3, 4))
     silver = clean(purchases(spark, january, march, april))
-    months = reconcile(purchases(spark, january, february, march), silver, time_analytics(silver).where("purchase_month <> 3"))
+    reported = time_analytics(silver).where("purchase_month <> 3")
+    months = reconcile(purchases(spark, january, february, march), silver, reported)
     assert_same_rows(months.select("purchase_month", "balanced"), [(1, True), (2, False), (3, False), (4, False)])
 
 

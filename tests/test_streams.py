@@ -30,7 +30,7 @@ from tillage.sources.replay import replay_table, watch_folder
 from tillage.sources.samples import sample_purchases
 from tillage.storage.versions import Versions
 from tillage.streaming import layers, monitors, runner, sql
-from tillage.streaming.runner import run_stream, streaming_session
+from tillage.streaming.runner import run_stream
 from tillage.streaming.scoring import live_predictions, score_stream
 
 JOBS = {
@@ -52,7 +52,7 @@ class Landing:
         write_parquet(self._folder / f"{next(self._numbers)}.parquet", records, schemas.FEED)
 
     def stream(self):
-        return watch_folder(streaming_session(self._spark), str(self._folder), schemas.FEED, files_per_increment=1)
+        return watch_folder(self._spark, str(self._folder), schemas.FEED, files_per_increment=1)
 
 
 @pytest.fixture
@@ -94,7 +94,7 @@ def test_a_stream_resumes_without_losing_or_doubling(lake, landing, awkward_dir,
 def test_a_scoring_stream_resumes_and_equals_batch_scoring(spark, lake, small_dir):
     rows = clean(sample_purchases(spark, 500))
     model = fit_forest(rows, FeatureEncoding.fit(rows), ForestSize(3, 3))
-    requests = replay_table(streaming_session(spark), REQUESTS.path(small_dir), REQUESTS.schema)
+    requests = replay_table(spark, REQUESTS.path(small_dir), REQUESTS.schema)
     stop_at_first_publication(lambda: score_stream(lake, requests, model), published=True)
     score_stream(lake, requests, model)
     assert_same_rows(live_predictions(lake).read(), score(REQUESTS.read(spark, small_dir), model))
@@ -138,9 +138,16 @@ def test_a_replay_delivers_the_whole_table_in_increments(spark, small_dir, tmp_p
     assert sum(sizes) == rows.count()
 
 
-def test_a_streaming_session_inherits_settings_and_changes_none(spark):
+def test_a_monitor_with_a_new_checkpoint_counts_from_zero(lake, landing, tmp_path, monkeypatch):
+    landing.upload(record(1), record(1), record(2, age=3))
+    for attempt in range(2):
+        monkeypatch.setattr(lake, "checkpoint", lambda _, folder=tmp_path / f"checkpoint{attempt}": str(folder))
+        monitors.monitor_health(lake, landing.stream())
+        assert_same_rows(monitors.daily_health(lake).read().drop("arrival_date"), [(3, 2, 0, 1, 0)])
+
+
+def test_a_stream_changes_no_setting_of_its_session(spark, lake, landing):
     before = spark.conf.getAll
-    session = streaming_session(spark)
+    landing.upload(record(1))
+    layers.ingest_records(lake, landing.stream())
     assert spark.conf.getAll == before
-    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "256m"
-    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")

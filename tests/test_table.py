@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, data_files, failing, final_plan, pur
 from tillage.schemas import PURCHASE, SchemaMismatchError
 from tillage.storage.compaction import compact
 from tillage.storage.lake import BRONZE_LAYOUT
-from tillage.storage.table import Progress, Table, TableNotFoundError
+from tillage.storage.table import Table, TableNotFoundError
 from tillage.storage.versions import ConcurrentWriteError, Layout
 
 PHD, MASTER = purchase(education="phd"), purchase(education="master")
@@ -144,7 +144,7 @@ def test_the_latest_version_is_found_at_any_length_of_history(spark, lake):
 
 
 def test_files_are_sorted_as_the_layout_says(spark, lake):
-    table = lake.table("sorted", Layout(partition_by=("education",), sort_by=("purchase_date",)))
+    table = lake.table("sorted", Layout(partition_by=("education",), time_column="purchase_date"))
     table.overwrite(purchases(spark, *(purchase(day=date(2024, 1, day)) for day in (9, 3, 27, 1, 14))))
     (file,) = Path(table.path).rglob("*.parquet")
     days = pq.ParquetFile(file).read()["purchase_date"].to_pylist()
@@ -152,12 +152,12 @@ def test_files_are_sorted_as_the_layout_says(spark, lake):
 
 
 def test_progress_is_published_with_the_rows_and_reset_by_an_overwrite(spark, lake):
-    lake.bronze.append(purchases(spark, PHD), Progress("loader", 0))
+    lake.bronze.append(purchases(spark, PHD), {"loader": 0})
     lake.bronze.append(purchases(spark, PHD))
-    assert lake.bronze.has_reached(Progress("loader", 0))
-    assert not lake.bronze.has_reached(Progress("loader", 1))
+    assert lake.bronze.has_reached({"loader": 0})
+    assert not lake.bronze.has_reached({"loader": 1})
     lake.bronze.overwrite(purchases(spark, PHD))
-    assert not lake.bronze.has_reached(Progress("loader", 0))
+    assert not lake.bronze.has_reached({"loader": 0})
 
 
 def test_a_follower_gets_only_appended_rows_until_the_source_is_replaced(spark, lake):

@@ -30,7 +30,6 @@ from tillage.storage.lake import Lake
 from tillage.storage.table import Table
 from tillage.storage.vacuum import RETENTION, vacuum
 from tillage.streaming import layers, monitors
-from tillage.streaming.runner import streaming_session
 from tillage.streaming.scoring import score_stream
 
 log = logging.getLogger(__name__)
@@ -145,15 +144,14 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the feed files that land in a folder."""
-    feed = watch_folder(streaming_session(spark), options.source, schemas.FEED, options.files_per_increment)
+    feed = watch_folder(spark, options.source, schemas.FEED, options.files_per_increment)
     _FEED_STREAMS[options.into](Lake(spark, options.lake), feed, options.every)
 
 
 def _stream_score(spark: SparkSession, options: Namespace) -> None:
     """Predict the amounts of requests as their files land in a folder."""
     lake = Lake(spark, options.lake)
-    session = streaming_session(spark)
-    requests = watch_folder(session, options.source, schemas.SCORING_REQUEST, options.files_per_increment)
+    requests = watch_folder(spark, options.source, schemas.SCORING_REQUEST, options.files_per_increment)
     score_stream(lake, requests, RunLog(lake).load_model(options.run_id), options.every)
 
 

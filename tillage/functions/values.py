@@ -40,9 +40,9 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def canonical_number(name: str) -> Column:
-    """The number with one bit pattern for zero and one for NaN, for keys that are compared byte by byte."""
-    return F.nanvl(F.col(name) + 0.0, F.lit(float("nan")))
+def weighted_mean(name: str, weight: str) -> Column:
+    """The aggregate mean of a column over rows that each count as often as their `weight` says."""
+    return F.sum(F.col(name).cast("double") * F.col(weight)) / F.sum(weight)
 
 
 def same_values(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:

@@ -11,9 +11,13 @@ from tillage.schemas import PURCHASE_COLUMNS
 
 TARGET = "purchase_amount"
 
+# Where one row stands for several purchases, this column says for how many.
+WEIGHT = "purchases"
+
 # The model's inputs, in the order in which they fill the feature vector.
 CATEGORICAL_FEATURES = ("product_category", "education", "income_category", "age_group")
 NUMERIC_FEATURES = ("age", "income")
+INPUTS = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
 
 # The share of rows held out for testing, and the seed of that split and of the models.
 TEST_SHARE = 0.2

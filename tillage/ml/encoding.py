@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.functions.values import all_of
 from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tillage.operators.aggregates import label_counts
 from tillage.operators.ranking import with_position
-from tillage.quality.profiles import label_counts
 from tillage.storage.files import Folder
 
 FEATURES = "features"
@@ -46,9 +47,10 @@ class FeatureEncoding:
     labels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, max_labels: int = MAX_LABELS) -> FeatureEncoding:
+    def fit(cls, rows: DataFrame, weight: str | None = None, max_labels: int = MAX_LABELS) -> FeatureEncoding:
         """Learn all columns' labels in one scan. More than `max_labels` are refused, never cut off."""
-        found = label_counts(rows, CATEGORICAL_FEATURES).orderBy(F.desc("row_count"), "label").take(max_labels + 1)
+        counts = label_counts(rows, CATEGORICAL_FEATURES, weight=weight)
+        found = counts.orderBy(F.desc("row_count"), "label").take(max_labels + 1)
         if len(found) > max_labels:
             raise TooManyLabelsError(f"the categorical features have more than {max_labels} labels")
         return cls({name: [row.label for row in found if row.column_name == name] for name in CATEGORICAL_FEATURES})
@@ -72,10 +74,19 @@ class FeatureEncoding:
         """Every label of the row was learned."""
         return all_of(F.col(name).isin(labels) for name, labels in self.labels.items())
 
-    def pipeline(self, rows: DataFrame) -> PipelineModel:
-        """The MLlib stages that add the vector to rows of this schema. Building them reads no data."""
+    def features(self) -> Column:
+        """The features of a row with usable inputs, as an array. Unlike MLlib's encoders, this is generated code."""
+        blocks = (_one_hot(name, self.labels[name][:-1]) for name in CATEGORICAL_FEATURES if self.slots[name])
+        return F.concat(*blocks, F.array(*(F.col(name).cast("double") for name in NUMERIC_FEATURES)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `features`, as the vector that MLlib takes, to rows with usable inputs."""
+        return rows.withColumn(FEATURES, array_to_vector(self.features()))
+
+    def to_pipeline_model(self, rows: DataFrame) -> PipelineModel:
+        """The same encoding as stock MLlib stages for rows of this schema, for use without this library."""
         names = [name for name in CATEGORICAL_FEATURES if self.slots[name]]
-        indexes, blocks = [f"_{name}_index" for name in names], [f"_{name}_block" for name in names]
+        indexes, blocks = [f"{name}_index" for name in names], [f"{name}_block" for name in names]
         # Labels without a slot share the indexer's spare index, which is the one that the encoder drops.
         stages = [
             StringIndexerModel.from_labels(self.labels[name][:-1], name, index, handleInvalid="keep")
@@ -83,9 +94,12 @@ class FeatureEncoding:
         ]
         if names:
             stages.append(OneHotEncoder(inputCols=indexes, outputCols=blocks))
-        stages.append(VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol=FEATURES, handleInvalid="keep"))
+        stages.append(VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol=FEATURES))
         return Pipeline(stages=stages).fit(rows)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the `features` vector to rows with usable inputs."""
-        return self.pipeline(rows).transform(rows).select(*rows.columns, FEATURES)
+
+def _one_hot(name: str, labels: list[str]) -> Column:
+    """A window over one constant array of zeros around a single 1, placed by the label's position."""
+    zeros = F.array_repeat(F.lit(0.0), len(labels))
+    position = F.array_position(F.lit(labels), F.col(name)).cast("int")
+    return F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(labels) + 2 - position, len(labels))

@@ -1,0 +1,111 @@
+"""The cells of purchases that a tree model cannot tell apart.
+
+A tree never sees exact numbers: MLlib first cuts age and income into 32 equally filled bins. Purchases
+with the same labels and bins take the same path through every tree, and under squared error the best
+split depends only on how many they are and on their mean amount. So trees are trained on, and applied
+to, one row per cell. Their cost then depends on the number of labels and not on the number of purchases.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from statistics import fmean
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillage.functions.bands import AGE_BANDS, INCOME_BANDS
+from tillage.functions.values import finite_or_null
+from tillage.ml.dataset import INPUTS, NUMERIC_FEATURES, TARGET, WEIGHT
+from tillage.ml.encoding import FeatureEncoding
+from tillage.storage.scratch import stage
+
+# The number of bins per numeric input, which is MLlib's default for trees.
+BINS = 32
+
+# Bin edges come from an exact histogram with this many steps per doubling, each about 0.5% wide.
+_HISTOGRAM_STEPS = 128
+
+# No training point stands for more than this share of the purchases, unless it is a single purchase.
+_MAX_POINT_SHARE = 1 / 2000
+
+_CELLS_PER_TASK = 6000
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The labels of an encoding, crossed with the rising `levels` that age and income are rounded down to."""
+
+    encoding: FeatureEncoding
+    levels: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, encoding: FeatureEncoding, bins: int = BINS) -> Grid:
+        """Cut each numeric input of model rows into equally filled bins.
+
+        Unlike a quantile sketch, the histogram gives the same levels however the rows are partitioned.
+        """
+        step = F.floor(F.log2("value") * _HISTOGRAM_STEPS)
+        histogram = (
+            rows.unpivot([], list(NUMERIC_FEATURES), "input", "value")
+            .groupBy("input", step)
+            .agg(F.count("*").alias("rows"), F.min("value").alias("level"))
+        )
+        whole = Window.partitionBy("input")
+        rows_below = F.sum("rows").over(whole.orderBy("level")) - F.col("rows")
+        binned = histogram.withColumn("bin", F.floor(bins * rows_below / F.sum("rows").over(whole)))
+        found = binned.groupBy("input", "bin").agg(F.min("level").alias("level")).collect()
+        levels = {name: sorted(row.level for row in found if row.input == name) for name in NUMERIC_FEATURES}
+        return cls(encoding, levels)
+
+    def cell(self) -> list[Column]:
+        """A row's six inputs as those of its cell. A label that was not learned counts as the one without a slot."""
+        labels = (
+            F.when(F.col(name).isin(known), F.col(name)).otherwise(known[-1]).alias(name)
+            for name, known in self.encoding.labels.items()
+        )
+        return [*labels, *(_rounded_down(name, levels).alias(name) for name, levels in self.levels.items())]
+
+    def max_bytes(self) -> float:
+        """The size of a table with one prediction for every cell that any row could fall in."""
+        labels = self.encoding.labels
+        ages = len(self.levels["age"]) + len(AGE_BANDS.bounds)
+        incomes = len(self.levels["income"]) + len(INCOME_BANDS.bounds)
+        row_bytes = 16 * len(INPUTS) + sum(fmean(len(label.encode()) for label in known) for known in labels.values())
+        return len(labels["product_category"]) * len(labels["education"]) * ages * incomes * row_bytes
+
+
+class TrainingCells(NamedTuple):
+    """All that a tree model needs of its training rows: weighted mean amounts per cell, and the amounts' range."""
+
+    grid: Grid
+    points: DataFrame
+    amount_range: tuple[float, float]
+
+
+def summarise(train: DataFrame, encoding: FeatureEncoding) -> TrainingCells | None:
+    """Sum up model rows by cell, in two scans whose shuffles carry only totals. None if there are no rows."""
+    grid = Grid.fit(train, encoding)
+    if not all(grid.levels.values()):
+        return None
+    measures = F.count("*").alias(WEIGHT), F.avg(TARGET).alias(TARGET)
+    cells = stage(train.groupBy(*grid.cell()).agg(*measures, F.min(TARGET).alias("low"), F.max(TARGET).alias("high")))
+    count, purchases, low, high = cells.agg(F.count("*"), F.sum(WEIGHT), F.min("low"), F.max("high")).first()
+
+    # A forest resamples points, not purchases. A heavy cell is several points, so that no tree loses it whole.
+    parts = F.least(WEIGHT, F.ceil(F.col(WEIGHT) / (purchases * _MAX_POINT_SHARE)))
+    points = cells.select("*", F.explode(F.sequence(F.lit(1), parts))).withColumn(WEIGHT, F.col(WEIGHT) / parts)
+
+    # The last bits of a mean depend on the order of summing, and MLlib draws its samples by position. Without
+    # those bits and in a fixed order, the same rows give the same trees and a lost partition is rebuilt exactly.
+    points = points.withColumn("rounded", F.col(TARGET).cast("float").cast("double"))
+    points = points.select(*INPUTS, WEIGHT, F.coalesce(finite_or_null("rounded"), TARGET).alias(TARGET))
+    arranged = points.repartition(math.ceil(count / _CELLS_PER_TASK), *INPUTS).sortWithinPartitions(*INPUTS)
+    return TrainingCells(grid, arranged, (low, high))
+
+
+def _rounded_down(name: str, levels: list[float]) -> Column:
+    branches = " ".join(f"WHEN {name} >= {level!r}D THEN {level!r}D" for level in reversed(levels))
+    return F.expr(f"CASE {branches} ELSE {levels[0]!r}D END")

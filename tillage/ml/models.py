@@ -7,12 +7,12 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
-    LinearRegression,
     LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
@@ -22,15 +22,19 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED, TARGET
+from tillage.ml.dataset import INPUTS, SEED, TARGET, WEIGHT
 from tillage.ml.encoding import FEATURES, FeatureEncoding
-from tillage.schemas import PURCHASE_COLUMNS
-from tillage.session import small_frame
+from tillage.ml.grid import BINS, Grid, summarise
+from tillage.session import run_together, small_frame
+from tillage.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
-# While it trains, MLlib keeps about a kilobyte per row for a hundred trees.
-_ROWS_PER_TRAINING_TASK = 500_000
+# A table of predictions per cell is broadcast only if it cannot be larger than this.
+MAX_LOOKUP_BYTES = 128 * 1024 * 1024
+
+# The grid has done the binning. The spare bins keep MLlib from merging its levels again.
+_TREE_SETTINGS = {"labelCol": TARGET, "weightCol": WEIGHT, "maxBins": 2 * BINS}
 
 _FILE_NAME = "model.json"
 _REGRESSORS = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel, LinearRegressionModel)}
@@ -48,32 +52,55 @@ class ForestSize:
 class AmountModel:
     """An encoding and the regressor behind it. Without training rows there is no regressor.
 
-    Predictions are held within `amount_range` if there is one.
+    A tree model also has the `grid` of cells that it was trained on, and holds its predictions within
+    `amount_range`.
     """
 
     encoding: FeatureEncoding
     regressor: RegressionModel | None
+    grid: Grid | None = None
     amount_range: Sequence[float] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AmountModel:
         """The model saved in the folder `path`."""
         saved = json.loads(Folder(spark, path).read_text(_FILE_NAME))
-        regressor = _REGRESSORS[saved["kind"]].read().session(spark).load(f"{path}/regressor") if saved["kind"] else None
-        return cls(FeatureEncoding.load(spark, f"{path}/encoding"), regressor, saved["amount_range"])
+        encoding = FeatureEncoding.load(spark, f"{path}/encoding")
+        regressor = _REGRESSORS[saved["kind"]].load(f"{path}/regressor") if saved["kind"] else None
+        grid = Grid(encoding, saved["levels"]) if saved["levels"] else None
+        return cls(encoding, regressor, grid, saved["amount_range"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model in the folder `path`, which must not hold one yet."""
         self.encoding.save(spark, f"{path}/encoding")
         if self.regressor:
-            self.regressor.write().session(spark).save(f"{path}/regressor")
-        saved = {"kind": self.regressor and type(self.regressor).__name__, "amount_range": self.amount_range}
-        Folder(spark, path).create_text(_FILE_NAME, json.dumps(saved))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction` to rows with usable inputs. It is null if there is no regressor."""
+            self.regressor.save(f"{path}/regressor")
+        saved = {
+            "kind": type(self.regressor).__name__ if self.regressor else None,
+            "levels": self.grid.levels if self.grid else None,
+            "amount_range": self.amount_range,
+        }
+        Folder(spark, path).create_text(_FILE_NAME, json.dumps(saved, indent=2))
+
+    def predict(self, rows: DataFrame, max_lookup_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+        """Add `prediction` to rows with usable inputs. It is null if there is no regressor.
+
+        Trees are walked once per cell that occurs, and the rows look their cell up without being shuffled.
+        For a stream, or a grid too large to broadcast, each row walks the trees itself, to the same result.
+        """
         if self.regressor is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
+        if self.grid is None:
+            return self._apply(rows)
+        placed = rows.select(F.struct("*").alias("row"), *self.grid.cell())
+        if rows.isStreaming or self.grid.max_bytes() > max_lookup_bytes:
+            predicted = self._apply(placed)
+        else:
+            lookup = self._apply(placed.select(*INPUTS).distinct())
+            predicted = placed.join(F.broadcast(lookup), list(INPUTS), "left")
+        return predicted.select("row.*", "prediction")
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
         predicted = self.regressor.transform(self.encoding.transform(rows)).drop(FEATURES)
         if self.amount_range is None:
             return predicted
@@ -81,36 +108,34 @@ class AmountModel:
         return predicted.withColumn("prediction", F.least(highest, F.greatest(lowest, "prediction")))
 
 
-def fit_forest(train: DataFrame, encoding: FeatureEncoding, size: ForestSize = ForestSize(), seed: int = SEED) -> AmountModel:
+def fit_forest(
+    train: DataFrame, encoding: FeatureEncoding, size: ForestSize = ForestSize(), seed: int = SEED
+) -> AmountModel:
     """Train a random forest."""
-    forest = RandomForestRegressor(
-        labelCol=TARGET,
-        numTrees=size.num_trees,
-        maxDepth=size.max_depth,
-        seed=seed,
-        # Remembering each row's node halves the time: no level walks the trees from their roots again.
-        cacheNodeIds=True,
-        checkpointInterval=25,
-        maxMemoryInMB=512,
-    )
-    return _fit_trees(forest, train, encoding)
+    return fit_forests(train, encoding, [size], seed)[0]
+
+
+def fit_forests(
+    train: DataFrame, encoding: FeatureEncoding, sizes: Sequence[ForestSize], seed: int = SEED
+) -> list[AmountModel]:
+    """Train forests of several sizes side by side, from one summary of the rows."""
+    # Remembering each point's node spares every level a walk from the roots of the trees.
+    forest = partial(RandomForestRegressor, seed=seed, cacheNodeIds=True, checkpointInterval=25, maxMemoryInMB=512)
+    forests = [forest(numTrees=size.num_trees, maxDepth=size.max_depth, **_TREE_SETTINGS) for size in sizes]
+    return _fit_trees(forests, train, encoding)
 
 
 def fit_boosted_trees(
-    train: DataFrame, encoding: FeatureEncoding, trees: int = 15, max_depth: int = 5, step_size: float = 0.2, seed: int = SEED
+    train: DataFrame,
+    encoding: FeatureEncoding,
+    trees: int = 15,
+    max_depth: int = 5,
+    step_size: float = 0.2,
+    seed: int = SEED,
 ) -> AmountModel:
     """Train gradient-boosted trees under squared error."""
-    boosting = GBTRegressor(labelCol=TARGET, maxIter=trees, maxDepth=max_depth, stepSize=step_size, seed=seed)
-    return _fit_trees(boosting, train, encoding)
-
-
-def fit_least_squares(train: DataFrame, encoding: FeatureEncoding) -> AmountModel:
-    """Fit ordinary least squares with a constant and no penalty, from one pass over the rows."""
-    if train.isEmpty():
-        return AmountModel(encoding, None)
-    # Collinear features make MLlib iterate on the summed-up equations, where more steps cost nothing.
-    regression = LinearRegression(labelCol=TARGET, regParam=0.0, tol=0.0, maxIter=2000)
-    return AmountModel(encoding, regression.fit(encoding.transform(train)))
+    boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=step_size, seed=seed, **_TREE_SETTINGS)
+    return _fit_trees([boosting], train, encoding)[0]
 
 
 def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
@@ -120,15 +145,12 @@ def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
     return small_frame(spark, shares, "column_name string, slots int, importance double")
 
 
-def _fit_trees(regressor: Regressor, train: DataFrame, encoding: FeatureEncoding) -> AmountModel:
-    count, *amount_range = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
-    if not count:
+def _fit_trees(regressors: Sequence[Regressor], train: DataFrame, encoding: FeatureEncoding) -> list[AmountModel]:
+    cells = summarise(train, encoding)
+    if cells is None:
         log.warning("there are no rows to train on")
-        return AmountModel(encoding, None)
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TRAINING_TASK))
-    # MLlib draws its samples by position. A fixed order gives the same trees for the same rows and
-    # lets a lost partition be rebuilt exactly. It also keeps rows that share tree nodes together.
-    order = dict.fromkeys([CATEGORICAL_FEATURES[0], *NUMERIC_FEATURES[::-1], *PURCHASE_COLUMNS])
-    arranged = train.repartition(tasks, *PURCHASE_COLUMNS).sortWithinPartitions(*order)
-    log.info("training %s on %d rows in %d tasks", type(regressor).__name__, count, tasks)
-    return AmountModel(encoding, regressor.fit(encoding.transform(arranged)), amount_range)
+        return [AmountModel(encoding, None) for _ in regressors]
+    encoded = encoding.transform(cells.points)
+    log.info("training %s", ", ".join(type(regressor).__name__ for regressor in regressors))
+    fitted = run_together(train.sparkSession, *(partial(regressor.fit, encoded) for regressor in regressors))
+    return [AmountModel(encoding, regressor, cells.grid, cells.amount_range) for regressor in fitted]

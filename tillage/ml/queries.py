@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.functions.rules import FIRST_YEAR, LAST_YEAR
-from tillage.ml import dataset, evaluation, models, scoring, training
+from tillage.ml import dataset, evaluation, linear, models, scoring, training
 from tillage.ml.encoding import FEATURES, FeatureEncoding, index_labels
 from tillage.ml.models import AmountModel
 from tillage.ml.tracking import RunLog, leaderboard, summarise_runs
@@ -27,8 +26,7 @@ def label_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row with its feature vector as an array."""
     rows = stage(_model_rows(spark, data_dir))
-    encoded = _saved_encoding(rows).transform(rows)
-    return encoded.select(*PURCHASE_COLUMNS, vector_to_array(F.col(FEATURES)).alias(FEATURES))
+    return rows.select(*PURCHASE_COLUMNS, _saved_encoding(rows).features().alias(FEATURES))
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +51,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well one least-squares fit over all model rows, a transparent benchmark, suits each segment."""
-    rows = stage(_model_rows(spark, data_dir))
-    return evaluation.fit_by(models.fit_least_squares(rows, FeatureEncoding.fit(rows)).predict(rows))
+    points = linear.moment_points(_model_rows(spark, data_dir))
+    return linear.fit_by(points, linear.fit_least_squares(points))
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,17 @@ from pyspark.sql import functions as F
 from tillage.ml import dataset
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.evaluation import overall_rmse
-from tillage.ml.models import AmountModel, ForestSize, fit_forest
+from tillage.ml.models import AmountModel, ForestSize, fit_forest, fit_forests
 from tillage.ml.tracking import Run, RunLog
-from tillage.session import small_frame
+from tillage.session import run_together, small_frame
 
 log = logging.getLogger(__name__)
 
 CANDIDATE_SIZES = tuple(ForestSize(trees, depth) for trees in (20, 100) for depth in (5, 10))
 
-_SEARCH_REPORT = "num_trees int, max_depth int, model_rows bigint, validation_rmse double, chosen boolean, test_rmse double"
+_SEARCH_REPORT = (
+    "num_trees int, max_depth int, model_rows bigint, validation_rmse double, chosen boolean, test_rmse double"
+)
 
 
 @dataclass(frozen=True)
@@ -66,27 +69,28 @@ class TrackedRun(NamedTuple):
 def train_tracked_forest(data: TrainingData, runs: RunLog, size: ForestSize = ForestSize()) -> TrackedRun:
     """Train and test a forest, then save it and log the run. A training that fails logs nothing."""
     model = fit_forest(data.train, data.encoding, size)
-    error = overall_rmse(model.predict(data.test))
+    error = _error_on(data.test, model)
     (run_id,) = runs.record(Run(asdict(size), {"rmse": error}, model))
     log.info("run %d has a test RMSE of %s", run_id, error)
     return TrackedRun(run_id, error)
 
 
 def tune_forest(data: TrainingData, runs: RunLog, sizes: Iterable[ForestSize] = CANDIDATE_SIZES) -> DataFrame:
-    """Choose among forest `sizes` on validation rows, log each as a run, and test and save only the winner."""
-    validating = dataset.drawn(dataset.VALIDATION_SHARE, dataset.SEED + 1)
-    learning, validation = data.train.where(~validating), data.train.where(validating)
-    errors: dict[ForestSize, float | None] = {}
-    lowest, chosen, winner = math.inf, None, None
-    for size in sorted(sizes):
-        model = fit_forest(learning, data.encoding, size)
-        errors[size] = error = overall_rmse(model.predict(validation))
-        if chosen is None or (error is not None and error < lowest):
-            lowest, chosen, winner = math.inf if error is None else error, size, model
-    if winner is None:
+    """Choose among forest `sizes` on validation rows, log each as a run, and test and save only the winner.
+
+    Ties go to fewer trees, then to less depth.
+    """
+    spark, sizes = data.rows.sparkSession, sorted(set(sizes))
+    if not sizes:
         raise ValueError("there is no forest size to choose from")
+    validating = dataset.drawn(dataset.VALIDATION_SHARE, dataset.SEED + 1)
+    forests = fit_forests(data.train.where(~validating), data.encoding, sizes)
+    validation = data.train.where(validating)
+    errors = dict(zip(sizes, run_together(spark, *(partial(_error_on, validation, forest) for forest in forests))))
+    chosen = min(sizes, key=lambda size: math.inf if errors[size] is None else errors[size])
 
-    test_error = overall_rmse(winner.predict(data.test))
+    winner = forests[sizes.index(chosen)]
+    test_error = _error_on(data.test, winner)
     losers = (Run(asdict(size), {"validation_rmse": error}) for size, error in errors.items() if size != chosen)
     runs.record(*losers, Run(asdict(chosen), {"validation_rmse": errors[chosen], "rmse": test_error}, winner))
 
@@ -95,7 +99,7 @@ def tune_forest(data: TrainingData, runs: RunLog, sizes: Iterable[ForestSize] =
         (size.num_trees, size.max_depth, count, error, size == chosen, test_error if size == chosen else None)
         for size, error in errors.items()
     ]
-    return small_frame(data.rows.sparkSession, report, _SEARCH_REPORT)
+    return small_frame(spark, report, _SEARCH_REPORT)
 
 
 def backtest_forest(silver: DataFrame, first_year: int, test_year: int, size: ForestSize = ForestSize()) -> DataFrame:
@@ -103,3 +107,7 @@ def backtest_forest(silver: DataFrame, first_year: int, test_year: int, size: Fo
     rows = dataset.model_rows(silver)
     past = rows.where(F.col("purchase_year").between(first_year, test_year - 1))
     return fit_forest(past, FeatureEncoding.fit(past), size).predict(rows.where(F.col("purchase_year") == test_year))
+
+
+def _error_on(rows: DataFrame, model: AmountModel) -> float | None:
+    return overall_rmse(model.predict(rows))

@@ -1,15 +1,19 @@
-"""The gold aggregates over silver rows."""
+"""The gold aggregates over silver rows.
+
+Each is made in two steps: totals that can be added up, then the table's columns `_from` those. That
+lets a job take in new rows without reading the old ones, and several tables share one pass.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS, SEGMENT_COLUMNS
 from tillage.functions.values import finite_or_null
+from tillage.session import stack
 
 # The three analytics tables and what each is grouped by.
 ANALYTICS_KEYS = {
@@ -23,6 +27,7 @@ PRODUCT_AGE_KEYS = ("product_category", "age")
 CUBE_DIMENSIONS = ("product_category", "age_group", "income_category", "purchase_year")
 
 _ALL_KEYS = tuple(key for keys in ANALYTICS_KEYS.values() for key in keys)
+_STACKED_COLUMNS = ("table_name", *_ALL_KEYS, "total_purchases", "revenue")
 
 
 def totals(silver: DataFrame, keys: Sequence[str], revenue: str = "total_revenue") -> DataFrame:
@@ -30,58 +35,99 @@ def totals(silver: DataFrame, keys: Sequence[str], revenue: str = "total_revenue
     return silver.groupBy(*keys).agg(F.count("*").alias("total_purchases"), F.sum("purchase_amount").alias(revenue))
 
 
+def product_analytics(silver: DataFrame) -> DataFrame:
+    """Purchases, mean amount, revenue and customers per category.
+
+    There is no customer id, so `unique_customers` counts distinct ages. Silver has at most 83 of
+    them, which makes the exact count as cheap as a sketch.
+    """
+    return product_analytics_from(product_age_totals(silver))
+
+
 def product_age_totals(silver: DataFrame) -> DataFrame:
     """Totals per category and buyer age. Unlike a count of distinct ages, these can be added up."""
     return totals(silver, PRODUCT_AGE_KEYS)
 
 
-def product_analytics_from(age_totals: DataFrame) -> DataFrame:
+def product_analytics_from(by_age: DataFrame) -> DataFrame:
     """`product_analytics` out of `product_age_totals`."""
-    merged = age_totals.groupBy("product_category").agg(*_sums(), F.count("age").alias("unique_customers"))
+    merged = by_age.groupBy("product_category").agg(*_sums(), F.count("age").alias("unique_customers"))
     return merged.select("product_category", "total_purchases", _mean_amount(), "total_revenue", "unique_customers")
 
 
-def product_analytics(silver: DataFrame) -> DataFrame:
-    """Purchases, mean amount, revenue and customers per category.
+def customer_analytics(silver: DataFrame) -> DataFrame:
+    """Purchases, mean amount and revenue per age group and income band."""
+    return customer_analytics_from(segment_totals(silver))
 
-    There is no customer id, so `unique_customers` counts distinct ages. Silver has at most 83 of
-    them, which makes the exact count as cheap as a sketch.
-    """
-    return product_analytics_from(product_age_totals(silver))
 
+def segment_totals(silver: DataFrame) -> DataFrame:
+    """Totals per age group and income band."""
+    return totals(silver, SEGMENT_COLUMNS)
 
-def customer_analytics(silver: DataFrame) -> DataFrame:
-    """Purchases, mean amount and revenue per age group and income band."""
-    return totals(silver, SEGMENT_COLUMNS).select(*SEGMENT_COLUMNS, "total_purchases", _mean_amount(), "total_revenue")
+
+def customer_analytics_from(by_segment: DataFrame) -> DataFrame:
+    """`customer_analytics` out of `segment_totals`."""
+    return by_segment.select(*SEGMENT_COLUMNS, "total_purchases", _mean_amount(), "total_revenue")
 
 
 def time_analytics(silver: DataFrame) -> DataFrame:
     """Purchases, revenue and mean amount per calendar month. Undated purchases form one group."""
-    return totals(silver, MONTH_COLUMNS, "monthly_revenue").select("*", _mean_amount("monthly_revenue"))
+    return time_analytics_from(month_totals(silver))
+
+
+def month_totals(silver: DataFrame) -> DataFrame:
+    """Totals per calendar month."""
+    return totals(silver, MONTH_COLUMNS, "monthly_revenue")
+
+
+def time_analytics_from(by_month: DataFrame) -> DataFrame:
+    """`time_analytics` out of `month_totals`."""
+    return by_month.select("*", _mean_amount("monthly_revenue"))
 
 
 def buyer_statistics(silver: DataFrame, key: str) -> DataFrame:
     """Mean income, mean purchase and row count per value of `key`. Each mean skips NaN and infinity."""
-    return silver.groupBy(key).agg(
-        F.avg(finite_or_null("income")).alias("avg_income"),
-        F.avg(finite_or_null("purchase_amount")).alias("avg_purchase"),
-        F.count("*").alias("customer_count"),
+    return buyer_statistics_from(buyer_sums(silver, [key]), key)
+
+
+def buyer_sums(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each group, and the sum and number of its finite incomes and amounts."""
+    income, amount = finite_or_null("income"), finite_or_null("purchase_amount")
+    return silver.groupBy(*keys).agg(
+        F.count("*").alias("purchases"),
+        F.sum(income).alias("income_sum"),
+        F.count(income).alias("incomes"),
+        F.sum(amount).alias("amount_sum"),
+        F.count(amount).alias("amounts"),
     )
 
 
-def add_totals(stored: DataFrame, further: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert the totals of further purchases: groups on both sides are added up, the others are kept."""
-    count, revenue = (name for name in stored.columns if name not in (*keys, "avg_purchase_amount"))
-    merged = stored.unionByName(further).groupBy(*keys).agg(F.sum(count).alias(count), F.sum(revenue).alias(revenue))
-    return merged.select("*", _mean_amount(revenue)).select(*stored.columns)
+def buyer_statistics_from(sums: DataFrame, key: str) -> DataFrame:
+    """`buyer_statistics` out of `buyer_sums` that have `key` among their keys."""
+    return sums.groupBy(key).agg(
+        F.try_divide(F.sum("income_sum"), F.sum("incomes")).alias("avg_income"),
+        F.try_divide(F.sum("amount_sum"), F.sum("amounts")).alias("avg_purchase"),
+        F.sum("purchases").alias("customer_count"),
+    )
+
+
+def label_counts(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The `row_count` of each `label` of each `column_name`, from one scan.
+
+    The counts can be split `by` more columns, and a row can count as often as its `weight` says.
+    """
+    copies = (F.col(weight) if weight else F.lit(1)).alias("_copies")
+    labels = rows.select(*by, *columns, copies).unpivot([*by, "_copies"], list(columns), "column_name", "label")
+    return labels.groupBy(*by, "column_name", "label").agg(F.sum("_copies").alias("row_count"))
 
 
 def stack_analytics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The three analytics tables under one another, with null in the columns that a table lacks."""
     revenue = {"total_revenue": "revenue", "monthly_revenue": "revenue"}
     named = (rows.withColumnsRenamed(revenue).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    return stacked.select("table_name", *_ALL_KEYS, "total_purchases", "revenue", "avg_purchase_amount", "unique_customers")
+    return stack(named).select(*_STACKED_COLUMNS, "avg_purchase_amount", "unique_customers")
 
 
 def combined_analytics(silver: DataFrame) -> DataFrame:
@@ -91,7 +137,7 @@ def combined_analytics(silver: DataFrame) -> DataFrame:
         table_name.alias("table_name"), F.count("*").alias("total_purchases"), F.sum("purchase_amount").alias("revenue")
     )
     groups = by_age.groupBy("table_name", *_ALL_KEYS).agg(*_sums("revenue"), F.count("age").alias("distinct_ages"))
-    return groups.select("table_name", *_ALL_KEYS, "total_purchases", "revenue", _mean_amount("revenue"), "distinct_ages")
+    return groups.select(*_STACKED_COLUMNS, _mean_amount("revenue"), "distinct_ages")
 
 
 def revenue_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
@@ -100,7 +146,8 @@ def revenue_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
     `rollup_level` has one bit per dimension left out, the first being the highest, which tells a
     subtotal from a null label. The cube is built from the finest totals and not from the rows.
     """
-    cube = totals(silver, dimensions).cube(*dimensions).agg(F.grouping_id().cast("int").alias("rollup_level"), *_sums())
+    level = F.grouping_id().cast("int").alias("rollup_level")
+    cube = totals(silver, dimensions).cube(*dimensions).agg(level, *_sums())
     return cube.select("rollup_level", *dimensions, "total_purchases", "total_revenue")
 
 

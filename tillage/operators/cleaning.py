@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import buyer_bands, month_parts
-from tillage.functions.values import canonical_number, empty_as_null, is_finite
+from tillage.functions.values import empty_as_null, is_finite
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
 
 def normalise(rows: DataFrame) -> DataFrame:
     """The six purchase columns, with null for an empty label, which is how a partition folder reads it back."""
-    return rows.select(*(empty_as_null(name).alias(name) if name in DECLARED_LABELS else name for name in PURCHASE_COLUMNS))
+    return rows.select(*PURCHASE_COLUMNS).withColumns({name: empty_as_null(name) for name in DECLARED_LABELS})
 
 
 def valid_purchases(rows: DataFrame) -> DataFrame:
@@ -26,25 +26,18 @@ def finite_purchases(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("income") & is_finite("purchase_amount"))
 
 
-def drop_repeats(purchases: DataFrame) -> DataFrame:
-    """Each purchase once, where null equals null, NaN equals NaN and 0.0 equals -0.0."""
-    if purchases.isStreaming:
-        purchases = purchases.withColumns({name: canonical_number(name) for name in ("income", "purchase_amount")})
-    return purchases.dropDuplicates()
-
-
 def enrich(purchases: DataFrame) -> DataFrame:
     """Add the purchase's year and month and the buyer's income band and age group."""
     return purchases.withColumns({**month_parts(), **buyer_bands()})
 
 
 def clean(rows: DataFrame) -> DataFrame:
-    """Silver rows: each valid purchase once, enriched. Works on a stream as on a table.
+    """Silver rows: each valid purchase once, enriched.
 
-    Copies are merged within each task before the one shuffle, so no purchase is a hot key however
-    often it is repeated.
+    Among repeats null equals null, NaN equals NaN and 0.0 equals -0.0. Copies are merged within each
+    task before the one shuffle, so no purchase is a hot key however often it is repeated.
     """
-    return enrich(drop_repeats(valid_purchases(rows)))
+    return enrich(valid_purchases(rows).distinct())
 
 
 def clean_finite(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillage.functions.values import weighted_mean
+from tillage.operators.aggregates import totals
 from tillage.storage.scratch import stage
 
 Point = tuple[float, float]
@@ -14,6 +16,8 @@ Point = tuple[float, float]
 # Young or old, crossed with poor or rich, one deviation from the mean.
 START_CENTRES: tuple[Point, ...] = ((-1.0, -1.0), (-1.0, 1.0), (1.0, -1.0), (1.0, 1.0))
 
+_AXES = ("x", "y")
+
 
 def cluster_buyers(silver: DataFrame, centres: Sequence[Point] = START_CENTRES, iterations: int = 10) -> DataFrame:
     """Size and means of the k-means clusters of purchases over standardised age and log income.
@@ -22,41 +26,41 @@ def cluster_buyers(silver: DataFrame, centres: Sequence[Point] = START_CENTRES,
     between runs. The purchases are read once, into one weighted point per age and income; each
     iteration is a scan of those that returns one row per cluster.
     """
-    points = stage(
-        silver.groupBy("age", "income").agg(F.count("*").alias("purchases"), F.sum("purchase_amount").alias("revenue"))
-    )
-    x, y = _standardised(points, F.col("age").cast("double"), F.log("income"))
-    points = points.withColumns({"x": x, "y": y})
+    buyers = stage(totals(silver, ("age", "income")))
+    points = _standardised(buyers.withColumns({"x": F.col("age").cast("double"), "y": F.log("income")}))
+    middle = [_mean(axis) for axis in _AXES]
 
     centres = list(centres)
     for _ in range(iterations - 1):
-        means = points.groupBy(_nearest(centres)).agg(_mean(F.col("x")), _mean(F.col("y")))
-        moved = {number: (mean_x, mean_y) for number, mean_x, mean_y in means.collect()}
+        moved = {number: (x, y) for number, x, y in points.groupBy(_nearest(centres)).agg(*middle).collect()}
         if all(centres[number - 1] == centre for number, centre in moved.items()):
             break
         centres = [moved.get(number, centre) for number, centre in enumerate(centres, 1)]
 
     return points.groupBy(_nearest(centres)).agg(
-        F.sum("purchases").alias("total_purchases"),
-        _mean(F.col("age").cast("double")).alias("avg_age"),
-        _mean(F.col("income")).alias("avg_income"),
-        (F.sum("revenue") / F.sum("purchases")).alias("avg_purchase_amount"),
+        F.sum("total_purchases").alias("total_purchases"),
+        _mean("age").alias("avg_age"),
+        _mean("income").alias("avg_income"),
+        (F.sum("total_revenue") / F.sum("total_purchases")).alias("avg_purchase_amount"),
     )
 
 
-def _standardised(points: DataFrame, *values: Column) -> list[Column]:
-    """Each value minus its mean, over its population deviation; 0 if it is constant."""
-    means = points.agg(*map(_mean, values)).first()
-    centred = [value - (mean or 0.0) for value, mean in zip(values, means)]
-    spreads = points.agg(*(F.when(F.min(value) < F.max(value), F.sqrt(_mean(value * value))) for value in centred)).first()
-    return [value / spread if spread else F.lit(0.0) for value, spread in zip(centred, spreads)]
+def _standardised(points: DataFrame) -> DataFrame:
+    """The points with each axis less its mean and over its population deviation, or at 0 if it is constant."""
+    means = points.agg(*map(_mean, _AXES)).first()
+    centred = points.withColumns({axis: F.col(axis) - (mean or 0.0) for axis, mean in zip(_AXES, means)})
+    squared = centred.withColumns({f"{axis}_squared": F.col(axis) * F.col(axis) for axis in _AXES})
+    deviations = (F.when(F.min(axis) < F.max(axis), F.sqrt(_mean(f"{axis}_squared"))) for axis in _AXES)
+    spreads = zip(_AXES, squared.agg(*deviations).first())
+    return centred.withColumns({axis: F.col(axis) / spread if spread else F.lit(0.0) for axis, spread in spreads})
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    offsets = [(F.col("x") - x, F.col("y") - y) for x, y in centres]
-    distances = F.array(*(across * across + up * up for across, up in offsets))
+    """The number of the nearest centre; of equally near ones, the first."""
+    squares = (f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres)
+    distances = F.array(*map(F.expr, squares))
     return F.array_position(distances, F.array_min(distances)).cast("int").alias("cluster_no")
 
 
-def _mean(value: Column) -> Column:
-    return F.sum(value * F.col("purchases")) / F.sum("purchases")
+def _mean(name: str) -> Column:
+    return weighted_mean(name, "total_purchases")

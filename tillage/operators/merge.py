@@ -2,47 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tillage.functions.values import same_values
+from tillage.functions.values import any_of, same_values
 from tillage.session import cached
-from tillage.storage.table import UNTRACKED, Progress, Table
+from tillage.storage.table import Table
 
 # Up to this many incoming rows, an eight-byte hash of each key is broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
+_MAX_SPANS = 8
+
+_HASH = "_key_hash"
+
 
 def insert_missing(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    progress: Progress = UNTRACKED,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    table: Table, rows: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> None:
     """Append those `rows` whose `key` the table does not hold yet. Nulls in a key match each other.
 
-    `rows` must be distinct by `key`, and rows of one key must agree in the columns that the table's
-    files are sorted by. Only stored rows within the incoming range of those columns are compared.
-    For a small load the stored rows are also sifted where they lie, so the table is not shuffled.
+    `rows` must be distinct by `key`, and a key must always come with the same value of the table's
+    time column. Only the key columns of the stored rows of the incoming days are read. For a small
+    load those are also sifted where they lie, so that the table is not shuffled.
     """
     base = table.versions.latest()
     if base is None or not base.folders:
-        table.append(rows, progress, base)
+        table.append(rows, base=base)
         return
-    order = base.layout.sort_by
+    time = base.layout.time_column
     with cached(rows):
-        count, *ranges = rows.agg(F.count("*"), *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in order)).first()
-        if not count:
+        day = F.unix_date(F.col(time).cast("date")) if time else F.lit(None)
+        rows_per_day = dict(rows.groupBy(day).count().collect())
+        if not rows_per_day:
             return
         stored = table.read(base)
-        for name, (low, high) in zip(order, ranges):
-            low, high = (F.lit(end).cast(base.schema[name].dataType) for end in (low, high))
-            stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
-        stored = stored.select(*key)
-        if count <= max_broadcast_keys:
-            hashes = rows.select(F.xxhash64(*key).alias("_key_hash"))
-            stored = stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
-        table.append(rows.join(stored, same_values(rows, stored, key), "left_anti"), progress, base)
+        if time:
+            stored = stored.where(_on_days(base.schema[time], rows_per_day))
+        stored, incoming = (side.withColumn(_HASH, F.xxhash64(*key)) for side in (stored.select(*key), rows))
+        if sum(rows_per_day.values()) <= max_broadcast_keys:
+            stored = stored.join(F.broadcast(incoming.select(_HASH)), _HASH, "left_semi")
+        # With the hash in front, a sort-merge join orders rows by one number and seldom compares the rest.
+        is_stored = (incoming[_HASH] == stored[_HASH]) & same_values(incoming, stored, key)
+        table.append(incoming.join(stored, is_stored, "left_anti").drop(_HASH), base=base)
+
+
+def _on_days(time: StructField, days: Collection[int | None]) -> Column:
+    """A filter that passes these days since the epoch and skips the widest gaps between them."""
+    value = F.col(time.name)
+    conditions = [value.isNull()] if None in days else []
+    if dated := sorted(day for day in days if day is not None):
+        gaps = ((before, after) for before, after in pairwise(dated) if after - before > 1)
+        widest = sorted(nlargest(_MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        firsts = [dated[0], *(after for _, after in widest)]
+        lasts = [*(before for before, _ in widest), dated[-1]]
+        for first, last in zip(firsts, lasts):
+            start, end = (F.date_from_unix_date(F.lit(day)).cast(time.dataType) for day in (first, last + 1))
+            conditions.append((value >= start) & (value < end))
+    return any_of(conditions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillage.storage.scratch import stage
@@ -20,33 +20,35 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
     The purchases are read once, into counts per category and amount. What a category keeps is always
     one interval, so a pass joins those counts with one row per unfinished category.
     """
-    counts = stage(silver.groupBy("product_category", "purchase_amount").agg(F.count("*").alias("purchases")))
-    start = {"rounds": F.lit(0), "all_rows": F.lit(None).cast("bigint"), "pivot": F.lit(0.0), "recentred": F.lit(False)}
-    ranges = _measure(counts.withColumns(start))
+    amount = F.col("purchase_amount").alias("amount")
+    counts = stage(silver.groupBy("product_category", amount).agg(F.count("*").alias("purchases")))
 
     mean, reach = F.col("avg_amount"), deviations * _SLACK * F.col("deviation")
-    varies = F.col("min_amount") < F.col("max_amount")
-    imprecise = ~F.col("recentred") & (F.abs(mean - F.col("pivot")) > _MAX_PIVOT_DISTANCE * F.col("deviation"))
     has_outliers = (F.col("min_amount") < mean - reach) | (F.col("max_amount") > mean + reach)
+    # An imprecise category keeps its interval and is measured again around its mean.
+    imprecise = ~F.col("remeasured") & (F.abs(mean - F.col("pivot")) > _MAX_PIVOT_DISTANCE * F.col("deviation"))
+    varies = F.col("min_amount") < F.col("max_amount")
     unfinished = varies & (imprecise | (has_outliers & (F.col("rounds") < max_passes)))
+    next_interval = [
+        F.col("product_category").alias("category"),
+        "all_rows",
+        (F.col("rounds") + (~imprecise).cast("int")).alias("rounds"),
+        mean.alias("pivot"),
+        imprecise.alias("remeasured"),
+        F.greatest("min_amount", F.when(~imprecise, mean - reach)).alias("low"),
+        F.least("max_amount", F.when(~imprecise, mean + reach)).alias("high"),
+    ]
+    inside = F.expr("product_category <=> category AND amount BETWEEN low AND high")
 
+    start = ("0 AS rounds", "bigint(NULL) AS all_rows", "0D AS pivot", "false AS remeasured")
+    ranges = _measure(counts.selectExpr("*", *start))
     while True:
         observed = Observation()
         ranges = stage(ranges.observe(observed, F.count_if(unfinished).alias("unfinished")))
         if not observed.get.get("unfinished"):
             break
-        # An imprecise category keeps its interval and is measured again around its mean.
-        intervals = ranges.where(unfinished).select(
-            F.col("product_category").alias("category"),
-            "all_rows",
-            (F.col("rounds") + (~imprecise).cast("int")).alias("rounds"),
-            mean.alias("pivot"),
-            imprecise.alias("recentred"),
-            F.greatest("min_amount", F.when(~imprecise, mean - reach)).alias("low"),
-            F.least("max_amount", F.when(~imprecise, mean + reach)).alias("high"),
-        )
-        inside = F.col("product_category").eqNullSafe(F.col("category")) & _amount().between(F.col("low"), F.col("high"))
-        ranges = ranges.where(~unfinished).unionByName(_measure(counts.join(intervals, inside)))
+        narrowed = counts.join(ranges.where(unfinished).select(*next_interval), inside)
+        ranges = ranges.where(~unfinished).unionByName(_measure(narrowed))
 
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
     return ranges.select("product_category", "rounds", "kept_rows", dropped, "min_amount", "max_amount", "avg_amount")
@@ -54,23 +56,22 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
 
 def _measure(counts: DataFrame) -> DataFrame:
     """Size, ends, mean and population deviation per category, from moments around its `pivot`."""
-    weight, offset = F.col("purchases"), _amount() - F.col("pivot")
-    moments = counts.groupBy("product_category", "rounds", "all_rows", "pivot", "recentred").agg(
-        F.sum(weight).alias("kept_rows"),
-        F.min(_amount()).alias("min_amount"),
-        F.max(_amount()).alias("max_amount"),
-        (F.sum(weight * _amount()) / F.sum(weight)).alias("avg_amount"),
-        (F.sum(weight * offset) / F.sum(weight)).alias("first"),
-        (F.sum(weight * offset * offset) / F.sum(weight)).alias("second"),
+    carried = ("product_category", "rounds", "pivot", "remeasured")
+    aggregates = (
+        "sum(purchases) AS kept_rows",
+        "min(amount) AS min_amount",
+        "max(amount) AS max_amount",
+        "sum(purchases * amount) / sum(purchases) AS mean",
+        "sum(purchases * (amount - pivot)) / sum(purchases) AS first_moment",
+        "sum(purchases * (amount - pivot) * (amount - pivot)) / sum(purchases) AS second_moment",
+    )
+    moments = counts.groupBy(*carried, "all_rows").agg(*map(F.expr, aggregates))
+    return moments.selectExpr(
+        *carried,
+        "coalesce(all_rows, kept_rows) AS all_rows",
+        "kept_rows",
+        "min_amount",
+        "max_amount",
+        "least(max_amount, greatest(min_amount, mean)) AS avg_amount",
+        "sqrt(greatest(second_moment - first_moment * first_moment, 0D)) AS deviation",
     )
-    variance = F.greatest(F.col("second") - F.col("first") ** 2, F.lit(0.0))
-    measures = {
-        "all_rows": F.coalesce("all_rows", "kept_rows"),
-        "avg_amount": F.least("max_amount", F.greatest("min_amount", "avg_amount")),
-        "deviation": F.sqrt(variance),
-    }
-    return moments.withColumns(measures).drop("first", "second")
-
-
-def _amount() -> Column:
-    return F.col("purchase_amount")

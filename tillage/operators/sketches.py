@@ -22,7 +22,8 @@ PERCENT_LEVELS = (25, 50, 75, 90, 99)
 
 def approximate_ages(silver: DataFrame, relative_error: float = 0.05) -> DataFrame:
     """The HyperLogLog++ estimate of distinct buyer ages per category."""
-    return silver.groupBy("product_category").agg(F.approx_count_distinct("age", relative_error).alias("unique_customers"))
+    ages = F.approx_count_distinct("age", relative_error)
+    return silver.groupBy("product_category").agg(ages.alias("unique_customers"))
 
 
 def monthly_buyer_sketches(silver: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def amount_quantiles(silver: DataFrame, levels: Sequence[int] = PERCENT_LEVELS,
     amounts = F.percentile_approx("purchase_amount", [level / 100 for level in levels], accuracy)
     summary = silver.groupBy(*keys).agg(F.count("*").alias("row_count"), amounts.alias("approx_amount"))
     pairs = F.arrays_zip(F.lit(list(levels)).alias("percent_level"), "approx_amount")
-    return summary.select(*keys, "row_count", F.inline(pairs)).select(*keys, "percent_level", "row_count", "approx_amount")
+    quantiles = summary.select(*keys, "row_count", F.inline(pairs))
+    return quantiles.select(*keys, "percent_level", "row_count", "approx_amount")
 
 
 def frequent_profiles(rows: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -47,9 +47,14 @@ def append_load(lake: Lake, load: DataFrame) -> None:
     takes over whatever that table has gained, so a load that stopped between the two steps is
     completed by the next one.
     """
+    land_records(lake, load)
+    append_feed_records(lake)
+
+
+def land_records(lake: Lake, load: DataFrame) -> None:
+    """Add to `feed_records` each record of `load` that it does not hold yet."""
     require_schema(load.schema, FEED, "feed load")
     insert_missing(lake.feed_records, load.distinct(), ["record_id"])
-    append_feed_records(lake)
 
 
 def append_feed_records(lake: Lake) -> None:
@@ -57,7 +62,7 @@ def append_feed_records(lake: Lake) -> None:
     backlog = lake.bronze.backlog(lake.feed_records)
     if backlog is None:
         return
-    if backlog.starts_over and backlog.base and backlog.progress.writer in backlog.base.progress:
+    if backlog.starts_over and backlog.base and backlog.progress.keys() <= backlog.base.progress.keys():
         raise RuntimeError(f"cannot tell which rows of {lake.feed_records.path} are new; load bronze again first")
     version = lake.bronze.append(backlog.rows.select(*PURCHASE_COLUMNS), backlog.progress, backlog.base)
     log.info("appended feed records as bronze version %d", version.number)

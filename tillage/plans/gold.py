@@ -3,77 +3,56 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillage.functions.bands import MONTH_COLUMNS, SEGMENT_COLUMNS
 from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
 from tillage.ml.training import TrackedRun, TrainingData, train_tracked_forest
 from tillage.operators import aggregates
 from tillage.operators.aggregates import ANALYTICS_KEYS, PRODUCT_AGE_KEYS, STATISTICS_KEYS
+from tillage.operators.running_totals import RunningTotals
 from tillage.session import run_together
 from tillage.storage.lake import Lake
-from tillage.storage.table import Progress
+from tillage.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
 
-class Totals(NamedTuple):
-    """A gold table whose figures for old and new silver rows can be added up."""
-
-    name: str
-    keys: Sequence[str]
-    aggregate: Callable[[DataFrame], DataFrame]
-
-
-PRODUCT_AGE_TOTALS = Totals("product_age_totals", PRODUCT_AGE_KEYS, aggregates.product_age_totals)
-CUSTOMER_ANALYTICS = Totals("customer_analytics", ANALYTICS_KEYS["customer_analytics"], aggregates.customer_analytics)
-TIME_ANALYTICS = Totals("time_analytics", ANALYTICS_KEYS["time_analytics"], aggregates.time_analytics)
-
+def update_product_analytics(lake: Lake) -> None:
+    """Bring `product_analytics` level with silver, by way of the totals per category and age."""
+    by_age, table = lake.gold("product_age_totals"), lake.gold("product_analytics")
+    RunningTotals(PRODUCT_AGE_KEYS, aggregates.product_age_totals).update(by_age, lake.silver)
+    source = by_age.current()
+    if not table.has_reached(source.position):
+        table.overwrite(aggregates.product_analytics_from(by_age.read(source)), progress=source.position)
 
-def update_totals(lake: Lake, totals: Totals) -> None:
-    """Bring one table level with silver.
 
-    If silver has only gained rows, just those are read and their groups upserted. Otherwise the
-    table is rebuilt. The silver version is published with the figures, so nothing is counted twice.
-    """
-    table = lake.gold(totals.name)
-    backlog = table.backlog(lake.silver)
-    if backlog is None:
-        return
-    rows = totals.aggregate(backlog.rows)
-    if not backlog.starts_over:
-        rows = aggregates.add_totals(table.read(backlog.base), rows, totals.keys)
-    table.overwrite(rows, progress=backlog.progress, base=backlog.base)
-    log.info("%s %s", "rebuilt" if backlog.starts_over else "updated", table.path)
+def update_customer_analytics(lake: Lake) -> None:
+    """Bring `customer_analytics` level with silver."""
+    totals = RunningTotals(SEGMENT_COLUMNS, aggregates.segment_totals, aggregates.customer_analytics_from)
+    totals.update(lake.gold("customer_analytics"), lake.silver)
 
 
-def update_product_analytics(lake: Lake) -> None:
-    """Bring `product_analytics` level with silver, by way of the totals per category and age."""
-    update_totals(lake, PRODUCT_AGE_TOTALS)
-    by_age, table = lake.gold(PRODUCT_AGE_TOTALS.name), lake.gold("product_analytics")
-    source = by_age.current()
-    if not table.has_reached(Progress.through(source)):
-        table.overwrite(aggregates.product_analytics_from(by_age.read(source)), progress=Progress.through(source))
+def update_time_analytics(lake: Lake) -> None:
+    """Bring `time_analytics` level with silver. Late purchases correct their own month."""
+    totals = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
+    totals.update(lake.gold("time_analytics"), lake.silver)
 
 
 def update_analytics(lake: Lake) -> None:
     """Bring the product, customer and time analytics level with silver."""
-    run_together(
-        lake.spark,
-        partial(update_product_analytics, lake),
-        partial(update_totals, lake, CUSTOMER_ANALYTICS),
-        partial(update_totals, lake, TIME_ANALYTICS),
-    )
+    updates = (update_product_analytics, update_customer_analytics, update_time_analytics)
+    run_together(lake.spark, *(partial(update, lake) for update in updates))
 
 
 def write_statistics(lake: Lake, silver: DataFrame) -> None:
-    """Replace the age and education statistics with those of the `silver` rows."""
-    writes = (partial(lake.gold(name).overwrite, aggregates.buyer_statistics(silver, key)) for name, key in STATISTICS_KEYS.items())
-    run_together(lake.spark, *writes)
+    """Replace the age and education statistics with those of the `silver` rows, from one pass over them."""
+    sums = stage(aggregates.buyer_sums(silver, list(STATISTICS_KEYS.values())))
+    for name, key in STATISTICS_KEYS.items():
+        lake.gold(name).overwrite(aggregates.buyer_statistics_from(sums, key))
 
 
 def build_gold(lake: Lake, forest: ForestSize | None = ForestSize()) -> TrackedRun | None:

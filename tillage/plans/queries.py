@@ -13,8 +13,9 @@ from tillage.plans.refresh import refresh, table_totals
 from tillage.schemas import PURCHASE_COLUMNS
 from tillage.session import small_frame
 from tillage.sources.raw import CSV_LINES, FEED, PURCHASES
-from tillage.storage.compaction import compact, partition_inventory
+from tillage.storage.compaction import partition_inventory
 from tillage.storage.lake import Lake
+from tillage.storage.upkeep import maintain
 
 
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
@@ -88,15 +89,16 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """`time_analytics` after taking in the feed, with each month's `outcome`: inserted, updated or unchanged."""
     lake = lake_with_silver(spark, data_dir)
-    table = lake.gold(gold.TIME_ANALYTICS.name)
-    gold.update_totals(lake, gold.TIME_ANALYTICS)
+    table = lake.gold("time_analytics")
+    gold.update_time_analytics(lake)
     before = table.read()
     silver.merge_into_silver(lake, FEED.read(spark, data_dir))
-    gold.update_totals(lake, gold.TIME_ANALYTICS)
+    gold.update_time_analytics(lake)
     after = table.read()
-    earlier = before["total_purchases"]
-    outcome = F.when(earlier.isNull(), "inserted").when(earlier < after["total_purchases"], "updated").otherwise("unchanged")
-    return after.join(before, same_values(after, before, MONTH_COLUMNS), "left").select(after["*"], outcome.alias("outcome"))
+    earlier, now = before["total_purchases"], after["total_purchases"]
+    outcome = F.when(earlier.isNull(), "inserted").when(earlier < now, "updated").otherwise("unchanged")
+    months = after.join(before, same_values(after, before, MONTH_COLUMNS), "left")
+    return months.select(after["*"], outcome.alias("outcome"))
 
 
 def silver_partition_rebuild(spark: SparkSession, data_dir: str, category: str = "electronics") -> DataFrame:
@@ -120,5 +122,5 @@ def silver_partition_read(
 def silver_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes per partition of freshly written and compacted silver."""
     table = lake_with_silver(spark, data_dir).silver
-    compact(table)
+    maintain(table)
     return partition_inventory(table)

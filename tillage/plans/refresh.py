@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tillage.operators.aggregates import ANALYTICS_KEYS
 from tillage.plans.bronze import load_bronze
 from tillage.plans.gold import build_gold
 from tillage.plans.silver import build_silver
+from tillage.session import stack
 from tillage.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -47,4 +47,4 @@ def table_totals(lake: Lake, analytics: Iterable[str] = tuple(ANALYTICS_KEYS)) -
                 F.sum(amount).alias("total_revenue"),
             )
         )
-    return reduce(DataFrame.union, summaries)
+    return stack(summaries)

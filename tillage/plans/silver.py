@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tillage.operators.cleaning import clean, rejected
 from tillage.operators.merge import insert_missing
 from tillage.schemas import PURCHASE, PURCHASE_COLUMNS, require_schema
-from tillage.storage.compaction import compact
 from tillage.storage.lake import Lake
-from tillage.storage.table import Progress, Table
-from tillage.storage.vacuum import vacuum
+from tillage.storage.table import Table
+from tillage.storage.upkeep import maintain
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +22,9 @@ def build_silver(lake: Lake) -> None:
     source = lake.bronze.current()
     require_schema(source.schema, PURCHASE, lake.bronze.path, allow_extra=True)
     log.info("cleaning bronze version %d into %s", source.number, lake.silver.path)
-    lake.silver.overwrite(clean(lake.bronze.read(source)), replace_schema=True, progress=Progress.through(source))
-    version = compact(lake.silver).after
-    vacuum(lake.silver)
-    log.info("published silver version %d", version.number)
+    lake.silver.overwrite(clean(lake.bronze.read(source)), replace_schema=True, progress=source.position)
+    maintain(lake.silver)
+    log.info("published silver version %d", lake.silver.current().number)
 
 
 def merge_into_silver(lake: Lake, purchases: DataFrame) -> None:

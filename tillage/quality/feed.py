@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
@@ -15,19 +15,16 @@ from tillage.storage.table import Table
 log = logging.getLogger(__name__)
 
 
-def record_counts() -> list[Column]:
-    """Aggregates that count feed records: all of them, those with a missing value and the invalid ones."""
-    return [
-        F.count("*").alias("records"),
-        F.count_if(rules.has_missing_value()).alias("null_records"),
-        F.count_if(rules.breaks(rules.valid_purchase())).alias("invalid_records"),
-    ]
-
-
 def judge_batches(records: DataFrame) -> DataFrame:
     """Each batch's numbers of faulty records. It has `passed` if it has none."""
-    counts = records.groupBy("batch_id").agg(*record_counts(), F.count_if(rules.has_stray_date()).alias("bad_date_records"))
-    return counts.withColumn("passed", F.col("null_records") + F.col("invalid_records") + F.col("bad_date_records") == 0)
+    faults = {
+        "null_records": rules.has_missing_value(),
+        "invalid_records": rules.breaks(rules.valid_purchase()),
+        "bad_date_records": rules.has_stray_date(),
+    }
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    batches = records.groupBy("batch_id").agg(F.count("*").alias("records"), *counts)
+    return batches.withColumn("passed", F.greatest(*faults) == 0)
 
 
 def published_records(lake: Lake) -> Table:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructField
 
 from tillage.functions.values import finite_or_null, is_finite
+from tillage.operators.aggregates import label_counts
 from tillage.schemas import DECLARED_LABELS
 from tillage.session import small_frame
 from tillage.storage.scratch import stage
@@ -27,7 +28,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     weight, finite = F.col("count"), finite_or_null("number")
     is_null = F.col("number").isNull() & F.col("day").isNull() & F.col("text").isNull()
-    is_number = F.col("column_name").isin([field.name for field in rows.schema if isinstance(field.dataType, NumericType)])
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    is_number = F.col("column_name").isin(numbers)
     return (
         values.unionByName(seeds, allowMissingColumns=True)
         .groupBy("column_name")
@@ -46,12 +48,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def label_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The `row_count` of each `label` of each `column_name`, from one scan, optionally split `by` more columns."""
-    labels = rows.unpivot(list(by), list(columns), "column_name", "label")
-    return labels.groupBy(*by, "column_name", "label").agg(F.count("*").alias("row_count"))
-
-
 def audit_labels(rows: DataFrame, declared: Mapping[str, Sequence[str]] = DECLARED_LABELS) -> DataFrame:
     """Each label with its `status`: missing, declared, a variant of a declared one by case or padding, or unknown."""
     label = F.col("label")
@@ -74,9 +70,8 @@ def label_drift(history: DataFrame, feed: DataFrame, columns: Sequence[str]) ->
     sides = {"history": history, "feed": feed}
     old, new = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
     per_side = label_counts(old.union(new), columns, by=["side"]).groupBy("column_name", "label")
-    counts = stage(
-        per_side.agg(*(F.sum(F.when(F.col("side") == side, F.col("row_count")).otherwise(0)).alias(f"{side}_rows") for side in sides))
-    )
+    rows_of = {side: F.when(F.col("side") == side, F.col("row_count")).otherwise(0) for side in sides}
+    counts = stage(per_side.agg(*(F.sum(rows).alias(f"{side}_rows") for side, rows in rows_of.items())))
     # Both broadcasts hold one row per compared column.
     sizes = counts.groupBy("column_name").agg(*(F.sum(f"{side}_rows").alias(side) for side in sides))
     shares = counts.join(F.broadcast(sizes), "column_name").select(

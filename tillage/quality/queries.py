@@ -14,7 +14,6 @@ from tillage.quality.feed import gate_batches
 from tillage.quality.reconciliation import reconcile
 from tillage.sources.raw import FEED, PURCHASES
 from tillage.storage.lake import Lake
-from tillage.storage.scratch import stage
 
 
 def bronze_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each check on the stored age and education statistics."""
     lake = Lake.scratch(spark)
-    silver = clean(PURCHASES.read(spark, data_dir))
-    gold.write_statistics(lake, stage(silver.select("age_group", "education", "income", "purchase_amount")))
+    gold.write_statistics(lake, clean(PURCHASES.read(spark, data_dir)))
     return suites.check_gold(lake)
 
 
@@ -47,8 +45,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's bronze rows went, counted from the stored layers."""
     lake = lake_with_bronze(spark, data_dir)
     build_silver(lake)
-    gold.update_totals(lake, gold.TIME_ANALYTICS)
-    return reconcile(lake.bronze.read(), lake.silver.read(), lake.gold(gold.TIME_ANALYTICS.name).read())
+    gold.update_time_analytics(lake)
+    return reconcile(lake.bronze.read(), lake.silver.read(), lake.gold("time_analytics").read())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillage.functions.bands import MONTH_COLUMNS, month_parts
 from tillage.functions.rules import broken_rules
 from tillage.operators.cleaning import normalise
+from tillage.operators.running_totals import add_up
 from tillage.schemas import PURCHASE_COLUMNS
+from tillage.session import stack
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame, time_analytics: DataFrame) -> DataFrame:
@@ -28,8 +30,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame, time_analytics: DataFrame) -
     kept = silver.groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("silver_rows"))
     reported = time_analytics.select(*MONTH_COLUMNS, F.col("total_purchases").alias("gold_purchases"))
 
-    layers = raw.unionByName(kept, allowMissingColumns=True).unionByName(reported, allowMissingColumns=True)
+    layers = stack([raw, kept, reported])
     counts = [name for name in layers.columns if name not in MONTH_COLUMNS]
-    months = layers.groupBy(*MONTH_COLUMNS).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    months = add_up(layers, MONTH_COLUMNS).fillna(0, counts)
     accounted = sum((F.col(f"{name}_rows") for name in ("duplicate", *flags)), F.col("silver_rows"))
-    return months.withColumn("balanced", (accounted == F.col("bronze_rows")) & (F.col("gold_purchases") == F.col("silver_rows")))
+    balanced = (accounted == F.col("bronze_rows")) & (F.col("gold_purchases") == F.col("silver_rows"))
+    return months.withColumn("balanced", balanced)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tillage.functions.rules import FIRST_YEAR, LAST_YEAR
 from tillage.operators.aggregates import STATISTICS_KEYS
 from tillage.quality import checks
 from tillage.schemas import PURCHASE, PURCHASE_COLUMNS
+from tillage.session import stack
 from tillage.storage.lake import Lake
 from tillage.storage.table import Table
 
@@ -55,14 +54,13 @@ def check_gold(lake: Lake) -> DataFrame:
         suite = [checks.row_count(1), checks.column_set([key, *STATISTICS_MEASURES])]
         outcome = checks.run_checks(_as_stored(lake.gold(name)), suite)
         outcomes.append(outcome.select(F.lit(name).alias("table_name"), "check_name", "observed", "passed"))
-    return reduce(DataFrame.union, outcomes)
+    return stack(outcomes)
 
 
 def check_all(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
     """The outcomes of all three suites, each with its `layer`."""
     suites = (check_bronze(lake, min_rows), check_silver(lake, min_rows), check_gold(lake))
-    outcomes = (outcome.select(F.lit(layer).alias("layer"), "*") for layer, outcome in zip(LAYERS, suites))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outcomes)
+    return stack(outcome.select(F.lit(layer).alias("layer"), "*") for layer, outcome in zip(LAYERS, suites))
 
 
 def layer_verdicts(outcomes: DataFrame) -> DataFrame:

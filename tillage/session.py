@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# SQL settings that suit these jobs. Whatever the launcher has set takes precedence.
-SQL_DEFAULTS = {
+# Settings that suit these jobs. Whatever the launcher has set takes precedence.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A partitioned write splits a hot partition into tasks, and so files, of about this size.
+    # A partitioned write splits a hot partition into tasks, and so files, of this many shuffled bytes.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Tree training shuffles many small objects, for which Java's own serialisation is slow.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Loads and streams repeat the same plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are the launcher's to choose."""
-    launch = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=launch).getOrCreate()
-    chosen = spark.conf.getAll
-    for key, value in SQL_DEFAULTS.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
-    return spark
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    settings = dict(settings or {})
+    if SparkSession.getActiveSession() is None:
+        # What spark-submit and spark-defaults.conf have set can only be read once the JVM is attached.
+        SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+        settings = DEFAULTS | dict(SparkConf().getAll()) | settings
+    return SparkSession.builder.config(map=settings).appName(app_name).getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -48,6 +50,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The frames under one another, matched by column name, with null where a frame lacks a column."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the block. Their lineage stays, so lost blocks are recomputed."""
@@ -58,17 +65,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the block. Use it on a session that no one else is using."""
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, earlier)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, wait for all and raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

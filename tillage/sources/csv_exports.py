@@ -42,8 +42,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ","))
     split = lines.withColumn("_fields", F.when(text.rlike(_LINE), fields))
 
-    unquoted = split.withColumns({f"_{name}": _unquote(F.get("_fields", at)) for at, name in enumerate(PURCHASE_COLUMNS)})
-    typed = unquoted.withColumns({field.name: F.col(f"_{field.name}").try_cast(field.dataType) for field in PURCHASE})
+    unquoted = {f"_{name}": _unquote(F.get("_fields", at)) for at, name in enumerate(PURCHASE_COLUMNS)}
+    cast = {field.name: F.col(f"_{field.name}").try_cast(field.dataType) for field in PURCHASE}
+    typed = split.withColumns(unquoted).withColumns(cast)
 
     # The pattern cannot tell that an age overflows or that a date does not exist; the casts do.
     converted = all_of(F.col(f"_{name}").isNull() | F.col(name).isNotNull() for name in PURCHASE_COLUMNS)

@@ -12,7 +12,9 @@ from tillage.storage.files import literal_path
 from tillage.storage.scratch import scratch_folder
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that are in the folder or land there later."""
     reader = spark.readStream.schema(schema)
     if files_per_increment:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.session import small_frame
+from tillage.storage.labels import folder_labels
 from tillage.storage.table import WRITE_COLUMN, Table
-from tillage.storage.versions import Version, partition_of
+from tillage.storage.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,24 @@ class Compaction(NamedTuple):
     after: Version
 
 
+class _Merge(NamedTuple):
+    """The folders of small files in one partition, and the number of files that they should become."""
+
+    partition: list[str | None]
+    folders: list[str]
+    files: int
+
+
 def live_files(table: Table, version: Version) -> DataFrame:
     """The folder and bytes of each data file. Spark lists them in parallel and opens none."""
     if not version.folders:
         return small_frame(table.spark, [], "folder string, bytes bigint")
     reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    encoded = F.regexp_extract("_metadata.file_path", f".*/({WRITE_COLUMN}=.*)/", 1)
+    # The path is a URI, in which a plus sign stands for itself.
+    folder = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     listing = reader.load(table.locations(version, version.folders))
-    return listing.select(_folder_of_file().alias("folder"), F.col("length").alias("bytes"))
+    return listing.select(folder.alias("folder"), F.col("length").alias("bytes"))
 
 
 def partition_inventory(table: Table) -> DataFrame:
@@ -47,7 +59,7 @@ def partition_inventory(table: Table) -> DataFrame:
     keys = version.layout.partition_by
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     if version.folders:
-        rows = table.read_folders(version, version.folders, path.alias("_file"), size.alias("_bytes"))
+        rows = table.read_folders(version, version.folders, _file=path, _bytes=size)
     else:
         rows = table.read(version).withColumns({"_file": F.lit(""), "_bytes": F.lit(0).cast("bigint")})
     files = rows.groupBy(*keys, "_file", "_bytes").count()
@@ -59,35 +71,34 @@ def partition_inventory(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_share: float = 0.5) -> Compaction:
     """Merge each partition's small files, in one Spark job, without changing a row.
 
-    Only folders of small files are rewritten, so the cost follows what was appended since the last
-    compaction and not the size of the table.
+    Only folders whose files average under `small_share` of the target are rewritten, so the cost
+    follows what was appended since the last compaction and not the size of the table.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
     before = table.current()
-    due = _folders_due(live_files(table, before), target_bytes)
-    if not due:
+    merges = _merges_due(live_files(table, before), target_bytes, small_share * target_bytes)
+    if not merges:
         return Compaction(before, before)
 
-    partition_bytes: Counter[str] = Counter()
-    for folder, size in due.items():
-        partition_bytes[partition_of(folder)] += size
-    shares, tasks = [], 0
-    for partition, size in sorted(partition_bytes.items()):
-        files = math.ceil(size / target_bytes)
-        shares.append((partition, tasks, files))
-        tasks += files
+    folders, shares, tasks = [], [], 0
+    for merge in merges:
+        folders += merge.folders
+        shares.append((merge.partition, tasks, merge.files))
+        tasks += merge.files
 
+    partition = F.array(*(F.col(name).cast("string") for name in before.layout.partition_by)).cast("array<string>")
     # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
-    salt = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_salt")
-    rows = table.read_folders(before, due, salt, _partition_of(_folder_of_file()).alias("_partition"))
-    assigned = rows.join(small_frame(table.spark, shares, "_partition string, _first int, _files int"), "_partition", "left")
-    task = (F.col("_first") + F.pmod("_salt", "_files")).cast("int")
-    after = table.rewrite_folders(before, due, assigned.repartitionById(tasks, task).select(*before.schema.names))
-    log.info("compacted %d folders of %s into %d files", len(due), table.path, tasks)
+    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    rows = table.read_folders(before, folders, _partition=partition, _salt=salt)
+    plan = small_frame(table.spark, shares, "_partition array<string>, _first_task int, _files int")
+    task = (F.col("_first_task") + F.pmod("_salt", "_files")).cast("int")
+    merged = rows.join(plan, "_partition", "left").repartitionById(tasks, task).select(*before.schema.names)
+    after = table.rewrite_folders(before, folders, merged)
+    log.info("compacted %d folders of %s into %d files", len(folders), table.path, tasks)
     return Compaction(before, after)
 
 
@@ -111,20 +122,15 @@ def _size(table: Table, version: Version) -> tuple[int, int]:
     return table.read(version).count(), live_files(table, version).count()
 
 
-def _folders_due(files: DataFrame, target_bytes: int) -> dict[str, int]:
-    """The bytes of each folder worth rewriting: at most one entry per line of the table's pointer file."""
+def _merges_due(files: DataFrame, target_bytes: int, small_bytes: float) -> list[_Merge]:
+    """The merges that would leave fewer files. One row per folder is collected, as the pointer file has."""
     folders = files.groupBy("folder").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-    small = folders.where(F.col("bytes") / F.col("files") < target_bytes / 2)
-    partition = Window.partitionBy(_partition_of(F.col("folder")))
-    shrinks = F.sum("files").over(partition) > F.ceil(F.sum("bytes").over(partition) / target_bytes)
-    return dict(small.withColumn("shrinks", shrinks).where("shrinks").select("folder", "bytes").collect())
-
-
-def _folder_of_file() -> Column:
-    # The path is a URI, in which a plus sign stands for itself.
-    encoded = F.regexp_extract("_metadata.file_path", f".*/({WRITE_COLUMN}=.*)/", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _partition_of(folder: Column) -> Column:
-    return F.regexp_replace(folder, "^[^/]*/?", "")
+    partitions = defaultdict(list)
+    for row in sorted(folders.where(F.col("bytes") / F.col("files") < small_bytes).collect()):
+        partitions[tuple(folder_labels(row.folder).values())].append(row)
+    merges = []
+    for partition, rows in partitions.items():
+        wanted = math.ceil(sum(row.bytes for row in rows) / target_bytes)
+        if wanted < sum(row.files for row in rows):
+            merges.append(_Merge(list(partition), [row.folder for row in rows], wanted))
+    return merges

@@ -53,15 +53,22 @@ def has_digest(folder: str) -> bool:
     return f"={_DIGEST_PREFIX}" in folder
 
 
+def folder_labels(folder: str) -> dict[str, str | None]:
+    """The labels, or their digests, that name the partition of a data folder."""
+    _, *parts = folder.split("/")
+    stored = dict(part.split("=", 1) for part in parts)
+    return {name: None if label == _NULL_FOLDER else unquote(label) for name, label in stored.items()}
+
+
 def holds_partition(folder: str, labels: Mapping[str, object]) -> bool:
     """Whether the folder stores rows with these labels."""
-    stored = dict(part.split("=", 1) for part in folder.split("/"))
-    return all(_is_folder_label(unquote(stored[name]), label) for name, label in labels.items())
+    stored = folder_labels(folder)
+    return all(_is_folder_label(stored[name], label) for name, label in labels.items())
 
 
-def _is_folder_label(stored: str, label: object) -> bool:
-    if label is None or stored == _NULL_FOLDER:
-        return label is None and stored == _NULL_FOLDER
+def _is_folder_label(stored: str | None, label: object) -> bool:
+    if label is None or stored is None:
+        return label is stored
     if stored.startswith(_DIGEST_PREFIX):
         return stored == _DIGEST_PREFIX + hashlib.sha256(str(label).encode()).hexdigest()
     return stored == str(label)

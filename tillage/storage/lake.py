@@ -9,9 +9,8 @@ from tillage.storage.table import Table
 from tillage.storage.versions import Layout
 
 BRONZE_LAYOUT = Layout(partition_by=("education",))
-# Files in time order let Parquet skip pages when a reader or a merge asks for a span of days.
-FEED_LAYOUT = Layout(partition_by=("education",), sort_by=("arrived_at",))
-SILVER_LAYOUT = Layout(partition_by=("income_category", "product_category"), sort_by=("purchase_date",))
+FEED_LAYOUT = Layout(partition_by=("education",), time_column="arrived_at")
+SILVER_LAYOUT = Layout(partition_by=("income_category", "product_category"), time_column="purchase_date")
 
 
 class Lake:

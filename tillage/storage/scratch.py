@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillage.session import is_local
 from tillage.storage.files import Folder, literal_path
 
 
@@ -15,7 +14,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillage-"))
     return spark.sparkContext.getCheckpointDir()

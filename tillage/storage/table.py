@@ -14,43 +14,30 @@ from __future__ import annotations
 import time
 from collections.abc import Collection, Mapping
 from dataclasses import replace
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillage.functions.values import all_of
 from tillage.schemas import require_schema
-from tillage.session import small_frame
+from tillage.session import small_frame, stack
 from tillage.storage import labels
 from tillage.storage.files import Folder, literal_path
 from tillage.storage.versions import Layout, Version, Versions, write_of
 
 WRITE_COLUMN = "_write"
 
+# How far a write has got in each of its sources. Published with the rows, it lets a rerun skip what is done.
+Progress = Mapping[str, int]
+
 
 class TableNotFoundError(LookupError):
     """Nothing has been published at the path."""
 
 
-class Progress(NamedTuple):
-    """How far a writer has got in its source. Published with the rows, it lets a rerun skip what is done."""
-
-    writer: str
-    position: int
-
-    @classmethod
-    def through(cls, source: Version) -> Progress:
-        """The progress of a table that has taken in this version of another."""
-        return cls(source.table_id, source.number)
-
-
-UNTRACKED = Progress("batch", 0)
-
-
 class Backlog(NamedTuple):
     """What a table has yet to take in from another: the new rows or, if it `starts_over`, all of them."""
 
@@ -92,9 +79,10 @@ class Table:
         return self.read_folders(version, self._folders_of(version, values))
 
     def has_reached(self, progress: Progress) -> bool:
-        """Whether that writer has already published this position."""
+        """Whether the table has already got this far."""
         version = self.versions.latest()
-        return version is not None and version.progress.get(progress.writer, -1) >= progress.position
+        reached = version.progress if version else {}
+        return all(reached.get(source, -1) >= position for source, position in progress.items())
 
     def backlog(self, source: Table) -> Backlog | None:
         """The rows of `source` that this table has not taken in yet; None if it is level."""
@@ -103,7 +91,7 @@ class Table:
         if seen == latest.number:
             return None
         added = source.appended_between(seen, latest) if seen else None
-        return Backlog(source.read(latest) if added is None else added, added is None, Progress.through(latest), base)
+        return Backlog(source.read(latest) if added is None else added, added is None, latest.position, base)
 
     def appended_between(self, after: int, until: Version) -> DataFrame | None:
         """The rows added since version number `after`.
@@ -124,21 +112,22 @@ class Table:
             return None
         return self.read_folders(until, added)
 
-    def read_folders(self, version: Version, folders: Collection[str], *extra: Column) -> DataFrame:
-        """The rows in some data folders, plus `extra` columns, which may refer to `_metadata`."""
+    def read_folders(self, version: Version, folders: Collection[str], **extra: Column) -> DataFrame:
+        """The rows in some data folders, plus `extra` columns, which see `_metadata` and the folders' labels."""
         names = labels.text_partitions(version.schema, version.layout.partition_by)
-        stored = StructType([*version.schema, *labels.kept_label_fields(names), StructField(WRITE_COLUMN, StringType())])
+        stored = StructType([*version.schema, *labels.kept_label_fields(names)]).add(WRITE_COLUMN, StringType())
         reader = self.spark.read.schema(stored).option("basePath", self.data.path)
+        # Folders named by a digest are read apart, so that filters on the others still prune partitions.
         digested = {folder for folder in folders if labels.has_digest(folder)}
         parts = []
         if plain := set(folders) - digested:
-            parts.append(reader.parquet(*self.locations(version, plain, beside=digested)))
+            parts.append(reader.parquet(*self.locations(version, plain, beside=digested)).withColumns(extra))
         if digested:
-            rows = reader.parquet(*self.locations(version, digested, beside=plain))
+            rows = reader.parquet(*self.locations(version, digested, beside=plain)).withColumns(extra)
             parts.append(labels.from_folder_labels(rows, names))
         if not parts:
             return small_frame(self.spark, [], version.schema)
-        return reduce(DataFrame.union, (part.select(*version.schema.names, *extra) for part in parts))
+        return stack(part.select(*version.schema.names, *extra) for part in parts)
 
     def locations(self, version: Version, folders: Collection[str], beside: Collection[str] = ()) -> list[str]:
         """The fewest paths that cover exactly `folders`: a write that is wanted whole is named once."""
@@ -151,7 +140,7 @@ class Table:
         self,
         rows: DataFrame,
         replace_schema: bool = False,
-        progress: Progress = UNTRACKED,
+        progress: Progress | None = None,
         base: Version | None = None,
     ) -> Version:
         """Make `rows` the whole table. Other columns or types are refused unless `replace_schema` is set."""
@@ -162,7 +151,7 @@ class Table:
         added = self._write(target, self._spread(target, rows))
         return self._publish(target, "overwrite", added, retired=base.folders, progress=progress)
 
-    def append(self, rows: DataFrame, progress: Progress = UNTRACKED, base: Version | None = None) -> Version:
+    def append(self, rows: DataFrame, progress: Progress | None = None, base: Version | None = None) -> Version:
         """Add `rows`, creating the table if need be. Earlier files stay as they are."""
         base = base or self.versions.latest() or self._blank(rows)
         return self._publish(base, "append", self._write(base, self._spread(base, rows)), progress=progress)
@@ -173,7 +162,7 @@ class Table:
         retired = self._folders_of(base, values)
         inside = all_of(F.col(name).eqNullSafe(value) for name, value in values.items())
         checked = rows.where(F.assert_true(inside, F.lit(f"a row lies outside the partitions {values}")).isNull())
-        return self._publish(base, "replace", self._write(base, self._spread(base, checked)), retired, UNTRACKED)
+        return self._publish(base, "replace", self._write(base, self._spread(base, checked)), retired)
 
     def rewrite_folders(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
         """Swap `folders` for new files of the same `rows`, one file per task and partition."""
@@ -195,10 +184,10 @@ class Table:
         return rows.hint("rebalance", *partition_by) if partition_by else rows
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
-        partition_by, sort_by = version.layout.partition_by, version.layout.sort_by
+        partition_by, time_column = version.layout.partition_by, version.layout.time_column
         stored = labels.to_folder_labels(rows, labels.text_partitions(version.schema, partition_by))
-        if sort_by:
-            stored = stored.sortWithinPartitions(*partition_by, *sort_by)
+        if time_column:
+            stored = stored.sortWithinPartitions(*partition_by, time_column)
         write = self.data.claim(f"{WRITE_COLUMN}=")
         stored.write.partitionBy(*partition_by).parquet(f"{self.data.path}/{write}")
         return self.data.glob("/".join([write, *(f"{name}=*" for name in partition_by)]))
@@ -220,7 +209,7 @@ class Table:
             published_at=time.time(),
             folders=kept.union(added),
             partial_writes=trimmed.intersection(map(write_of, kept)),
-            progress={**base.progress, **dict([progress] if progress else [])},
+            progress={**base.progress, **(progress or {})},
         )
         self.versions.publish(version)
         return version

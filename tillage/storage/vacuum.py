@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 RETENTION = timedelta(days=7)
 
 
-def vacuum(table: Table, retention: timedelta = RETENTION, now: float | None = None, dry_run: bool = False) -> DataFrame:
+def vacuum(
+    table: Table, retention: timedelta = RETENTION, now: float | None = None, dry_run: bool = False
+) -> DataFrame:
     """Report every folder unused for longer than `retention`, with its size and whether it was removed.
 
     `now` is the moment, in seconds since the epoch, from which the retention period is counted back.

@@ -18,10 +18,13 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are laid out: one folder per value of `partition_by`, each file ordered by `sort_by`."""
+    """How rows are laid out: one folder per value of `partition_by`, each file ordered by `time_column`.
+
+    That order lets Parquet skip pages when a reader or a merge asks for some days only.
+    """
 
     partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    time_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,14 @@ class Version:
     # The live folders, each `<write>/<partition>`, and the writes of which only some folders are live.
     folders: frozenset[str]
     partial_writes: frozenset[str]
-    # Who has put rows here since the last overwrite, and how far each of them has got.
+    # How far the table has got in each stream or table that it takes rows from.
     progress: dict[str, int]
 
+    @property
+    def position(self) -> dict[str, int]:
+        """The progress of another table that has taken in this version."""
+        return {self.table_id: self.number}
+
     def to_json(self) -> str:
         """The text of the pointer file."""
         fields = {**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
@@ -51,7 +59,7 @@ class Version:
         fields = json.loads(text)
         fields.update(
             schema=StructType.fromJson(fields["schema"]),
-            layout=Layout(**{name: tuple(columns) for name, columns in fields["layout"].items()}),
+            layout=Layout(tuple(fields["layout"]["partition_by"]), fields["layout"]["time_column"]),
             folders=frozenset(fields["folders"]),
             partial_writes=frozenset(fields["partial_writes"]),
         )
@@ -91,10 +99,5 @@ def write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
-def partition_of(folder: str) -> str:
-    """The partition that a data folder belongs to; empty in an unpartitioned table."""
-    return folder.partition("/")[2]
-
-
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from tillage.operators.cleaning import clean
+from tillage.plans.bronze import land_records
 from tillage.plans.gold import update_analytics
-from tillage.schemas import PURCHASE_COLUMNS
+from tillage.plans.silver import merge_into_silver
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress
-from tillage.streaming.runner import append_once, run_stream
+from tillage.streaming.runner import run_stream
 
 
 def ingest_records(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
     """Land each record in `feed_records` once, however much later it is delivered again."""
-    sink = partial(append_once, lake.feed_records, key=["record_id"])
-    run_stream(feed.dropDuplicates(["record_id"]), lake.checkpoint("feed_records"), sink, every)
+
+    def sink(rows: DataFrame, _: Progress) -> None:
+        land_records(lake, rows)
+
+    run_stream(feed, lake.checkpoint("feed_records"), sink, every, appends_to=[lake.feed_records])
 
 
 def clean_into_silver(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
     """Append each clean purchase to silver once, by the same rules as the batch job."""
-    run_stream(clean(feed), lake.checkpoint("silver"), partial(append_once, lake.silver, key=PURCHASE_COLUMNS), every)
+
+    def sink(rows: DataFrame, _: Progress) -> None:
+        merge_into_silver(lake, rows)
+
+    run_stream(feed, lake.checkpoint("silver"), sink, every, appends_to=[lake.silver])
 
 
 def clean_into_gold(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
     """As `clean_into_silver`, and add each increment's new silver rows to the three analytics tables."""
 
-    def sink(rows: DataFrame, progress: Progress) -> None:
-        append_once(lake.silver, rows, progress, key=PURCHASE_COLUMNS)
+    def sink(rows: DataFrame, _: Progress) -> None:
+        merge_into_silver(lake, rows)
         update_analytics(lake)
 
-    run_stream(clean(feed), lake.checkpoint("silver"), sink, every)
+    run_stream(feed, lake.checkpoint("gold"), sink, every, appends_to=[lake.silver])

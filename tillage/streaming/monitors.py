@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.operators.aggregates import totals
-from tillage.operators.cleaning import drop_repeats, valid_purchases
-from tillage.session import run_together
+from tillage.operators.cleaning import valid_purchases
+from tillage.operators.merge import insert_missing
+from tillage.operators.running_totals import RunningTotals, add_up
+from tillage.schemas import PURCHASE_COLUMNS
+from tillage.session import run_together, stack
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress, Table
-from tillage.streaming.runner import add_once, append_once, run_stream
+from tillage.storage.versions import Layout
+from tillage.streaming.runner import append_once, run_stream
 
 WINDOW_DAYS = 7
 
@@ -37,30 +41,34 @@ def untimely_rows(lake: Lake) -> Table:
 
 def monitor_health(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
     """Keep `daily_health` current. A record counts once, while each of its deliveries counts."""
+    checkpoint = lake.checkpoint("daily_feed_health")
+    # One row per record, and one per increment and day for its deliveries: a repeated increment adds neither.
+    tally = Table(lake.spark, f"{checkpoint}/tally", Layout(time_column="arrival_date"))
     flags = {
         "records": F.lit(True),
         "null_records": rules.has_missing_value(),
         "invalid_records": rules.breaks(rules.valid_purchase()),
         "late_records": rules.arrived_late(),
     }
-    dated = feed.withColumn("arrival_date", rules.arrival_date())
-    deliveries = dated.select("arrival_date", F.lit(True).alias("deliveries"))
-    records = dated.withColumns(flags).select("record_id", "arrival_date", *flags).dropDuplicates(["record_id"])
-    events = deliveries.unionByName(records.drop("record_id"), allowMissingColumns=True)
+    counts = [F.sum("deliveries").alias("deliveries"), *(F.count_if(name).alias(name) for name in flags)]
+    health = RunningTotals(["arrival_date"], lambda rows: rows.groupBy("arrival_date").agg(*counts))
 
     def sink(rows: DataFrame, progress: Progress) -> None:
-        counts = rows.groupBy("arrival_date").agg(*(F.count_if(name).alias(name) for name in ("deliveries", *flags)))
-        add_once(daily_health(lake), counts, progress, ["arrival_date"])
+        (number,) = progress.values()
+        arrivals = rows.withColumns({"increment": F.lit(number), "arrival_date": rules.arrival_date(), **flags})
+        deliveries = arrivals.groupBy("increment", "arrival_date").agg(F.count("*").alias("deliveries"))
+        records = arrivals.select("record_id", "arrival_date", *flags).distinct()
+        insert_missing(tally, stack([deliveries, records]), ["record_id", "increment", "arrival_date"])
+        health.update(daily_health(lake), tally)
 
-    run_stream(events, lake.checkpoint("daily_feed_health"), sink, every)
+    run_stream(feed, checkpoint, sink, every, appends_to=[tally])
 
 
 def window_totals(purchases: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Totals per category over windows of `days` that start every day. Daily totals fan out, not purchases."""
     daily = totals(purchases, ("purchase_date", "product_category"))
     starts = F.explode(F.sequence(F.date_sub("purchase_date", days - 1), "purchase_date"))
-    sums = (F.sum(name).alias(name) for name in ("total_purchases", "total_revenue"))
-    return daily.withColumn("window_start", starts).groupBy(*_WINDOW_KEYS).agg(*sums)
+    return add_up(daily.withColumn("window_start", starts).drop("purchase_date"), _WINDOW_KEYS)
 
 
 def track_sliding_revenue(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
@@ -69,15 +77,16 @@ def track_sliding_revenue(lake: Lake, feed: DataFrame, every: str | None = None)
     Lateness is judged by a row's own dates and not by a watermark, so the order of the stream does
     not matter and nothing is dropped unseen.
     """
-    timely = drop_repeats(valid_purchases(feed.where(rules.arrived_on_time()))).withColumn("on_time", F.lit(True))
-    untimely = feed.where(~rules.arrived_on_time()).withColumn("on_time", F.lit(False))
+    checkpoint = lake.checkpoint("sliding_revenue")
+    timely = Table(lake.spark, f"{checkpoint}/purchases", Layout(time_column="purchase_date"))
+    untimely, on_time = untimely_rows(lake), rules.arrived_on_time()
+
+    def count(rows: DataFrame) -> None:
+        insert_missing(timely, valid_purchases(rows).distinct(), PURCHASE_COLUMNS)
+        RunningTotals(_WINDOW_KEYS, window_totals).update(sliding_revenue(lake), timely)
 
     def sink(rows: DataFrame, progress: Progress) -> None:
-        set_aside = rows.where(~F.col("on_time")).drop("on_time").hint("rebalance")
-        run_together(
-            lake.spark,
-            partial(append_once, untimely_rows(lake), set_aside, progress),
-            partial(add_once, sliding_revenue(lake), window_totals(rows.where("on_time")), progress, _WINDOW_KEYS),
-        )
-
-    run_stream(untimely.unionByName(timely, allowMissingColumns=True), lake.checkpoint("sliding_revenue"), sink, every)
+        set_aside = partial(append_once, untimely, rows.where(~on_time).hint("rebalance"), progress)
+        run_together(lake.spark, set_aside, partial(count, rows.where(on_time)))
+
+    run_stream(feed, checkpoint, sink, every, appends_to=[timely, untimely])

@@ -12,7 +12,6 @@ from tillage.sources.raw import FEED, REQUESTS, RawTable
 from tillage.sources.replay import replay_table
 from tillage.storage.lake import Lake
 from tillage.streaming import layers, monitors, scoring
-from tillage.streaming.runner import streaming_session
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +49,5 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, table: RawTable, job: Callable[[Lake, DataFrame], None]) -> Lake:
     """A scratch lake into which `job` has streamed the whole of `table`."""
     lake = Lake.scratch(spark)
-    job(lake, replay_table(streaming_session(spark), table.path(data_dir), table.schema))
+    job(lake, replay_table(spark, table.path(data_dir), table.schema))
     return lake

@@ -1,7 +1,11 @@
 """Run a stream into tables, so that each increment takes effect exactly once.
 
-After a stop Spark repeats the unfinished increment with the same rows and the same number. Every
-table write publishes that number with its rows, and is skipped if the table already has it.
+A repeat may come at any time, so no watermark could ever expire stream state, and Spark would send
+all copies of a row to one task to look it up there. The streams therefore keep no state: each
+increment is a batch job that merges its own copies and then asks the stored table what is new.
+
+After a stop Spark repeats the unfinished increment with the same rows and the same number. A merge
+is safe to repeat. Any other write publishes that number with its rows, and is skipped the second time.
 """
 
 from __future__ import annotations
@@ -9,62 +13,34 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillage.operators.merge import insert_missing
-from tillage.session import cached, is_local, setting
-from tillage.storage.compaction import compact
 from tillage.storage.table import Progress, Table
-from tillage.storage.vacuum import vacuum
+from tillage.storage.upkeep import maintain
 
 log = logging.getLogger(__name__)
 
-# A repeat may come at any time, so no watermark can expire the keys seen so far. RocksDB keeps them
-# on disk and checkpoints only the changes, so an increment costs what it brings and not the history.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# A table that a stream appends to is compacted and vacuumed after this many increments.
+# The tables that a stream appends to are compacted and vacuumed after this many increments.
 UPKEEP_INTERVAL = 50
 
 Sink = Callable[[DataFrame, Progress], None]
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session that is set up for large stream state. `spark` keeps its own settings.
-
-    The state has `spark.sql.shuffle.partitions` parts, fixed when a stream first starts.
-    """
-    settings = dict(STATE_DEFAULTS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    session = spark.newSession()
-    for key, value in (settings | spark.conf.getAll).items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
-def run_stream(rows: DataFrame, checkpoint: str, sink: Sink, every: str | None = None) -> None:
+def run_stream(
+    rows: DataFrame, checkpoint: str, sink: Sink, every: str | None = None, appends_to: Sequence[Table] = ()
+) -> None:
     """Hand each increment of `rows` to `sink`, and raise if that fails.
 
     Without `every` the stream ends when it has caught up. With it, such as "1 minute", it keeps running.
     """
 
     def deliver(increment: DataFrame, number: int) -> None:
-        session = increment.sparkSession
-        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(increment):
-            # Counting commits the stream's state once, whether the sink reads the rows often or not at all.
-            log.info("increment %d of %s has %d rows", number, checkpoint, increment.count())
-            # Spark turns adaptive execution off for a stream with state. The sink's batch jobs need
-            # it to size their files and to split skewed partitions.
-            with setting(session, "spark.sql.adaptive.enabled", "true"):
-                sink(increment, Progress(stream_id, number))
+        stream_id = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        sink(increment, {stream_id: number})
+        log.info("delivered increment %d of %s", number, checkpoint)
+        if (number + 1) % UPKEEP_INTERVAL == 0:
+            for table in appends_to:
+                maintain(table)
 
     writer = rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -74,31 +50,7 @@ def run_stream(rows: DataFrame, checkpoint: str, sink: Sink, every: str | None =
         query.stop()
 
 
-def append_once(table: Table, rows: DataFrame, progress: Progress, key: Sequence[str] = ()) -> None:
-    """Append an increment unless the table has it already.
-
-    The stream's state knows only the stream's own rows. If anyone else has written to the table,
-    rows whose `key` is stored there are left out as well.
-    """
-    if table.has_reached(progress):
-        return
-    base = table.versions.latest()
-    if key and base and set(base.progress) != {progress.writer}:
-        insert_missing(table, rows, key, progress)
-    else:
-        table.append(rows, progress, base)
-    if (progress.position + 1) % UPKEEP_INTERVAL == 0:
-        compact(table)
-        vacuum(table)
-
-
-def add_once(table: Table, sums: DataFrame, progress: Progress, keys: Sequence[str]) -> None:
-    """Add an increment's `sums` per group to those in the table, unless it has them already."""
-    if table.has_reached(progress):
-        return
-    base = table.versions.latest()
-    # A stream with a new checkpoint reads its source from the start, so it also counts from zero.
-    if base and progress.writer in base.progress:
-        measures = [name for name in sums.columns if name not in keys]
-        sums = table.read(base).unionByName(sums).groupBy(*keys).sum(*measures).toDF(*keys, *measures)
-    table.overwrite(sums, progress=progress, base=base)
+def append_once(table: Table, rows: DataFrame, progress: Progress) -> None:
+    """Append an increment unless the table has it already."""
+    if not table.has_reached(progress):
+        table.append(rows, progress)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillage.ml.models import AmountModel
 from tillage.ml.scoring import score
 from tillage.storage.lake import Lake
-from tillage.storage.table import Table
+from tillage.storage.table import Progress, Table
 from tillage.streaming.runner import append_once, run_stream
 
 
@@ -20,5 +18,9 @@ def live_predictions(lake: Lake) -> Table:
 
 def score_stream(lake: Lake, requests: DataFrame, model: AmountModel, every: str | None = None) -> None:
     """Append each request's outcome to `live_predictions`, exactly as batch scoring would give it."""
-    sink = partial(append_once, live_predictions(lake))
-    run_stream(score(requests, model), lake.checkpoint("live_predictions"), sink, every)
+    table = live_predictions(lake)
+
+    def sink(rows: DataFrame, progress: Progress) -> None:
+        append_once(table, score(rows, model), progress)
+
+    run_stream(requests, lake.checkpoint("live_predictions"), sink, every, appends_to=[table])
