@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, purchase, purchases
 from tillage.ml import queries
 from tillage.ml.dataset import INPUTS, TARGET, WEIGHT
-from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.evaluation import overall_rmse
-from tillage.ml.grid import BINS, Grid, summarise
+from tillage.ml.grid import BINS, Cells
 from tillage.ml.models import ForestSize, fit_forest
 from tillage.operators.cleaning import clean, enrich
 from tillage.sources.samples import sample_purchases
@@ -21,18 +20,18 @@ def data(spark, medium_dir):
 
 
 def test_every_purchase_counts_in_the_points(data):
-    cells = summarise(data.train, data.encoding)
-    summed = cells.points.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(TARGET)))
+    cells = data.train_cells
+    summed = cells.points().agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(TARGET)))
     assert_same_rows(summed, data.train.agg(F.count("*").cast("double"), F.sum(TARGET)), 1e-7)
-    assert cells.amount_range == data.train.agg(F.min(TARGET), F.max(TARGET)).first()
+    assert cells.extent[1:] == data.train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
 
 
 def test_a_tree_on_cells_is_the_tree_on_their_purchases(spark):
     rows = enrich(sample_purchases(spark, 30_000).withColumn("education", F.lit("phd")))
     rows = rows.withColumn(TARGET, F.col(TARGET) + F.col("age") * F.length("product_category") + F.col("income") / 500)
-    encoding = FeatureEncoding.fit(rows)
-    cells = summarise(rows, encoding)
-    points, placed = encoding.transform(cells.points), encoding.transform(rows.select(*cells.grid.cell(), TARGET))
+    cells = Cells.of(rows)
+    encoding = cells.grid.encoding
+    points, placed = encoding.transform(cells.points()), encoding.transform(rows.select(*cells.grid.cell(), TARGET))
     tree = DecisionTreeRegressor(labelCol=TARGET, maxDepth=5, maxBins=2 * BINS)
     trees = (tree.fit(placed), tree.fit(points, {tree.weightCol: WEIGHT}))
     assert_same_rows(*(fitted.transform(points).select(*INPUTS, "prediction") for fitted in trees), 1e-6)
@@ -41,14 +40,21 @@ def test_a_tree_on_cells_is_the_tree_on_their_purchases(spark):
 def test_the_forest_is_as_accurate_as_one_trained_row_by_row(data):
     stock = RandomForestRegressor(labelCol=TARGET, numTrees=30, maxDepth=10, seed=1)
     by_row = stock.fit(data.encoding.transform(data.train)).transform(data.encoding.transform(data.test))
-    by_cell = fit_forest(data.train, data.encoding, ForestSize(30, 10)).predict(data.test)
+    by_cell = fit_forest(data.train_cells, ForestSize(30, 10)).predict(data.test)
     assert overall_rmse(by_cell) < 1.02 * overall_rmse(by_row)
 
 
+def test_the_error_on_cells_is_the_error_on_their_purchases(data):
+    model = fit_forest(data.train_cells, ForestSize(3, 6))
+    assert model.rmse_on(data.test_cells) == pytest.approx(overall_rmse(model.predict(data.test)), rel=1e-12)
+    with pytest.raises(ValueError, match="grid"):
+        model.rmse_on(Cells.of(data.test))
+
+
 def test_bins_are_equally_filled_and_cells_do_not_grow_with_the_rows(spark):
     rows = enrich(sample_purchases(spark, 1_000_000))
-    cells = summarise(rows, FeatureEncoding.fit(rows))
-    assert cells.points.count() <= 5 * 4 * (BINS + 4) * (BINS + 3)
+    cells = Cells.of(rows)
+    assert cells.points().count() <= 5 * 4 * (BINS + 4) * (BINS + 3)
     sizes = [count for _, count in rows.select(*cells.grid.cell()).groupBy("income").count().collect()]
     assert sizes == [pytest.approx(1_000_000 / BINS, rel=0.25)] * BINS
 
@@ -58,13 +64,13 @@ def test_a_hot_profile_is_in_every_tree(spark):
     form_default = {"age": 30, "income": 50000.0, "education": "phd", "product_category": "food", TARGET: 5000.0}
     hot = {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in form_default.items()}
     rows = enrich(sample_purchases(spark, 6000).withColumns(hot))
-    predicted = fit_forest(rows, FeatureEncoding.fit(rows), ForestSize(10, 10)).predict(rows.where(f"{TARGET} = 5000"))
+    predicted = fit_forest(Cells.of(rows), ForestSize(10, 10)).predict(rows.where(f"{TARGET} = 5000"))
     assert predicted.first().prediction == pytest.approx(5000, rel=0.01)
 
 
 def test_any_row_falls_in_a_cell(spark):
     rows = clean(purchases(spark, purchase(age=20, income=5e-324), purchase(age=60, income=1e300, category="books")))
-    grid = Grid.fit(rows, FeatureEncoding.fit(rows))
+    grid = Cells.of(rows).grid
     odd = enrich(purchases(spark, (None,) * 6, purchase(age=999, income=float("nan"), category="unseen")))
     cells = odd.select(*grid.cell()).select("product_category", "age", "income")
     assert_same_rows(cells, [("food", 20.0, 5e-324), ("food", 60.0, 1e300)])

@@ -20,10 +20,10 @@ from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
 from tillage.operators import aggregates
 from tillage.operators import sql as operators_sql
-from tillage.operators.cleaning import clean
+from tillage.operators.cleaning import clean, enrich, valid_purchases
 from tillage.operators.merge import insert_missing
 from tillage.plans import bronze, gold, queries, silver
-from tillage.plans.refresh import refresh, table_totals
+from tillage.plans.refresh import refresh, table_totals, take_in
 from tillage.schemas import PURCHASE_COLUMNS, SchemaMismatchError
 from tillage.sources.raw import FEED, PURCHASES
 from tillage.storage.lake import Lake
@@ -39,6 +39,8 @@ def stored_totals(lake):
 def assert_gold_is_level(lake):
     for name in aggregates.ANALYTICS_KEYS:
         assert_same_rows(lake.gold(name).read(), getattr(aggregates, name)(lake.silver.read()))
+    for name, key in aggregates.STATISTICS_KEYS.items():
+        assert_same_rows(lake.gold(name).read(), aggregates.buyer_statistics(lake.silver.read(), key))
 
 
 def test_bronze_refuses_other_input_and_replaces_an_earlier_schema(spark, lake):
@@ -98,18 +100,51 @@ def test_a_stopped_load_shows_nothing_and_can_be_rerun(spark, lake, table):
     assert_same_rows(lake.bronze.read().select("age"), [(21,), (22,), (23,)])
 
 
+@pytest.mark.parametrize("table", ["bronze", "silver"])
+def test_the_next_load_completes_one_that_stopped_between_layers(spark, lake, table):
+    refresh(lake, purchases(spark, purchase(age=20)), forest=None)
+    with failing(getattr(lake, table).versions, "publish"):
+        take_in(lake, feed(spark, record(1, age=30), record(2, age=20)))
+    take_in(lake, feed(spark, record(3, age=70, education="phd")))
+    assert_same_rows(lake.bronze.read().select("age"), [(20,), (20,), (30,), (70,)])
+    assert_same_rows(lake.silver.read(), clean(lake.bronze.read()))
+    assert_gold_is_level(lake)
+
+
+def test_silver_keeps_its_files_as_bronze_grows_and_is_rebuilt_when_bronze_is_replaced(spark, lake):
+    silver.merge_into_silver(lake, purchases(spark, purchase(age=20)))
+    history = data_files(lake.silver)
+    for age in (30, 40):
+        lake.bronze.append(purchases(spark, purchase(age=age)))
+        silver.update_silver(lake)
+    assert history < data_files(lake.silver)
+    assert_same_rows(lake.silver.read().select("age"), [(20,), (30,), (40,)])
+
+    bronze.load_bronze(lake, purchases(spark, purchase(age=50)))
+    silver.update_silver(lake)
+    assert_same_rows(lake.silver.read().select("age"), [(50,)])
+    assert lake.silver.backlog(lake.bronze) is None
+
+
+def test_only_the_named_gold_tables_are_updated(spark, lake):
+    refresh(lake, purchases(spark, purchase()), forest=None, gold_tables=["age_statistics"])
+    assert [name for name in gold.GOLD_TABLES if lake.gold(name).versions.latest()] == ["age_statistics"]
+    with pytest.raises(ValueError, match="shop_analytics"):
+        gold.update_gold(lake, ["shop_analytics"])
+
+
 def test_monthly_loads_split_at_the_first_instant_of_a_month(spark):
     moments = [datetime(2025, 1, 1), datetime(2024, 12, 31, 23, 59, 59, 999999), datetime(2024, 12, 1)]
     loads = bronze.monthly_loads(feed(spark, *(record(at, arrived_at=moment) for at, moment in enumerate(moments))))
     assert [(month, load.count()) for month, load in loads.items()] == [(date(2024, 12, 1), 2), (date(2025, 1, 1), 1)]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 10**6])
-def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake, awkward_dir, max_broadcast_keys):
+@pytest.mark.parametrize("max_hashes", [0, 10**6])
+def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake, awkward_dir, max_hashes):
     history, arrivals = PURCHASES.read(spark, awkward_dir), FEED.read(spark, awkward_dir).select(*PURCHASE_COLUMNS)
     lake.silver.overwrite(clean(history))
     for _ in range(2):
-        insert_missing(lake.silver, clean(arrivals), PURCHASE_COLUMNS, max_broadcast_keys=max_broadcast_keys)
+        insert_missing(lake.silver, valid_purchases(arrivals), enrich, max_broadcast_hashes=max_hashes)
         assert_same_rows(lake.silver.read(), clean(history.union(arrivals)))
 
 
@@ -144,15 +179,15 @@ def test_gold_follows_merges_and_backfills_across_a_stop(spark, lake):
     late = purchases(spark, purchase(), purchase(day=None, age=70), purchase(day=date(2020, 1, 1), category="pets"))
     silver.merge_into_silver(lake, late)
     with failing(Versions, "publish"):
-        gold.update_analytics(lake)
+        gold.update_gold(lake)
     for _ in range(2):
         silver.merge_into_silver(lake, late)
-        gold.update_analytics(lake)
+        gold.update_gold(lake)
         assert stored_totals(lake)["time_analytics"] == 4
     assert_gold_is_level(lake)
 
     silver.backfill_category(lake, purchases(spark, purchase(amount=1.0)), "food")
-    gold.update_analytics(lake)
+    gold.update_gold(lake)
     assert_gold_is_level(lake)
 
 

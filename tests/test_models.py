@@ -24,7 +24,8 @@ from tests.support import (
 )
 from tillage.ml import dataset, evaluation, queries, scoring, training
 from tillage.ml.encoding import FeatureEncoding, TooManyLabelsError
-from tillage.ml.models import ForestSize, fit_forest
+from tillage.ml.grid import Cells
+from tillage.ml.models import Boosting, ForestSize, fit_forest
 from tillage.ml.sql import BASELINE_ERRORS, ENCODED_REQUESTS, MODEL_ROWS
 from tillage.ml.tracking import ModelNotFoundError, Run, RunLog, leaderboard
 from tillage.operators.cleaning import clean
@@ -33,6 +34,7 @@ from tillage.plans.queries import gold_job
 from tillage.schemas import PURCHASE_COLUMNS, RUN_LOG
 from tillage.session import small_frame
 from tillage.sources.raw import PURCHASES, REQUESTS
+from tillage.sources.samples import sample_purchases
 from tillage.streaming.queries import stream_score_requests
 
 SMALL_FOREST = ForestSize(num_trees=5, max_depth=5)
@@ -43,9 +45,11 @@ TRAINING_QUERIES = [
     queries.forest_predictions,
     queries.boosted_predictions,
     queries.forest_segment_errors,
+    queries.forest_calibration,
     queries.forest_feature_importance,
     queries.forest_training_run,
     queries.forest_tuning,
+    queries.model_comparison,
     queries.forest_time_backtest,
     queries.forest_feed_monitor,
     queries.score_requests,
@@ -61,7 +65,7 @@ def data(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def model(data):
-    return fit_forest(data.train, data.encoding, SMALL_FOREST)
+    return fit_forest(data.train_cells, SMALL_FOREST)
 
 
 @pytest.fixture(scope="module")
@@ -88,12 +92,21 @@ def test_the_split_depends_on_the_seed_and_not_on_layout_or_repeats(spark, small
     raw = PURCHASES.read(spark, small_dir)
 
     def held_out(rows, **options):
-        return set(dataset.held_out_rows(dataset.with_split(dataset.model_rows(clean(rows)), **options)).collect())
+        split = dataset.with_split(dataset.model_rows(clean(rows)), **options)
+        return set(split.where(dataset.in_split("test")).collect())
 
     assert held_out(raw) == held_out(raw.union(raw).repartition(13))
+    assert held_out(raw) == held_out(raw, validation_share=0.25)
     assert held_out(raw) != held_out(raw, seed=7)
 
 
+def test_validation_takes_its_share_of_the_training_rows(data):
+    sizes = dict(dataset.with_split(data.train, validation_share=0.25).groupBy("data_split").count().collect())
+    count = data.train.count()
+    assert sizes["train"] + sizes["validation"] == count
+    assert abs(sizes["validation"] - 0.25 * count) <= 2 * math.sqrt(count)
+
+
 def test_the_encoding_equals_the_stock_pipeline(data):
     names = list(dataset.CATEGORICAL_FEATURES)
     indexes, blocks = ([f"{name}_{suffix}" for name in names] for suffix in ("rank", "hot"))
@@ -158,7 +171,7 @@ def test_tree_models_beat_the_category_means_on_held_out_rows(spark, small_dir,
 
 
 def test_the_same_rows_give_the_same_forest_in_any_layout(data, model):
-    again = fit_forest(data.train.repartition(3), data.encoding, SMALL_FOREST)
+    again = fit_forest(training.TrainingData.prepare(data.rows.repartition(3)).train_cells, SMALL_FOREST)
     assert_same_rows(again.predict(data.test), model.predict(data.test))
 
 
@@ -249,7 +262,7 @@ def test_a_failed_training_logs_nothing_and_does_not_block_the_next(lake, data):
 
 def test_tuning_logs_every_candidate_and_tests_and_saves_the_best(lake, data, bar):
     runs = RunLog(lake)
-    report = training.tune_forest(data, runs, [ForestSize(8, 7), ForestSize(2, 1), ForestSize(8, 1)]).collect()
+    report = training.tune_forest(data.rows, runs, [ForestSize(8, 7), ForestSize(2, 1), ForestSize(8, 1)]).collect()
     best = min(report, key=lambda row: row.validation_rmse)
     assert [row for row in report if row.chosen] == [row for row in report if row.test_rmse is not None] == [best]
     assert best.test_rmse < bar
@@ -264,6 +277,44 @@ def test_tuning_ties_go_to_the_smallest_forest(spark, tmp_path):
     assert_same_rows(report, [(20, 5, 82, 0.0, True, 0.0), *losers])
 
 
+@pytest.mark.parametrize(
+    "amount, winners",
+    [("3 * age + income / 1000", {"linear"}), ("if(age > 42 AND income > 100000, 900, 0)", {"forest", "boosted"})],
+)
+def test_the_model_that_suits_the_amounts_wins_and_is_used_for_scoring(spark, lake, amount, winners):
+    silver = clean(sample_purchases(spark, 3000).withColumn("purchase_amount", F.expr(f"double({amount})")))
+    runs = RunLog(lake)
+    report = training.compare_models(silver, runs, SMALL_FOREST, Boosting(num_trees=2)).collect()
+    (best,) = [row for row in report if row.chosen]
+    assert best.model in winners
+    assert best.validation_rmse == min(row.validation_rmse for row in report)
+    test = dataset.with_split(silver).where(dataset.in_split("test"))
+    assert evaluation.overall_rmse(runs.load_model().predict(test)) == pytest.approx(best.test_rmse)
+    assert runs.table.read().where("entry_name = 'model'").count() == 3
+
+    asked_at = datetime(2024, 1, 1)
+    requests = [(1, asked_at, 40, 5e4, "phd", "food"), (2, asked_at, None, None, None, None)]
+    scored = scoring.score(small_frame(spark, requests, REQUESTS.schema).repartition(1), runs.load_model())
+    assert_same_rows(scored.select("status", F.col("prediction").isNotNull()), [("ok", True), ("invalid", False)])
+
+
+def test_calibration_from_cells_is_that_of_their_purchases(data, model):
+    rows = model.predict(data.test).toPandas()
+    expected = [
+        (float(band), len(own), float(own.prediction.mean()), float(own.purchase_amount.mean()), rmse(own))
+        for band, own in rows.groupby(2 ** np.floor(np.log2(rows.prediction)))
+    ]
+    assert len(expected) > 2
+    assert_same_rows(evaluation.calibration(model.predict_cells(data.test_cells)), expected)
+
+
+def test_test_rows_get_the_same_predictions_with_or_without_their_cells(data, model):
+    elsewhere = fit_forest(Cells.of(data.train), SMALL_FOREST)
+    for fitted in (model, elsewhere):
+        predicted = data.with_predictions(fitted).where("prediction IS NOT NULL")
+        assert_same_rows(predicted, fitted.predict(data.test), tolerance=0)
+
+
 def test_the_backtest_beats_the_category_means(spark, small_dir, data, bar):
     predicted = queries.forest_time_backtest(spark, small_dir)
     assert_same_rows(predicted.drop("prediction"), data.rows.where("purchase_year = 2024").select(*PURCHASE_COLUMNS))
@@ -280,7 +331,7 @@ def test_the_backtest_learns_nothing_from_other_years(spark):
 
 def test_a_forest_of_very_few_rows_predicts_within_their_amounts(spark):
     rows = clean(purchases(spark, purchase(amount=100.0), purchase(amount=101.0)))
-    for row in fit_forest(rows, FeatureEncoding.fit(rows)).predict(rows).collect():
+    for row in fit_forest(Cells.of(rows)).predict(rows).collect():
         assert 100 <= row.prediction <= 101
 
 
@@ -311,8 +362,8 @@ def test_scoring_shuffles_no_request(spark, small_dir, model):
 
 
 def test_the_feed_monitor_scores_each_usable_record_once(spark):
-    history = clean(purchases(spark, *(purchase(age=age, amount=10.0) for age in range(18, 100))))
-    constant = fit_forest(history, FeatureEncoding.fit(history), SMALL_FOREST)
+    history = Cells.of(clean(purchases(spark, *(purchase(age=age, amount=10.0) for age in range(18, 100)))))
+    constant = fit_forest(history, SMALL_FOREST)
     april = datetime(2024, 4, 30, 23)
     arrivals = [record(1, amount=13.0), record(1, amount=13.0), record(2, amount=7.0), record(3, amount=None)]
     arrivals += [record(4, arrived_at=april, category="pets"), record(5, arrived_at=april, age=None)]

@@ -21,11 +21,16 @@ ONE_SCAN = [
     operators.daily_revenue_rolling,
     operators.segment_category_mix,
     operators.buyer_profile_summary,
+    operators.buyer_cohort_retention,
+    operators.near_duplicate_purchases,
+    operators.approx_distinct_ages,
     operators.approx_amount_quantiles,
     quality.bronze_quality_suite,
     quality.silver_quality_suite,
     quality.column_profile,
     quality.label_audit,
+    quality.validity_rule_report,
+    quality.feed_arrival_delays,
     ml.train_test_split,
     ml.feature_correlations,
     ml.run_leaderboard,

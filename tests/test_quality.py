@@ -8,9 +8,9 @@ from tests.support import assert_same_rows, feed, purchase, purchases, record
 from tillage.operators.aggregates import time_analytics
 from tillage.operators.cleaning import clean
 from tillage.plans.refresh import refresh
-from tillage.quality import suites
+from tillage.quality import checks, suites
+from tillage.quality.drift import label_drift, number_drift
 from tillage.quality.feed import gate_batches, held_records, published_records
-from tillage.quality.profiles import label_drift
 from tillage.quality.reconciliation import reconcile
 from tillage.sources.samples import sample_purchases
 
@@ -91,3 +91,17 @@ def test_one_faulty_record_holds_back_its_whole_batch(spark, lake):
 def test_drift_is_undefined_against_an_empty_side(spark):
     drift = label_drift(purchases(spark, purchase()), purchases(spark), ["education"])
     assert_same_rows(drift, [("education", "master", 1, 0, 1.0, None, None)])
+
+
+def test_number_drift_runs_from_none_for_equal_values_to_one_for_disjoint_ones(spark):
+    history = purchases(spark, purchase(age=20, amount=0.0), purchase(age=30, amount=10.0))
+    arrivals = purchases(spark, purchase(age=60, amount=10.0), purchase(age=70, amount=20.0))
+    expected = [("age", 25.0, 65.0, 1.0), ("income", 50000.0, 50000.0, 0.0), ("purchase_amount", 5.0, 15.0, 0.5)]
+    drift = number_drift(history, arrivals, ["age", "income", "purchase_amount"])
+    assert_same_rows(drift.drop("history_rows", "feed_rows"), expected)
+
+
+def test_a_column_of_any_name_can_be_checked(spark):
+    name = "shop's `note`.\\"
+    rows = spark.range(2).select(F.lit(None).cast("string").alias(name))
+    assert_same_rows(checks.run_checks(rows, [checks.no_nulls(name)]), [("null_count", name, 2, False)])

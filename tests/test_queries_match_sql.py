@@ -18,6 +18,7 @@ STATEMENTS = {
     plans.bronze_job: plans_sql.BRONZE_ROWS,
     plans.silver_job: plans_sql.SILVER_ROWS,
     plans.full_refresh: plans_sql.REFRESHED_TABLE_TOTALS,
+    plans.incremental_refresh: plans_sql.TABLE_TOTALS_WITH_FEED,
     plans.rejected_purchases: plans_sql.REJECTED_PURCHASES,
     plans.csv_bronze_load: plans_sql.CSV_LINE_OUTCOMES,
     plans.bronze_append_feed: plans_sql.BRONZE_WITH_FEED,
@@ -37,8 +38,10 @@ STATEMENTS = {
     operators.segment_category_mix: operators_sql.SEGMENT_CATEGORY_MIX,
     operators.top_monthly_purchases: operators_sql.TOP_MONTHLY_PURCHASES,
     operators.duplicate_purchases: operators_sql.DUPLICATE_PURCHASES,
+    operators.near_duplicate_purchases: operators_sql.NEAR_DUPLICATE_PURCHASES,
     operators.enrich_valid_purchases: operators_sql.ENRICHED_VALID_PURCHASES,
     operators.buyer_profile_summary: operators_sql.BUYER_PROFILE_SUMMARY,
+    operators.buyer_cohort_retention: operators_sql.BUYER_COHORT_RETENTION,
     operators.frequent_buyer_profiles: operators_sql.FREQUENT_BUYER_PROFILES,
     quality.bronze_quality_suite: quality_sql.BRONZE_CHECKS,
     quality.silver_quality_suite: quality_sql.SILVER_CHECKS,
@@ -47,8 +50,11 @@ STATEMENTS = {
     quality.layer_reconciliation: quality_sql.LAYER_RECONCILIATION,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.label_audit: quality_sql.LABEL_AUDIT,
+    quality.validity_rule_report: quality_sql.RULE_COSTS,
+    quality.feed_arrival_delays: quality_sql.ARRIVAL_DELAYS,
     quality.feed_batch_gate: quality_sql.BATCH_VERDICTS,
     quality.feed_drift_report: quality_sql.LABEL_DRIFT,
+    quality.numeric_drift_report: quality_sql.NUMBER_DRIFT,
     ml.label_indexes: ml_sql.LABEL_INDEXES,
     ml.feature_vectors: ml_sql.FEATURE_VECTORS,
     ml.encode_requests: ml_sql.ENCODED_REQUESTS,

@@ -19,7 +19,7 @@ from tests.support import (
     write_parquet,
 )
 from tillage import schemas
-from tillage.ml.encoding import FeatureEncoding
+from tillage.ml.grid import Cells
 from tillage.ml.models import ForestSize, fit_forest
 from tillage.ml.scoring import score
 from tillage.operators.cleaning import clean
@@ -92,8 +92,7 @@ def test_a_stream_resumes_without_losing_or_doubling(lake, landing, awkward_dir,
 
 
 def test_a_scoring_stream_resumes_and_equals_batch_scoring(spark, lake, small_dir):
-    rows = clean(sample_purchases(spark, 500))
-    model = fit_forest(rows, FeatureEncoding.fit(rows), ForestSize(3, 3))
+    model = fit_forest(Cells.of(clean(sample_purchases(spark, 500))), ForestSize(3, 3))
     requests = replay_table(spark, REQUESTS.path(small_dir), REQUESTS.schema)
     stop_at_first_publication(lambda: score_stream(lake, requests, model), published=True)
     score_stream(lake, requests, model)

@@ -14,10 +14,10 @@ from tillage import schemas
 from tillage.ml import scoring
 from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
-from tillage.ml.training import TrainingData, tune_forest
+from tillage.ml.training import compare_models, tune_forest
 from tillage.plans import bronze, gold, silver
-from tillage.plans.refresh import refresh, table_totals
-from tillage.plans.reporting import REPORTS, publish_report
+from tillage.plans.refresh import refresh, table_totals, take_in
+from tillage.plans.reporting import FEED_REPORTS, REPORTS, publish_feed_report, publish_report
 from tillage.quality import suites
 from tillage.quality.feed import gate_batches
 from tillage.session import build_session
@@ -102,11 +102,8 @@ def _gate_feed(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_feed(spark: SparkSession, options: Namespace) -> None:
-    """Take a feed load into bronze, silver and the analytics tables without rebuilding them."""
-    lake, load = Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED)
-    bronze.append_load(lake, load)
-    silver.merge_into_silver(lake, load)
-    gold.update_analytics(lake)
+    """Carry a feed load through bronze, silver and gold without rebuilding them."""
+    take_in(Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -130,10 +127,23 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         _show(publish_report(Lake(spark, options.lake), name).read())
 
 
+def _feed_report(spark: SparkSession, options: Namespace) -> None:
+    """Publish reports that set a feed load against silver and the model."""
+    lake, feed = Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED)
+    for name in options.names:
+        _show(publish_feed_report(lake, name, feed).read())
+
+
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Choose the forest's size on validation rows and save the winner."""
     lake = Lake(spark, options.lake)
-    _show(tune_forest(TrainingData.prepare(lake.silver.read()), RunLog(lake)))
+    _show(tune_forest(lake.silver.read(), RunLog(lake)))
+
+
+def _compare(spark: SparkSession, options: Namespace) -> None:
+    """Let least squares, the forest and boosted trees compete, and save the winner."""
+    lake = Lake(spark, options.lake)
+    _show(compare_models(lake.silver.read(), RunLog(lake)))
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -210,7 +220,9 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, lake, source).add_argument("--category", required=True)
     command("quality", _quality, lake).add_argument("--min-rows", type=int, default=suites.MIN_ROWS)
     command("report", _report, lake).add_argument("names", nargs="+", choices=REPORTS)
+    command("feed-report", _feed_report, lake, source).add_argument("names", nargs="+", choices=FEED_REPORTS)
     command("tune", _tune, lake)
+    command("compare", _compare, lake)
     command("score", _score, lake, source, model)
     command("stream", _stream, lake, source, stream).add_argument("--into", required=True, choices=_FEED_STREAMS)
     command("stream-score", _stream_score, lake, source, stream, model)

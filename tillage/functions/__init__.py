@@ -1 +1,5 @@
-"""Column expressions: validity rules, bands, calendar parts and null-safe comparisons."""
+"""Column expressions: validity rules, bands, calendar parts and null-safe comparisons.
+
+Expressions that every load uses are written as SQL text. The JVM parses that in one call, whereas each
+`Column` operator costs about a dozen, which adds up to seconds per increment of a stream.
+"""

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillage.functions.values import sql_name, sql_text
+
 MONTH_COLUMNS = ("purchase_year", "purchase_month")
 SEGMENT_COLUMNS = ("age_group", "income_category")
 
@@ -26,11 +28,9 @@ class Bands:
 
     def label(self, name: str) -> Column:
         """The band of the column's value. NaN and null fall in the last band, so filter nulls first."""
-        first, *rest = [(F.col(name) < bound, label) for bound, label in zip(self.bounds, self.labels)]
-        band = F.when(*first)
-        for branch in rest:
-            band = band.when(*branch)
-        return band.otherwise(self.labels[-1])
+        below = (f"WHEN {sql_name(name)} < {bound}" for bound in self.bounds)
+        branches = " ".join(f"{case} THEN {sql_text(label)}" for case, label in zip(below, self.labels))
+        return F.expr(f"CASE {branches} ELSE {sql_text(self.labels[-1])} END")
 
 
 # Bands of yearly income and of age in years.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillage.functions.values import any_of, empty_as_null, holds
+from tillage.functions.values import holds
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
 # The ages a buyer can have, both ends included.
@@ -20,25 +20,25 @@ FIRST_YEAR, LAST_YEAR = 2020, 2024
 # A purchase that arrives more days than this after it was made is late.
 MAX_DELAY_DAYS = 7
 
+# What each checked column must satisfy. Spark already lets NaN pass the comparisons, but Parquet statistics
+# leave NaN out: pushed down alone, a comparison would skip a row group whose only passing values are NaN.
+VALIDITY_RULES = {
+    "age": f"age BETWEEN {MIN_AGE} AND {MAX_AGE}",
+    "income": "income IS NOT NULL AND (income > 0 OR isnan(income))",
+    "purchase_amount": "purchase_amount IS NOT NULL AND (purchase_amount >= 0 OR isnan(purchase_amount))",
+}
 
-def valid_age() -> Column:
-    """The buyer is an adult of plausible age."""
-    return F.col("age").between(MIN_AGE, MAX_AGE)
+_DELAY_DAYS = "datediff(date(arrived_at), purchase_date)"
 
 
-def valid_income() -> Column:
-    """The income is positive or NaN."""
-    return _or_nan("income", F.col("income") > 0)
-
-
-def valid_amount() -> Column:
-    """The amount is zero, positive or NaN."""
-    return _or_nan("purchase_amount", F.col("purchase_amount") >= 0)
+def valid(*names: str) -> Column:
+    """These columns all satisfy their rules."""
+    return F.expr(" AND ".join(VALIDITY_RULES[name] for name in names))
 
 
 def valid_purchase() -> Column:
     """The purchase may enter silver."""
-    return valid_age() & valid_income() & valid_amount()
+    return valid(*VALIDITY_RULES)
 
 
 def breaks(rule: Column) -> Column:
@@ -48,36 +48,36 @@ def breaks(rule: Column) -> Column:
 
 def broken_rules() -> dict[str, Column]:
     """One flag per validity rule, in the order in which blame is assigned."""
-    return {"bad_age": breaks(valid_age()), "bad_income": breaks(valid_income()), "bad_amount": breaks(valid_amount())}
+    columns = {"bad_age": "age", "bad_income": "income", "bad_amount": "purchase_amount"}
+    return {flag: breaks(valid(name)) for flag, name in columns.items()}
 
 
 def has_missing_value() -> Column:
     """Some purchase column is null or the empty string."""
-    values = (empty_as_null(name) if name in DECLARED_LABELS else F.col(name) for name in PURCHASE_COLUMNS)
-    return any_of(value.isNull() for value in values)
+    values = (f"nullif({name}, '')" if name in DECLARED_LABELS else name for name in PURCHASE_COLUMNS)
+    return F.expr(" OR ".join(f"{value} IS NULL" for value in values))
 
 
 def has_stray_date() -> Column:
     """The purchase is dated, but outside the expected years."""
-    return holds(~F.year("purchase_date").between(FIRST_YEAR, LAST_YEAR))
+    return holds(F.expr(f"year(purchase_date) NOT BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"))
 
 
 def arrival_date() -> Column:
     """The calendar day on which a feed record arrived."""
-    return F.col("arrived_at").cast("date")
+    return F.expr("date(arrived_at)")
+
+
+def delay_days() -> Column:
+    """How many calendar days after its purchase a feed record arrived."""
+    return F.expr(_DELAY_DAYS)
 
 
 def arrived_late() -> Column:
     """The feed record arrived over a week after its purchase. An undated one is not late."""
-    return holds(F.datediff(arrival_date(), "purchase_date") > MAX_DELAY_DAYS)
+    return holds(F.expr(f"{_DELAY_DAYS} > {MAX_DELAY_DAYS}"))
 
 
 def arrived_on_time() -> Column:
     """The feed record arrived on the day of its purchase or in the week after. An undated one did not."""
-    return holds(F.datediff(arrival_date(), "purchase_date").between(0, MAX_DELAY_DAYS))
-
-
-def _or_nan(name: str, comparison: Column) -> Column:
-    # Spark already lets NaN pass these comparisons, but Parquet statistics leave NaN out. Pushed
-    # down alone, the comparison would skip a row group whose only passing values are NaN.
-    return F.col(name).isNotNull() & (comparison | F.isnan(name))
+    return holds(F.expr(f"{_DELAY_DAYS} BETWEEN 0 AND {MAX_DELAY_DAYS}"))

@@ -1,8 +1,9 @@
-"""Expressions for awkward values: nulls, empty strings, NaN and infinity."""
+"""Expressions for awkward values: nulls, empty strings, stray spellings, NaN and infinity."""
 
 from __future__ import annotations
 
 import operator
+import string
 from collections.abc import Iterable
 from functools import reduce
 
@@ -10,16 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def sql_name(name: str) -> str:
+    """A column's name as it stands in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """A string as it stands in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition is."""
-    return reduce(operator.or_, conditions)
-
-
 def holds(condition: Column) -> Column:
     """`condition` with null counted as false, so that its negation selects exactly the other rows."""
     return F.coalesce(condition, F.lit(False))
@@ -27,12 +33,20 @@ def holds(condition: Column) -> Column:
 
 def empty_as_null(name: str) -> Column:
     """The text column, with null for the empty string."""
-    return F.when(F.col(name) != "", F.col(name))
+    return F.expr(f"nullif({sql_name(name)}, '')")
+
+
+def plain_spelling(name: str) -> Column:
+    """The text without surrounding spaces and with A to Z lowered.
+
+    Unicode lowering would also turn look-alikes, such as the Kelvin sign, into plain letters.
+    """
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def is_finite(name: str) -> Column:
     """False for NaN and infinity. Spark orders NaN above infinity, so one comparison covers both."""
-    return F.abs(F.col(name).cast("double")) < float("inf")
+    return F.expr(f"abs(double({sql_name(name)})) < double('Infinity')")
 
 
 def finite_or_null(name: str) -> Column:
@@ -42,7 +56,7 @@ def finite_or_null(name: str) -> Column:
 
 def weighted_mean(name: str, weight: str) -> Column:
     """The aggregate mean of a column over rows that each count as often as their `weight` says."""
-    return F.sum(F.col(name).cast("double") * F.col(weight)) / F.sum(weight)
+    return F.expr(f"sum(double({sql_name(name)}) * {sql_name(weight)}) / sum({sql_name(weight)})")
 
 
 def same_values(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:

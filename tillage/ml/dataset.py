@@ -11,8 +11,9 @@ from tillage.schemas import PURCHASE_COLUMNS
 
 TARGET = "purchase_amount"
 
-# Where one row stands for several purchases, this column says for how many.
+# Where one row stands for several purchases, these columns say for how many and how much their amounts vary.
 WEIGHT = "purchases"
+VARIANCE = "amount_variance"
 
 # The model's inputs, in the order in which they fill the feature vector.
 CATEGORICAL_FEATURES = ("product_category", "education", "income_category", "age_group")
@@ -31,13 +32,12 @@ _LOTS = 1_000_000
 
 def usable_inputs() -> Column:
     """The row has all that a model needs to predict from."""
-    labelled = (F.col("education") != "") & (F.col("product_category") != "")
-    return rules.valid_age() & rules.valid_income() & is_finite("income") & labelled
+    return rules.valid("age", "income") & is_finite("income") & F.expr("education <> '' AND product_category <> ''")
 
 
 def usable_target() -> Column:
     """The row has an amount that a prediction can be compared with."""
-    return rules.valid_amount() & is_finite(TARGET)
+    return rules.valid(TARGET) & is_finite(TARGET)
 
 
 def model_rows(silver: DataFrame) -> DataFrame:
@@ -54,16 +54,16 @@ def drawn(share: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *PURCHASE_COLUMNS), _LOTS) < share * _LOTS
 
 
-def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `data_split`, which is train or test."""
-    return rows.withColumn("data_split", F.when(drawn(test_share, seed), "test").otherwise("train"))
+def with_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, validation_share: float = 0.0
+) -> DataFrame:
+    """Add `data_split`: test or train, or validation for a `validation_share` of the rows that are not test."""
+    split = F.when(drawn(test_share, seed), "test")
+    if validation_share:
+        split = split.when(drawn(validation_share, seed + 1), "validation")
+    return rows.withColumn("data_split", split.otherwise("train"))
 
 
-def train_rows(split: DataFrame) -> DataFrame:
-    """The rows that a model may learn amounts from."""
-    return split.where(F.col("data_split") == "train")
-
-
-def held_out_rows(split: DataFrame) -> DataFrame:
-    """The rows kept for testing."""
-    return split.where(F.col("data_split") == "test")
+def in_split(name: str) -> Column:
+    """The row belongs to this part: train, validation or test."""
+    return F.col("data_split") == name

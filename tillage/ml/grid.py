@@ -9,7 +9,9 @@ to, one row per cell. Their cost then depends on the number of labels and not on
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import fmean
 from typing import NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions.bands import AGE_BANDS, INCOME_BANDS
 from tillage.functions.values import finite_or_null
-from tillage.ml.dataset import INPUTS, NUMERIC_FEATURES, TARGET, WEIGHT
+from tillage.ml.dataset import CATEGORICAL_FEATURES, INPUTS, NUMERIC_FEATURES, TARGET, VARIANCE, WEIGHT
 from tillage.ml.encoding import FeatureEncoding
 from tillage.storage.scratch import stage
 
@@ -41,32 +43,13 @@ class Grid:
     encoding: FeatureEncoding
     levels: dict[str, list[float]]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, encoding: FeatureEncoding, bins: int = BINS) -> Grid:
-        """Cut each numeric input of model rows into equally filled bins.
-
-        Unlike a quantile sketch, the histogram gives the same levels however the rows are partitioned.
-        """
-        step = F.floor(F.log2("value") * _HISTOGRAM_STEPS)
-        histogram = (
-            rows.unpivot([], list(NUMERIC_FEATURES), "input", "value")
-            .groupBy("input", step)
-            .agg(F.count("*").alias("rows"), F.min("value").alias("level"))
-        )
-        whole = Window.partitionBy("input")
-        rows_below = F.sum("rows").over(whole.orderBy("level")) - F.col("rows")
-        binned = histogram.withColumn("bin", F.floor(bins * rows_below / F.sum("rows").over(whole)))
-        found = binned.groupBy("input", "bin").agg(F.min("level").alias("level")).collect()
-        levels = {name: sorted(row.level for row in found if row.input == name) for name in NUMERIC_FEATURES}
-        return cls(encoding, levels)
-
     def cell(self) -> list[Column]:
         """A row's six inputs as those of its cell. A label that was not learned counts as the one without a slot."""
         labels = (
             F.when(F.col(name).isin(known), F.col(name)).otherwise(known[-1]).alias(name)
             for name, known in self.encoding.labels.items()
         )
-        return [*labels, *(_rounded_down(name, levels).alias(name) for name, levels in self.levels.items())]
+        return [*labels, *_binned(self.levels)]
 
     def max_bytes(self) -> float:
         """The size of a table with one prediction for every cell that any row could fall in."""
@@ -77,35 +60,91 @@ class Grid:
         return len(labels["product_category"]) * len(labels["education"]) * ages * incomes * row_bytes
 
 
-class TrainingCells(NamedTuple):
-    """All that a tree model needs of its training rows: weighted mean amounts per cell, and the amounts' range."""
+class Extent(NamedTuple):
+    """How many cells there are, how many purchases they hold, and the ends of those purchases' amounts."""
 
-    grid: Grid
-    points: DataFrame
-    amount_range: tuple[float, float]
+    cells: int
+    purchases: int
+    lowest: float | None
+    highest: float | None
 
 
-def summarise(train: DataFrame, encoding: FeatureEncoding) -> TrainingCells | None:
-    """Sum up model rows by cell, in two scans whose shuffles carry only totals. None if there are no rows."""
-    grid = Grid.fit(train, encoding)
-    if not all(grid.levels.values()):
-        return None
-    measures = F.count("*").alias(WEIGHT), F.avg(TARGET).alias(TARGET)
-    cells = stage(train.groupBy(*grid.cell()).agg(*measures, F.min(TARGET).alias("low"), F.max(TARGET).alias("high")))
-    count, purchases, low, high = cells.agg(F.count("*"), F.sum(WEIGHT), F.min("low"), F.max("high")).first()
+@dataclass(frozen=True)
+class Cells:
+    """All that tree models need of some purchases, both to learn from them and to be tested on them.
 
-    # A forest resamples points, not purchases. A heavy cell is several points, so that no tree loses it whole.
-    parts = F.least(WEIGHT, F.ceil(F.col(WEIGHT) / (purchases * _MAX_POINT_SHARE)))
-    points = cells.select("*", F.explode(F.sequence(F.lit(1), parts))).withColumn(WEIGHT, F.col(WEIGHT) / parts)
+    `totals` has one row per cell: its inputs, its number of purchases, and their amounts' mean, variance and ends.
+    """
 
-    # The last bits of a mean depend on the order of summing, and MLlib draws its samples by position. Without
-    # those bits and in a fixed order, the same rows give the same trees and a lost partition is rebuilt exactly.
-    points = points.withColumn("rounded", F.col(TARGET).cast("float").cast("double"))
-    points = points.select(*INPUTS, WEIGHT, F.coalesce(finite_or_null("rounded"), TARGET).alias(TARGET))
-    arranged = points.repartition(math.ceil(count / _CELLS_PER_TASK), *INPUTS).sortWithinPartitions(*INPUTS)
-    return TrainingCells(grid, arranged, (low, high))
+    grid: Grid
+    totals: DataFrame
 
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str] = ()) -> Cells:
+        """Learn bins and encoding from model rows and sum them up, in two scans whose shuffles carry only totals.
 
-def _rounded_down(name: str, levels: list[float]) -> Column:
+        Rows that differ in the columns `by` are summed apart, so that `where` can pick one part.
+        """
+        levels = _bin_levels(rows)
+        summed = rows.groupBy(*by, *CATEGORICAL_FEATURES, *_binned(levels)).agg(
+            F.count("*").alias(WEIGHT),
+            F.avg(TARGET).alias(TARGET),
+            F.var_pop(TARGET).alias(VARIANCE),
+            F.min(TARGET).alias("lowest"),
+            F.max(TARGET).alias("highest"),
+        )
+        totals = stage(summed)
+        return cls(Grid(FeatureEncoding.fit(totals, weight=WEIGHT), levels), totals)
+
+    def where(self, condition: Column) -> Cells:
+        """Some of the cells, on the same grid."""
+        return Cells(self.grid, self.totals.where(condition))
+
+    @cached_property
+    def extent(self) -> Extent:
+        """The size of this set of cells."""
+        purchases = F.coalesce(F.sum(WEIGHT), F.lit(0))
+        return Extent(*self.totals.agg(F.count("*"), purchases, F.min("lowest"), F.max("highest")).first())
+
+    def spread(self) -> DataFrame:
+        """The totals in as many tasks as their number calls for. They are few bytes, but each passes every tree."""
+        return self.totals.repartition(max(math.ceil(self.extent.cells / _CELLS_PER_TASK), 1), *INPUTS)
+
+    def points(self) -> DataFrame:
+        """The weighted mean amounts that trees are trained on."""
+        # A forest resamples points, not purchases. A heavy cell is several points, so that no tree loses it whole.
+        parts = F.least(WEIGHT, F.ceil(F.col(WEIGHT) / (self.extent.purchases * _MAX_POINT_SHARE)))
+        points = self.spread().select("*", F.explode(F.sequence(F.lit(1), parts)))
+
+        # The last bits of a mean depend on the order of summing, and MLlib draws its samples by position. Without
+        # those bits and in a fixed order, the same rows give the same trees and a lost partition is rebuilt exactly.
+        points = points.withColumn("rounded", F.col(TARGET).cast("float").cast("double"))
+        mean = F.coalesce(finite_or_null("rounded"), TARGET).alias(TARGET)
+        return points.select(*INPUTS, (F.col(WEIGHT) / parts).alias(WEIGHT), mean).sortWithinPartitions(*INPUTS)
+
+
+def _bin_levels(rows: DataFrame) -> dict[str, list[float]]:
+    """The lowest values of equally filled bins of each numeric input. Without rows there is one bin.
+
+    Unlike a quantile sketch, the histogram gives the same levels however the rows are partitioned.
+    """
+    step = F.floor(F.log2("value") * _HISTOGRAM_STEPS)
+    histogram = (
+        rows.unpivot([], list(NUMERIC_FEATURES), "input", "value")
+        .groupBy("input", step)
+        .agg(F.count("*").alias("rows"), F.min("value").alias("level"))
+    )
+    whole = Window.partitionBy("input")
+    rows_below = F.sum("rows").over(whole.orderBy("level")) - F.col("rows")
+    binned = histogram.withColumn("bin", F.floor(BINS * rows_below / F.sum("rows").over(whole)))
+    found = binned.groupBy("input", "bin").agg(F.min("level").alias("level")).collect()
+    return {name: sorted(row.level for row in found if row.input == name) or [0.0] for name in NUMERIC_FEATURES}
+
+
+def _binned(levels: Mapping[str, Sequence[float]]) -> list[Column]:
+    return [_rounded_down(name, own).alias(name) for name, own in levels.items()]
+
+
+def _rounded_down(name: str, levels: Sequence[float]) -> Column:
     branches = " ".join(f"WHEN {name} >= {level!r}D THEN {level!r}D" for level in reversed(levels))
     return F.expr(f"CASE {branches} ELSE {levels[0]!r}D END")

@@ -71,9 +71,10 @@ def fit_least_squares(points: DataFrame) -> AmountModel:
     return AmountModel(encoding, regression.fit(sparse))
 
 
-def fit_by(points: DataFrame, model: AmountModel, keys: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:
-    """The mean amount, and a linear `model`'s mean prediction and error, per group of categorical features."""
-    errors = model.predict(points).withColumn("squared_error", (F.col("prediction") - F.col(TARGET)) ** 2)
+def fit_by(points: DataFrame, keys: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:
+    """Mean amount, mean prediction and error per group of categorical features, under one fit to all `points`."""
+    predicted = fit_least_squares(points).predict(points)
+    errors = predicted.withColumn("squared_error", (F.col("prediction") - F.col(TARGET)) ** 2)
     return errors.groupBy(*keys).agg(
         (F.sum(WEIGHT) / _POINTS_PER_GROUP).cast("bigint").alias("row_count"),
         weighted_mean(TARGET, WEIGHT).alias("avg_purchase_amount"),

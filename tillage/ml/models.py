@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tillage.ml.dataset import INPUTS, SEED, TARGET, WEIGHT
 from tillage.ml.encoding import FEATURES, FeatureEncoding
-from tillage.ml.grid import BINS, Grid, summarise
+from tillage.ml.evaluation import pooled_rmse
+from tillage.ml.grid import BINS, Cells, Grid
 from tillage.session import run_together, small_frame
 from tillage.storage.files import Folder
 
@@ -48,6 +49,15 @@ class ForestSize:
     max_depth: int = 10
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """The number of boosted trees, their greatest depth, and the share of its correction that each applies."""
+
+    num_trees: int = 15
+    max_depth: int = 5
+    step_size: float = 0.2
+
+
 @dataclass(frozen=True)
 class AmountModel:
     """An encoding and the regressor behind it. Without training rows there is no regressor.
@@ -82,25 +92,40 @@ class AmountModel:
         }
         Folder(spark, path).create_text(_FILE_NAME, json.dumps(saved, indent=2))
 
-    def predict(self, rows: DataFrame, max_lookup_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, within: Cells | None = None, max_lookup_bytes: int = MAX_LOOKUP_BYTES
+    ) -> DataFrame:
         """Add `prediction` to rows with usable inputs. It is null if there is no regressor.
 
         Trees are walked once per cell that occurs, and the rows look their cell up without being shuffled.
         For a stream, or a grid too large to broadcast, each row walks the trees itself, to the same result.
+
+        Knowing that the rows of interest lie `within` some cells saves a scan. Other rows may then get null.
         """
-        if self.regressor is None:
-            return rows.withColumn("prediction", F.lit(None).cast("double"))
         if self.grid is None:
             return self._apply(rows)
         placed = rows.select(F.struct("*").alias("row"), *self.grid.cell())
         if rows.isStreaming or self.grid.max_bytes() > max_lookup_bytes:
             predicted = self._apply(placed)
         else:
-            lookup = self._apply(placed.select(*INPUTS).distinct())
-            predicted = placed.join(F.broadcast(lookup), list(INPUTS), "left")
+            known = within is not None and within.grid == self.grid
+            occurring = within.spread().select(*INPUTS) if known else placed.select(*INPUTS)
+            predicted = placed.join(F.broadcast(self._apply(occurring.distinct())), list(INPUTS), "left")
         return predicted.select("row.*", "prediction")
 
+    def predict_cells(self, cells: Cells) -> DataFrame:
+        """The totals of cells on a tree model's own grid, each with the `prediction` for all its purchases."""
+        if self.regressor and cells.grid != self.grid:
+            raise ValueError("the cells do not lie on the grid that the model was trained on")
+        return self._apply(cells.spread())
+
+    def rmse_on(self, cells: Cells) -> float | None:
+        """A tree model's exact error on the purchases in `cells`, without reading them. None if there are none."""
+        return self.predict_cells(cells).agg(pooled_rmse()).first()[0]
+
     def _apply(self, rows: DataFrame) -> DataFrame:
+        if self.regressor is None:
+            return rows.withColumn("prediction", F.lit(None).cast("double"))
         predicted = self.regressor.transform(self.encoding.transform(rows)).drop(FEATURES)
         if self.amount_range is None:
             return predicted
@@ -108,49 +133,46 @@ class AmountModel:
         return predicted.withColumn("prediction", F.least(highest, F.greatest(lowest, "prediction")))
 
 
-def fit_forest(
-    train: DataFrame, encoding: FeatureEncoding, size: ForestSize = ForestSize(), seed: int = SEED
-) -> AmountModel:
+def fit_forest(train: Cells, size: ForestSize = ForestSize(), seed: int = SEED) -> AmountModel:
     """Train a random forest."""
-    return fit_forests(train, encoding, [size], seed)[0]
+    return fit_forests(train, [size], seed)[0]
 
 
-def fit_forests(
-    train: DataFrame, encoding: FeatureEncoding, sizes: Sequence[ForestSize], seed: int = SEED
-) -> list[AmountModel]:
-    """Train forests of several sizes side by side, from one summary of the rows."""
+def fit_forests(train: Cells, sizes: Sequence[ForestSize], seed: int = SEED) -> list[AmountModel]:
+    """Train forests of several sizes side by side."""
     # Remembering each point's node spares every level a walk from the roots of the trees.
     forest = partial(RandomForestRegressor, seed=seed, cacheNodeIds=True, checkpointInterval=25, maxMemoryInMB=512)
     forests = [forest(numTrees=size.num_trees, maxDepth=size.max_depth, **_TREE_SETTINGS) for size in sizes]
-    return _fit_trees(forests, train, encoding)
+    return _fit_trees(forests, train)
 
 
-def fit_boosted_trees(
-    train: DataFrame,
-    encoding: FeatureEncoding,
-    trees: int = 15,
-    max_depth: int = 5,
-    step_size: float = 0.2,
-    seed: int = SEED,
-) -> AmountModel:
+def fit_boosted_trees(train: Cells, boosting: Boosting = Boosting(), seed: int = SEED) -> AmountModel:
     """Train gradient-boosted trees under squared error."""
-    boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=step_size, seed=seed, **_TREE_SETTINGS)
-    return _fit_trees([boosting], train, encoding)[0]
+    regressor = GBTRegressor(
+        maxIter=boosting.num_trees,
+        maxDepth=boosting.max_depth,
+        stepSize=boosting.step_size,
+        seed=seed,
+        **_TREE_SETTINGS,
+    )
+    return _fit_trees([regressor], train)[0]
 
 
 def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
     """Each input column's share of the error that a tree model's splits remove, summed over its slots."""
+    if isinstance(model.regressor, LinearRegressionModel):
+        raise TypeError("only tree models have importances")
     by_slot = iter(model.regressor.featureImportances.toArray() if model.regressor else [])
     shares = [(name, slots, math.fsum(islice(by_slot, slots))) for name, slots in model.encoding.slots.items()]
     return small_frame(spark, shares, "column_name string, slots int, importance double")
 
 
-def _fit_trees(regressors: Sequence[Regressor], train: DataFrame, encoding: FeatureEncoding) -> list[AmountModel]:
-    cells = summarise(train, encoding)
-    if cells is None:
+def _fit_trees(regressors: Sequence[Regressor], train: Cells) -> list[AmountModel]:
+    encoding, extent = train.grid.encoding, train.extent
+    if not extent.cells:
         log.warning("there are no rows to train on")
         return [AmountModel(encoding, None) for _ in regressors]
-    encoded = encoding.transform(cells.points)
-    log.info("training %s", ", ".join(type(regressor).__name__ for regressor in regressors))
-    fitted = run_together(train.sparkSession, *(partial(regressor.fit, encoded) for regressor in regressors))
-    return [AmountModel(encoding, regressor, cells.grid, cells.amount_range) for regressor in fitted]
+    encoded = encoding.transform(train.points())
+    log.info("training on %d purchases in %d cells", extent.purchases, extent.cells)
+    fitted = run_together(encoded.sparkSession, *(partial(regressor.fit, encoded) for regressor in regressors))
+    return [AmountModel(encoding, regressor, train.grid, (extent.lowest, extent.highest)) for regressor in fitted]

@@ -11,7 +11,7 @@ from tillage.ml.encoding import FEATURES, FeatureEncoding, index_labels
 from tillage.ml.models import AmountModel
 from tillage.ml.tracking import RunLog, leaderboard, summarise_runs
 from tillage.ml.training import TrainingData
-from tillage.operators.cleaning import clean
+from tillage.operators.cleaning import clean, enrich
 from tillage.schemas import PURCHASE_COLUMNS
 from tillage.sources.raw import FEED, PURCHASES, REQUESTS, TRACKING_LOG
 from tillage.storage.lake import Lake
@@ -25,7 +25,7 @@ def label_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row with its feature vector as an array."""
-    rows = stage(_model_rows(spark, data_dir))
+    rows = _staged_model_rows(spark, data_dir)
     return rows.select(*PURCHASE_COLUMNS, _saved_encoding(rows).features().alias(FEATURES))
 
 
@@ -41,7 +41,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of three mean predictors: the bar that a trained model has to clear."""
-    return evaluation.baseline_errors(_model_rows(spark, data_dir))
+    return evaluation.baseline_errors(stage(_model_rows(spark, data_dir).select(*evaluation.BASELINE_COLUMNS)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well one least-squares fit over all model rows, a transparent benchmark, suits each segment."""
-    points = linear.moment_points(_model_rows(spark, data_dir))
-    return linear.fit_by(points, linear.fit_least_squares(points))
+    return linear.fit_by(linear.moment_points(_model_rows(spark, data_dir)))
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +62,31 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row, with the random forest's estimate for those that it was not trained on."""
     data = training_data(spark, data_dir)
-    return _prediction_columns(data.with_predictions(models.fit_forest(data.train, data.encoding)))
+    return _prediction_columns(data.with_predictions(models.fit_forest(data.train_cells)))
 
 
 def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows and split with the estimates of gradient-boosted trees, the forest's challenger."""
     data = training_data(spark, data_dir)
-    return _prediction_columns(data.with_predictions(models.fit_boosted_trees(data.train, data.encoding)))
+    return _prediction_columns(data.with_predictions(models.fit_boosted_trees(data.train_cells)))
 
 
 def forest_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's test error per age group and income band, which shows whom it predicts badly."""
     data = training_data(spark, data_dir)
-    return evaluation.errors_by(data.with_predictions(models.fit_forest(data.train, data.encoding)))
+    return evaluation.errors_by(data.with_predictions(models.fit_forest(data.train_cells)))
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's mean prediction against the mean test amount, from its lowest predictions to its highest."""
+    data = training_data(spark, data_dir)
+    return evaluation.calibration(models.fit_forest(data.train_cells).predict_cells(data.test_cells))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forest relies on each of its six inputs."""
     data = training_data(spark, data_dir)
-    return models.input_importances(spark, models.fit_forest(data.train, data.encoding))
+    return models.input_importances(spark, models.fit_forest(data.train_cells))
 
 
 def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training_data(spark, data_dir)
     run = training.train_tracked_forest(data, runs)
     entries = runs.table.read()
-    sizes = {"train_rows": data.train.count(), "test_rows": data.test.count()}
+    sizes = {"train_rows": data.train_cells.extent.purchases, "test_rows": data.test_cells.extent.purchases}
     counts = {"model_rows": sum(sizes.values()), **sizes, "log_entries": entries.count()}
     return summarise_runs(entries.where(F.col("run_id") == run.run_id)).select(
         "experiment",
@@ -105,12 +110,17 @@ def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of four forest sizes, and the test error of the best."""
-    return training.tune_forest(training_data(spark, data_dir), RunLog(Lake.scratch(spark)))
+    return training.tune_forest(_staged_model_rows(spark, data_dir), RunLog(Lake.scratch(spark)))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation errors of least squares, the forest and boosted trees, and the test error of the best."""
+    return training.compare_models(_staged_model_rows(spark, data_dir), RunLog(Lake.scratch(spark)))
 
 
 def forest_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of the last expected year, as predicted by a forest that knows only the years before."""
-    predicted = training.backtest_forest(stage(_model_rows(spark, data_dir)), FIRST_YEAR, LAST_YEAR)
+    predicted = training.backtest_forest(_staged_model_rows(spark, data_dir), FIRST_YEAR, LAST_YEAR)
     return predicted.select(*PURCHASE_COLUMNS, "prediction")
 
 
@@ -124,19 +134,19 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's error on each month's new purchases, which shows when it goes stale."""
     data = training_data(spark, data_dir)
-    return scoring.monitor_feed(FEED.read(spark, data_dir), saved_forest(data), data.rows)
+    return scoring.monitor_feed(FEED.read(spark, data_dir), saved_forest(data), data.cells)
 
 
 def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     """The purchase history, cleaned once and made ready for training."""
-    return TrainingData.prepare(stage(_model_rows(spark, data_dir)))
+    return TrainingData.prepare(_staged_model_rows(spark, data_dir))
 
 
 def saved_forest(data: TrainingData) -> AmountModel:
     """A forest trained on `data`, as a scoring job gets it: saved and loaded again."""
     spark = data.rows.sparkSession
     folder = scratch_folder(spark, "model")
-    models.fit_forest(data.train, data.encoding).save(spark, folder)
+    models.fit_forest(data.train_cells).save(spark, folder)
     return AmountModel.load(spark, folder)
 
 
@@ -151,5 +161,10 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.model_rows(clean(PURCHASES.read(spark, data_dir)))
 
 
+def _staged_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model rows for a job that reads them more than once. Deriving columns again is cheaper than storing them."""
+    return enrich(stage(_model_rows(spark, data_dir).select(*PURCHASE_COLUMNS)))
+
+
 def _prediction_columns(predicted: DataFrame) -> DataFrame:
     return predicted.select(*PURCHASE_COLUMNS, "data_split", "prediction")

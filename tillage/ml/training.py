@@ -1,62 +1,83 @@
-"""Ways to train and judge the forest: a tracked run, a search over sizes and a backtest in time."""
+"""Ways to train and judge models: a tracked run, a search over sizes, a contest and a backtest in time."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.ml import dataset
+from tillage.ml import dataset, linear
+from tillage.ml.dataset import in_split
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.evaluation import overall_rmse
-from tillage.ml.models import AmountModel, ForestSize, fit_forest, fit_forests
+from tillage.ml.grid import Cells
+from tillage.ml.models import AmountModel, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
 from tillage.ml.tracking import Run, RunLog
 from tillage.session import run_together, small_frame
 
 log = logging.getLogger(__name__)
 
+Candidate = TypeVar("Candidate")
+
 CANDIDATE_SIZES = tuple(ForestSize(trees, depth) for trees in (20, 100) for depth in (5, 10))
 
 _SEARCH_REPORT = (
     "num_trees int, max_depth int, model_rows bigint, validation_rmse double, chosen boolean, test_rmse double"
 )
+_CONTEST_REPORT = "model string, validation_rmse double, chosen boolean, test_rmse double"
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The model rows with their `data_split`, and the encoding learned from all of them.
+    """The model rows with their `data_split`, and their cells.
 
-    The encoding sees the labels of test rows, but never an amount.
+    Encoding and bins are learned from the inputs of all rows, test rows included, but never from an amount.
     """
 
     rows: DataFrame
-    encoding: FeatureEncoding
+    cells: Cells
 
     @classmethod
-    def prepare(cls, silver: DataFrame) -> TrainingData:
-        """Split `silver`, which is read several times and so should be a stored table."""
-        rows = dataset.with_split(dataset.model_rows(silver))
-        return cls(rows, FeatureEncoding.fit(rows))
+    def prepare(cls, silver: DataFrame, validation_share: float = 0.0) -> TrainingData:
+        """Split and sum up `silver`, which is read twice and so should be a stored table."""
+        rows = dataset.with_split(dataset.model_rows(silver), validation_share=validation_share)
+        return cls(rows, Cells.of(rows, by=["data_split"]))
+
+    @property
+    def encoding(self) -> FeatureEncoding:
+        """How inputs become features."""
+        return self.cells.grid.encoding
 
     @property
     def train(self) -> DataFrame:
         """The rows that models learn from."""
-        return dataset.train_rows(self.rows)
+        return self.rows.where(in_split("train"))
 
     @property
     def test(self) -> DataFrame:
         """The rows that models are judged on."""
-        return dataset.held_out_rows(self.rows)
+        return self.rows.where(in_split("test"))
+
+    @cached_property
+    def train_cells(self) -> Cells:
+        """The cells of the training rows."""
+        return self.cells.where(in_split("train"))
+
+    @cached_property
+    def test_cells(self) -> Cells:
+        """The cells of the test rows."""
+        return self.cells.where(in_split("test"))
 
     def with_predictions(self, model: AmountModel) -> DataFrame:
-        """All rows, with a `prediction` for the test rows only."""
-        return self.train.unionByName(model.predict(self.test), allowMissingColumns=True)
+        """All rows, from one scan, with a `prediction` for the test rows only."""
+        predicted = model.predict(self.rows, within=self.test_cells)
+        return predicted.withColumn("prediction", F.when(in_split("test"), F.col("prediction")))
 
 
 class TrackedRun(NamedTuple):
@@ -66,48 +87,83 @@ class TrackedRun(NamedTuple):
     rmse: float | None
 
 
+class _Standing(NamedTuple):
+    """How a candidate did. Only the chosen one is tested."""
+
+    validation_rmse: float | None
+    chosen: bool
+    test_rmse: float | None
+
+
 def train_tracked_forest(data: TrainingData, runs: RunLog, size: ForestSize = ForestSize()) -> TrackedRun:
     """Train and test a forest, then save it and log the run. A training that fails logs nothing."""
-    model = fit_forest(data.train, data.encoding, size)
-    error = _error_on(data.test, model)
+    model = fit_forest(data.train_cells, size)
+    error = model.rmse_on(data.test_cells)
     (run_id,) = runs.record(Run(asdict(size), {"rmse": error}, model))
     log.info("run %d has a test RMSE of %s", run_id, error)
     return TrackedRun(run_id, error)
 
 
-def tune_forest(data: TrainingData, runs: RunLog, sizes: Iterable[ForestSize] = CANDIDATE_SIZES) -> DataFrame:
+def tune_forest(silver: DataFrame, runs: RunLog, sizes: Iterable[ForestSize] = CANDIDATE_SIZES) -> DataFrame:
     """Choose among forest `sizes` on validation rows, log each as a run, and test and save only the winner.
 
-    Ties go to fewer trees, then to less depth.
+    Ties go to fewer trees, then to less depth. However many sizes there are, `silver` is read twice.
     """
-    spark, sizes = data.rows.sparkSession, sorted(set(sizes))
+    sizes = sorted(set(sizes))
     if not sizes:
         raise ValueError("there is no forest size to choose from")
-    validating = dataset.drawn(dataset.VALIDATION_SHARE, dataset.SEED + 1)
-    forests = fit_forests(data.train.where(~validating), data.encoding, sizes)
-    validation = data.train.where(validating)
-    errors = dict(zip(sizes, run_together(spark, *(partial(_error_on, validation, forest) for forest in forests))))
-    chosen = min(sizes, key=lambda size: math.inf if errors[size] is None else errors[size])
+    data = TrainingData.prepare(silver, dataset.VALIDATION_SHARE)
+    forests = fit_forests(data.train_cells, sizes)
+    standings = _choose(data, runs, {size: Run(asdict(size), {}, forest) for size, forest in zip(sizes, forests)})
+    count = data.cells.extent.purchases
+    report = [(size.num_trees, size.max_depth, count, *standing) for size, standing in standings.items()]
+    return small_frame(silver.sparkSession, report, _SEARCH_REPORT)
+
 
-    winner = forests[sizes.index(chosen)]
-    test_error = _error_on(data.test, winner)
-    losers = (Run(asdict(size), {"validation_rmse": error}) for size, error in errors.items() if size != chosen)
-    runs.record(*losers, Run(asdict(chosen), {"validation_rmse": errors[chosen], "rmse": test_error}, winner))
+def compare_models(
+    silver: DataFrame, runs: RunLog, forest: ForestSize = ForestSize(), boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Let least squares, the forest and boosted trees compete on the same validation rows.
 
-    count = data.rows.count()
-    report = [
-        (size.num_trees, size.max_depth, count, error, size == chosen, test_error if size == chosen else None)
-        for size, error in errors.items()
-    ]
-    return small_frame(spark, report, _SEARCH_REPORT)
+    Each is logged as a run. The winner is tested and saved, and so becomes the model that scoring uses.
+    Ties go to the one named first.
+    """
+    spark, data = silver.sparkSession, TrainingData.prepare(silver, dataset.VALIDATION_SHARE)
+    params = {"linear": {}, "forest": asdict(forest), "boosted": asdict(boosting)}
+    models = run_together(
+        spark,
+        lambda: linear.fit_least_squares(linear.moment_points(data.train)),
+        partial(fit_forest, data.train_cells, forest),
+        partial(fit_boosted_trees, data.train_cells, boosting),
+    )
+    candidates = {name: Run({"model": name, **params[name]}, {}, model) for name, model in zip(params, models)}
+    report = [(name, *standing) for name, standing in _choose(data, runs, candidates).items()]
+    return small_frame(spark, report, _CONTEST_REPORT)
 
 
 def backtest_forest(silver: DataFrame, first_year: int, test_year: int, size: ForestSize = ForestSize()) -> DataFrame:
     """Predict `test_year` with an encoding and a forest that know only the years from `first_year` up to it."""
     rows = dataset.model_rows(silver)
-    past = rows.where(F.col("purchase_year").between(first_year, test_year - 1))
-    return fit_forest(past, FeatureEncoding.fit(past), size).predict(rows.where(F.col("purchase_year") == test_year))
+    past = Cells.of(rows.where(F.col("purchase_year").between(first_year, test_year - 1)))
+    return fit_forest(past, size).predict(rows.where(F.col("purchase_year") == test_year))
+
+
+def _choose(data: TrainingData, runs: RunLog, candidates: Mapping[Candidate, Run]) -> dict[Candidate, _Standing]:
+    """Validate and log all candidates, and test and save the first of those with the lowest error."""
+    validations = (partial(_error_on, data, "validation", run.model) for run in candidates.values())
+    errors = dict(zip(candidates, run_together(data.rows.sparkSession, *validations)))
+    best = min(errors, key=lambda name: math.inf if errors[name] is None else errors[name])
+    winner = candidates[best]
+    test_error = _error_on(data, "test", winner.model)
+
+    losers = (Run(run.params, {"validation_rmse": errors[name]}) for name, run in candidates.items() if name != best)
+    runs.record(*losers, Run(winner.params, {"validation_rmse": errors[best], "rmse": test_error}, winner.model))
+    standings = {name: _Standing(error, False, None) for name, error in errors.items()}
+    return standings | {best: _Standing(errors[best], True, test_error)}
 
 
-def _error_on(rows: DataFrame, model: AmountModel) -> float | None:
-    return overall_rmse(model.predict(rows))
+def _error_on(data: TrainingData, split: str, model: AmountModel) -> float | None:
+    """A tree model's error follows from the cells. Any other model has to see the rows."""
+    if model.grid:
+        return model.rmse_on(data.cells.where(in_split(split)))
+    return overall_rmse(model.predict(data.rows.where(in_split(split))))

@@ -23,7 +23,8 @@ ANALYTICS_KEYS = {
 }
 # The two statistics tables and what each is grouped by.
 STATISTICS_KEYS = {"age_statistics": "age_group", "education_statistics": "education"}
-PRODUCT_AGE_KEYS = ("product_category", "age")
+# Totals at this grain add up to every gold table but the one by month. Ages and bands are few, so it stays small.
+BUYER_KEYS = ("product_category", "education", "age", *SEGMENT_COLUMNS)
 CUBE_DIMENSIONS = ("product_category", "age_group", "income_category", "purchase_year")
 
 _ALL_KEYS = tuple(key for keys in ANALYTICS_KEYS.values() for key in keys)
@@ -35,39 +36,43 @@ def totals(silver: DataFrame, keys: Sequence[str], revenue: str = "total_revenue
     return silver.groupBy(*keys).agg(F.count("*").alias("total_purchases"), F.sum("purchase_amount").alias(revenue))
 
 
+def buyer_totals(silver: DataFrame, keys: Sequence[str] = BUYER_KEYS) -> DataFrame:
+    """`totals`, and the sum and number of each group's finite incomes and amounts."""
+    income, amount = finite_or_null("income"), finite_or_null("purchase_amount")
+    return silver.groupBy(*keys).agg(
+        F.count("*").alias("total_purchases"),
+        F.sum("purchase_amount").alias("total_revenue"),
+        F.sum(income).alias("finite_income_sum"),
+        F.count(income).alias("finite_incomes"),
+        F.sum(amount).alias("finite_amount_sum"),
+        F.count(amount).alias("finite_amounts"),
+    )
+
+
 def product_analytics(silver: DataFrame) -> DataFrame:
     """Purchases, mean amount, revenue and customers per category.
 
     There is no customer id, so `unique_customers` counts distinct ages. Silver has at most 83 of
     them, which makes the exact count as cheap as a sketch.
     """
-    return product_analytics_from(product_age_totals(silver))
-
-
-def product_age_totals(silver: DataFrame) -> DataFrame:
-    """Totals per category and buyer age. Unlike a count of distinct ages, these can be added up."""
-    return totals(silver, PRODUCT_AGE_KEYS)
+    return product_analytics_from(totals(silver, ("product_category", "age")))
 
 
-def product_analytics_from(by_age: DataFrame) -> DataFrame:
-    """`product_analytics` out of `product_age_totals`."""
-    merged = by_age.groupBy("product_category").agg(*_sums(), F.count("age").alias("unique_customers"))
+def product_analytics_from(sums: DataFrame) -> DataFrame:
+    """`product_analytics` out of totals that have category and age among their keys."""
+    merged = sums.groupBy("product_category").agg(*_sums(), F.count_distinct("age").alias("unique_customers"))
     return merged.select("product_category", "total_purchases", _mean_amount(), "total_revenue", "unique_customers")
 
 
 def customer_analytics(silver: DataFrame) -> DataFrame:
     """Purchases, mean amount and revenue per age group and income band."""
-    return customer_analytics_from(segment_totals(silver))
+    return customer_analytics_from(totals(silver, SEGMENT_COLUMNS))
 
 
-def segment_totals(silver: DataFrame) -> DataFrame:
-    """Totals per age group and income band."""
-    return totals(silver, SEGMENT_COLUMNS)
-
-
-def customer_analytics_from(by_segment: DataFrame) -> DataFrame:
-    """`customer_analytics` out of `segment_totals`."""
-    return by_segment.select(*SEGMENT_COLUMNS, "total_purchases", _mean_amount(), "total_revenue")
+def customer_analytics_from(sums: DataFrame) -> DataFrame:
+    """`customer_analytics` out of totals that have both bands among their keys."""
+    merged = sums.groupBy(*SEGMENT_COLUMNS).agg(*_sums())
+    return merged.select(*SEGMENT_COLUMNS, "total_purchases", _mean_amount(), "total_revenue")
 
 
 def time_analytics(silver: DataFrame) -> DataFrame:
@@ -87,27 +92,15 @@ def time_analytics_from(by_month: DataFrame) -> DataFrame:
 
 def buyer_statistics(silver: DataFrame, key: str) -> DataFrame:
     """Mean income, mean purchase and row count per value of `key`. Each mean skips NaN and infinity."""
-    return buyer_statistics_from(buyer_sums(silver, [key]), key)
-
-
-def buyer_sums(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each group, and the sum and number of its finite incomes and amounts."""
-    income, amount = finite_or_null("income"), finite_or_null("purchase_amount")
-    return silver.groupBy(*keys).agg(
-        F.count("*").alias("purchases"),
-        F.sum(income).alias("income_sum"),
-        F.count(income).alias("incomes"),
-        F.sum(amount).alias("amount_sum"),
-        F.count(amount).alias("amounts"),
-    )
+    return buyer_statistics_from(buyer_totals(silver, [key]), key)
 
 
 def buyer_statistics_from(sums: DataFrame, key: str) -> DataFrame:
-    """`buyer_statistics` out of `buyer_sums` that have `key` among their keys."""
+    """`buyer_statistics` out of `buyer_totals` that have `key` among their keys."""
     return sums.groupBy(key).agg(
-        F.try_divide(F.sum("income_sum"), F.sum("incomes")).alias("avg_income"),
-        F.try_divide(F.sum("amount_sum"), F.sum("amounts")).alias("avg_purchase"),
-        F.sum("purchases").alias("customer_count"),
+        F.try_divide(F.sum("finite_income_sum"), F.sum("finite_incomes")).alias("avg_income"),
+        F.try_divide(F.sum("finite_amount_sum"), F.sum("finite_amounts")).alias("avg_purchase"),
+        F.sum("total_purchases").alias("customer_count"),
     )
 
 

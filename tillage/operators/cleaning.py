@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import buyer_bands, month_parts
-from tillage.functions.values import empty_as_null, is_finite
+from tillage.functions.values import empty_as_null, is_finite, plain_spelling
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
 
@@ -50,6 +50,12 @@ def repeated(rows: DataFrame) -> DataFrame:
     return _with_copies(rows).where(F.col("copies") > 1)
 
 
+def near_duplicates(silver: DataFrame) -> DataFrame:
+    """The purchases that silver counts more than once because their labels come in several `spellings`."""
+    plain = silver.withColumns({name: plain_spelling(name) for name in DECLARED_LABELS})
+    return plain.groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("spellings")).where(F.col("spellings") > 1)
+
+
 def rejected(rows: DataFrame) -> DataFrame:
     """Each invalid purchase once, with a flag for every rule and its number of `copies`."""
     flags = (flag.alias(name) for name, flag in rules.broken_rules().items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from heapq import nlargest
 from itertools import pairwise
 
@@ -10,59 +10,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillage.functions.values import any_of, same_values
-from tillage.session import cached
-from tillage.storage.table import Table
+from tillage.functions.values import sql_name
+from tillage.storage.table import Progress, Table
 
-# Up to this many incoming rows, an eight-byte hash of each key is broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many incoming rows, an eight-byte hash of each is broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
 
 # The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
 _MAX_SPANS = 8
 
-_HASH = "_key_hash"
-
 
 def insert_missing(
-    table: Table, rows: DataFrame, key: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
+    table: Table,
+    rows: DataFrame,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    progress: Progress | None = None,
+    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
 ) -> None:
-    """Append those `rows` whose `key` the table does not hold yet. Nulls in a key match each other.
+    """Append, once each, those `rows` that the table does not hold yet. Nulls match each other.
 
-    `rows` must be distinct by `key`, and a key must always come with the same value of the table's
-    time column. Only the key columns of the stored rows of the incoming days are read. For a small
-    load those are also sifted where they lie, so that the table is not shuffled.
+    `derive` adds the table's remaining columns to the new rows, so that those are neither read nor shuffled.
     """
     base = table.versions.latest()
     if base is None or not base.folders:
-        table.append(rows, base=base)
-        return
-    time = base.layout.time_column
-    with cached(rows):
-        day = F.unix_date(F.col(time).cast("date")) if time else F.lit(None)
-        rows_per_day = dict(rows.groupBy(day).count().collect())
-        if not rows_per_day:
-            return
-        stored = table.read(base)
-        if time:
-            stored = stored.where(_on_days(base.schema[time], rows_per_day))
-        stored, incoming = (side.withColumn(_HASH, F.xxhash64(*key)) for side in (stored.select(*key), rows))
-        if sum(rows_per_day.values()) <= max_broadcast_keys:
-            stored = stored.join(F.broadcast(incoming.select(_HASH)), _HASH, "left_semi")
-        # With the hash in front, a sort-merge join orders rows by one number and seldom compares the rest.
-        is_stored = (incoming[_HASH] == stored[_HASH]) & same_values(incoming, stored, key)
-        table.append(incoming.join(stored, is_stored, "left_anti").drop(_HASH), base=base)
+        new = rows.distinct()
+    else:
+        stored = table.read(base).select(*rows.columns)
+        new = distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_broadcast_hashes))
+    table.append(derive(new) if derive else new, progress, base)
+
+
+def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct `rows` that are not among the `known` ones.
+
+    `DataFrame.subtract` shuffles for a join, which sends all copies of a row to one task, and again to drop
+    repeats. One aggregation does both, and merges the copies before its shuffle.
+    """
+    both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    merged = both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
+    return merged.where("NOT _known").drop("_known")
+
+
+def _possible_matches(stored: DataFrame, rows: DataFrame, time: str | None, max_broadcast_hashes: int) -> DataFrame:
+    """The `stored` rows that might equal one of `rows`, picked out where they lie.
+
+    Only the days that `rows` touch are read. If `rows` are few, their hashes sift out nearly all the rest,
+    so the shuffle that follows grows with the load and not with the table.
+    """
+    day = F.unix_date(F.col(time).cast("date")) if time else F.lit(None)
+    rows_per_day = dict(rows.groupBy(day).count().collect())
+    if not rows_per_day:
+        return stored.limit(0)
+    if time:
+        stored = stored.where(_on_days(stored.schema[time], rows_per_day))
+    if sum(rows_per_day.values()) > max_broadcast_hashes:
+        return stored
+    row_hash = F.xxhash64(*rows.columns)
+    return stored.join(F.broadcast(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
 
 
 def _on_days(time: StructField, days: Collection[int | None]) -> Column:
     """A filter that passes these days since the epoch and skips the widest gaps between them."""
-    value = F.col(time.name)
-    conditions = [value.isNull()] if None in days else []
+    value = sql_name(time.name)
+    conditions = [f"{value} IS NULL"] if None in days else []
     if dated := sorted(day for day in days if day is not None):
         gaps = ((before, after) for before, after in pairwise(dated) if after - before > 1)
         widest = sorted(nlargest(_MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
         firsts = [dated[0], *(after for _, after in widest)]
         lasts = [*(before for before, _ in widest), dated[-1]]
         for first, last in zip(firsts, lasts):
-            start, end = (F.date_from_unix_date(F.lit(day)).cast(time.dataType) for day in (first, last + 1))
-            conditions.append((value >= start) & (value < end))
-    return any_of(conditions)
+            start, end = (f"date_from_unix_date({day})::{time.dataType.simpleString()}" for day in (first, last + 1))
+            conditions.append(f"({value} >= {start} AND {value} < {end})")
+    return F.expr(" OR ".join(conditions))

@@ -21,6 +21,11 @@ def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repeated(PURCHASES.read(spark, data_dir))
 
 
+def near_duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that survive cleaning more than once because a label differs in case or padding."""
+    return cleaning.near_duplicates(_silver(spark, data_dir))
+
+
 def product_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of purchases, mean amount, revenue and distinct buyer ages per category."""
     return _stored("product_analytics", aggregates.product_analytics(_silver(spark, data_dir)))
@@ -73,7 +78,7 @@ def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_monthly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest purchases of each category and month: the rows behind a spike in revenue."""
-    return reports.top_purchases(cleaning.valid_purchases(cleaning.finite_purchases(PURCHASES.read(spark, data_dir))))
+    return reports.top_purchases(_finite_with_repeats(spark, data_dir))
 
 
 def buyer_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +86,16 @@ def buyer_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.buyer_profiles(_finite_silver(spark, data_dir))
 
 
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new buyer profiles that returns in each later month."""
+    return reports.cohort_retention(_finite_with_repeats(spark, data_dir))
+
+
+def approx_distinct_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated buyer ages per category. A sketch ignores repeats, so no purchase is shuffled to drop them."""
+    return sketches.approximate_ages(cleaning.valid_purchases(PURCHASES.read(spark, data_dir)))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per category by month, year and all time, answered from stored monthly sketches."""
     monthly = sketches.monthly_buyer_sketches(_finite_silver(spark, data_dir))
@@ -115,6 +130,10 @@ def _finite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_finite(PURCHASES.read(spark, data_dir))
 
 
+def _finite_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.valid_purchases(cleaning.finite_purchases(PURCHASES.read(spark, data_dir)))
+
+
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     """`rows` as read back from a gold table in a scratch lake."""
     table = Lake.scratch(rows.sparkSession).gold(name)

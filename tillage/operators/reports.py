@@ -1,4 +1,4 @@
-"""Reports that look behind the gold totals: trends, segment mix, top purchases and buyer profiles.
+"""Reports that look behind the gold totals: trends, segment mix, top purchases, buyers and their cohorts.
 
 Windows run over totals and never over purchases, so a window partition is bounded by the calendar
 or by the bands, however many purchases one category or day holds.
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS, SEGMENT_COLUMNS, month_parts
-from tillage.functions.values import same_values
 from tillage.operators.aggregates import totals
 from tillage.schemas import PROFILE_COLUMNS, PURCHASE_COLUMNS
 from tillage.storage.scratch import stage
 
 _CATEGORY_MONTH = ("product_category", *MONTH_COLUMNS)
 
+_LOTS_PER_RANK = 4
+
 
 def monthly_trend(silver: DataFrame) -> DataFrame:
     """Each category's monthly revenue beside the month before, a year before and the year to date."""
@@ -65,17 +66,23 @@ def segment_mix(silver: DataFrame) -> DataFrame:
 def top_purchases(purchases: DataFrame, top: int = 10) -> DataFrame:
     """The `top` largest distinct purchases of each category and month. Ties share a rank and all stay.
 
-    `purchases` are valid but may hold repeats. A first pass finds each group's `top` largest amounts,
-    which repeats cannot change; only purchases of those amounts are then shuffled to drop repeats.
+    `purchases` are valid but may hold repeats. A first pass finds for each group a floor that at least
+    `top` different amounts reach; only the few purchases from there up are shuffled to drop repeats.
     Ranks come from counts per amount, so even a vast tie never meets in one task.
     """
+    if top < 1:
+        raise ValueError("top must be at least 1")
     dated = _dated(purchases).withColumns(month_parts())
     price = (*_CATEGORY_MONTH, "purchase_amount")
     by_amount = Window.partitionBy(*_CATEGORY_MONTH).orderBy(F.desc("purchase_amount"))
 
-    places = dated.select(*price).distinct().withColumn("place", F.row_number().over(by_amount))
-    largest = stage(places.where(F.col("place") <= top).drop("place"))
-    contenders = stage(dated.join(largest, same_values(dated, largest, price), "left_semi").distinct())
+    # Amounts are dealt into a fixed number of lots. The lots' largest amounts all differ, and each does occur.
+    lot = F.pmod(F.xxhash64("purchase_amount"), _LOTS_PER_RANK * top)
+    leaders = dated.groupBy(*_CATEGORY_MONTH, lot).agg(F.max("purchase_amount").alias("purchase_amount"))
+    reached = leaders.withColumn("floor", F.when(F.row_number().over(by_amount) == top, F.col("purchase_amount")))
+    floors = stage(reached.where(F.col("floor").isNotNull()).select(F.struct(*_CATEGORY_MONTH).alias("of"), "floor"))
+    floored = dated.join(floors, F.struct(*_CATEGORY_MONTH) == F.col("of"), "left")
+    contenders = stage(floored.where("floor IS NULL OR purchase_amount >= floor").select(*dated.columns).distinct())
 
     rank = F.sum("count").over(by_amount) - F.col("count") + 1
     ranks = contenders.groupBy(*price).count().withColumn("amount_rank", rank).where(F.col("amount_rank") <= top)
@@ -103,5 +110,19 @@ def buyer_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """How many of the buyer profiles that first bought in a month buy again in each later month.
+
+    Repeated purchases change nothing, so `purchases` only need to be valid.
+    """
+    active = _dated(purchases).select(*PROFILE_COLUMNS, F.trunc("purchase_date", "month").alias("month")).distinct()
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*PROFILE_COLUMNS)))
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = joined.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_buyers"))
+    # All of a cohort is active in its first month.
+    cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("active_buyers") / cohort_size)
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("purchase_date").isNotNull())

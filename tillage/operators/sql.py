@@ -47,6 +47,14 @@ DUPLICATE_PURCHASES = f"""
 SELECT *, count(*) AS copies FROM (SELECT {NORMALISED_COLUMNS} FROM customer_purchases) GROUP BY ALL HAVING copies > 1
 """
 
+_PLAIN = "translate(trim({0}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS {0}"
+
+NEAR_DUPLICATE_PURCHASES = f"""
+SELECT age, income, {_PLAIN.format("education")}, purchase_amount, purchase_date, {_PLAIN.format("product_category")},
+       count(*) AS spellings
+FROM {SILVER} GROUP BY ALL HAVING spellings > 1
+"""
+
 PRODUCT_ANALYTICS = f"""
 SELECT product_category, count(*) AS total_purchases, avg(purchase_amount) AS avg_purchase_amount,
        sum(purchase_amount) AS total_revenue, count(DISTINCT age) AS unique_customers
@@ -133,6 +141,17 @@ FROM (SELECT *, count(*) OVER (PARTITION BY age, income, education, product_cate
 GROUP BY age, income, education
 """
 
+BUYER_COHORT_RETENTION = f"""
+WITH visits AS (
+    SELECT (age, income, education) AS buyer, purchase_date,
+           date_trunc('month', min(purchase_date) OVER (PARTITION BY age, income, education))::DATE AS cohort_month
+    FROM {FINITE_SILVER} WHERE purchase_date IS NOT NULL),
+cohorts AS (SELECT cohort_month, count(DISTINCT buyer) AS buyers FROM visits GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, purchase_date)::INT AS months_since,
+       count(DISTINCT buyer) AS active_buyers, active_buyers / any_value(buyers) AS retention
+FROM visits JOIN cohorts USING (cohort_month) GROUP BY 1, 2
+"""
+
 FREQUENT_BUYER_PROFILES = """
 SELECT age, income, education, count(*) AS approx_rows FROM customer_purchases
 GROUP BY ALL HAVING 1000 * approx_rows >= (SELECT count(*) FROM customer_purchases)

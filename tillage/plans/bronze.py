@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.functions.rules import arrival_date
+from tillage.functions.values import empty_as_null
 from tillage.operators.merge import insert_missing
 from tillage.schemas import FEED, PURCHASE, PURCHASE_COLUMNS, require_schema
 from tillage.session import run_together
@@ -52,9 +53,10 @@ def append_load(lake: Lake, load: DataFrame) -> None:
 
 
 def land_records(lake: Lake, load: DataFrame) -> None:
-    """Add to `feed_records` each record of `load` that it does not hold yet."""
+    """Add to `feed_records` each record of `load` that it does not hold yet. A redelivery is an exact copy."""
     require_schema(load.schema, FEED, "feed load")
-    insert_missing(lake.feed_records, load.distinct(), ["record_id"])
+    # A partition folder reads an empty label back as null, so that is what a redelivery must be compared as.
+    insert_missing(lake.feed_records, load.withColumn("education", empty_as_null("education")))
 
 
 def append_feed_records(lake: Lake) -> None:
@@ -62,7 +64,7 @@ def append_feed_records(lake: Lake) -> None:
     backlog = lake.bronze.backlog(lake.feed_records)
     if backlog is None:
         return
-    if backlog.starts_over and backlog.base and backlog.progress.keys() <= backlog.base.progress.keys():
+    if backlog.repeats_rows:
         raise RuntimeError(f"cannot tell which rows of {lake.feed_records.path} are new; load bronze again first")
     version = lake.bronze.append(backlog.rows.select(*PURCHASE_COLUMNS), backlog.progress, backlog.base)
     log.info("appended feed records as bronze version %d", version.number)

@@ -3,66 +3,92 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillage.functions.bands import MONTH_COLUMNS, SEGMENT_COLUMNS
+from tillage.functions.bands import MONTH_COLUMNS
 from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
 from tillage.ml.training import TrackedRun, TrainingData, train_tracked_forest
 from tillage.operators import aggregates
-from tillage.operators.aggregates import ANALYTICS_KEYS, PRODUCT_AGE_KEYS, STATISTICS_KEYS
+from tillage.operators.aggregates import ANALYTICS_KEYS, BUYER_KEYS, STATISTICS_KEYS
 from tillage.operators.running_totals import RunningTotals
 from tillage.session import run_together
 from tillage.storage.lake import Lake
-from tillage.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
+GOLD_TABLES = (*ANALYTICS_KEYS, *STATISTICS_KEYS)
 
-def update_product_analytics(lake: Lake) -> None:
-    """Bring `product_analytics` level with silver, by way of the totals per category and age."""
-    by_age, table = lake.gold("product_age_totals"), lake.gold("product_analytics")
-    RunningTotals(PRODUCT_AGE_KEYS, aggregates.product_age_totals).update(by_age, lake.silver)
-    source = by_age.current()
-    if not table.has_reached(source.position):
-        table.overwrite(aggregates.product_analytics_from(by_age.read(source)), progress=source.position)
+_BUYER_TOTALS = "buyer_totals"
 
+# The tables that are made from the stored buyer totals, without another look at silver.
+_ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "product_analytics": aggregates.product_analytics_from,
+    "customer_analytics": aggregates.customer_analytics_from,
+    **{name: partial(aggregates.buyer_statistics_from, key=key) for name, key in STATISTICS_KEYS.items()},
+}
 
-def update_customer_analytics(lake: Lake) -> None:
-    """Bring `customer_analytics` level with silver."""
-    totals = RunningTotals(SEGMENT_COLUMNS, aggregates.segment_totals, aggregates.customer_analytics_from)
-    totals.update(lake.gold("customer_analytics"), lake.silver)
 
+def build_gold(
+    lake: Lake, forest: ForestSize | None = ForestSize(), tables: Collection[str] = GOLD_TABLES
+) -> TrackedRun | None:
+    """Write the gold `tables` from silver and, beside that, train, log and save a `forest` unless that is None."""
+    log.info("building gold from %s", lake.silver.path)
 
-def update_time_analytics(lake: Lake) -> None:
-    """Bring `time_analytics` level with silver. Late purchases correct their own month."""
-    totals = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
-    totals.update(lake.gold("time_analytics"), lake.silver)
+    def train() -> TrackedRun | None:
+        return train_tracked_forest(TrainingData.prepare(lake.silver.read()), RunLog(lake), forest) if forest else None
 
+    _, run = run_together(lake.spark, partial(update_gold, lake, tables), train)
+    return run
 
-def update_analytics(lake: Lake) -> None:
-    """Bring the product, customer and time analytics level with silver."""
-    updates = (update_product_analytics, update_customer_analytics, update_time_analytics)
-    run_together(lake.spark, *(partial(update, lake) for update in updates))
 
+def update_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
+    """Bring gold `tables` level with silver, in at most two scans of the rows that silver has gained.
 
-def write_statistics(lake: Lake, silver: DataFrame) -> None:
-    """Replace the age and education statistics with those of the `silver` rows, from one pass over them."""
-    sums = stage(aggregates.buyer_sums(silver, list(STATISTICS_KEYS.values())))
-    for name, key in STATISTICS_KEYS.items():
-        lake.gold(name).overwrite(aggregates.buyer_statistics_from(sums, key))
+    Late purchases correct their own month. If rows of silver were replaced, all of it is read.
+    """
+    if unknown := set(tables).difference(GOLD_TABLES):
+        raise ValueError(f"no such gold tables: {sorted(unknown)}")
+    updates = []
+    if "time_analytics" in tables:
+        updates.append(partial(_update_time_analytics, lake))
+    if rollups := [name for name in tables if name in _ROLLUPS]:
+        updates.append(partial(_update_rollups, lake, rollups))
+    run_together(lake.spark, *updates)
 
 
-def build_gold(lake: Lake, forest: ForestSize | None = ForestSize()) -> TrackedRun | None:
-    """Write all gold tables from silver, then train, log and save a `forest` unless that is None."""
-    silver = lake.silver.read()
-    log.info("aggregating %s", lake.silver.path)
-    run_together(lake.spark, partial(update_analytics, lake), partial(write_statistics, lake, silver))
-    return train_tracked_forest(TrainingData.prepare(silver), RunLog(lake), forest) if forest else None
+def write_statistics(lake: Lake, silver: DataFrame) -> None:
+    """Replace the age and education statistics with those of `silver` rows, which need not be stored."""
+    lake.gold(_BUYER_TOTALS).overwrite(aggregates.buyer_totals(silver))
+    _roll_up(lake, STATISTICS_KEYS)
 
 
 def read_analytics(lake: Lake) -> DataFrame:
     """The stored rows of the three analytics tables, told apart by `table_name`."""
     return aggregates.stack_analytics({name: lake.gold(name).read() for name in ANALYTICS_KEYS})
+
+
+def _update_time_analytics(lake: Lake) -> None:
+    by_month = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
+    by_month.update(lake.gold("time_analytics"), lake.silver)
+
+
+def _update_rollups(lake: Lake, names: Collection[str]) -> None:
+    RunningTotals(BUYER_KEYS, aggregates.buyer_totals).update(lake.gold(_BUYER_TOTALS), lake.silver)
+    _roll_up(lake, names)
+
+
+def _roll_up(lake: Lake, names: Collection[str]) -> None:
+    totals = lake.gold(_BUYER_TOTALS)
+    version = totals.current()
+    sums = totals.read(version)
+
+    def publish(name: str) -> None:
+        table = lake.gold(name)
+        if not table.has_reached(version.position):
+            table.overwrite(_ROLLUPS[name](sums), progress=version.position)
+
+    run_together(lake.spark, *(partial(publish, name) for name in names))

@@ -9,7 +9,7 @@ from tillage.functions.bands import MONTH_COLUMNS
 from tillage.functions.values import same_values
 from tillage.operators.cleaning import clean
 from tillage.plans import bronze, gold, silver
-from tillage.plans.refresh import refresh, table_totals
+from tillage.plans.refresh import refresh, table_totals, take_in
 from tillage.schemas import PURCHASE_COLUMNS
 from tillage.session import small_frame
 from tillage.sources.raw import CSV_LINES, FEED, PURCHASES
@@ -58,6 +58,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_totals(lake)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table holds after the feed was carried through the layers, which is what a rebuild would give."""
+    lake = Lake.scratch(spark)
+    refresh(lake, PURCHASES.read(spark, data_dir), forest=None)
+    take_in(lake, FEED.read(spark, data_dir))
+    return table_totals(lake)
+
+
 def csv_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every CSV line after loading the exports into bronze."""
     return bronze.load_csv_lines(Lake.scratch(spark), CSV_LINES.read(spark, data_dir))
@@ -90,10 +98,10 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """`time_analytics` after taking in the feed, with each month's `outcome`: inserted, updated or unchanged."""
     lake = lake_with_silver(spark, data_dir)
     table = lake.gold("time_analytics")
-    gold.update_time_analytics(lake)
+    gold.update_gold(lake, ["time_analytics"])
     before = table.read()
     silver.merge_into_silver(lake, FEED.read(spark, data_dir))
-    gold.update_time_analytics(lake)
+    gold.update_gold(lake, ["time_analytics"])
     after = table.read()
     earlier, now = before["total_purchases"], after["total_purchases"]
     outcome = F.when(earlier.isNull(), "inserted").when(earlier < now, "updated").otherwise("unchanged")

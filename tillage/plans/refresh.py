@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.ml.models import ForestSize
 from tillage.operators.aggregates import ANALYTICS_KEYS
-from tillage.plans.bronze import load_bronze
-from tillage.plans.gold import build_gold
-from tillage.plans.silver import build_silver
+from tillage.plans.bronze import append_load, load_bronze
+from tillage.plans.gold import GOLD_TABLES, build_gold, update_gold
+from tillage.plans.silver import build_silver, update_silver
 from tillage.session import stack
 from tillage.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
-def refresh(lake: Lake, purchases: DataFrame, forest: ForestSize | None = ForestSize()) -> None:
+def refresh(
+    lake: Lake,
+    purchases: DataFrame,
+    forest: ForestSize | None = ForestSize(),
+    gold_tables: Collection[str] = GOLD_TABLES,
+) -> None:
     """Build bronze, silver and gold, each from the table stored before it.
 
     A stage that fails leaves its earlier tables readable, and later stages do not start. To recover,
@@ -27,10 +32,22 @@ def refresh(lake: Lake, purchases: DataFrame, forest: ForestSize | None = Forest
     """
     load_bronze(lake, purchases)
     build_silver(lake)
-    build_gold(lake, forest)
+    build_gold(lake, forest, gold_tables)
     log.info("refreshed %s", lake.root)
 
 
+def take_in(lake: Lake, load: DataFrame) -> None:
+    """Carry a load of feed records through bronze, silver and gold without rebuilding any of them.
+
+    Each layer reads only what the one before it has gained since it last looked. So a run that stopped
+    is completed by the next one, whichever load that brings.
+    """
+    append_load(lake, load)
+    update_silver(lake)
+    update_gold(lake)
+    log.info("brought %s up to date", lake.root)
+
+
 def table_totals(lake: Lake, analytics: Iterable[str] = tuple(ANALYTICS_KEYS)) -> DataFrame:
     """Each layer's stored rows, the purchases they stand for and those purchases' revenue."""
     tables = {"bronze": lake.bronze, "silver": lake.silver} | {name: lake.gold(name) for name in analytics}

@@ -1,18 +1,26 @@
-"""Publish a report on a lake's stored layers as a gold table."""
+"""Reports on a lake's stored layers, on its current model and on a feed load, published as gold tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillage.ml import dataset, evaluation
+from tillage.functions.rules import FIRST_YEAR, LAST_YEAR
+from tillage.ml import dataset, evaluation, linear
+from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET, VARIANCE, WEIGHT
 from tillage.ml.encoding import index_labels
+from tillage.ml.grid import Cells
+from tillage.ml.models import AmountModel, input_importances
+from tillage.ml.scoring import monitor_feed
 from tillage.ml.tracking import RunLog, leaderboard
+from tillage.ml.training import TrainingData, backtest_forest
 from tillage.operators import aggregates, cleaning, reports, sketches
 from tillage.operators.clusters import cluster_buyers
 from tillage.operators.outliers import clip_outliers
-from tillage.quality import profiles
+from tillage.quality import drift, profiles
+from tillage.quality.feed import arrival_delays
 from tillage.quality.reconciliation import reconcile
 from tillage.storage.lake import Lake
 from tillage.storage.table import Table
@@ -20,18 +28,22 @@ from tillage.storage.table import Table
 REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "column_profile": lambda lake: profiles.profile_columns(lake.bronze.read()),
     "label_audit": lambda lake: profiles.audit_labels(lake.bronze.read()),
+    "validity_rule_report": lambda lake: profiles.audit_rules(lake.bronze.read()),
     "duplicate_purchases": lambda lake: cleaning.repeated(lake.bronze.read()),
     "frequent_buyer_profiles": lambda lake: sketches.frequent_profiles(lake.bronze.read()),
     "layer_reconciliation": lambda lake: reconcile(
         lake.bronze.read(), lake.silver.read(), lake.gold("time_analytics").read()
     ),
+    "near_duplicate_purchases": lambda lake: cleaning.near_duplicates(lake.silver.read()),
     "gold_aggregates_combined": lambda lake: aggregates.combined_analytics(lake.silver.read()),
     "revenue_cube": lambda lake: aggregates.revenue_cube(lake.silver.read()),
+    "approx_distinct_ages": lambda lake: sketches.approximate_ages(lake.silver.read()),
     "monthly_revenue_trend": lambda lake: reports.monthly_trend(_finite(lake)),
     "daily_revenue_rolling": lambda lake: reports.daily_rolling(_finite(lake)),
     "segment_category_mix": lambda lake: reports.segment_mix(_finite(lake)),
     "top_monthly_purchases": lambda lake: reports.top_purchases(_finite(lake)),
     "buyer_profile_summary": lambda lake: reports.buyer_profiles(_finite(lake)),
+    "buyer_cohort_retention": lambda lake: reports.cohort_retention(_finite(lake)),
     "monthly_buyer_sketches": lambda lake: sketches.monthly_buyer_sketches(_finite(lake)),
     "approx_distinct_buyers": lambda lake: sketches.distinct_buyers(lake.gold("monthly_buyer_sketches").read()),
     "approx_amount_quantiles": lambda lake: sketches.amount_quantiles(_finite(lake)),
@@ -40,14 +52,42 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "label_indexes": lambda lake: index_labels(_model_rows(lake)),
     "baseline_rmse": lambda lake: evaluation.baseline_errors(_model_rows(lake)),
     "feature_correlations": lambda lake: evaluation.correlations(_model_rows(lake)),
+    "linear_amount_model": lambda lake: linear.fit_by(linear.moment_points(_model_rows(lake))),
+    "forest_time_backtest": lambda lake: backtest_forest(lake.silver.read(), FIRST_YEAR, LAST_YEAR),
     "run_leaderboard": lambda lake: leaderboard(RunLog(lake).table.read()),
+    "model_feature_importance": lambda lake: input_importances(lake.spark, _model(lake)),
+    "model_segment_errors": lambda lake: evaluation.errors_by(_predicted(lake)),
+    "model_calibration": lambda lake: evaluation.calibration(
+        _predicted(lake).withColumns({WEIGHT: F.lit(1), VARIANCE: F.lit(0.0)})
+    ),
+}
+
+# Reports that set a load of feed records against silver. They tell most before the load is taken in.
+FEED_REPORTS: dict[str, Callable[[Lake, DataFrame], DataFrame]] = {
+    "feed_arrival_delays": lambda _, feed: arrival_delays(feed),
+    "feed_drift_report": lambda lake, feed: drift.label_drift(
+        lake.silver.read(), cleaning.clean(feed), CATEGORICAL_FEATURES
+    ),
+    "numeric_drift_report": lambda lake, feed: drift.number_drift(
+        _finite(lake), cleaning.clean_finite(feed), (*NUMERIC_FEATURES, TARGET)
+    ),
+    "model_feed_monitor": lambda lake, feed: monitor_feed(feed, _model(lake), Cells.of(_model_rows(lake))),
 }
 
 
 def publish_report(lake: Lake, name: str) -> Table:
     """Replace the gold table `name` with the report of that name."""
+    return _publish(lake, name, REPORTS[name](lake))
+
+
+def publish_feed_report(lake: Lake, name: str, feed: DataFrame) -> Table:
+    """Replace the gold table `name` with the report of that name on `feed`."""
+    return _publish(lake, name, FEED_REPORTS[name](lake, feed))
+
+
+def _publish(lake: Lake, name: str, rows: DataFrame) -> Table:
     table = lake.gold(name)
-    table.overwrite(REPORTS[name](lake))
+    table.overwrite(rows)
     return table
 
 
@@ -57,3 +97,12 @@ def _finite(lake: Lake) -> DataFrame:
 
 def _model_rows(lake: Lake) -> DataFrame:
     return dataset.model_rows(lake.silver.read())
+
+
+def _model(lake: Lake) -> AmountModel:
+    return RunLog(lake).load_model()
+
+
+def _predicted(lake: Lake) -> DataFrame:
+    model = _model(lake)
+    return TrainingData.prepare(lake.silver.read()).with_predictions(model)

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.cleaning import clean, rejected
+from tillage.operators.cleaning import clean, enrich, rejected, valid_purchases
 from tillage.operators.merge import insert_missing
-from tillage.schemas import PURCHASE, PURCHASE_COLUMNS, require_schema
+from tillage.schemas import PURCHASE, require_schema
 from tillage.storage.lake import Lake
-from tillage.storage.table import Table
+from tillage.storage.table import Progress, Table
 from tillage.storage.upkeep import maintain
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,21 @@ def build_silver(lake: Lake) -> None:
     log.info("published silver version %d", lake.silver.current().number)
 
 
-def merge_into_silver(lake: Lake, purchases: DataFrame) -> None:
+def update_silver(lake: Lake) -> None:
+    """Bring silver level with bronze: merge the rows that bronze has gained, or rebuild if it was replaced."""
+    backlog = lake.silver.backlog(lake.bronze)
+    if backlog is None:
+        return
+    if backlog.repeats_rows:
+        build_silver(lake)
+    else:
+        merge_into_silver(lake, backlog.rows, backlog.progress)
+
+
+def merge_into_silver(lake: Lake, purchases: DataFrame, progress: Progress | None = None) -> None:
     """Insert the clean rows of raw `purchases` that silver lacks. The history is not cleaned again."""
     log.info("merging into %s", lake.silver.path)
-    insert_missing(lake.silver, clean(purchases), PURCHASE_COLUMNS)
+    insert_missing(lake.silver, valid_purchases(purchases), enrich, progress)
 
 
 def backfill_category(lake: Lake, purchases: DataFrame, category: str) -> None:

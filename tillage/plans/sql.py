@@ -29,6 +29,8 @@ REFRESHED_TABLE_TOTALS = f"SELECT * FROM {table_totals_of('customer_purchases')}
 
 BRONZE_WITH_FEED = f"{BRONZE_ROWS} UNION ALL SELECT {BRONZE_COLUMNS} FROM (SELECT DISTINCT * FROM purchase_feed)"
 
+TABLE_TOTALS_WITH_FEED = f"SELECT * FROM {table_totals_of(f'({BRONZE_WITH_FEED})')}"
+
 CSV_LINE_OUTCOMES = rf"""
 WITH fields AS (
     SELECT line_id, line_text,

@@ -5,31 +5,35 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillage.functions.values import sql_name, sql_text
+
 WHOLE_TABLE = "*"
 
+Measure = Callable[[StructType], str | int]
+
 
 @dataclass(frozen=True)
 class Check:
     """A number to observe and the range it must lie in, both ends included.
 
-    `measure` is given the schema that the table really has. It returns an aggregate, or the number
-    itself if the schema alone settles it. None means there is nothing to measure, which fails.
+    `measure` is given the schema that the table really has. It returns a SQL aggregate, or the number
+    itself if the schema alone settles it. A check that observes null fails.
     """
 
     name: str
     column: str
-    measure: Callable[[StructType], Column | int | None]
+    measure: Measure
     at_least: int | None = None
     at_most: int | None = None
 
 
 def row_count(at_least: int) -> Check:
     """The table has enough rows."""
-    return Check("row_count", WHOLE_TABLE, lambda _: F.count("*"), at_least=at_least)
+    return Check("row_count", WHOLE_TABLE, lambda _: "count(*)", at_least=at_least)
 
 
 def column_set(names: Iterable[str]) -> Check:
@@ -40,52 +44,42 @@ def column_set(names: Iterable[str]) -> Check:
 
 def column_type(name: str, kind: str) -> Check:
     """The column has this SQL type. Observes 0 if so and 1 if not."""
-
-    def differs(schema: StructType) -> int:
-        return int(name not in schema.names or schema[name].dataType.simpleString() != kind)
-
-    return Check("column_type", name, differs, at_most=0)
+    return Check("column_type", name, lambda schema: int(not _has_column(schema, name, kind)), at_most=0)
 
 
 def no_nulls(name: str) -> Check:
     """The column holds no null."""
-    return Check("null_count", name, _of_column(name, lambda value: F.count_if(value.isNull())), at_most=0)
+    return Check("null_count", name, _if_present(name, f"count_if({sql_name(name)} IS NULL)"), at_most=0)
 
 
 def years_within(name: str, first: int, last: int) -> list[Check]:
     """The column's dates lie in these years. Both checks fail if it holds no date."""
     return [
-        Check("min_year", name, _of_column(name, lambda day: F.year(F.min(day)), "date"), at_least=first),
-        Check("max_year", name, _of_column(name, lambda day: F.year(F.max(day)), "date"), at_most=last),
+        Check("min_year", name, _if_present(name, f"year(min({sql_name(name)}))", "date"), at_least=first),
+        Check("max_year", name, _if_present(name, f"year(max({sql_name(name)}))", "date"), at_most=last),
     ]
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with what it `observed` and whether it `passed`. No failure stops another check."""
-    measures = [F.lit(check.measure(rows.schema)).cast("bigint").alias(f"_{at}") for at, check in enumerate(checks)]
-    outcomes = [_outcome(check, F.col(f"_{at}")) for at, check in enumerate(checks)]
-    return rows.agg(*measures).select(F.inline(F.array(*outcomes)))
+    measures = (F.expr(f"bigint({check.measure(rows.schema)}) AS _{at}") for at, check in enumerate(checks))
+    outcomes = ", ".join(_outcome(check, f"_{at}") for at, check in enumerate(checks))
+    return rows.agg(*measures).selectExpr(f"inline(array({outcomes}))")
+
 
+def _has_column(schema: StructType, name: str, kind: str | None) -> bool:
+    return name in schema.names and kind in (None, schema[name].dataType.simpleString())
 
-def _of_column(
-    name: str, aggregate: Callable[[Column], Column], kind: str | None = None
-) -> Callable[[StructType], Column | None]:
-    def measure(schema: StructType) -> Column | None:
-        usable = name in schema.names and kind in (None, schema[name].dataType.simpleString())
-        return aggregate(F.col("`" + name.replace("`", "``") + "`")) if usable else None
 
-    return measure
+def _if_present(name: str, aggregate: str, kind: str | None = None) -> Measure:
+    return lambda schema: aggregate if _has_column(schema, name, kind) else "NULL"
 
 
-def _outcome(check: Check, observed: Column) -> Column:
-    passed = observed.isNotNull()
+def _outcome(check: Check, observed: str) -> str:
+    conditions = [f"{observed} IS NOT NULL"]
     if check.at_least is not None:
-        passed &= observed >= check.at_least
+        conditions.append(f"{observed} >= {check.at_least}")
     if check.at_most is not None:
-        passed &= observed <= check.at_most
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        observed.alias("observed"),
-        passed.alias("passed"),
-    )
+        conditions.append(f"{observed} <= {check.at_most}")
+    subject = f"{sql_text(check.name)} AS check_name, {sql_text(check.column)} AS column_name"
+    return f"struct({subject}, {observed} AS observed, {' AND '.join(conditions)} AS passed)"

@@ -1,19 +1,35 @@
-"""The gate that an uploaded batch must pass before its records are published."""
+"""The gate that an uploaded batch must pass before its records are published, and how late records come."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
+from tillage.functions.bands import Bands
 from tillage.session import cached
 from tillage.storage.lake import FEED_LAYOUT, Lake
 from tillage.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# Bands of the days from a purchase to the arrival of its record.
+DELAY_BANDS = Bands(
+    bounds=(0, 1, 3, 8, 31, 366),
+    labels=("early", "same day", "1-2 days", "3-7 days", "8-30 days", "31-365 days", "over a year"),
+)
+
+
+def arrival_delays(feed: DataFrame) -> DataFrame:
+    """Each arrival month's records by their `delay` since the purchase: how long gold figures keep changing."""
+    month = F.trunc(rules.arrival_date(), "month").alias("arrival_month")
+    records = feed.select("record_id", month, rules.delay_days().alias("days")).distinct()
+    delay = F.when(F.col("days").isNull(), "undated").otherwise(DELAY_BANDS.label("days")).alias("delay")
+    counts = records.groupBy("arrival_month", delay).agg(F.count("*").alias("records"))
+    return counts.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("arrival_month")))
+
 
 def judge_batches(records: DataFrame) -> DataFrame:
     """Each batch's numbers of faulty records. It has `passed` if it has none."""

@@ -1,19 +1,18 @@
-"""What raw purchases hold: column statistics, undeclared labels and drift between two sources."""
+"""What raw purchases hold: column statistics, undeclared labels and invalid values."""
 
 from __future__ import annotations
 
-import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructField
 
-from tillage.functions.values import finite_or_null, is_finite
+from tillage.functions.rules import VALIDITY_RULES, valid
+from tillage.functions.values import finite_or_null, is_finite, plain_spelling
 from tillage.operators.aggregates import label_counts
 from tillage.schemas import DECLARED_LABELS
 from tillage.session import small_frame
-from tillage.storage.scratch import stage
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -50,9 +49,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def audit_labels(rows: DataFrame, declared: Mapping[str, Sequence[str]] = DECLARED_LABELS) -> DataFrame:
     """Each label with its `status`: missing, declared, a variant of a declared one by case or padding, or unknown."""
-    label = F.col("label")
-    # Unicode lowering would also fold look-alikes such as the Kelvin sign into declared labels.
-    folded = F.translate(F.trim(label), string.ascii_uppercase, string.ascii_lowercase)
+    label, folded = F.col("label"), plain_spelling("label")
     declared_label = F.coalesce(
         *(F.when((F.col("column_name") == name) & folded.isin(*labels), folded) for name, labels in declared.items())
     )
@@ -65,21 +62,19 @@ def audit_labels(rows: DataFrame, declared: Mapping[str, Sequence[str]] = DECLAR
     return label_counts(rows, list(declared)).withColumns({"status": status, "declared_label": declared_label})
 
 
-def label_drift(history: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each label's share of both sides, and per column the total variation `distance` between the two mixes."""
-    sides = {"history": history, "feed": feed}
-    old, new = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
-    per_side = label_counts(old.union(new), columns, by=["side"]).groupBy("column_name", "label")
-    rows_of = {side: F.when(F.col("side") == side, F.col("row_count")).otherwise(0) for side in sides}
-    counts = stage(per_side.agg(*(F.sum(rows).alias(f"{side}_rows") for side, rows in rows_of.items())))
-    # Both broadcasts hold one row per compared column.
-    sizes = counts.groupBy("column_name").agg(*(F.sum(f"{side}_rows").alias(side) for side in sides))
-    shares = counts.join(F.broadcast(sizes), "column_name").select(
-        *counts.columns, *(F.try_divide(f"{side}_rows", side).alias(f"{side}_share") for side in sides)
+def audit_rules(rows: DataFrame) -> DataFrame:
+    """What each validity rule costs: the rows that lack its column, those out of range, and those lost to it alone."""
+    verdicts = (
+        F.when(valid(name), "valid").when(F.col(name).isNull(), "missing").otherwise("out_of_range").alias(name)
+        for name in VALIDITY_RULES
     )
-    gap = F.abs(F.col("history_share") - F.col("feed_share"))
-    distances = shares.groupBy("column_name").agg((F.sum(gap) / 2).alias("distance"))
-    return shares.join(F.broadcast(distances), "column_name")
+    faults = F.size(F.array_remove(F.array(*VALIDITY_RULES), "valid"))
+    combinations = rows.groupBy(*verdicts).count().withColumn("faults", faults)
+    by_rule = combinations.unpivot(["count", "faults"], list(VALIDITY_RULES), "column_name", "verdict")
+    counted = {f"{verdict}_rows": f"verdict = '{verdict}'" for verdict in ("valid", "missing", "out_of_range")}
+    counted["sole_cause_rows"] = "verdict <> 'valid' AND faults = 1"
+    sums = (F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items())
+    return by_rule.groupBy("column_name").agg(*sums)
 
 
 def _cell(field: StructField) -> Column:

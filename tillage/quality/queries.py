@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillage.ml.dataset import CATEGORICAL_FEATURES
-from tillage.operators.cleaning import clean
+from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from tillage.operators.aggregates import STATISTICS_KEYS
+from tillage.operators.cleaning import clean, clean_finite
 from tillage.plans import gold
 from tillage.plans.queries import lake_with_bronze, lake_with_silver
 from tillage.plans.silver import build_silver
-from tillage.quality import profiles, suites
-from tillage.quality.feed import gate_batches
+from tillage.quality import drift, profiles, suites
+from tillage.quality.feed import arrival_delays, gate_batches
 from tillage.quality.reconciliation import reconcile
 from tillage.sources.raw import FEED, PURCHASES
 from tillage.storage.lake import Lake
@@ -37,7 +38,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many checks each stored layer fails, and which layer fails first."""
     lake = lake_with_bronze(spark, data_dir)
     build_silver(lake)
-    gold.write_statistics(lake, lake.silver.read())
+    gold.update_gold(lake, STATISTICS_KEYS)
     return suites.layer_verdicts(suites.check_all(lake))
 
 
@@ -45,7 +46,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's bronze rows went, counted from the stored layers."""
     lake = lake_with_bronze(spark, data_dir)
     build_silver(lake)
-    gold.update_time_analytics(lake)
+    gold.update_gold(lake, ["time_analytics"])
     return reconcile(lake.bronze.read(), lake.silver.read(), lake.gold("time_analytics").read())
 
 
@@ -59,6 +60,16 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.audit_labels(PURCHASES.read(spark, data_dir))
 
 
+def validity_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows each validity rule turns away, and how many a repair of its column would win back."""
+    return profiles.audit_rules(PURCHASES.read(spark, data_dir))
+
+
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their purchase each month's records arrived."""
+    return arrival_delays(FEED.read(spark, data_dir))
+
+
 def feed_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each uploaded batch, after publishing those that pass and holding back the others."""
     return gate_batches(Lake.scratch(spark), FEED.read(spark, data_dir))
@@ -67,4 +78,10 @@ def feed_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feed's labels have moved from the history's, which tells when to train again."""
     history, feed = (clean(table.read(spark, data_dir)) for table in (PURCHASES, FEED))
-    return profiles.label_drift(history, feed, CATEGORICAL_FEATURES)
+    return drift.label_drift(history, feed, CATEGORICAL_FEATURES)
+
+
+def numeric_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's ages, incomes and amounts have moved from the history's, even within one band."""
+    history, feed = (clean_finite(table.read(spark, data_dir)) for table in (PURCHASES, FEED))
+    return drift.number_drift(history, feed, (*NUMERIC_FEATURES, TARGET))

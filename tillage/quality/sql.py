@@ -121,3 +121,41 @@ shares AS (
     GROUP BY column_name, label)
 SELECT *, sum(abs(history_share - feed_share)) OVER (PARTITION BY column_name) / 2 AS distance FROM shares
 """
+
+_NUMBER_COLUMNS = ["age", "income", "purchase_amount"]
+
+NUMBER_DRIFT = f"""
+WITH sides AS (
+    SELECT * FROM (SELECT *, true AS is_old FROM {SILVER} UNION ALL SELECT *, false FROM {silver_of("purchase_feed")})
+    WHERE isfinite(income) AND isfinite(purchase_amount)),
+gaps AS (
+    SELECT *, sum(is_old::INT) OVER so_far / nullif(sum(is_old::INT) OVER whole, 0)
+              - sum((NOT is_old)::INT) OVER so_far / nullif(sum((NOT is_old)::INT) OVER whole, 0) AS gap
+    FROM ({for_each("SELECT '$name' AS column_name, $name::DOUBLE AS x, is_old FROM sides", _NUMBER_COLUMNS)})
+    WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY floor(100 * ln(1 + x))))
+SELECT column_name, count(*) FILTER (is_old) AS history_rows, count(*) FILTER (NOT is_old) AS feed_rows,
+       avg(x) FILTER (is_old) AS history_mean, avg(x) FILTER (NOT is_old) AS feed_mean, max(abs(gap)) AS distance
+FROM gaps GROUP BY column_name
+"""
+
+_RULE_COST = """SELECT '$name' AS column_name, count(*) FILTER ($name_ok) AS valid_rows,
+    count(*) - count($name) AS missing_rows, count($name) FILTER (NOT $name_ok) AS out_of_range_rows,
+    count(*) FILTER (NOT $name_ok AND age_ok::INT + income_ok::INT + purchase_amount_ok::INT = 2) AS sole_cause_rows
+    FROM judged HAVING count(*) > 0"""
+
+RULE_COSTS = f"""
+WITH judged AS (
+    SELECT *, (age BETWEEN 18 AND 100) IS TRUE AS age_ok, (income > 0) IS TRUE AS income_ok,
+           (purchase_amount >= 0) IS TRUE AS purchase_amount_ok
+    FROM customer_purchases)
+{for_each(_RULE_COST, _NUMBER_COLUMNS)}
+"""
+
+ARRIVAL_DELAYS = """
+SELECT date_trunc('month', arrived_at)::DATE AS arrival_month,
+       CASE WHEN waited > 365 THEN 'over a year' WHEN waited > 30 THEN '31-365 days' WHEN waited > 7 THEN '8-30 days'
+            WHEN waited > 2 THEN '3-7 days' WHEN waited > 0 THEN '1-2 days' WHEN waited = 0 THEN 'same day'
+            WHEN waited < 0 THEN 'early' ELSE 'undated' END AS delay,
+       count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY arrival_month) AS share
+FROM (SELECT DISTINCT *, arrived_at::DATE - purchase_date AS waited FROM purchase_feed) GROUP BY 1, 2
+"""

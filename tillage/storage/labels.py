@@ -12,10 +12,12 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillage.functions.values import sql_name, sql_text
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _UNLISTED_SUFFIX = "._COPYING_"
 _DIGEST_PREFIX = "~sha256~"
@@ -33,9 +35,9 @@ def to_folder_labels(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Swap labels that cannot name a folder for digests, keeping their text in an extra column."""
     if not names:
         return rows
-    kept = rows.withColumns({_kept(name): F.when(_needs_digest(name), F.col(name)) for name in names})
-    digests = {name: F.concat(F.lit(_DIGEST_PREFIX), F.sha2(_kept(name), 256)) for name in names}
-    return kept.withColumns({name: F.coalesce(digest, F.col(name)) for name, digest in digests.items()})
+    kept = {_kept(name): F.expr(f"CASE WHEN {_needs_digest(name)} THEN {sql_name(name)} END") for name in names}
+    digests = {name: F.expr(f"'{_DIGEST_PREFIX}' || sha2({sql_name(_kept(name))}, 256)") for name in names}
+    return rows.withColumns(kept).withColumns({name: F.coalesce(digest, name) for name, digest in digests.items()})
 
 
 def kept_label_fields(names: Sequence[str]) -> list[StructField]:
@@ -74,12 +76,17 @@ def _is_folder_label(stored: str | None, label: object) -> bool:
     return stored == str(label)
 
 
-def _needs_digest(name: str) -> Column:
-    label, size = F.col(name), F.octet_length(name)
-    room = _MAX_NAME_BYTES - len(f"{name}=".encode())
-    too_long = (3 * size > room) & (size + 2 * F.regexp_count(label, F.lit(_ESCAPED)) > room)
-    misread = (label == _NULL_FOLDER) | label.endswith(_UNLISTED_SUFFIX) | label.startswith(_DIGEST_PREFIX)
-    return too_long | misread | label.contains("\0")
+def _needs_digest(name: str) -> str:
+    label, room = sql_name(name), _MAX_NAME_BYTES - len(f"{name}=".encode())
+    size, escaped = f"octet_length({label})", f"regexp_count({label}, {sql_text(_ESCAPED)})"
+    reasons = (
+        f"3 * {size} > {room} AND {size} + 2 * {escaped} > {room}",
+        f"{label} = '{_NULL_FOLDER}'",
+        f"endswith({label}, '{_UNLISTED_SUFFIX}')",
+        f"startswith({label}, '{_DIGEST_PREFIX}')",
+        f"contains({label}, char(0))",
+    )
+    return " OR ".join(reasons)
 
 
 def _kept(name: str) -> str:

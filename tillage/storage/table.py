@@ -30,6 +30,10 @@ from tillage.storage.versions import Layout, Version, Versions, write_of
 
 WRITE_COLUMN = "_write"
 
+# A partitioned write hashes its partitions into this many buckets: enough that two seldom share one, and
+# under the 2000 from which Spark stops tracking the exact sizes that it needs to split a hot one evenly.
+_WRITE_BUCKETS = 997
+
 # How far a write has got in each of its sources. Published with the rows, it lets a rerun skip what is done.
 Progress = Mapping[str, int]
 
@@ -46,6 +50,11 @@ class Backlog(NamedTuple):
     progress: Progress
     base: Version | None
 
+    @property
+    def repeats_rows(self) -> bool:
+        """Whether it starts over on a source that the table has taken rows from before."""
+        return self.starts_over and self.base is not None and self.progress.keys() <= self.base.progress.keys()
+
 
 class Table:
     """The table at `path`. `layout` applies when it is created or overwritten; by default it keeps its own.
@@ -181,7 +190,7 @@ class Table:
         require_schema(rows.schema, version.schema, f"rows for {self.path}")
         partition_by = version.layout.partition_by
         # Rebalancing gathers a small partition in one task and splits a hot one over many.
-        return rows.hint("rebalance", *partition_by) if partition_by else rows
+        return rows.hint("rebalance", _WRITE_BUCKETS, *partition_by) if partition_by else rows
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
         partition_by, time_column = version.layout.partition_by, version.layout.time_column

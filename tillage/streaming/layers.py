@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillage.operators.aggregates import ANALYTICS_KEYS
 from tillage.plans.bronze import land_records
-from tillage.plans.gold import update_analytics
+from tillage.plans.gold import update_gold
 from tillage.plans.silver import merge_into_silver
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress
@@ -35,6 +36,6 @@ def clean_into_gold(lake: Lake, feed: DataFrame, every: str | None = None) -> No
 
     def sink(rows: DataFrame, _: Progress) -> None:
         merge_into_silver(lake, rows)
-        update_analytics(lake)
+        update_gold(lake, ANALYTICS_KEYS)
 
     run_stream(feed, lake.checkpoint("gold"), sink, every, appends_to=[lake.silver])

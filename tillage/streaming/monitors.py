@@ -12,7 +12,6 @@ from tillage.operators.aggregates import totals
 from tillage.operators.cleaning import valid_purchases
 from tillage.operators.merge import insert_missing
 from tillage.operators.running_totals import RunningTotals, add_up
-from tillage.schemas import PURCHASE_COLUMNS
 from tillage.session import run_together, stack
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress, Table
@@ -57,8 +56,7 @@ def monitor_health(lake: Lake, feed: DataFrame, every: str | None = None) -> Non
         (number,) = progress.values()
         arrivals = rows.withColumns({"increment": F.lit(number), "arrival_date": rules.arrival_date(), **flags})
         deliveries = arrivals.groupBy("increment", "arrival_date").agg(F.count("*").alias("deliveries"))
-        records = arrivals.select("record_id", "arrival_date", *flags).distinct()
-        insert_missing(tally, stack([deliveries, records]), ["record_id", "increment", "arrival_date"])
+        insert_missing(tally, stack([deliveries, arrivals.select("record_id", "arrival_date", *flags)]))
         health.update(daily_health(lake), tally)
 
     run_stream(feed, checkpoint, sink, every, appends_to=[tally])
@@ -82,7 +80,7 @@ def track_sliding_revenue(lake: Lake, feed: DataFrame, every: str | None = None)
     untimely, on_time = untimely_rows(lake), rules.arrived_on_time()
 
     def count(rows: DataFrame) -> None:
-        insert_missing(timely, valid_purchases(rows).distinct(), PURCHASE_COLUMNS)
+        insert_missing(timely, valid_purchases(rows))
         RunningTotals(_WINDOW_KEYS, window_totals).update(sliding_revenue(lake), timely)
 
     def sink(rows: DataFrame, progress: Progress) -> None:
