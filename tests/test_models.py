@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import LABELS
 from tests.support import (
     assert_same_rows,
     failing,
@@ -129,6 +130,15 @@ def test_last_unseen_and_only_labels_have_no_slot(spark):
     assert vectors == {label: [*block, 40, 50000] for label, block in blocks.items()}
 
 
+@pytest.mark.parametrize("more", [0, 60])
+def test_narrow_and_wide_blocks_encode_any_text(spark, more):
+    labels = sorted([*filter(None, LABELS), "it's", "${env:HOME}", *(f"label {at}" for at in range(more))])
+    encoding = FeatureEncoding.fit(clean(purchases(spark, *(purchase(category=label) for label in labels))))
+    rows = clean(purchases(spark, *(purchase(category=label) for label in [*labels, "unseen"])))
+    for label, features in rows.select("product_category", encoding.features()).collect():
+        assert features == [*(float(label == known) for known in labels[:-1]), 40, 50000]
+
+
 def test_too_many_labels_are_refused(data):
     with pytest.raises(TooManyLabelsError):
         FeatureEncoding.fit(data.rows, max_labels=10)
@@ -216,7 +226,7 @@ def test_the_gold_job_returns_its_tables_and_a_useful_error(spark, small_dir, ba
 
 def test_a_tracked_run_adds_three_entries_under_a_new_id(spark, small_dir, data, bar):
     (run,) = queries.forest_training_run(spark, small_dir).collect()
-    entries, run_ids = run_sql("SELECT count(*), list(run_id) FROM tracking_log", small_dir).fetchone()
+    [(entries, run_ids)] = run_sql("SELECT count(*), list(run_id) FROM tracking_log", small_dir).fetchall()
     assert (run.experiment, run.num_trees, run.max_depth) == ("customer_analysis", 100, 10)
     assert run.log_entries == entries + 3
     assert (run.model_rows, run.train_rows, run.test_rows) == (data.rows.count(), data.train.count(), data.test.count())
@@ -340,7 +350,8 @@ def test_bad_requests_get_a_status_and_batch_and_stream_agree(spark, awkward_dir
     statuses = run_sql(f"SELECT request_id, status FROM ({ENCODED_REQUESTS})", awkward_dir).fetchall()
     assert {status for _, status in statuses} == {"ok", "invalid", "unseen_label"}
     assert_same_rows(scored.drop("prediction"), statuses)
-    low, high = run_sql(f"SELECT min(purchase_amount), max(purchase_amount) FROM {MODEL_ROWS}", awkward_dir).fetchone()
+    amount_range = f"SELECT min(purchase_amount), max(purchase_amount) FROM {MODEL_ROWS}"
+    [(low, high)] = run_sql(amount_range, awkward_dir).fetchall()
     for row in scored.collect():
         assert low <= row.prediction <= high if row.status == "ok" else row.prediction is None
     assert_same_rows(stream_score_requests(spark, awkward_dir), scored)
@@ -373,7 +384,7 @@ def test_the_feed_monitor_scores_each_usable_record_once(spark):
 
 def test_the_forest_beats_the_baseline_on_the_feed(spark, small_dir):
     months = queries.forest_feed_monitor(spark, small_dir).toPandas()
-    (records,) = run_sql("SELECT count(DISTINCT record_id) FROM purchase_feed", small_dir).fetchone()
+    [(records,)] = run_sql("SELECT count(DISTINCT record_id) FROM purchase_feed", small_dir).fetchall()
     assert (months.scored_records + months.skipped_records).sum() == records
     assert (months.scored_records * months.rmse**2).sum() < (months.scored_records * months.baseline_rmse**2).sum()
 

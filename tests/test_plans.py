@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan, setting
 from tillage.ml import queries as ml
+from tillage.ml.sql import BASELINE_ERRORS
 from tillage.operators import aggregates
 from tillage.operators import queries as operators
 from tillage.operators.cleaning import clean
+from tillage.operators.merge import distinct_except
+from tillage.operators.sql import TOP_MONTHLY_PURCHASES
 from tillage.quality import queries as quality
 from tillage.sources.raw import PURCHASES
+from tillage.storage import scratch
 
 ONE_SCAN = [
     operators.enrich_valid_purchases,
@@ -63,3 +67,30 @@ def test_a_gold_table_reads_only_its_own_silver_columns(spark, lake, small_dir):
 
 def test_the_leaderboard_is_cut_to_size_before_its_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(ml.run_leaderboard(spark, small_dir)))
+
+
+def test_a_merge_has_one_shuffle_and_merges_copies_before_it(spark):
+    plan = final_plan(distinct_except(spark.range(1000).selectExpr("id % 7 AS id"), spark.range(3)))
+    _, before_shuffle = plan.split("Exchange")
+    assert "HashAggregate" in before_shuffle
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
+def test_stored_rows_are_broadcast_only_under_the_limit(spark, tmp_path, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_FILE_BYTES", limit)
+    path = str(tmp_path / "100% a+b")
+    spark.range(10).write.parquet(path)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = final_plan(spark.range(100).join(scratch.broadcast_if_small(spark.read.parquet(path)), "id"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [(operators.top_monthly_purchases, TOP_MONTHLY_PURCHASES), (ml.baseline_rmse, BASELINE_ERRORS)],
+    ids=["top purchases", "baseline"],
+)
+def test_a_lookup_too_large_to_broadcast_gives_the_same_result(spark, awkward_dir, monkeypatch, query, statement):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_FILE_BYTES", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)

@@ -17,8 +17,8 @@ def sql_name(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """A string as it stands in SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a SQL constant. Given as bytes, it is safe from quoting rules and `${...}` substitution."""
+    return f"string(X'{text.encode().hex()}')"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.functions.values import all_of
+from tillage.functions.values import all_of, sql_text
 from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tillage.operators.aggregates import label_counts
 from tillage.operators.ranking import with_position
@@ -22,6 +22,9 @@ FEATURES = "features"
 # Every label widens every vector and travels with the model, so an encoding has to be bounded.
 MAX_LABELS = 50_000
 
+# Comparing with each label in turn is fastest, until the generated code gets too long for the JVM to compile.
+_MAX_COMPARED_LABELS = 24
+
 _FILE_NAME = "labels.json"
 
 
@@ -99,7 +102,11 @@ class FeatureEncoding:
 
 
 def _one_hot(name: str, labels: list[str]) -> Column:
-    """A window over one constant array of zeros around a single 1, placed by the label's position."""
+    """One slot per label: 1 for the row's own and 0 for the others."""
+    if len(labels) <= _MAX_COMPARED_LABELS:
+        slots = ", ".join(f"double({name} <=> {sql_text(label)})" for label in labels)
+        return F.expr(f"array({slots})")
+    # A window over one constant array of zeros around a single 1, placed by the label's position.
     zeros = F.array_repeat(F.lit(0.0), len(labels))
     position = F.array_position(F.lit(labels), F.col(name)).cast("int")
     return F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(labels) + 2 - position, len(labels))

@@ -25,6 +25,10 @@ from tillage.storage.scratch import stage
 _NUMBERS = ("age", "income", TARGET)
 _POINTS_PER_GROUP = 2 * len(_NUMBERS)
 
+# With collinear features many fits are equally good. MLlib then iterates, and gets only half the digits right.
+# This vanishing preference for small coefficients singles out one of those fits, which it can solve for directly.
+_TIE_BREAK = 1e-10
+
 
 def moment_points(rows: DataFrame) -> DataFrame:
     """The points that stand in for model rows. Each has the number of its group's rows as its weight.
@@ -66,9 +70,11 @@ def fit_least_squares(points: DataFrame) -> AmountModel:
     # The assembler makes the vectors sparse, so a point costs the same however many labels there are.
     dense = encoding.transform(points).withColumnRenamed(FEATURES, "dense")
     sparse = VectorAssembler(inputCols=["dense"], outputCol=FEATURES).transform(dense)
-    # Collinear features make MLlib iterate on the summed-up equations, where more steps cost nothing.
     regression = LinearRegression(labelCol=TARGET, weightCol=WEIGHT, regParam=0.0, tol=0.0, maxIter=2000)
-    return AmountModel(encoding, regression.fit(sparse))
+    fitted = regression.fit(sparse)
+    if fitted.summary.totalIterations:
+        fitted = regression.setRegParam(_TIE_BREAK).fit(sparse)
+    return AmountModel(encoding, fitted)
 
 
 def fit_by(points: DataFrame, keys: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:

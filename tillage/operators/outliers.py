@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillage.storage.scratch import stage
+from tillage.storage.scratch import broadcast_if_small, stage
 
 # An amount exactly on the limit stays, even if rounding puts it a hair outside.
 _SLACK = 1 + 1e-12
@@ -47,7 +47,7 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
         ranges = stage(ranges.observe(observed, F.count_if(unfinished).alias("unfinished")))
         if not observed.get.get("unfinished"):
             break
-        narrowed = counts.join(ranges.where(unfinished).select(*next_interval), inside)
+        narrowed = counts.join(broadcast_if_small(ranges.where(unfinished).select(*next_interval)), inside)
         ranges = ranges.where(~unfinished).unionByName(_measure(narrowed))
 
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillage.functions.bands import MONTH_COLUMNS, SEGMENT_COLUMNS, month_parts
 from tillage.operators.aggregates import totals
 from tillage.schemas import PROFILE_COLUMNS, PURCHASE_COLUMNS
-from tillage.storage.scratch import stage
+from tillage.storage.scratch import broadcast_if_small, stage
 
 _CATEGORY_MONTH = ("product_category", *MONTH_COLUMNS)
 
@@ -81,7 +81,7 @@ def top_purchases(purchases: DataFrame, top: int = 10) -> DataFrame:
     leaders = dated.groupBy(*_CATEGORY_MONTH, lot).agg(F.max("purchase_amount").alias("purchase_amount"))
     reached = leaders.withColumn("floor", F.when(F.row_number().over(by_amount) == top, F.col("purchase_amount")))
     floors = stage(reached.where(F.col("floor").isNotNull()).select(F.struct(*_CATEGORY_MONTH).alias("of"), "floor"))
-    floored = dated.join(floors, F.struct(*_CATEGORY_MONTH) == F.col("of"), "left")
+    floored = dated.join(broadcast_if_small(floors), F.struct(*_CATEGORY_MONTH) == F.col("of"), "left")
     contenders = stage(floored.where("floor IS NULL OR purchase_amount >= floor").select(*dated.columns).distinct())
 
     rank = F.sum("count").over(by_amount) - F.col("count") + 1

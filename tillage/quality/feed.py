@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import Bands
-from tillage.session import cached
+from tillage.session import cached, run_together
 from tillage.storage.lake import FEED_LAYOUT, Lake
+from tillage.storage.scratch import broadcast_if_small
 from tillage.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -54,17 +56,16 @@ def held_records(lake: Lake) -> Table:
 
 
 def gate_batches(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Publish the batches that pass, quarantine the others whole, and return the stored verdicts.
-
-    The verdicts are written first, so Spark knows their size: it broadcasts them if they are small,
-    and otherwise shuffles and splits any outsized batch as a skewed join.
-    """
+    """Publish the batches that pass, quarantine the others whole, and return the stored verdicts."""
     verdicts = lake.table("quality/batch_verdicts")
     with cached(feed.distinct()) as records:
-        verdicts.overwrite(judge_batches(records))
-        judged = verdicts.read()
-        passed = judged.where("passed").select("batch_id")
-        published_records(lake).overwrite(records.join(passed, "batch_id", "left_semi").select(*feed.columns))
-        held_records(lake).overwrite(records.join(passed, "batch_id", "left_anti").select(*feed.columns))
+        judged = verdicts.read(verdicts.overwrite(judge_batches(records)))
+        passed = broadcast_if_small(judged.where("passed").select("batch_id"))
+
+        def store(table: Table, join: str) -> None:
+            table.overwrite(records.join(passed, "batch_id", join).select(*feed.columns))
+
+        publish = partial(store, published_records(lake), "left_semi")
+        run_together(lake.spark, publish, partial(store, held_records(lake), "left_anti"))
     log.info("gated the feed; verdicts are in %s", verdicts.path)
     return judged

@@ -24,6 +24,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A partitioned write splits a hot partition into tasks, and so files, of this many shuffled bytes.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A stored purchase takes about ten bytes, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Sketches per category and month are more groups than Spark would otherwise aggregate without sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Tree training shuffles many small objects, for which Java's own serialisation is slow.

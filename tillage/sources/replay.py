@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillage.sources.raw import read_declared
-from tillage.storage.files import literal_path
+from tillage.storage.files import Folder, literal_path
 from tillage.storage.scratch import scratch_folder
 
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that are in the folder or land there later."""
+    """A stream of the Parquet files that are in the folder or land there later. `path` may also be one file."""
+    source = Folder(spark, path)
+    if source.is_file("."):
+        # Spark watches only folders and patterns, so this is a pattern that matches nothing but the file.
+        parent, _, name = literal_path(source.path).rpartition("/")
+        path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)

@@ -28,6 +28,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether there is a file, and not a folder, of that name."""
+        return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
+
     def modified_at(self, name: str) -> float:
         """When the file or folder last changed, in seconds since the epoch."""
         return self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillage.storage.files import Folder, literal_path
 
+MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without the setting."""
@@ -27,12 +31,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared space and read them back.
-
-    This computes them once and cuts their lineage. It also tells Spark their size, so a join
-    broadcasts them if they are under `spark.sql.autoBroadcastJoinThreshold` and shuffles otherwise.
-    """
+    """Write `rows` to the shared space and read them back, which computes them once and cuts their lineage."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows that are read straight from files for broadcast, if those files are small.
+
+    Larger ones are left to a shuffled join, in which Spark splits the hot keys.
+    """
+    folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
+    size = sum(Folder(stored.sparkSession, folder).usage(".")[1] for folder in folders)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_FILE_BYTES else stored
