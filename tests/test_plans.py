@@ -77,7 +77,7 @@ def test_a_merge_has_one_shuffle_and_merges_copies_before_it(spark):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
 def test_stored_rows_are_broadcast_only_under_the_limit(spark, tmp_path, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_FILE_BYTES", limit)
+    monkeypatch.setattr(scratch, "MAX_SMALL_BYTES", limit)
     path = str(tmp_path / "100% a+b")
     spark.range(10).write.parquet(path)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
@@ -91,6 +91,6 @@ def test_stored_rows_are_broadcast_only_under_the_limit(spark, tmp_path, monkeyp
     ids=["top purchases", "baseline"],
 )
 def test_a_lookup_too_large_to_broadcast_gives_the_same_result(spark, awkward_dir, monkeypatch, query, statement):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(scratch, "MAX_SMALL_BYTES", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)

@@ -25,8 +25,9 @@ from tillage.sources.csv_exports import read_export_files
 from tillage.sources.raw import read_declared
 from tillage.sources.replay import watch_folder
 from tillage.sources.samples import SAMPLE_ROWS, sample_purchases
-from tillage.storage.compaction import TARGET_FILE_BYTES, compact_all, partition_inventory
+from tillage.storage.compaction import compact_all, partition_inventory
 from tillage.storage.lake import Lake
+from tillage.storage.sizing import MEGABYTE
 from tillage.storage.table import Table
 from tillage.storage.vacuum import RETENTION, vacuum
 from tillage.streaming import layers, monitors
@@ -35,7 +36,6 @@ from tillage.streaming.scoring import score_stream
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
-_MEGABYTE = 1024 * 1024
 
 _FEED_STREAMS = {
     "bronze": layers.ingest_records,
@@ -167,7 +167,8 @@ def _stream_score(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> bool:
     """Merge the small files of tables. A failing table does not stop the others, but fails the command."""
-    report = compact_all(spark, options.tables, int(options.target_mb * _MEGABYTE))
+    target_bytes = None if options.target_mb is None else int(options.target_mb * MEGABYTE)
+    report = compact_all(spark, options.tables, target_bytes)
     report.show(len(options.tables), truncate=False)
     return report.where("status = 'failed'").isEmpty()
 
@@ -226,7 +227,7 @@ def _parser() -> ArgumentParser:
     command("score", _score, lake, source, model)
     command("stream", _stream, lake, source, stream).add_argument("--into", required=True, choices=_FEED_STREAMS)
     command("stream-score", _stream_score, lake, source, stream, model)
-    command("compact", _compact, tables).add_argument("--target-mb", type=float, default=TARGET_FILE_BYTES / _MEGABYTE)
+    command("compact", _compact, tables).add_argument("--target-mb", type=float, help="by default 4 to 128")
     command("vacuum", _vacuum, tables).add_argument("--days", type=float, default=RETENTION.days)
     command("inventory", _inventory, tables)
     return parser

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +59,11 @@ def weighted_mean(name: str, weight: str) -> Column:
     return F.expr(f"sum(double({sql_name(name)}) * {sql_name(weight)}) / sum({sql_name(weight)})")
 
 
+def has_values(values: Mapping[str, object]) -> Column:
+    """The named columns have these values, of which None matches null."""
+    return all_of(F.col(name).eqNullSafe(value) for name, value in values.items())
+
+
 def same_values(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:
     """A join condition on `names` under which null equals null, as it does in grouping."""
     return all_of(left[name].eqNullSafe(right[name]) for name in names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillage.functions.values import sql_name
+from tillage.session import cached
 from tillage.storage.table import Progress, Table
 
 # Up to this many incoming rows, an eight-byte hash of each is broadcast.
@@ -32,12 +33,16 @@ def insert_missing(
     `derive` adds the table's remaining columns to the new rows, so that those are neither read nor shuffled.
     """
     base = table.versions.latest()
+
+    def append(new: DataFrame) -> None:
+        table.append(derive(new) if derive else new, progress, base)
+
     if base is None or not base.folders:
-        new = rows.distinct()
-    else:
-        stored = table.read(base).select(*rows.columns)
-        new = distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_broadcast_hashes))
-    table.append(derive(new) if derive else new, progress, base)
+        append(rows.distinct())
+        return
+    stored = table.read(base).select(*rows.columns)
+    with cached(rows):
+        append(distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_broadcast_hashes)))
 
 
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.storage.scratch import broadcast_if_small, stage
+from tillage.session import small_frame
+from tillage.storage.scratch import broadcast_if_small, is_small, stage
 
 # An amount exactly on the limit stays, even if rounding puts it a hair outside.
 _SLACK = 1 + 1e-12
@@ -41,19 +42,21 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
     inside = F.expr("product_category <=> category AND amount BETWEEN low AND high")
 
     start = ("0 AS rounds", "bigint(NULL) AS all_rows", "0D AS pivot", "false AS remeasured")
-    ranges = _measure(counts.selectExpr("*", *start))
-    while True:
-        observed = Observation()
-        ranges = stage(ranges.observe(observed, F.count_if(unfinished).alias("unfinished")))
-        if not observed.get.get("unfinished"):
-            break
+    ranges = stage(_measure(counts.selectExpr("*", *start)))
+    # There is one row per category in every pass. If those are few, writing them out would take most of the time.
+    settle = _held if is_small(ranges) else stage
+    while not ranges.where(unfinished).isEmpty():
         narrowed = counts.join(broadcast_if_small(ranges.where(unfinished).select(*next_interval)), inside)
-        ranges = ranges.where(~unfinished).unionByName(_measure(narrowed))
+        ranges = settle(ranges.where(~unfinished).unionByName(_measure(narrowed)))
 
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
     return ranges.select("product_category", "rounds", "kept_rows", dropped, "min_amount", "max_amount", "avg_amount")
 
 
+def _held(rows: DataFrame) -> DataFrame:
+    return small_frame(rows.sparkSession, rows.collect(), rows.schema)
+
+
 def _measure(counts: DataFrame) -> DataFrame:
     """Size, ends, mean and population deviation per category, from moments around its `pivot`."""
     carried = ("product_category", "rounds", "pivot", "remeasured")

@@ -24,7 +24,8 @@ def load_bronze(lake: Lake, purchases: DataFrame) -> None:
     """Replace bronze, whatever schema it had, with `purchases`. Missing columns or wrong types are refused."""
     require_schema(purchases.schema, PURCHASE, "raw purchases", allow_extra=True)
     log.info("loading %s", lake.bronze.path)
-    version = lake.bronze.overwrite(purchases.select(*PURCHASE_COLUMNS), replace_schema=True)
+    rows = purchases.select(*PURCHASE_COLUMNS)
+    version = lake.bronze.overwrite(rows, replace_schema=True, sized_like=rows)
     log.info("published bronze version %d", version.number)
 
 

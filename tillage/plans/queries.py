@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS
 from tillage.functions.values import same_values
-from tillage.operators.cleaning import clean
 from tillage.plans import bronze, gold, silver
 from tillage.plans.refresh import refresh, table_totals, take_in
 from tillage.schemas import PURCHASE_COLUMNS
@@ -28,7 +27,7 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose silver holds the cleaned purchase history."""
     lake = Lake.scratch(spark)
-    lake.silver.overwrite(clean(PURCHASES.read(spark, data_dir)))
+    silver.write_silver(lake, PURCHASES.read(spark, data_dir))
     return lake
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.cleaning import clean, enrich, rejected, valid_purchases
+from tillage.operators.cleaning import clean, enrich, normalise, rejected, valid_purchases
 from tillage.operators.merge import insert_missing
 from tillage.schemas import PURCHASE, require_schema
 from tillage.storage.lake import Lake
@@ -22,11 +22,17 @@ def build_silver(lake: Lake) -> None:
     source = lake.bronze.current()
     require_schema(source.schema, PURCHASE, lake.bronze.path, allow_extra=True)
     log.info("cleaning bronze version %d into %s", source.number, lake.silver.path)
-    lake.silver.overwrite(clean(lake.bronze.read(source)), replace_schema=True, progress=source.position)
+    write_silver(lake, lake.bronze.read(source), source.position)
     maintain(lake.silver)
     log.info("published silver version %d", lake.silver.current().number)
 
 
+def write_silver(lake: Lake, purchases: DataFrame, progress: Progress | None = None) -> None:
+    """Replace silver, whatever schema it had, with the clean rows of raw `purchases`."""
+    uncleaned = enrich(normalise(purchases))
+    lake.silver.overwrite(clean(purchases), replace_schema=True, progress=progress, sized_like=uncleaned)
+
+
 def update_silver(lake: Lake) -> None:
     """Bring silver level with bronze: merge the rows that bronze has gained, or rebuild if it was replaced."""
     backlog = lake.silver.backlog(lake.bronze)

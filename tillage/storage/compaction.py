@@ -8,17 +8,20 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.session import small_frame
 from tillage.storage.labels import folder_labels
+from tillage.storage.sizing import target_file_bytes
 from tillage.storage.table import WRITE_COLUMN, Table
 from tillage.storage.versions import Version
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Rows are dealt out in runs, one row long for every this many bytes of the target size: short enough to
+# even out, and long enough that a task sends its rows to few others.
+_TARGET_BYTES_PER_RUN_ROW = 16 * 1024
 
 _REPORT = (
     "path string, status string, rows_before bigint, rows_after bigint, "
@@ -71,16 +74,21 @@ def partition_inventory(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_share: float = 0.5) -> Compaction:
+def compact(table: Table, target_bytes: int | None = None, small_share: float = 0.5) -> Compaction:
     """Merge each partition's small files, in one Spark job, without changing a row.
 
     Only folders whose files average under `small_share` of the target are rewritten, so the cost
-    follows what was appended since the last compaction and not the size of the table.
+    follows what was appended since the last compaction and not the size of the table. By default
+    the target suits the table's size.
     """
-    if target_bytes <= 0:
+    if target_bytes is not None and target_bytes <= 0:
         raise ValueError("the target file size must be positive")
     before = table.current()
-    merges = _merges_due(live_files(table, before), target_bytes, small_share * target_bytes)
+    # One row per folder, as the pointer file has.
+    sizes = live_files(table, before).groupBy("folder").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    stored = sorted(sizes.collect())
+    target_bytes = target_bytes or target_file_bytes(sum(row.bytes for row in stored))
+    merges = _merges_due([row for row in stored if row.bytes / row.files < small_share * target_bytes], target_bytes)
     if not merges:
         return Compaction(before, before)
 
@@ -92,7 +100,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_share: fl
 
     partition = F.array(*(F.col(name).cast("string") for name in before.layout.partition_by)).cast("array<string>")
     # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
-    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    run_rows = math.ceil(target_bytes / _TARGET_BYTES_PER_RUN_ROW)
+    salt = F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {run_rows})")
     rows = table.read_folders(before, folders, _partition=partition, _salt=salt)
     plan = small_frame(table.spark, shares, "_partition array<string>, _first_task int, _files int")
     task = (F.col("_first_task") + F.pmod("_salt", "_files")).cast("int")
@@ -102,7 +111,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, small_share: fl
     return Compaction(before, after)
 
 
-def compact_all(spark: SparkSession, paths: Iterable[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_all(spark: SparkSession, paths: Iterable[str], target_bytes: int | None = None) -> DataFrame:
     """Compact the tables in turn and report on each. One that fails is reported and does not stop the others."""
     report = []
     for path in paths:
@@ -122,11 +131,10 @@ def _size(table: Table, version: Version) -> tuple[int, int]:
     return table.read(version).count(), live_files(table, version).count()
 
 
-def _merges_due(files: DataFrame, target_bytes: int, small_bytes: float) -> list[_Merge]:
-    """The merges that would leave fewer files. One row per folder is collected, as the pointer file has."""
-    folders = files.groupBy("folder").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+def _merges_due(small_folders: Iterable[Row], target_bytes: int) -> list[_Merge]:
+    """The merges among these folders that would leave fewer files."""
     partitions = defaultdict(list)
-    for row in sorted(folders.where(F.col("bytes") / F.col("files") < small_bytes).collect()):
+    for row in small_folders:
         partitions[tuple(folder_labels(row.folder).values())].append(row)
     merges = []
     for partition, rows in partitions.items():

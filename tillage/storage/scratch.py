@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillage.session import estimated_bytes
 from tillage.storage.files import Folder, literal_path
 
-MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
+MAX_SMALL_BYTES = 8 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,11 +38,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows that are read straight from files for broadcast, if those files are small.
+def is_small(stored: DataFrame) -> bool:
+    """Whether rows that have been computed and stored are few enough for every machine to hold."""
+    return estimated_bytes(stored) <= MAX_SMALL_BYTES
+
 
-    Larger ones are left to a shuffled join, in which Spark splits the hot keys.
-    """
-    folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
-    size = sum(Folder(stored.sparkSession, folder).usage(".")[1] for folder in folders)
-    return F.broadcast(stored) if size <= MAX_BROADCAST_FILE_BYTES else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark small stored rows for broadcast. Larger ones get a shuffled join, in which Spark splits the hot keys."""
+    return F.broadcast(stored) if is_small(stored) else stored

@@ -21,19 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillage.functions.values import all_of
+from tillage.functions.values import has_values
 from tillage.schemas import require_schema
 from tillage.session import small_frame, stack
-from tillage.storage import labels
+from tillage.storage import labels, sizing
 from tillage.storage.files import Folder, literal_path
 from tillage.storage.versions import Layout, Version, Versions, write_of
 
 WRITE_COLUMN = "_write"
 
-# A partitioned write hashes its partitions into this many buckets: enough that two seldom share one, and
-# under the 2000 from which Spark stops tracking the exact sizes that it needs to split a hot one evenly.
-_WRITE_BUCKETS = 997
-
 # How far a write has got in each of its sources. Published with the rows, it lets a rerun skip what is done.
 Progress = Mapping[str, int]
 
@@ -151,13 +147,17 @@ class Table:
         replace_schema: bool = False,
         progress: Progress | None = None,
         base: Version | None = None,
+        sized_like: DataFrame | None = None,
     ) -> Version:
-        """Make `rows` the whole table. Other columns or types are refused unless `replace_schema` is set."""
+        """Make `rows` the whole table. Other columns or types are refused unless `replace_schema` is set.
+
+        `sized_like` is a cheap stand-in for `rows` that tells which partitions are hot; see `sizing.spread`.
+        """
         base = base or self.versions.latest() or self._blank(rows)
         target = replace(base, layout=self.layout or base.layout, progress={})
         if replace_schema:
             target = replace(target, schema=rows.schema.toNullable())
-        added = self._write(target, self._spread(target, rows))
+        added = self._write(target, self._spread(target, rows, sized_like))
         return self._publish(target, "overwrite", added, retired=base.folders, progress=progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None, base: Version | None = None) -> Version:
@@ -169,8 +169,8 @@ class Table:
         """Make `rows` the content of the partitions with these values. A row of another partition is an error."""
         base = self.current()
         retired = self._folders_of(base, values)
-        inside = all_of(F.col(name).eqNullSafe(value) for name, value in values.items())
-        checked = rows.where(F.assert_true(inside, F.lit(f"a row lies outside the partitions {values}")).isNull())
+        complaint = F.lit(f"a row lies outside the partitions {values}")
+        checked = rows.where(F.assert_true(has_values(values), complaint).isNull())
         return self._publish(base, "replace", self._write(base, self._spread(base, checked)), retired)
 
     def rewrite_folders(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
@@ -186,11 +186,9 @@ class Table:
             raise ValueError(f"choose partitions of {self.path} by {version.layout.partition_by}, not {tuple(values)}")
         return {folder for folder in version.folders if labels.holds_partition(folder, values)}
 
-    def _spread(self, version: Version, rows: DataFrame) -> DataFrame:
+    def _spread(self, version: Version, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
         require_schema(rows.schema, version.schema, f"rows for {self.path}")
-        partition_by = version.layout.partition_by
-        # Rebalancing gathers a small partition in one task and splits a hot one over many.
-        return rows.hint("rebalance", _WRITE_BUCKETS, *partition_by) if partition_by else rows
+        return sizing.spread(rows, version.layout.partition_by, sized_like)
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
         partition_by, time_column = version.layout.partition_by, version.layout.time_column
