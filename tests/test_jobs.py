@@ -139,12 +139,12 @@ def test_monthly_loads_split_at_the_first_instant_of_a_month(spark):
     assert [(month, load.count()) for month, load in loads.items()] == [(date(2024, 12, 1), 2), (date(2025, 1, 1), 1)]
 
 
-@pytest.mark.parametrize("max_hashes", [0, 10**6])
-def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake, awkward_dir, max_hashes):
+@pytest.mark.parametrize("max_load", [0, 10**6])
+def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake, awkward_dir, max_load):
     history, arrivals = PURCHASES.read(spark, awkward_dir), FEED.read(spark, awkward_dir).select(*PURCHASE_COLUMNS)
     lake.silver.overwrite(clean(history))
     for _ in range(2):
-        insert_missing(lake.silver, valid_purchases(arrivals), enrich, max_broadcast_hashes=max_hashes)
+        insert_missing(lake.silver, valid_purchases(arrivals), enrich, max_sifted_load=max_load)
         assert_same_rows(lake.silver.read(), clean(history.union(arrivals)))
 
 

@@ -1,0 +1,33 @@
+"""Sift a large table for the rows of a smaller one without shuffling it.
+
+PySpark exposes no Bloom filter, so this one is a table of 64-bit words: a row's hash picks one word and three of its
+bits. An aggregation builds the filter and a broadcast join probes it.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# However many rows go into the filter, no more words than this are broadcast.
+MAX_WORDS = 1_000_000
+
+# At this load about one wrong row in a hundred gets through, and at the capacity about one in four.
+_ROWS_PER_WORD = 4
+CAPACITY = 20 * MAX_WORDS
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """All `rows` that equal one of the `wanted` rows, and a few that do not. Both have the same columns and types."""
+    words = min(max(math.ceil(wanted_count / _ROWS_PER_WORD), 1), MAX_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        with_hash = side.withColumn("_hash", F.xxhash64(*rows.columns))
+        return with_hash.selectExpr("*", f"pmod(_hash, {words}) AS _word", f"{bits} AS _bits")
+
+    bloom = hashed(wanted).groupBy(F.col("_word").alias("_at")).agg(F.bit_or("_bits").alias("_set"))
+    passed = hashed(rows).join(F.broadcast(bloom), F.expr("_word = _at AND (_set & _bits) = _bits"), "left_semi")
+    return passed.drop("_hash", "_word", "_bits")

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillage.functions.values import sql_name
+from tillage.operators import bloom
 from tillage.session import cached
 from tillage.storage.table import Progress, Table
 
-# Up to this many incoming rows, an eight-byte hash of each is broadcast.
-MAX_BROADCAST_HASHES = 2_000_000
-
 # The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
 _MAX_SPANS = 8
 
@@ -26,7 +24,7 @@ def insert_missing(
     rows: DataFrame,
     derive: Callable[[DataFrame], DataFrame] | None = None,
     progress: Progress | None = None,
-    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
+    max_sifted_load: int = bloom.CAPACITY,
 ) -> None:
     """Append, once each, those `rows` that the table does not hold yet. Nulls match each other.
 
@@ -42,7 +40,7 @@ def insert_missing(
         return
     stored = table.read(base).select(*rows.columns)
     with cached(rows):
-        append(distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_broadcast_hashes)))
+        append(distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_sifted_load)))
 
 
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -56,11 +54,11 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     return merged.where("NOT _known").drop("_known")
 
 
-def _possible_matches(stored: DataFrame, rows: DataFrame, time: str | None, max_broadcast_hashes: int) -> DataFrame:
+def _possible_matches(stored: DataFrame, rows: DataFrame, time: str | None, max_sifted_load: int) -> DataFrame:
     """The `stored` rows that might equal one of `rows`, picked out where they lie.
 
-    Only the days that `rows` touch are read. If `rows` are few, their hashes sift out nearly all the rest,
-    so the shuffle that follows grows with the load and not with the table.
+    Only the days that `rows` touch are read. Unless `rows` would overfill it, a Bloom filter then sifts out
+    nearly all other rows, so that little of the table is shuffled.
     """
     day = F.unix_date(F.col(time).cast("date")) if time else F.lit(None)
     rows_per_day = dict(rows.groupBy(day).count().collect())
@@ -68,10 +66,8 @@ def _possible_matches(stored: DataFrame, rows: DataFrame, time: str | None, max_
         return stored.limit(0)
     if time:
         stored = stored.where(_on_days(stored.schema[time], rows_per_day))
-    if sum(rows_per_day.values()) > max_broadcast_hashes:
-        return stored
-    row_hash = F.xxhash64(*rows.columns)
-    return stored.join(F.broadcast(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "left_semi")
+    count = sum(rows_per_day.values())
+    return bloom.possibly_among(stored, rows, count) if count <= max_sifted_load else stored
 
 
 def _on_days(time: StructField, days: Collection[int | None]) -> Column:
