@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, purchase, write_tables
 from tillage.ml import queries as ml
 from tillage.ml import sql as ml_sql
 from tillage.operators import queries as operators
@@ -72,3 +72,11 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_data_dir, query):
     assert_matches_sql(query(spark, any_data_dir), STATEMENTS[query], any_data_dir)
+
+
+def test_top_purchases_hold_up_against_vast_ties_and_repeats(spark, tmp_path):
+    rows = [purchase(amount=float(amount), category=name) for amount in range(300) for name in ("tied", "copied", None)]
+    rows += [purchase(income=1000.0 + at, amount=292.5, category="tied") for at in range(3000)]
+    rows += [purchase(amount=999.0, category="copied")] * 3000
+    data_dir = write_tables(tmp_path, customer_purchases=rows)
+    assert_matches_sql(operators.top_monthly_purchases(spark, data_dir), operators_sql.TOP_MONTHLY_PURCHASES, data_dir)

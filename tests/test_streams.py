@@ -34,6 +34,7 @@ from tillage.streaming.runner import run_stream
 from tillage.streaming.scoring import live_predictions, score_stream
 
 JOBS = {
+    layers.update_all_layers: (read_analytics, sql.FEED_ANALYTICS),
     layers.ingest_records: (lambda lake: lake.feed_records.read(), sql.LANDED_RECORDS),
     layers.clean_into_silver: (lambda lake: lake.silver.read(), sql.FEED_SILVER),
     layers.clean_into_gold: (read_analytics, sql.FEED_ANALYTICS),

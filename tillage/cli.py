@@ -38,6 +38,7 @@ log = logging.getLogger(__name__)
 _SHOWN_ROWS = 100
 
 _FEED_STREAMS = {
+    "all-layers": layers.update_all_layers,
     "bronze": layers.ingest_records,
     "silver": layers.clean_into_silver,
     "gold": layers.clean_into_gold,

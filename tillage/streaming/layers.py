@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame
 from tillage.operators.aggregates import ANALYTICS_KEYS
 from tillage.plans.bronze import land_records
 from tillage.plans.gold import update_gold
+from tillage.plans.refresh import take_in
 from tillage.plans.silver import merge_into_silver
 from tillage.storage.lake import Lake
 from tillage.storage.table import Progress
 from tillage.streaming.runner import run_stream
 
 
+def update_all_layers(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
+    """Carry each increment through bronze, silver and gold, just as a batch load is."""
+
+    def sink(rows: DataFrame, _: Progress) -> None:
+        take_in(lake, rows)
+
+    tables = [lake.feed_records, lake.bronze, lake.silver]
+    run_stream(feed, lake.checkpoint("all_layers"), sink, every, appends_to=tables)
+
+
 def ingest_records(lake: Lake, feed: DataFrame, every: str | None = None) -> None:
     """Land each record in `feed_records` once, however much later it is delivered again."""
 
