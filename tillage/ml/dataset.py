@@ -40,9 +40,9 @@ def usable_target() -> Column:
     return rules.valid(TARGET) & is_finite(TARGET)
 
 
-def model_rows(silver: DataFrame) -> DataFrame:
-    """The silver rows with usable inputs and a usable amount."""
-    return silver.where(usable_inputs() & usable_target())
+def model_rows(purchases: DataFrame) -> DataFrame:
+    """The purchases with usable inputs and a usable amount."""
+    return purchases.where(usable_inputs() & usable_target())
 
 
 def drawn(share: float, seed: int) -> Column:

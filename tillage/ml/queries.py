@@ -158,7 +158,7 @@ def _saved_encoding(rows: DataFrame) -> FeatureEncoding:
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.model_rows(clean(PURCHASES.read(spark, data_dir)))
+    return clean(dataset.model_rows(PURCHASES.read(spark, data_dir)))
 
 
 def _staged_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillage.functions import rules
 from tillage.functions.bands import buyer_bands, month_parts
 from tillage.functions.values import empty_as_null, is_finite, plain_spelling
+from tillage.operators.packing import count_purchases, distinct_purchases
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
 
@@ -37,7 +38,7 @@ def clean(rows: DataFrame) -> DataFrame:
     Among repeats null equals null, NaN equals NaN and 0.0 equals -0.0. Copies are merged within each
     task before the one shuffle, so no purchase is a hot key however often it is repeated.
     """
-    return enrich(valid_purchases(rows).distinct())
+    return enrich(distinct_purchases(valid_purchases(rows)))
 
 
 def clean_finite(rows: DataFrame) -> DataFrame:
@@ -45,22 +46,23 @@ def clean_finite(rows: DataFrame) -> DataFrame:
     return clean(finite_purchases(rows))
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each purchase once, valid or not, with its number of `copies`."""
+    return count_purchases(normalise(rows), "copies")
+
+
 def repeated(rows: DataFrame) -> DataFrame:
     """Each purchase that occurs more than once, valid or not, with its number of `copies`."""
-    return _with_copies(rows).where(F.col("copies") > 1)
+    return with_copies(rows).where(F.col("copies") > 1)
 
 
 def near_duplicates(silver: DataFrame) -> DataFrame:
     """The purchases that silver counts more than once because their labels come in several `spellings`."""
     plain = silver.withColumns({name: plain_spelling(name) for name in DECLARED_LABELS})
-    return plain.groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("spellings")).where(F.col("spellings") > 1)
+    return count_purchases(plain, "spellings").where(F.col("spellings") > 1)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
     """Each invalid purchase once, with a flag for every rule and its number of `copies`."""
     flags = (flag.alias(name) for name, flag in rules.broken_rules().items())
-    return _with_copies(rows.where(rules.breaks(rules.valid_purchase()))).select(*PURCHASE_COLUMNS, *flags, "copies")
-
-
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return normalise(rows).groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("copies"))
+    return with_copies(rows.where(rules.breaks(rules.valid_purchase()))).select(*PURCHASE_COLUMNS, *flags, "copies")

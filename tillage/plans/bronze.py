@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tillage.functions.rules import arrival_date
 from tillage.functions.values import empty_as_null
 from tillage.operators.merge import insert_missing
+from tillage.operators.packing import rebalance_purchases
 from tillage.schemas import FEED, PURCHASE, PURCHASE_COLUMNS, require_schema
 from tillage.session import run_together
 from tillage.sources.csv_exports import parse_lines
-from tillage.storage.lake import Lake
+from tillage.storage.lake import BRONZE_LAYOUT, Lake
 from tillage.storage.scratch import stage
+from tillage.storage.sizing import bucket
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +26,9 @@ def load_bronze(lake: Lake, purchases: DataFrame) -> None:
     """Replace bronze, whatever schema it had, with `purchases`. Missing columns or wrong types are refused."""
     require_schema(purchases.schema, PURCHASE, "raw purchases", allow_extra=True)
     log.info("loading %s", lake.bronze.path)
-    rows = purchases.select(*PURCHASE_COLUMNS)
-    version = lake.bronze.overwrite(rows, replace_schema=True, sized_like=rows)
+    declared = purchases.select(*PURCHASE_COLUMNS)
+    rows = rebalance_purchases(declared, bucket(BRONZE_LAYOUT.partition_by, sized_like=declared))
+    version = lake.bronze.overwrite(rows, replace_schema=True, rebalanced=True)
     log.info("published bronze version %d", version.number)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillage.operators.cleaning import clean, enrich, normalise, rejected, valid_purchases
 from tillage.operators.merge import insert_missing
+from tillage.operators.packing import rebalance_purchases
 from tillage.schemas import PURCHASE, require_schema
-from tillage.storage.lake import Lake
+from tillage.storage.lake import SILVER_LAYOUT, Lake
+from tillage.storage.sizing import bucket
 from tillage.storage.table import Progress, Table
 from tillage.storage.upkeep import maintain
 
@@ -29,8 +31,10 @@ def build_silver(lake: Lake) -> None:
 
 def write_silver(lake: Lake, purchases: DataFrame, progress: Progress | None = None) -> None:
     """Replace silver, whatever schema it had, with the clean rows of raw `purchases`."""
-    uncleaned = enrich(normalise(purchases))
-    lake.silver.overwrite(clean(purchases), replace_schema=True, progress=progress, sized_like=uncleaned)
+    by_partition = bucket(SILVER_LAYOUT.partition_by, sized_like=enrich(normalise(purchases)))
+    # The derived columns are not worth shuffling, so they are made again afterwards.
+    rows = enrich(rebalance_purchases(clean(purchases), by_partition))
+    lake.silver.overwrite(rows, replace_schema=True, progress=progress, rebalanced=True)
 
 
 def update_silver(lake: Lake) -> None:

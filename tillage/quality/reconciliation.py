@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS, month_parts
 from tillage.functions.rules import broken_rules
-from tillage.operators.cleaning import normalise
+from tillage.operators.cleaning import with_copies
 from tillage.operators.running_totals import add_up
-from tillage.schemas import PURCHASE_COLUMNS
 from tillage.session import stack
 
 
@@ -21,10 +20,10 @@ def reconcile(bronze: DataFrame, silver: DataFrame, time_analytics: DataFrame) -
     """
     flags = broken_rules()
     blame = F.coalesce(*(F.when(flag, name) for name, flag in flags.items()))
-    distinct = normalise(bronze).groupBy(*PURCHASE_COLUMNS).count().withColumns(month_parts())
+    distinct = with_copies(bronze).withColumns(month_parts())
     raw = distinct.groupBy(*MONTH_COLUMNS).agg(
-        F.sum("count").alias("bronze_rows"),
-        F.sum(F.col("count") - 1).alias("duplicate_rows"),
+        F.sum("copies").alias("bronze_rows"),
+        F.sum(F.col("copies") - 1).alias("duplicate_rows"),
         *(F.count_if(blame == name).alias(f"{name}_rows") for name in flags),
     )
     kept = silver.groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("silver_rows"))

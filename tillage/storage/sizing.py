@@ -19,9 +19,9 @@ _FILES_PER_TABLE = 16
 MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEGABYTE, 128 * MEGABYTE
 MIN_FILE_ROWS = 400_000
 
-# Partitions are hashed into this many buckets: enough that two seldom share one, and under the 2000
-# from which Spark stops tracking the exact sizes that it needs to split a hot one evenly.
-_BUCKETS = 997
+# Enough that two keys seldom share one, and under the 2000 from which Spark stops tracking the exact sizes
+# that it needs to split a hot one evenly.
+_SHUFFLE_PARTITIONS = 997
 
 
 def target_file_bytes(table_bytes: int) -> int:
@@ -29,21 +29,24 @@ def target_file_bytes(table_bytes: int) -> int:
     return min(max(table_bytes // _FILES_PER_TABLE, MIN_FILE_BYTES), MAX_FILE_BYTES)
 
 
-def spread(rows: DataFrame, partition_by: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
-    """Gather each small partition in one task and split each hot one over many.
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Gather the rows of each rare key in one task and split those of each hot key over many."""
+    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *keys) if keys else rows
 
-    Spark splits by a fixed number of shuffled bytes, which suits a large write but would leave most of a middling
-    one to a single task. So there the hot partitions are salted too. They are found by counting `sized_like`:
-    rows straight from files that fill the partitions in about the same way.
+
+def bucket(partition_by: Sequence[str], sized_like: DataFrame) -> Column:
+    """One key to rebalance a whole table by, in place of its partition columns.
+
+    Spark splits a key at a fixed number of shuffled bytes, which suits a large write but would leave most of a
+    middling one to a single task. So there the hot partitions are salted too. They are found by counting
+    `sized_like`: rows straight from files that fill the partitions in about the same way.
     """
-    if not partition_by:
-        return rows
-    tasks = None if sized_like is None else _tasks_per_partition(sized_like, partition_by)
+    tasks = _tasks_per_partition(sized_like, partition_by)
     if tasks is None:
-        return rows.hint("rebalance", _BUCKETS, *partition_by)
+        return F.hash(*partition_by)
     # The task that a row comes from tells its copies apart and, unlike its place there, is the same on a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), tasks)
-    return rows.withColumn("_salt", salt).hint("rebalance", _BUCKETS, *partition_by, "_salt").drop("_salt")
+    salt = F.pmod(F.xxhash64(*sized_like.columns, F.spark_partition_id()), tasks)
+    return F.hash(*partition_by, salt)
 
 
 def _tasks_per_partition(rows: DataFrame, partition_by: Sequence[str]) -> Column | None:

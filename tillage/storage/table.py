@@ -147,17 +147,17 @@ class Table:
         replace_schema: bool = False,
         progress: Progress | None = None,
         base: Version | None = None,
-        sized_like: DataFrame | None = None,
+        rebalanced: bool = False,
     ) -> Version:
         """Make `rows` the whole table. Other columns or types are refused unless `replace_schema` is set.
 
-        `sized_like` is a cheap stand-in for `rows` that tells which partitions are hot; see `sizing.spread`.
+        Rows that the caller has already `rebalanced` by partition are written as they lie.
         """
         base = base or self.versions.latest() or self._blank(rows)
         target = replace(base, layout=self.layout or base.layout, progress={})
         if replace_schema:
             target = replace(target, schema=rows.schema.toNullable())
-        added = self._write(target, self._spread(target, rows, sized_like))
+        added = self._write(target, self._spread(target, rows, rebalanced))
         return self._publish(target, "overwrite", added, retired=base.folders, progress=progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None, base: Version | None = None) -> Version:
@@ -186,9 +186,9 @@ class Table:
             raise ValueError(f"choose partitions of {self.path} by {version.layout.partition_by}, not {tuple(values)}")
         return {folder for folder in version.folders if labels.holds_partition(folder, values)}
 
-    def _spread(self, version: Version, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    def _spread(self, version: Version, rows: DataFrame, rebalanced: bool = False) -> DataFrame:
         require_schema(rows.schema, version.schema, f"rows for {self.path}")
-        return sizing.spread(rows, version.layout.partition_by, sized_like)
+        return rows if rebalanced else sizing.rebalance(rows, *version.layout.partition_by)
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
         partition_by, time_column = version.layout.partition_by, version.layout.time_column
