@@ -30,6 +30,12 @@ def test_distinct_purchases_are_the_distinct_rows(rows):
     assert_same_rows(distinct_purchases(rows), rows.distinct(), tolerance=0)
 
 
+@pytest.mark.parametrize("columns", [("length(education) AS shop", "*"), ("age", "education")], ids=["more", "fewer"])
+def test_rows_with_other_columns_keep_them_in_order(rows, columns):
+    others = rows.selectExpr(*columns)
+    assert_same_rows(distinct_purchases(others), others.distinct(), tolerance=0)
+
+
 def test_counts_are_those_of_grouping_by_all_columns(rows):
     assert_same_rows(count_purchases(rows, "copies"), rows.groupBy(*rows.columns).count(), tolerance=0)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 
 from tillage.functions.values import sql_name
 from tillage.operators import bloom
+from tillage.operators.packing import while_packed
 from tillage.session import cached
 from tillage.storage.table import Progress, Table
 
@@ -36,11 +37,12 @@ def insert_missing(
         table.append(derive(new) if derive else new, progress, base)
 
     if base is None or not base.folders:
-        append(rows.distinct())
+        append(while_packed(DataFrame.distinct, rows))
         return
     stored = table.read(base).select(*rows.columns)
     with cached(rows):
-        append(distinct_except(rows, _possible_matches(stored, rows, base.layout.time_column, max_sifted_load)))
+        matches = _possible_matches(stored, rows, base.layout.time_column, max_sifted_load)
+        append(while_packed(distinct_except, rows, matches))
 
 
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:

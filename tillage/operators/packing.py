@@ -7,15 +7,15 @@ Nothing is lost either way, and two purchases are equal exactly if their packed
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.functions.values import sql_text
+from tillage.functions.values import sql_name, sql_text
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 from tillage.storage import sizing
 
-_PACKED = ("income", "purchase_amount", "_code", "_uncoded")
-
 # From its lowest bit up, the code has four bits for each label, eight for the age and the rest for the date.
 _LABELS = {name: [sql_text(label) for label in labels[:15]] for name, labels in DECLARED_LABELS.items()}
 _DECODED = {
@@ -26,23 +26,35 @@ _DECODED = {
 }
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
-    """Each different purchase once."""
-    return _unpack(_pack(purchases).distinct())
+def while_packed(operation: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
+    """Apply an operation on whole rows, such as a set operation, to packed forms of frames with the same columns.
+
+    Frames that do not hold all purchase columns go through it as they are.
+    """
+    columns = frames[0].columns
+    if not set(PURCHASE_COLUMNS) <= set(columns):
+        return operation(*frames)
+    return _unpack(operation(*map(_pack, frames)), columns)
+
+
+def distinct_purchases(rows: DataFrame) -> DataFrame:
+    """Each different purchase, or each different record of one, once."""
+    return while_packed(DataFrame.distinct, rows)
 
 
 def count_purchases(purchases: DataFrame, name: str) -> DataFrame:
     """Each different purchase once, with its number of rows in the column `name`."""
-    return _unpack(_pack(purchases).groupBy(*_PACKED).agg(F.count("*").alias(name)), name)
+    packed = _pack(purchases.selectExpr(*PURCHASE_COLUMNS))
+    return _unpack(packed.groupBy(*packed.columns).agg(F.count("*").alias(name)), [*PURCHASE_COLUMNS, name])
 
 
 def rebalance_purchases(rows: DataFrame, bucket: Column) -> DataFrame:
     """The purchase columns of `rows`, rebalanced by a `sizing.bucket`."""
-    packed = _pack(rows.withColumn("_bucket", bucket), "_bucket")
-    return _unpack(sizing.rebalance(packed, "_bucket"))
+    packed = _pack(rows.select(*PURCHASE_COLUMNS, bucket.alias("_bucket")))
+    return _unpack(sizing.rebalance(packed, "_bucket"), PURCHASE_COLUMNS)
 
 
-def _pack(purchases: DataFrame, *carried: str) -> DataFrame:
+def _pack(rows: DataFrame) -> DataFrame:
     # The code is null as soon as one of its parts is.
     parts = (
         _label_number("product_category"),
@@ -50,14 +62,14 @@ def _pack(purchases: DataFrame, *carried: str) -> DataFrame:
         "CASE WHEN age BETWEEN 0 AND 255 THEN age END << 8",
         "bigint(unix_date(purchase_date)) << 16",
     )
-    coded = purchases.withColumn("_code", F.expr(" | ".join(f"({part})" for part in parts)))
+    coded = rows.withColumn("_code", F.expr(" | ".join(f"({part})" for part in parts)))
     uncoded = F.expr(f"CASE WHEN _code IS NULL THEN struct({', '.join(_DECODED)}) END")
-    return coded.withColumn("_uncoded", uncoded).selectExpr(*_PACKED, *carried)
+    return coded.withColumn("_uncoded", uncoded).drop(*_DECODED)
 
 
-def _unpack(packed: DataFrame, *carried: str) -> DataFrame:
+def _unpack(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
     restored = {name: f"coalesce({decoded}, _uncoded.{name}) AS {name}" for name, decoded in _DECODED.items()}
-    return packed.selectExpr(*(restored.get(name, name) for name in PURCHASE_COLUMNS), *carried)
+    return packed.selectExpr(*(restored.get(name, sql_name(name)) for name in columns))
 
 
 def _label_number(name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import Bands
+from tillage.operators.packing import distinct_purchases
 from tillage.session import cached, run_together
 from tillage.storage.lake import FEED_LAYOUT, Lake
 from tillage.storage.scratch import broadcast_if_small
@@ -58,7 +59,7 @@ def held_records(lake: Lake) -> Table:
 def gate_batches(lake: Lake, feed: DataFrame) -> DataFrame:
     """Publish the batches that pass, quarantine the others whole, and return the stored verdicts."""
     verdicts = lake.table("quality/batch_verdicts")
-    with cached(feed.distinct()) as records:
+    with cached(distinct_purchases(feed)) as records:
         judged = verdicts.read(verdicts.overwrite(judge_batches(records)))
         passed = broadcast_if_small(judged.where("passed").select("batch_id"))
 
