@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_matches_sql, purchase, purchases
 from tillage.cli import main
@@ -69,3 +70,13 @@ def test_upkeep_commands_take_table_paths(spark, lake, capsys):
     capsys.readouterr()
     assert main(["vacuum", lake.bronze.path, "--days", "0"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
+
+
+def test_an_export_holds_only_the_current_rows_and_replaces_nothing(spark, lake, tmp_path):
+    for age in (20, 30):
+        lake.bronze.overwrite(purchases(spark, purchase(age=age)))
+    folder = str(tmp_path / "export")
+    assert main(["export", lake.bronze.path, "--to", folder]) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["export", lake.bronze.path, "--to", folder])
+    assert spark.read.parquet(folder).collect() == [purchase(age=30)]

@@ -23,7 +23,7 @@ from tests.support import (
     run_sql,
     write_tables,
 )
-from tillage.ml import dataset, evaluation, queries, scoring, training
+from tillage.ml import dataset, evaluation, linear, queries, scoring, training
 from tillage.ml.encoding import FeatureEncoding, TooManyLabelsError
 from tillage.ml.grid import Cells
 from tillage.ml.models import Boosting, ForestSize, fit_forest
@@ -372,9 +372,14 @@ def test_scoring_shuffles_no_request(spark, small_dir, model):
     assert "Exchange" not in requests_side
 
 
-def test_the_feed_monitor_scores_each_usable_record_once(spark):
-    history = Cells.of(clean(purchases(spark, *(purchase(age=age, amount=10.0) for age in range(18, 100)))))
-    constant = fit_forest(history, SMALL_FOREST)
+@pytest.mark.parametrize("kind", ["forest", "linear"])
+def test_the_feed_monitor_scores_each_usable_record_once(spark, kind):
+    rows = clean(purchases(spark, *(purchase(age=age, amount=10.0) for age in range(18, 100))))
+    history = Cells.of(rows)
+    if kind == "forest":
+        constant = fit_forest(history, SMALL_FOREST)
+    else:
+        constant = linear.fit_least_squares(linear.moment_points(rows))
     april = datetime(2024, 4, 30, 23)
     arrivals = [record(1, amount=13.0), record(1, amount=13.0), record(2, amount=7.0), record(3, amount=None)]
     arrivals += [record(4, arrived_at=april, category="pets"), record(5, arrived_at=april, age=None)]

@@ -187,6 +187,11 @@ def _inventory(spark: SparkSession, options: Namespace) -> None:
         _show(partition_inventory(Table(spark, path)).orderBy("total_bytes", ascending=False))
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Copy a table's current rows to a new folder of plain Parquet files, for other tools to read."""
+    Table(spark, options.table).read().write.parquet(options.to)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillage", description="Build and maintain a lake of purchases.")
     parser.add_argument("--log-file", type=Path, help="also write the progress log to this file")
@@ -231,6 +236,9 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, tables).add_argument("--target-mb", type=float, help="by default 4 to 128")
     command("vacuum", _vacuum, tables).add_argument("--days", type=float, default=RETENTION.days)
     command("inventory", _inventory, tables)
+    export = command("export", _export)
+    export.add_argument("table", help="the table's path")
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
     return parser
 
 

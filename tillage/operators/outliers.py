@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillage.functions.values import is_finite
 from tillage.session import small_frame
 from tillage.storage.scratch import broadcast_if_small, is_small, stage
 
@@ -14,6 +15,9 @@ _SLACK = 1 + 1e-12
 # Moments taken further than this many deviations from the mean have lost too many digits.
 _MAX_PIVOT_DISTANCE = 30
 
+# Amounts are measured in a unit that keeps them under this, so that their squares do not overflow.
+_MAX_UNITS = 1e100
+
 
 def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Drop amounts more than `deviations` from their category's mean until none is left or passes run out.
@@ -27,9 +31,11 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
     mean, reach = F.col("avg_amount"), deviations * _SLACK * F.col("deviation")
     has_outliers = (F.col("min_amount") < mean - reach) | (F.col("max_amount") > mean + reach)
     # An imprecise category keeps its interval and is measured again around its mean.
-    imprecise = ~F.col("remeasured") & (F.abs(mean - F.col("pivot")) > _MAX_PIVOT_DISTANCE * F.col("deviation"))
+    far_pivot = F.abs(mean - F.col("pivot")) > _MAX_PIVOT_DISTANCE * F.col("deviation")
+    imprecise = ~F.col("remeasured") & (far_pivot | ~is_finite("deviation"))
     varies = F.col("min_amount") < F.col("max_amount")
     unfinished = varies & (imprecise | (has_outliers & (F.col("rounds") < max_passes)))
+    high = F.least("max_amount", F.when(~imprecise, mean + reach))
     next_interval = [
         F.col("product_category").alias("category"),
         "all_rows",
@@ -37,11 +43,12 @@ def clip_outliers(silver: DataFrame, deviations: float = 3.0, max_passes: int =
         mean.alias("pivot"),
         imprecise.alias("remeasured"),
         F.greatest("min_amount", F.when(~imprecise, mean - reach)).alias("low"),
-        F.least("max_amount", F.when(~imprecise, mean + reach)).alias("high"),
+        high.alias("high"),
+        F.greatest(high / _MAX_UNITS, F.lit(1.0)).alias("unit"),
     ]
     inside = F.expr("product_category <=> category AND amount BETWEEN low AND high")
 
-    start = ("0 AS rounds", "bigint(NULL) AS all_rows", "0D AS pivot", "false AS remeasured")
+    start = ("0 AS rounds", "bigint(NULL) AS all_rows", "0D AS pivot", "1D AS unit", "false AS remeasured")
     ranges = stage(_measure(counts.selectExpr("*", *start)))
     # There is one row per category in every pass. If those are few, writing them out would take most of the time.
     settle = _held if is_small(ranges) else stage
@@ -59,14 +66,15 @@ def _held(rows: DataFrame) -> DataFrame:
 
 def _measure(counts: DataFrame) -> DataFrame:
     """Size, ends, mean and population deviation per category, from moments around its `pivot`."""
-    carried = ("product_category", "rounds", "pivot", "remeasured")
+    carried = ("product_category", "rounds", "pivot", "unit", "remeasured")
+    offset = "((amount - pivot) / unit)"
     aggregates = (
         "sum(purchases) AS kept_rows",
         "min(amount) AS min_amount",
         "max(amount) AS max_amount",
-        "sum(purchases * amount) / sum(purchases) AS mean",
-        "sum(purchases * (amount - pivot)) / sum(purchases) AS first_moment",
-        "sum(purchases * (amount - pivot) * (amount - pivot)) / sum(purchases) AS second_moment",
+        "sum(purchases * (amount / unit)) / sum(purchases) AS mean",
+        f"sum(purchases * {offset}) / sum(purchases) AS first_moment",
+        f"sum(purchases * {offset} * {offset}) / sum(purchases) AS second_moment",
     )
     moments = counts.groupBy(*carried, "all_rows").agg(*map(F.expr, aggregates))
     return moments.selectExpr(
@@ -75,6 +83,6 @@ def _measure(counts: DataFrame) -> DataFrame:
         "kept_rows",
         "min_amount",
         "max_amount",
-        "least(max_amount, greatest(min_amount, mean)) AS avg_amount",
-        "sqrt(greatest(second_moment - first_moment * first_moment, 0D)) AS deviation",
+        "least(max_amount, greatest(min_amount, unit * mean)) AS avg_amount",
+        "unit * sqrt(greatest(second_moment - first_moment * first_moment, 0D)) AS deviation",
     )
