@@ -1,17 +1,19 @@
 """Physical plans have the shape that lets them scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, final_plan, setting
+from tests.support import assert_matches_sql, feed, final_plan, record, setting
 from tillage.ml import queries as ml
 from tillage.ml.sql import BASELINE_ERRORS
 from tillage.operators import aggregates
 from tillage.operators import queries as operators
 from tillage.operators.cleaning import clean
-from tillage.operators.merge import distinct_except
+from tillage.operators.merge import distinct_except, possible_matches
 from tillage.operators.sql import TOP_MONTHLY_PURCHASES
+from tillage.plans.bronze import land_records
 from tillage.quality import queries as quality
 from tillage.sources.raw import PURCHASES
 from tillage.storage import scratch
@@ -75,6 +77,17 @@ def test_a_merge_has_one_shuffle_and_merges_copies_before_it(spark):
     assert "HashAggregate" in before_shuffle
 
 
+def test_a_merge_does_not_read_the_records_of_other_days(spark, lake):
+    for month in (1, 2, 3):
+        land_records(lake, feed(spark, *(record(100 * month + at, 1, datetime(2024, month, 9)) for at in range(10))))
+    stored = lake.feed_records.read()
+    load = stored.where("record_id IN (100, 300)")
+    matches = possible_matches(stored, load, lake.feed_records.layout.date_column, max_sifted_load=0)
+    assert len(matches.collect()) == 20
+    scan = matches._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 20
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
 def test_stored_rows_are_broadcast_only_under_the_limit(spark, tmp_path, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(scratch, "MAX_SMALL_BYTES", limit)

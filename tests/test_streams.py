@@ -23,6 +23,7 @@ from tillage.ml.grid import Cells
 from tillage.ml.models import ForestSize, fit_forest
 from tillage.ml.scoring import score
 from tillage.operators.cleaning import clean
+from tillage.plans.bronze import landed_records
 from tillage.plans.gold import read_analytics
 from tillage.plans.refresh import refresh
 from tillage.sources.raw import FEED, REQUESTS
@@ -35,7 +36,7 @@ from tillage.streaming.scoring import live_predictions, score_stream
 
 JOBS = {
     layers.update_all_layers: (read_analytics, sql.FEED_ANALYTICS),
-    layers.ingest_records: (lambda lake: lake.feed_records.read(), sql.LANDED_RECORDS),
+    layers.ingest_records: (landed_records, sql.LANDED_RECORDS),
     layers.clean_into_silver: (lambda lake: lake.silver.read(), sql.FEED_SILVER),
     layers.clean_into_gold: (read_analytics, sql.FEED_ANALYTICS),
     monitors.monitor_health: (lambda lake: monitors.daily_health(lake).read(), sql.DAILY_FEED_HEALTH),

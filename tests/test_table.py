@@ -144,7 +144,7 @@ def test_the_latest_version_is_found_at_any_length_of_history(spark, lake):
 
 
 def test_files_are_sorted_as_the_layout_says(spark, lake):
-    table = lake.table("sorted", Layout(partition_by=("education",), time_column="purchase_date"))
+    table = lake.table("sorted", Layout(partition_by=("education",), date_column="purchase_date"))
     table.overwrite(purchases(spark, *(purchase(day=date(2024, 1, day)) for day in (9, 3, 27, 1, 14))))
     (file,) = Path(table.path).rglob("*.parquet")
     days = pq.ParquetFile(file).read()["purchase_date"].to_pylist()

@@ -20,7 +20,7 @@ from tillage.plans.refresh import refresh, table_totals, take_in
 from tillage.plans.reporting import FEED_REPORTS, REPORTS, publish_feed_report, publish_report
 from tillage.quality import suites
 from tillage.quality.feed import gate_batches
-from tillage.session import build_session
+from tillage.session import build_session, estimated_bytes, size_shuffles
 from tillage.sources.csv_exports import read_export_files
 from tillage.sources.raw import read_declared
 from tillage.sources.replay import watch_folder
@@ -73,6 +73,7 @@ def _bronze(spark: SparkSession, options: Namespace) -> None:
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild silver from bronze."""
     lake = Lake(spark, options.lake)
+    _size_for(lake.bronze.read())
     silver.build_silver(lake)
     if options.quarantine:
         silver.quarantine_rejected(lake, lake.bronze.read())
@@ -85,8 +86,9 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run bronze, silver and gold in order."""
-    lake = Lake(spark, options.lake)
-    refresh(lake, _purchases(spark, options), _forest(options))
+    lake, purchases = Lake(spark, options.lake), _purchases(spark, options)
+    _size_for(purchases)
+    refresh(lake, purchases, _forest(options))
     _show(table_totals(lake))
 
 
@@ -98,18 +100,23 @@ def _load_csv(spark: SparkSession, options: Namespace) -> None:
 
 def _gate_feed(spark: SparkSession, options: Namespace) -> None:
     """Publish the feed's faultless batches and quarantine the others."""
-    verdicts = gate_batches(Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED))
-    _show(verdicts.groupBy("passed").count())
+    feed = read_declared(spark, options.source, schemas.FEED)
+    _size_for(feed)
+    _show(gate_batches(Lake(spark, options.lake), feed).groupBy("passed").count())
 
 
 def _load_feed(spark: SparkSession, options: Namespace) -> None:
     """Carry a feed load through bronze, silver and gold without rebuilding them."""
-    take_in(Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED))
+    lake, load = Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED)
+    history = [lake.silver.read()] if lake.silver.versions.latest() else []
+    _size_for(load, *history)
+    take_in(lake, load)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild one category of silver from fuller raw purchases."""
     purchases = read_declared(spark, options.source, schemas.PURCHASE)
+    _size_for(purchases)
     silver.backfill_category(Lake(spark, options.lake), purchases, options.category)
 
 
@@ -124,8 +131,10 @@ def _quality(spark: SparkSession, options: Namespace) -> bool:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish reports on the stored layers as gold tables."""
+    lake = Lake(spark, options.lake)
+    _size_for(*(table.read() for table in (lake.bronze, lake.silver) if table.versions.latest()))
     for name in options.names:
-        _show(publish_report(Lake(spark, options.lake), name).read())
+        _show(publish_report(lake, name).read())
 
 
 def _feed_report(spark: SparkSession, options: Namespace) -> None:
@@ -265,6 +274,12 @@ def _purchases(spark: SparkSession, options: Namespace) -> DataFrame:
     return sample_purchases(spark, options.sample)
 
 
+def _size_for(*inputs: DataFrame) -> None:
+    """Prepare the session to shuffle the largest of a job's stored inputs."""
+    if inputs:
+        size_shuffles(inputs[0].sparkSession, max(map(estimated_bytes, inputs)))
+
+
 def _forest(options: Namespace) -> ForestSize | None:
     return None if options.no_model else ForestSize(options.trees, options.depth)
 

@@ -8,7 +8,6 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tillage.functions.values import sql_name
 from tillage.operators import bloom
@@ -41,7 +40,7 @@ def insert_missing(
         return
     stored = table.read(base).select(*rows.columns)
     with cached(rows):
-        matches = _possible_matches(stored, rows, base.layout.time_column, max_sifted_load)
+        matches = possible_matches(stored, rows, base.layout.date_column, max_sifted_load)
         append(while_packed(distinct_except, rows, matches))
 
 
@@ -56,25 +55,25 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     return merged.where("NOT _known").drop("_known")
 
 
-def _possible_matches(stored: DataFrame, rows: DataFrame, time: str | None, max_sifted_load: int) -> DataFrame:
+def possible_matches(stored: DataFrame, rows: DataFrame, date_column: str | None, max_sifted_load: int) -> DataFrame:
     """The `stored` rows that might equal one of `rows`, picked out where they lie.
 
     Only the days that `rows` touch are read. Unless `rows` would overfill it, a Bloom filter then sifts out
     nearly all other rows, so that little of the table is shuffled.
     """
-    day = F.unix_date(F.col(time).cast("date")) if time else F.lit(None)
+    day = F.unix_date(date_column) if date_column else F.lit(None)
     rows_per_day = dict(rows.groupBy(day).count().collect())
     if not rows_per_day:
         return stored.limit(0)
-    if time:
-        stored = stored.where(_on_days(stored.schema[time], rows_per_day))
+    if date_column:
+        stored = stored.where(_on_days(date_column, rows_per_day))
     count = sum(rows_per_day.values())
     return bloom.possibly_among(stored, rows, count) if count <= max_sifted_load else stored
 
 
-def _on_days(time: StructField, days: Collection[int | None]) -> Column:
+def _on_days(date_column: str, days: Collection[int | None]) -> Column:
     """A filter that passes these days since the epoch and skips the widest gaps between them."""
-    value = sql_name(time.name)
+    value = sql_name(date_column)
     conditions = [f"{value} IS NULL"] if None in days else []
     if dated := sorted(day for day in days if day is not None):
         gaps = ((before, after) for before, after in pairwise(dated) if after - before > 1)
@@ -82,6 +81,5 @@ def _on_days(time: StructField, days: Collection[int | None]) -> Column:
         firsts = [dated[0], *(after for _, after in widest)]
         lasts = [*(before for before, _ in widest), dated[-1]]
         for first, last in zip(firsts, lasts):
-            start, end = (f"date_from_unix_date({day})::{time.dataType.simpleString()}" for day in (first, last + 1))
-            conditions.append(f"({value} >= {start} AND {value} < {end})")
+            conditions.append(f"({value} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last}))")
     return F.expr(" OR ".join(conditions))

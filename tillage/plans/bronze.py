@@ -60,7 +60,13 @@ def land_records(lake: Lake, load: DataFrame) -> None:
     """Add to `feed_records` each record of `load` that it does not hold yet. A redelivery is an exact copy."""
     require_schema(load.schema, FEED, "feed load")
     # A partition folder reads an empty label back as null, so that is what a redelivery must be compared as.
-    insert_missing(lake.feed_records, load.withColumn("education", empty_as_null("education")))
+    records = load.withColumns({"education": empty_as_null("education"), "arrival_date": arrival_date()})
+    insert_missing(lake.feed_records, records)
+
+
+def landed_records(lake: Lake) -> DataFrame:
+    """Every record that has been loaded, in the feed's own columns."""
+    return lake.feed_records.read().select(*FEED.names)
 
 
 def append_feed_records(lake: Lake) -> None:
@@ -75,11 +81,10 @@ def append_feed_records(lake: Lake) -> None:
 
 
 def monthly_loads(feed: DataFrame) -> dict[date, DataFrame]:
-    """The feed cut into one load per calendar month of arrival, oldest first."""
-    months = feed.select(F.trunc(arrival_date(), "month").alias("month")).distinct().collect()
+    """The feed cut into one load per calendar month of arrival, oldest first.
 
-    def arrived_in(month: date) -> DataFrame:
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        return feed.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-
-    return {month: arrived_in(month) for (month,) in sorted(months)}
+    It is first copied with each file in month order, so that a load skips the pages of the other months.
+    """
+    by_month = stage(feed.withColumn("_month", F.trunc(arrival_date(), "month")).sortWithinPartitions("_month"))
+    months = sorted(month for (month,) in by_month.select("_month").distinct().collect())
+    return {month: by_month.where(f"_month = DATE '{month}'").drop("_month") for month in months}

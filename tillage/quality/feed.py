@@ -12,7 +12,7 @@ from tillage.functions import rules
 from tillage.functions.bands import Bands
 from tillage.operators.packing import distinct_purchases
 from tillage.session import cached, run_together
-from tillage.storage.lake import FEED_LAYOUT, Lake
+from tillage.storage.lake import BRONZE_LAYOUT, Lake
 from tillage.storage.scratch import broadcast_if_small
 from tillage.storage.table import Table
 
@@ -48,7 +48,7 @@ def judge_batches(records: DataFrame) -> DataFrame:
 
 def published_records(lake: Lake) -> Table:
     """The records of the batches that passed."""
-    return lake.table("bronze/published_feed", FEED_LAYOUT)
+    return lake.table("bronze/published_feed", BRONZE_LAYOUT)
 
 
 def held_records(lake: Lake) -> Table:

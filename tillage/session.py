@@ -36,9 +36,13 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A shuffle partition should get the purchases of this many stored bytes, about five million, within these counts.
+_STORED_BYTES_PER_PARTITION = 48 * 1024 * 1024
+_MIN_PARTITIONS, _MAX_PARTITIONS = 200, 100_000
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are the launcher's to choose."""
+    """Start or join a session. Master and memory are the launcher's to choose."""
     settings = dict(settings or {})
     if SparkSession.getActiveSession() is None:
         # What spark-submit and spark-defaults.conf have set can only be read once the JVM is attached.
@@ -47,6 +51,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.config(map=settings).appName(app_name).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give the session's shuffles enough partitions for this much input, unless the launcher has chosen a number."""
+    key = "spark.sql.shuffle.partitions"
+    if not spark.sparkContext.getConf().contains(key):
+        spark.conf.set(key, min(max(stored_bytes // _STORED_BYTES_PER_PARTITION, _MIN_PARTITIONS), _MAX_PARTITIONS))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a few Python rows into a local relation: Spark knows its size and needs no Python workers for it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,8 +9,8 @@ from tillage.storage.table import Table
 from tillage.storage.versions import Layout
 
 BRONZE_LAYOUT = Layout(partition_by=("education",))
-FEED_LAYOUT = Layout(partition_by=("education",), time_column="arrived_at")
-SILVER_LAYOUT = Layout(partition_by=("income_category", "product_category"), time_column="purchase_date")
+FEED_LAYOUT = Layout(partition_by=("education",), date_column="arrival_date")
+SILVER_LAYOUT = Layout(partition_by=("income_category", "product_category"), date_column="purchase_date")
 
 
 class Lake:

@@ -14,7 +14,7 @@ from tillage.session import estimated_bytes
 MEGABYTE = 1024 * 1024
 
 # A file should hold a sixteenth of its table, so that even a modest one is written and read in parallel,
-# but stay within these sizes. The fewest rows are those that fill the fewest bytes with purchases.
+# but stay within these sizes. The smallest size holds about `MIN_FILE_ROWS` purchases.
 _FILES_PER_TABLE = 16
 MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEGABYTE, 128 * MEGABYTE
 MIN_FILE_ROWS = 400_000

@@ -191,10 +191,10 @@ class Table:
         return rows if rebalanced else sizing.rebalance(rows, *version.layout.partition_by)
 
     def _write(self, version: Version, rows: DataFrame) -> list[str]:
-        partition_by, time_column = version.layout.partition_by, version.layout.time_column
+        partition_by, date_column = version.layout.partition_by, version.layout.date_column
         stored = labels.to_folder_labels(rows, labels.text_partitions(version.schema, partition_by))
-        if time_column:
-            stored = stored.sortWithinPartitions(*partition_by, time_column)
+        if date_column:
+            stored = stored.sortWithinPartitions(*partition_by, date_column)
         write = self.data.claim(f"{WRITE_COLUMN}=")
         stored.write.partitionBy(*partition_by).parquet(f"{self.data.path}/{write}")
         return self.data.glob("/".join([write, *(f"{name}=*" for name in partition_by)]))

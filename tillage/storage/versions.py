@@ -18,13 +18,14 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are laid out: one folder per value of `partition_by`, each file ordered by `time_column`.
+    """How rows are laid out: one folder per value of `partition_by`, each file ordered by `date_column`.
 
-    That order lets Parquet skip pages when a reader or a merge asks for some days only.
+    That order lets Parquet skip pages when a reader or a merge asks for some days only. The column
+    must be a date, because Spark does not hand Parquet its filters on timestamps without a time zone.
     """
 
     partition_by: tuple[str, ...] = ()
-    time_column: str | None = None
+    date_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Version:
         fields = json.loads(text)
         fields.update(
             schema=StructType.fromJson(fields["schema"]),
-            layout=Layout(tuple(fields["layout"]["partition_by"]), fields["layout"]["time_column"]),
+            layout=Layout(tuple(fields["layout"]["partition_by"]), fields["layout"]["date_column"]),
             folders=frozenset(fields["folders"]),
             partial_writes=frozenset(fields["partial_writes"]),
         )

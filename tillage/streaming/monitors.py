@@ -42,7 +42,7 @@ def monitor_health(lake: Lake, feed: DataFrame, every: str | None = None) -> Non
     """Keep `daily_health` current. A record counts once, while each of its deliveries counts."""
     checkpoint = lake.checkpoint("daily_feed_health")
     # One row per record, and one per increment and day for its deliveries: a repeated increment adds neither.
-    tally = Table(lake.spark, f"{checkpoint}/tally", Layout(time_column="arrival_date"))
+    tally = Table(lake.spark, f"{checkpoint}/tally", Layout(date_column="arrival_date"))
     flags = {
         "records": F.lit(True),
         "null_records": rules.has_missing_value(),
@@ -76,7 +76,7 @@ def track_sliding_revenue(lake: Lake, feed: DataFrame, every: str | None = None)
     not matter and nothing is dropped unseen.
     """
     checkpoint = lake.checkpoint("sliding_revenue")
-    timely = Table(lake.spark, f"{checkpoint}/purchases", Layout(time_column="purchase_date"))
+    timely = Table(lake.spark, f"{checkpoint}/purchases", Layout(date_column="purchase_date"))
     untimely, on_time = untimely_rows(lake), rules.arrived_on_time()
 
     def count(rows: DataFrame) -> None:

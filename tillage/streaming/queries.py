@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillage.ml.queries import saved_forest, training_data
+from tillage.plans.bronze import landed_records
 from tillage.plans.gold import read_analytics
 from tillage.sources.raw import FEED, REQUESTS, RawTable
 from tillage.sources.replay import replay_table
@@ -16,7 +17,7 @@ from tillage.streaming import layers, monitors, scoring
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed: every record exactly once."""
-    return _replay(spark, data_dir, FEED, layers.ingest_records).feed_records.read()
+    return landed_records(_replay(spark, data_dir, FEED, layers.ingest_records))
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
