@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -60,6 +60,16 @@ def per_text(
     return blockwise(text_or_empty(text).cast("binary"), *others)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 8 MB at a time, unless a size has been chosen for the session.
+
+    For operators whose results are as large as their texts, since several copies of a batch are alive at once.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, "8m")
+
+
 def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs that weigh less than `limit` without their last element."""
     run = (np.cumsum(weights, dtype=np.int64) - weights) // limit

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.blocks import Block, Words, decoded, per_text, runs
+from tillage.llm.blocks import Block, Words, decoded, limit_batches, per_text, runs
 from tillage.llm.expressions import let, text_or_empty
 from tillage.llm.vocabulary import Ranks, library_encoder, pre_tokens
 from tillage.storage.scratch import stage
@@ -46,6 +46,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = MAX_
     Every row is encoded by its text alone, so repeats and null ids do no harm. A null or empty text has no ids.
     At most `max_shared_words` words, of at most 48 bytes, are gathered and sent to the tasks.
     """
+    limit_batches(docs.sparkSession)
     frequent = _frequent_words(docs, max_shared_words)
     shared = frequent.select("word", encode_words(F.array("word"), ranks)[0].alias("ids")).toArrow()
     draft_type = "runs array<array<int>>, slots array<int>, rare_words array<string>"
