@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.blocks import decoded, per_text
+from tillage.llm.blocks import decoded, limit_batches, per_text
 from tillage.llm.joins import look_up
 from tillage.llm.vocabulary import SPLIT_PATTERN, Ranks, library_encoder
 from tillage.storage.scratch import stage
@@ -129,6 +129,7 @@ def count_tokens(docs: DataFrame, ranks: Ranks, leaf_chars: int = LEAF_CHARS) ->
 
     Store the result to apply edits to it later. A null or empty text has no tokens. Nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     counter = TokenCounter(ranks, leaf_chars)
     tree = per_text(lambda texts: [tuple(counter.build(text)) for text in decoded(texts)], _TREE, "text")
     return _with_count(docs.select("doc_id", "text", tree.alias("tree")))
@@ -188,6 +189,7 @@ def _edit(rows: DataFrame, counter: TokenCounter) -> DataFrame:
     def update_all(texts: list[bytes], trees: list, edits: list) -> list[tuple]:
         return list(map(update, decoded(texts), trees, edits))
 
+    limit_batches(rows.sparkSession)
     new = per_text(update_all, f"text string, tree {_TREE}, cost bigint", "text", "tree", F.col("edits").cast(_EDITS))
     updated = rows.select("doc_id", "n_tokens_before", "encoded_chars", new.alias("new"))
     cost = (F.col("encoded_chars") + F.col("new.cost")).alias("encoded_chars")
