@@ -2,11 +2,19 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, ids_and_texts, numbered, plan_of, prose, with_clashes
-from tillage.llm.quality import RuleEnsemble, drop_low_quality, score_documents, train_rule_ensemble, tree_rules
+from tillage.llm.quality import (
+    RuleEnsemble,
+    drop_low_quality,
+    lasso_logistic,
+    score_documents,
+    train_rule_ensemble,
+    tree_rules,
+)
 from tillage.llm.queries import quality_scores
 from tillage.llm.tables import LABELS
 from tillage.llm.text_statistics import STATISTICS, text_statistics
@@ -49,6 +57,16 @@ def test_each_node_below_the_root_gives_a_rule():
     ]
 
 
+def test_the_lasso_meets_the_conditions_of_an_optimum():
+    draw, count, penalty = np.random.default_rng(1), np.full(400, 10), 0.02
+    holds = draw.random((400, 30)) < 0.4
+    good = draw.binomial(count, 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1])))
+    intercept, weights = lasso_logistic(holds, good, count, penalty)
+    errors = (count / (1 + np.exp(-intercept - holds @ weights)) - good) / count.sum()
+    assert np.flatnonzero(weights).tolist() == [0, 1] and errors.sum() == pytest.approx(0, abs=1e-8)
+    assert (errors @ holds)[:2] == pytest.approx([-penalty, penalty]) and np.abs(errors @ holds)[2:].max() < penalty
+
+
 def test_unseen_texts_are_classified_without_a_shuffle(spark, model):
     scored = score_documents(numbered(spark, TEXTS), model)
     assert [by.predicted for _, by in sorted(by_id(scored).items())] == [int(seed % 3 > 0) for seed in range(90)]

@@ -48,9 +48,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = MAX_
     """
     limit_batches(docs.sparkSession)
     frequent = _frequent_words(docs, max_shared_words)
-    shared = frequent.select("word", encode_words(F.array("word"), ranks)[0].alias("ids")).toArrow()
+    shared = frequent.select("word", encode_words(F.array("word"), ranks)[0].alias("ids"))
     draft_type = "runs array<array<int>>, slots array<int>, rare_words array<string>"
-    drafting = per_text(_Drafter(shared, ranks), draft_type, "text", block_bytes=_BLOCK_BYTES)
+    drafting = per_text(_Drafter(shared.toArrow(), ranks), draft_type, "text", block_bytes=_BLOCK_BYTES)
     drafted, draft = docs.withColumn("token_ids", drafting), F.col("token_ids")
 
     def fill_in(rare_ids: Column) -> Column:
@@ -169,9 +169,12 @@ class _Drafter:
     """
 
     def __init__(self, shared: pa.Table, ranks: Ranks) -> None:
-        self._words = shared["word"].combine_chunks().cast(pa.large_string())
-        self._ids = shared["ids"].combine_chunks()
-        self._ranks = ranks
+        # The words are copied several times on their way to the tasks, so they travel compressed.
+        packed = pa.BufferOutputStream(pa.system_memory_pool())
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(packed, shared.schema, options=options) as writer:
+            writer.write_table(shared)
+        self._packed, self._ranks = packed.getvalue(), ranks
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         words = pre_tokens(Block(decoded(texts)))
@@ -193,14 +196,20 @@ class _Drafter:
 
     def _known_ids(self, words: Words) -> pa.Array:
         """The ids of each spelling; null for those that are to be folded."""
-        codes = pc.index_in(self._words, words.spellings)
+        shared_words, shared_ids = self._shared
+        codes = pc.index_in(shared_words, words.spellings)
         overlong = np.flatnonzero(pc.binary_length(words.spellings).to_numpy() > MAX_FOLDED_BYTES)
         encoded = [self._library.encode_ordinary(word) for word in words.spellings.take(overlong).to_pylist()]
-        ids = pa.concat_arrays([self._ids.filter(codes.is_valid()), pa.array([*encoded, None], self._ids.type)])
+        ids = pa.concat_arrays([shared_ids.filter(codes.is_valid()), pa.array([*encoded, None], shared_ids.type)])
         places = np.full(len(words.spellings), len(ids) - 1)
         places[np.append(codes.drop_null().to_numpy(), overlong)] = np.arange(len(ids) - 1)
         return ids.take(places)
 
+    @cached_property
+    def _shared(self) -> tuple[pa.Array, pa.Array]:
+        shared = pa.ipc.open_stream(self._packed).read_all()
+        return shared["word"].combine_chunks().cast(pa.large_string()), shared["ids"].combine_chunks()
+
     @cached_property
     def _library(self):
         return library_encoder(self._ranks)

@@ -12,8 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,8 @@ from tillage.llm.trees import Split, Tree, bounded_sample, grow_forest, in_fixed
 # Conditions that must all hold: a statistic, `<=` or `>`, and a threshold.
 Rule = tuple[tuple[str, str, float], ...]
 
+_LASSO_STEPS = 2000
+
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -86,7 +87,7 @@ def train_rule_ensemble(
     good, bad = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     forest = grow_forest(examples, STATISTICS, trees, depth, seed) if good and bad else []
     if candidates := sorted({rule for tree in forest for rule in tree_rules(tree)}):
-        return _fit_lasso(examples, candidates, penalty)
+        return _fit_lasso(examples, sorted(candidates, key=len), penalty)
     return RuleEnsemble(math.log((good + 1) / (bad + 1)))
 
 
@@ -111,13 +112,36 @@ def tree_rules(tree: Tree, path: Rule = ()) -> Iterator[Rule]:
             yield from tree_rules(child, rule)
 
 
+def lasso_logistic(holds: np.ndarray, good: np.ndarray, count: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and weights of least mean log loss plus `penalty` times the weights' absolute sum.
+
+    Each row of `holds` stands for `count` examples, `good` of them with label 1. The steps are those of Beck and
+    Teboulle's accelerated proximal gradient. Columns are not scaled, so rare rules are not favoured.
+    """
+    share = count / count.sum()
+    means = share @ holds
+    design = np.column_stack([np.ones(len(holds)), holds - means])
+    step = 4 / np.linalg.eigvalsh((design.T * share) @ design)[-1]
+    shrinkage = np.append(0, np.full(len(means), step * penalty))
+    weights = ahead = np.zeros(len(shrinkage))
+    for taken in range(_LASSO_STEPS):
+        chance = (1 + np.tanh(design @ ahead / 2)) / 2
+        moved = ahead - step * (share * (chance - good / count)) @ design
+        previous, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        ahead = weights + taken / (taken + 3) * (weights - previous)
+    return float(weights[0] - means @ weights[1:]), weights[1:]
+
+
 def _fit_lasso(examples: DataFrame, candidates: Sequence[Rule], penalty: float) -> RuleEnsemble:
-    holds = F.expr(f"array({', '.join(f'double({_rule_sql(rule)})' for rule in candidates)})")
-    # Without standardising, a rule that covers few texts must earn its weight like any other.
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, tol=1e-5)
-    fitted = lasso.fit(examples.select(array_to_vector(holds).alias("features"), "label"))
-    kept = {rule: weight for rule, weight in zip(candidates, fitted.coefficients.toArray().tolist()) if weight}
-    return RuleEnsemble(fitted.intercept, tuple(kept), tuple(kept.values()))
+    # Examples that meet the same rules are alike to the regression, so one count per pattern is all that it needs.
+    pattern = F.expr(f"concat({', '.join(f'string(int({_rule_sql(rule)}))' for rule in candidates)})")
+    patterns, good, count = zip(*sorted(examples.groupBy(pattern).agg(F.sum("label"), F.count("*")).collect()))
+    holds = np.frombuffer("".join(patterns).encode(), np.uint8).reshape(len(patterns), -1) == ord("1")
+    # Of rules that agree on every example, or contradict each other on every one, the first is enough.
+    distinct = np.sort(np.unique(holds ^ holds[0], axis=1, return_index=True)[1])
+    intercept, weights = lasso_logistic(holds[:, distinct], np.array(good), np.array(count), penalty)
+    kept = {candidates[at]: weight for at, weight in zip(distinct, weights.tolist()) if weight}
+    return RuleEnsemble(intercept, tuple(kept), tuple(kept.values()))
 
 
 def _rule_sql(rule: Rule) -> str:
