@@ -2,9 +2,9 @@
 
 import hashlib
 import random
+import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, numbered, plan_of, prose, stored_texts
 from tillage.llm import bpe
@@ -29,8 +29,10 @@ TEXTS = [
 def test_ids_equal_the_librarys_however_many_words_are_shared(spark, ranks, tokenizer, max_shared_words):
     docs = documents(spark, [*enumerate(TEXTS), (None, "no id"), (3, TEXTS[3])])
     encoded = bpe.encode_documents(docs, ranks, max_shared_words)
-    assert encoded.columns == docs.columns
-    rows = encoded.select("text", "token_ids", bpe.decode("token_ids", ranks)).collect()
+    assert encoded.columns == docs.columns and len(plan_of(encoded)) < 50_000
+    both_ways = bpe.decode_documents(encoded, ranks).select("text", "token_ids", "decoded")
+    assert not re.search(r" AS _[0-9a-f]{32}", plan_of(both_ways)), "a table would be copied into every row"
+    rows = both_ways.collect()
     assert len(rows) == len(TEXTS) + 2
     for text, ids, decoded in rows:
         assert ids == tokenizer.encode_ordinary(text or "")
@@ -39,16 +41,16 @@ def test_ids_equal_the_librarys_however_many_words_are_shared(spark, ranks, toke
 
 def test_the_lowest_rank_merges_first_and_a_whole_word_needs_no_path(spark):
     tiny = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259}
-    words = F.lit(["abc", "aaa", "abab", "xyz", "xyzx", "a"])
+    words = small_frame(spark, [(word,) for word in ("abc", "aaa", "abab", "xyz", "xyzx", "a")], "word string")
     expected = [[97, 256], [258, 97], [257, 257], [259], [120, 121, 122, 120], [97]]
-    assert spark.range(1).select(bpe.encode_words(words, tiny)).first()[0] == expected
+    assert [row.ids for row in bpe.encode_words(words, tiny).collect()] == expected
     assert "Exchange" not in plan_of(bpe.encode_documents(numbered(spark, ["abc abc"]), tiny))
     assert bpe.encode_documents(numbered(spark, []), tiny).collect() == []
 
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, ranks):
-    ids = small_frame(spark, [([ranks[b"\xc3"]],), ([-1, None, 10**6],), (None,)], "ids array<int>")
-    assert [row[0] for row in ids.select(bpe.decode("ids", ranks)).collect()] == [b"\xc3", "���".encode(), None]
+    ids = small_frame(spark, [([ranks[b"\xc3"]],), ([-1, None, 10**6],), (None,)], "token_ids array<int>")
+    assert [row.decoded for row in bpe.decode_documents(ids, ranks).collect()] == [b"\xc3", "���".encode(), None]
 
 
 def test_the_corpus_round_trips(spark, medium_dir, tokenizer):

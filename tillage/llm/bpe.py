@@ -12,9 +12,8 @@ Which words count as frequent affects the time only, never an id.
 
 from __future__ import annotations
 
-import base64
-import json
 import zlib
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -23,9 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillage.functions.values import sql_name
 from tillage.llm.blocks import Block, Words, decoded, limit_batches, per_text, runs
 from tillage.llm.expressions import let, text_or_empty
+from tillage.llm.joins import unused_name
 from tillage.llm.vocabulary import Ranks, library_encoder, pre_tokens
+from tillage.session import small_frame
 from tillage.storage.scratch import stage
 
 MAX_SHARED_WORDS = 1_000_000
@@ -39,6 +41,8 @@ _BLOCK_BYTES = 4 << 20
 _TOKENS_PER_MAP = 3
 _NO_RANK = (1 << 31) - 1
 
+_Encoder = Callable[[Column], Column]
+
 
 def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = MAX_SHARED_WORDS) -> DataFrame:
     """`docs` with the column `token_ids`, which replaces any of that name. No special tokens are recognised.
@@ -47,69 +51,87 @@ def encode_documents(docs: DataFrame, ranks: Ranks, max_shared_words: int = MAX_
     At most `max_shared_words` words, of at most 48 bytes, are gathered and sent to the tasks.
     """
     limit_batches(docs.sparkSession)
-    frequent = _frequent_words(docs, max_shared_words)
-    shared = frequent.select("word", encode_words(F.array("word"), ranks)[0].alias("ids"))
-    draft_type = "runs array<array<int>>, slots array<int>, rare_words array<string>"
+    shared = encode_words(_frequent_words(docs, max_shared_words), ranks)
+    draft_type = "runs array<array<int>>, slots array<int>, rare_words array<binary>"
     drafting = per_text(_Drafter(shared.toArrow(), ranks), draft_type, "text", block_bytes=_BLOCK_BYTES)
-    drafted, draft = docs.withColumn("token_ids", drafting), F.col("token_ids")
+    draft = F.col("token_ids")
 
     def fill_in(rare_ids: Column) -> Column:
         def with_next_word(run: Column, slot: Column) -> Column:
             return F.when(slot.isNull(), F.array(run)).otherwise(F.array(run, rare_ids[slot]))
 
-        return F.flatten(F.zip_with(draft["runs"], draft["slots"], with_next_word))
-
-    return drafted.withColumn("token_ids", F.flatten(let(encode_words(draft["rare_words"], ranks), fill_in)))
+        return F.flatten(F.flatten(F.zip_with(draft["runs"], draft["slots"], with_next_word)))
 
+    def complete(fold: _Encoder) -> Column:
+        return let(F.transform(draft["rare_words"], fold), fill_in)
 
-def encode_words(words: Column, ranks: Ranks) -> Column:
-    """The ids of each word in an array of non-empty pre-tokens."""
-    maps = [{} for _ in range(len(ranks) // _TOKENS_PER_MAP)]
-    for token, rank in ranks.items():
-        digits = token.hex().upper()
-        maps[zlib.crc32(digits.encode()) % len(maps)][digits] = rank
-    # Parsing a constant happens once, while the query is optimised, and leaves a literal.
-    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>").cast("array<map<binary, int>>")
+    return _with_fold(docs.withColumn("token_ids", drafting), "token_ids", ranks, complete)
 
-    def with_maps(rank_maps: Column) -> Column:
-        def encode(word: Column) -> Column:
-            return let(F.hex(word).cast("binary"), lambda digits: _Fold(digits, rank_maps, len(maps)).ids())
 
-        return F.transform(words, encode)
+def encode_words(words: DataFrame, ranks: Ranks) -> DataFrame:
+    """Rows with a `word`, which is a pre-token and so not empty, and its `ids`."""
+    return _with_fold(words, "ids", ranks, lambda fold: let(F.col("word").cast("binary"), fold))
 
-    return let(literal, with_maps)
 
+def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Rows with `token_ids` and, as `decoded` in place of any column of that name, the bytes that those stand for.
 
-def decode(token_ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that the ids stand for. An unknown or null id gives U+FFFD, and a null array gives null."""
+    An unknown or null id gives U+FFFD, and a null array gives null.
+    """
     pieces = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
+        pieces[rank] = token
     # Only strings can be joined in one step. Casting to them and back leaves every byte as it is.
-    literal = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda id_: F.get(literal, id_)), "", "�").cast("binary")
+    binary = small_frame(encoded.sparkSession, [(pieces,)], "pieces array<binary>")
+
+    def join(table: Column) -> Column:
+        return F.array_join(F.transform("token_ids", lambda id_: F.get(table, id_)), "", "\ufffd").cast("binary")
+
+    return _with_literal(encoded, "decoded", binary.select(F.col("pieces").cast("array<string>")), join)
+
+
+def _with_fold(rows: DataFrame, name: str, ranks: Ranks, make: Callable[[_Encoder], Column]) -> DataFrame:
+    """Add the column that `make` builds with a function from a word's bytes to its ids."""
+    maps = [{} for _ in range(len(ranks) // _TOKENS_PER_MAP)]
+    for token, rank in ranks.items():
+        maps[zlib.crc32(token) % len(maps)][token] = rank
+    constant = small_frame(rows.sparkSession, [(maps,)], "maps array<map<binary, int>>")
+    return _with_literal(rows, name, constant, lambda table: make(lambda word: _Fold(word, table, len(maps)).ids()))
+
+
+def _with_literal(rows: DataFrame, name: str, constant: DataFrame, make: Callable[[Column], Column]) -> DataFrame:
+    """Add the column that `make` builds from the single large value of `constant`.
+
+    Written into the expression, its megabytes would be spelt out in every plan that Spark logs and keeps. As a
+    subquery it becomes a literal only when the query starts. Higher-order functions take that only by way of a column,
+    which the optimiser then inlines. The explosion of one element keeps it from sinking into an earlier projection
+    instead, where it would be copied for every row.
+    """
+    table = unused_name()
+    with_table = rows.withColumn(table, F.explode(F.lit([0]))).withColumn(table, constant.scalar())
+    columns = {own: F.col(sql_name(own)) for own in rows.columns} | {name: let(F.col(table), make).alias(name)}
+    return with_table.select(*columns.values())
 
 
 class _Fold:
-    """The merges of one word, whose bytes are given as two hexadecimal digits each.
+    """The merges of one word, given as bytes.
 
     The state has one cell per piece of the word: the rank of the piece joined with the next one in the high half, and
     the piece's start in the low half. So the least cell is the merge that is due, the leftmost among equals.
     A null cell stands before the first piece, and a cell for the word's end after the last.
     """
 
-    def __init__(self, digits: Column, rank_maps: Column, map_count: int) -> None:
-        self._digits, self._rank_maps, self._map_count = digits, rank_maps, map_count
+    def __init__(self, word: Column, rank_maps: Column, map_count: int) -> None:
+        self._word, self._rank_maps, self._map_count = word, rank_maps, map_count
 
     def ids(self) -> Column:
-        size = F.length(self._digits)
+        size = F.length(self._word)
 
         def first_cell(start: Column) -> Column:
-            return F.when(start >= 0, self._cell(start, F.when(start + 4 <= size, start + 4)))
+            return F.when(start >= 0, self._cell(start, F.when(start + 2 <= size, start + 2)))
 
-        cells = F.transform(F.sequence(F.lit(-2), size, F.lit(2)), first_cell)
-        steps = F.array_repeat(F.lit(0), F.shiftright(size, 1) - 1)
-        merged = F.aggregate(steps, cells, self._merge_once, self._piece_ranks)
+        cells = F.transform(F.sequence(F.lit(-1), size), first_cell)
+        merged = F.aggregate(F.array_repeat(F.lit(0), size - 1), cells, self._merge_once, self._piece_ranks)
         return let(self._rank(F.lit(0), size), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
     def _merge_once(self, cells: Column, _: Column) -> Column:
@@ -133,7 +155,7 @@ class _Fold:
         def find(piece: Column) -> Column:
             return F.get(self._rank_maps, (F.crc32(piece) % self._map_count).cast("int"))[piece]
 
-        return let(F.substring(self._digits, start + 1, end - start), find)
+        return let(F.substring(self._word, start + 1, end - start), find)
 
 
 def _start(cells: Column, index: Column) -> Column:

@@ -28,7 +28,7 @@ def share_count(spark: SparkSession, rows: int, rows_per_share: int) -> int:
 
 def with_ids(docs: DataFrame, stored: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose `doc_id` is in a stored table or, for `left_anti`, is not. Null matches null."""
-    ids = broadcast_if_small(stored).select(F.col("doc_id").alias(name := _unused_name()))
+    ids = broadcast_if_small(stored).select(F.col("doc_id").alias(name := unused_name()))
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), how)
 
 
@@ -43,10 +43,11 @@ def keep_only(docs: DataFrame, verdicts: DataFrame, signature: str, sign: Callab
     namesakes = stage(with_ids(verdicts.where("kept"), losers).select(F.struct("doc_id", signature).alias("key")))
     if namesakes.isEmpty():
         return clear
-    key = _unused_name()
+    key = unused_name()
     signed = with_ids(docs, losers).withColumn(key, F.struct("doc_id", sign("text").alias(signature)))
     return clear.union(look_up(signed, namesakes.toDF(key), key, "left_semi").dropDuplicates([key]).drop(key))
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A name for a working column that no table has."""
     return f"_{uuid4().hex}"

@@ -43,11 +43,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = read_ranks()
-    return bpe.encode_documents(DOCUMENTS.read(spark, data_dir), ranks).select(
+    encoded = bpe.encode_documents(DOCUMENTS.read(spark, data_dir), ranks)
+    return bpe.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
