@@ -52,11 +52,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `token_ids`, `n_tokens`, and `round_trips`, whether the ids decode to the text again."""
     ranks = read_ranks()
-    return bpe.encode_documents(docs.select("doc_id", "text"), ranks).select(
+    encoded = bpe.encode_documents(docs.select("doc_id", "text"), ranks)
+    return bpe.decode_documents(encoded, ranks).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decode("token_ids", ranks) == text_or_empty("text").cast("binary")).alias("round_trips"),
+        (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trips"),
     )
 
 
