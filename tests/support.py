@@ -46,12 +46,15 @@ def failing(owner, name):
 @contextmanager
 def setting(spark, key, value):
     """Change one SQL setting for the block."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.getAll.get(key)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
 
 
 def purchase(age=40, income=50000.0, education="master", amount=10.0, day=date(2024, 3, 15), category="food"):

@@ -21,12 +21,13 @@ from tests.support import (
     purchases,
     record,
     run_sql,
+    setting,
     write_tables,
 )
 from tillage.ml import dataset, evaluation, linear, queries, scoring, training
-from tillage.ml.encoding import FeatureEncoding, TooManyLabelsError
-from tillage.ml.grid import Cells
+from tillage.ml.encoding import MAX_LABELS_SETTING, FeatureEncoding, TooManyLabelsError
 from tillage.ml.models import Boosting, ForestSize, fit_forest
+from tillage.ml.promotion import challenge_model
 from tillage.ml.sql import BASELINE_ERRORS, ENCODED_REQUESTS, MODEL_ROWS
 from tillage.ml.tracking import ModelNotFoundError, Run, RunLog, leaderboard
 from tillage.operators.cleaning import clean
@@ -40,6 +41,7 @@ from tillage.streaming.queries import stream_score_requests
 
 SMALL_FOREST = ForestSize(num_trees=5, max_depth=5)
 INPUTS = ["age", "income", "education", "product_category"]
+AGES = range(20, 100)
 SEGMENT = ["age_group", "income_category"]
 
 TRAINING_QUERIES = [
@@ -49,6 +51,8 @@ TRAINING_QUERIES = [
     queries.forest_calibration,
     queries.forest_feature_importance,
     queries.forest_training_run,
+    queries.saved_model_handover,
+    queries.forest_retrain_promotion,
     queries.forest_tuning,
     queries.model_comparison,
     queries.forest_time_backtest,
@@ -66,7 +70,7 @@ def data(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def model(data):
-    return fit_forest(data.train_cells, SMALL_FOREST)
+    return fit_forest(data.train, data.encoding, SMALL_FOREST)
 
 
 @pytest.fixture(scope="module")
@@ -139,9 +143,11 @@ def test_narrow_and_wide_blocks_encode_any_text(spark, more):
         assert features == [*(float(label == known) for known in labels[:-1]), 40, 50000]
 
 
-def test_too_many_labels_are_refused(data):
+def test_too_many_labels_are_refused(spark, data):
     with pytest.raises(TooManyLabelsError):
         FeatureEncoding.fit(data.rows, max_labels=10)
+    with setting(spark, MAX_LABELS_SETTING, "10"), pytest.raises(TooManyLabelsError):
+        training.TrainingData.prepare(data.rows)
 
 
 def least_squares_by_segment(data_dir):
@@ -181,7 +187,7 @@ def test_tree_models_beat_the_category_means_on_held_out_rows(spark, small_dir,
 
 
 def test_the_same_rows_give_the_same_forest_in_any_layout(data, model):
-    again = fit_forest(training.TrainingData.prepare(data.rows.repartition(3)).train_cells, SMALL_FOREST)
+    again = fit_forest(data.train.repartition(3), data.encoding, SMALL_FOREST)
     assert_same_rows(again.predict(data.test), model.predict(data.test))
 
 
@@ -308,21 +314,44 @@ def test_the_model_that_suits_the_amounts_wins_and_is_used_for_scoring(spark, la
     assert_same_rows(scored.select("status", F.col("prediction").isNotNull()), [("ok", True), ("invalid", False)])
 
 
-def test_calibration_from_cells_is_that_of_their_purchases(data, model):
+def test_calibration_agrees_with_pandas(data, model):
     rows = model.predict(data.test).toPandas()
     expected = [
         (float(band), len(own), float(own.prediction.mean()), float(own.purchase_amount.mean()), rmse(own))
         for band, own in rows.groupby(2 ** np.floor(np.log2(rows.prediction)))
     ]
     assert len(expected) > 2
-    assert_same_rows(evaluation.calibration(model.predict_cells(data.test_cells)), expected)
+    assert_same_rows(evaluation.calibration(model.predict(data.test)), expected)
 
 
-def test_test_rows_get_the_same_predictions_with_or_without_their_cells(data, model):
-    elsewhere = fit_forest(Cells.of(data.train), SMALL_FOREST)
-    for fitted in (model, elsewhere):
-        predicted = data.with_predictions(fitted).where("prediction IS NOT NULL")
-        assert_same_rows(predicted, fitted.predict(data.test), tolerance=0)
+def test_only_test_rows_get_a_prediction(data, model):
+    predicted = data.with_predictions(model).where("prediction IS NOT NULL")
+    assert_same_rows(predicted, model.predict(data.test), tolerance=0)
+
+
+def test_stock_spark_gets_the_same_features_and_predictions_from_the_saved_pair(spark, small_dir):
+    handed_over = queries.saved_model_handover(spark, small_dir)
+    assert_same_rows(handed_over.drop("data_split", "prediction"), queries.feature_vectors(spark, small_dir), 0)
+    own = queries.forest_predictions(spark, small_dir).where("data_split = 'test'")
+    assert_same_rows(handed_over.where("data_split = 'test'").drop("features"), own, tolerance=0)
+
+
+def test_a_retrained_forest_is_used_only_if_it_is_better(spark, lake):
+    def silver(*groups):
+        rows = [purchase(age, income, amount=amount, category=name) for name, amount, income in groups for age in AGES]
+        return clean(purchases(spark, *rows))
+
+    runs, earlier = RunLog(lake), silver(("food", 10.0, 4e4))
+    training.train_tracked_forest(training.TrainingData.prepare(earlier), runs, SMALL_FOREST)
+    later = silver(("pets", 90.0, 5e4), ("pets", 90.0, 4e4))
+    lost = challenge_model(runs, earlier, silver(("toys", 0.0, 4e4)), later, SMALL_FOREST)
+    sizes = (80, 160, 160)
+    assert_same_rows(lost, [("current", *sizes, 80.0, 80.0, True), ("retrained", *sizes, 90.0, 90.0, False)])
+    assert runs.load_model().encoding.labels["product_category"] == ["food"]
+    won = challenge_model(runs, earlier, silver(("pets", 90.0, 4e4)), later, SMALL_FOREST)
+    assert_same_rows(won, [("current", 80, 80, 80, 80.0, 80.0, False), ("retrained", 80, 80, 0, 0.0, 0.0, True)])
+    in_use, shelved = (runs.load_model(run_id).encoding.labels["product_category"] for run_id in (None, 2))
+    assert (in_use, shelved) == (["pets"], ["toys"])
 
 
 def test_the_backtest_beats_the_category_means(spark, small_dir, data, bar):
@@ -341,7 +370,7 @@ def test_the_backtest_learns_nothing_from_other_years(spark):
 
 def test_a_forest_of_very_few_rows_predicts_within_their_amounts(spark):
     rows = clean(purchases(spark, purchase(amount=100.0), purchase(amount=101.0)))
-    for row in fit_forest(Cells.of(rows)).predict(rows).collect():
+    for row in fit_forest(rows, FeatureEncoding.fit(rows)).predict(rows).collect():
         assert 100 <= row.prediction <= 101
 
 
@@ -357,34 +386,28 @@ def test_bad_requests_get_a_status_and_batch_and_stream_agree(spark, awkward_dir
     assert_same_rows(stream_score_requests(spark, awkward_dir), scored)
 
 
-def test_predicting_shuffles_no_row_with_or_without_the_lookup(data, model):
-    looked_up, walked = model.predict(data.rows), model.predict(data.rows, max_lookup_bytes=0)
-    assert_same_rows(looked_up, walked, tolerance=0)
-    assert "Exchange" not in final_plan(walked)
-    rows_side, cells_side = final_plan(looked_up).split("BroadcastExchange")
-    assert "Exchange" not in rows_side
-    assert "HashAggregate" in cells_side.split("Exchange")[1]
+def test_predicting_shuffles_no_row(data, model):
+    assert "Exchange" not in final_plan(model.predict(data.rows))
 
 
-def test_scoring_shuffles_no_request(spark, small_dir, model):
-    requests_side, _ = final_plan(scoring.score(REQUESTS.read(spark, small_dir), model)).split("BroadcastExchange")
-    assert "FileScan" in requests_side
-    assert "Exchange" not in requests_side
+def test_scoring_scans_the_requests_once_and_shuffles_none(spark, small_dir, model):
+    plan = final_plan(scoring.score(REQUESTS.read(spark, small_dir), model))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
 
 
 @pytest.mark.parametrize("kind", ["forest", "linear"])
 def test_the_feed_monitor_scores_each_usable_record_once(spark, kind):
     rows = clean(purchases(spark, *(purchase(age=age, amount=10.0) for age in range(18, 100))))
-    history = Cells.of(rows)
     if kind == "forest":
-        constant = fit_forest(history, SMALL_FOREST)
+        constant = fit_forest(rows, FeatureEncoding.fit(rows), SMALL_FOREST)
     else:
         constant = linear.fit_least_squares(linear.moment_points(rows))
     april = datetime(2024, 4, 30, 23)
     arrivals = [record(1, amount=13.0), record(1, amount=13.0), record(2, amount=7.0), record(3, amount=None)]
     arrivals += [record(4, arrived_at=april, category="pets"), record(5, arrived_at=april, age=None)]
     expected = [(date(2024, 3, 1), 2, 1, 10.0, 10.0, 3.0, 3.0), (date(2024, 4, 1), 0, 2, None, None, None, None)]
-    assert_same_rows(scoring.monitor_feed(feed(spark, *arrivals), constant, history), expected)
+    assert_same_rows(scoring.monitor_feed(feed(spark, *arrivals), constant, rows), expected)
 
 
 def test_the_forest_beats_the_baseline_on_the_feed(spark, small_dir):

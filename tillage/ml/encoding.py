@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +14,15 @@ from tillage.functions.values import all_of, sql_text
 from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tillage.operators.aggregates import label_counts
 from tillage.operators.ranking import with_position
+from tillage.session import small_frame
 from tillage.storage.files import Folder
 
 FEATURES = "features"
 
 # Every label widens every vector and travels with the model, so an encoding has to be bounded.
+# The session setting moves the bound for every job.
 MAX_LABELS = 50_000
+MAX_LABELS_SETTING = "spark.tillage.maxLabels"
 
 # Comparing with each label in turn is fastest, until the generated code gets too long for the JVM to compile.
 _MAX_COMPARED_LABELS = 24
@@ -50,8 +52,9 @@ class FeatureEncoding:
     labels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, weight: str | None = None, max_labels: int = MAX_LABELS) -> FeatureEncoding:
+    def fit(cls, rows: DataFrame, weight: str | None = None, max_labels: int | None = None) -> FeatureEncoding:
         """Learn all columns' labels in one scan. More than `max_labels` are refused, never cut off."""
+        max_labels = max_labels or int(rows.sparkSession.conf.get(MAX_LABELS_SETTING, str(MAX_LABELS)))
         counts = label_counts(rows, CATEGORICAL_FEATURES, weight=weight)
         found = counts.orderBy(F.desc("row_count"), "label").take(max_labels + 1)
         if len(found) > max_labels:
@@ -83,11 +86,11 @@ class FeatureEncoding:
         return F.concat(*blocks, F.array(*(F.col(name).cast("double") for name in NUMERIC_FEATURES)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `features`, as the vector that MLlib takes, to rows with usable inputs."""
-        return rows.withColumn(FEATURES, array_to_vector(self.features()))
+        """Add `features`, as the sparse vector that MLlib takes, to rows with usable inputs."""
+        return self.to_pipeline_model(rows.sparkSession).transform(rows).select(*rows.columns, FEATURES)
 
-    def to_pipeline_model(self, rows: DataFrame) -> PipelineModel:
-        """The same encoding as stock MLlib stages for rows of this schema, for use without this library."""
+    def to_pipeline_model(self, spark: SparkSession) -> PipelineModel:
+        """The same encoding as stock MLlib stages, which load and run without this library."""
         names = [name for name in CATEGORICAL_FEATURES if self.slots[name]]
         indexes, blocks = [f"{name}_index" for name in names], [f"{name}_block" for name in names]
         # Labels without a slot share the indexer's spare index, which is the one that the encoder drops.
@@ -97,8 +100,9 @@ class FeatureEncoding:
         ]
         if names:
             stages.append(OneHotEncoder(inputCols=indexes, outputCols=blocks))
-        stages.append(VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol=FEATURES))
-        return Pipeline(stages=stages).fit(rows)
+        stages.append(VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol=FEATURES, handleInvalid="keep"))
+        columns = [f"{name} string" for name in CATEGORICAL_FEATURES] + [f"{name} double" for name in NUMERIC_FEATURES]
+        return Pipeline(stages=stages).fit(small_frame(spark, [], ", ".join(columns)))
 
 
 def _one_hot(name: str, labels: list[str]) -> Column:

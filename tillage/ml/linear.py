@@ -7,10 +7,10 @@ points with the same moments then stand in for the purchases, however many they
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tillage.functions.bands import SEGMENT_COLUMNS
 from tillage.functions.values import weighted_mean
 from tillage.ml.dataset import CATEGORICAL_FEATURES, TARGET, WEIGHT
-from tillage.ml.encoding import FEATURES, FeatureEncoding
+from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import AmountModel
 from tillage.storage.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _NUMBERS = ("age", "income", TARGET)
 _POINTS_PER_GROUP = 2 * len(_NUMBERS)
 
@@ -67,12 +69,11 @@ def fit_least_squares(points: DataFrame) -> AmountModel:
     encoding = FeatureEncoding.fit(points, weight=WEIGHT)
     if not all(encoding.labels.values()):
         return AmountModel(encoding, None)
-    # The assembler makes the vectors sparse, so a point costs the same however many labels there are.
-    dense = encoding.transform(points).withColumnRenamed(FEATURES, "dense")
-    sparse = VectorAssembler(inputCols=["dense"], outputCol=FEATURES).transform(dense)
+    sparse = encoding.transform(points)
     regression = LinearRegression(labelCol=TARGET, weightCol=WEIGHT, regParam=0.0, tol=0.0, maxIter=2000)
     fitted = regression.fit(sparse)
     if fitted.summary.totalIterations:
+        log.warning("the features are collinear or too many; fitting again with a ridge of %g", _TIE_BREAK)
         fitted = regression.setRegParam(_TIE_BREAK).fit(sparse)
     return AmountModel(encoding, fitted)
 

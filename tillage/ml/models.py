@@ -22,23 +22,27 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.ml.dataset import INPUTS, SEED, TARGET, WEIGHT
+from tillage.ml.dataset import INPUTS, SEED, TARGET
 from tillage.ml.encoding import FEATURES, FeatureEncoding
-from tillage.ml.evaluation import pooled_rmse
-from tillage.ml.grid import BINS, Cells, Grid
 from tillage.session import run_together, small_frame
 from tillage.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
-# A table of predictions per cell is broadcast only if it cannot be larger than this.
-MAX_LOOKUP_BYTES = 128 * 1024 * 1024
-
-# The grid has done the binning. The spare bins keep MLlib from merging its levels again.
-_TREE_SETTINGS = {"labelCol": TARGET, "weightCol": WEIGHT, "maxBins": 2 * BINS}
+# The folders of a saved model that stock Spark loads: a `PipelineModel`, and the regressor that takes its vectors.
+PIPELINE_FOLDER = "feature_pipeline"
+REGRESSOR_FOLDERS = {
+    RandomForestRegressionModel: "random_forest_model",
+    GBTRegressionModel: "boosted_trees_model",
+    LinearRegressionModel: "linear_model",
+}
 
 _FILE_NAME = "model.json"
-_REGRESSORS = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel, LinearRegressionModel)}
+
+# Resampling fewer rows than this could leave a tree with none, and it would predict zero.
+_MIN_RESAMPLED_ROWS = 30
+# Every task sends totals for every node, so tasks grow only with the root of the rows, up to the largest size.
+_FIRST_TASK_ROWS, _MAX_TASK_ROWS = 4500, 1_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -62,68 +66,32 @@ class Boosting:
 class AmountModel:
     """An encoding and the regressor behind it. Without training rows there is no regressor.
 
-    A tree model also has the `grid` of cells that it was trained on, and holds its predictions within
-    `amount_range`.
+    A tree model holds its predictions within `amount_range`. Only boosting, or overflow, can take them outside it.
     """
 
     encoding: FeatureEncoding
     regressor: RegressionModel | None
-    grid: Grid | None = None
     amount_range: Sequence[float] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AmountModel:
         """The model saved in the folder `path`."""
-        saved = json.loads(Folder(spark, path).read_text(_FILE_NAME))
-        encoding = FeatureEncoding.load(spark, f"{path}/encoding")
-        regressor = _REGRESSORS[saved["kind"]].load(f"{path}/regressor") if saved["kind"] else None
-        grid = Grid(encoding, saved["levels"]) if saved["levels"] else None
-        return cls(encoding, regressor, grid, saved["amount_range"])
+        folder = Folder(spark, path)
+        saved = json.loads(folder.read_text(_FILE_NAME))
+        kinds = {name: kind for kind, name in REGRESSOR_FOLDERS.items()}
+        regressor = kinds[name].load(f"{path}/{name}") if (name := saved["regressor"]) else None
+        return cls(FeatureEncoding.load(spark, f"{path}/encoding"), regressor, saved["amount_range"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model in the folder `path`, which must not hold one yet."""
+        name = REGRESSOR_FOLDERS.get(type(self.regressor))
+        parts = {PIPELINE_FOLDER: self.encoding.to_pipeline_model(spark), name: self.regressor} if name else {}
+        run_together(spark, *(partial(part.save, f"{path}/{folder}") for folder, part in parts.items()))
         self.encoding.save(spark, f"{path}/encoding")
-        if self.regressor:
-            self.regressor.save(f"{path}/regressor")
-        saved = {
-            "kind": type(self.regressor).__name__ if self.regressor else None,
-            "levels": self.grid.levels if self.grid else None,
-            "amount_range": self.amount_range,
-        }
-        Folder(spark, path).create_text(_FILE_NAME, json.dumps(saved, indent=2))
-
-    def predict(
-        self, rows: DataFrame, within: Cells | None = None, max_lookup_bytes: int = MAX_LOOKUP_BYTES
-    ) -> DataFrame:
-        """Add `prediction` to rows with usable inputs. It is null if there is no regressor.
-
-        Trees are walked once per cell that occurs, and the rows look their cell up without being shuffled.
-        For a stream, or a grid too large to broadcast, each row walks the trees itself, to the same result.
-
-        Knowing that the rows of interest lie `within` some cells saves a scan. Other rows may then get null.
-        """
-        if self.grid is None:
-            return self._apply(rows)
-        placed = rows.select(F.struct("*").alias("row"), *self.grid.cell())
-        if rows.isStreaming or self.grid.max_bytes() > max_lookup_bytes:
-            predicted = self._apply(placed)
-        else:
-            known = within is not None and within.grid == self.grid
-            occurring = within.spread().select(*INPUTS) if known else placed.select(*INPUTS)
-            predicted = placed.join(F.broadcast(self._apply(occurring.distinct())), list(INPUTS), "left")
-        return predicted.select("row.*", "prediction")
-
-    def predict_cells(self, cells: Cells) -> DataFrame:
-        """The totals of cells on a tree model's own grid, each with the `prediction` for all its purchases."""
-        if self.regressor and cells.grid != self.grid:
-            raise ValueError("the cells do not lie on the grid that the model was trained on")
-        return self._apply(cells.spread())
-
-    def rmse_on(self, cells: Cells) -> float | None:
-        """A tree model's exact error on the purchases in `cells`, without reading them. None if there are none."""
-        return self.predict_cells(cells).agg(pooled_rmse()).first()[0]
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
+        Folder(spark, path).create_text(_FILE_NAME, json.dumps({"regressor": name, "amount_range": self.amount_range}))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` to rows with usable inputs, without a shuffle. It is null if there is no regressor."""
         if self.regressor is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         predicted = self.regressor.transform(self.encoding.transform(rows)).drop(FEATURES)
@@ -133,29 +101,30 @@ class AmountModel:
         return predicted.withColumn("prediction", F.least(highest, F.greatest(lowest, "prediction")))
 
 
-def fit_forest(train: Cells, size: ForestSize = ForestSize(), seed: int = SEED) -> AmountModel:
-    """Train a random forest."""
-    return fit_forests(train, [size], seed)[0]
+def fit_forest(
+    train: DataFrame, encoding: FeatureEncoding, size: ForestSize = ForestSize(), seed: int = SEED
+) -> AmountModel:
+    """Train a random forest on each row's own features and amount."""
+    return fit_forests(train, encoding, [size], seed)[0]
 
 
-def fit_forests(train: Cells, sizes: Sequence[ForestSize], seed: int = SEED) -> list[AmountModel]:
+def fit_forests(
+    train: DataFrame, encoding: FeatureEncoding, sizes: Sequence[ForestSize], seed: int = SEED
+) -> list[AmountModel]:
     """Train forests of several sizes side by side."""
-    # Remembering each point's node spares every level a walk from the roots of the trees.
-    forest = partial(RandomForestRegressor, seed=seed, cacheNodeIds=True, checkpointInterval=25, maxMemoryInMB=512)
-    forests = [forest(numTrees=size.num_trees, maxDepth=size.max_depth, **_TREE_SETTINGS) for size in sizes]
-    return _fit_trees(forests, train)
+    # Remembering each row's node spares every level a walk from the roots of the trees.
+    forest = partial(RandomForestRegressor, seed=seed, cacheNodeIds=True, checkpointInterval=25)
+    resamples = train.count() >= _MIN_RESAMPLED_ROWS
+    forests = [forest(numTrees=size.num_trees, maxDepth=size.max_depth, bootstrap=resamples) for size in sizes]
+    return _fit_trees(forests, train, encoding)
 
 
-def fit_boosted_trees(train: Cells, boosting: Boosting = Boosting(), seed: int = SEED) -> AmountModel:
+def fit_boosted_trees(
+    train: DataFrame, encoding: FeatureEncoding, boosting: Boosting = Boosting(), seed: int = SEED
+) -> AmountModel:
     """Train gradient-boosted trees under squared error."""
-    regressor = GBTRegressor(
-        maxIter=boosting.num_trees,
-        maxDepth=boosting.max_depth,
-        stepSize=boosting.step_size,
-        seed=seed,
-        **_TREE_SETTINGS,
-    )
-    return _fit_trees([regressor], train)[0]
+    trees = GBTRegressor(maxIter=boosting.num_trees, maxDepth=boosting.max_depth, stepSize=boosting.step_size)
+    return _fit_trees([trees.setSeed(seed)], train, encoding)[0]
 
 
 def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
@@ -167,12 +136,16 @@ def input_importances(spark: SparkSession, model: AmountModel) -> DataFrame:
     return small_frame(spark, shares, "column_name string, slots int, importance double")
 
 
-def _fit_trees(regressors: Sequence[Regressor], train: Cells) -> list[AmountModel]:
-    encoding, extent = train.grid.encoding, train.extent
-    if not extent.cells:
+def _fit_trees(regressors: Sequence[Regressor], train: DataFrame, encoding: FeatureEncoding) -> list[AmountModel]:
+    count, *amount_range = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+    if not count:
         log.warning("there are no rows to train on")
         return [AmountModel(encoding, None) for _ in regressors]
-    encoded = encoding.transform(train.points())
-    log.info("training on %d purchases in %d cells", extent.purchases, extent.cells)
-    fitted = run_together(encoded.sparkSession, *(partial(regressor.fit, encoded) for regressor in regressors))
-    return [AmountModel(encoding, regressor, train.grid, (extent.lowest, extent.highest)) for regressor in fitted]
+    # MLlib draws its samples by position. With the rows dealt and ordered by their values, the same rows give the same
+    # trees in any layout, and a lost partition is rebuilt exactly.
+    tasks = math.ceil(max(math.sqrt(count / _FIRST_TASK_ROWS), count / _MAX_TASK_ROWS))
+    ordered = train.select(*INPUTS, TARGET).repartition(tasks, *INPUTS, TARGET).sortWithinPartitions(*INPUTS, TARGET)
+    encoded = encoding.transform(ordered)
+    log.info("training on %d purchases in %d tasks", count, tasks)
+    fits = (partial(regressor.setLabelCol(TARGET).fit, encoded) for regressor in regressors)
+    return [AmountModel(encoding, fitted, amount_range) for fitted in run_together(train.sparkSession, *fits)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tillage.functions.rules import FIRST_YEAR, LAST_YEAR
 from tillage.ml import dataset, evaluation, linear, models, scoring, training
 from tillage.ml.encoding import FEATURES, FeatureEncoding, index_labels
 from tillage.ml.models import AmountModel
+from tillage.ml.promotion import challenge_model
 from tillage.ml.tracking import RunLog, leaderboard, summarise_runs
 from tillage.ml.training import TrainingData
 from tillage.operators.cleaning import clean, enrich
@@ -62,31 +66,31 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row, with the random forest's estimate for those that it was not trained on."""
     data = training_data(spark, data_dir)
-    return _prediction_columns(data.with_predictions(models.fit_forest(data.train_cells)))
+    return _prediction_columns(data.with_predictions(models.fit_forest(data.train, data.encoding)))
 
 
 def boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows and split with the estimates of gradient-boosted trees, the forest's challenger."""
     data = training_data(spark, data_dir)
-    return _prediction_columns(data.with_predictions(models.fit_boosted_trees(data.train_cells)))
+    return _prediction_columns(data.with_predictions(models.fit_boosted_trees(data.train, data.encoding)))
 
 
 def forest_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's test error per age group and income band, which shows whom it predicts badly."""
     data = training_data(spark, data_dir)
-    return evaluation.errors_by(data.with_predictions(models.fit_forest(data.train_cells)))
+    return evaluation.errors_by(data.with_predictions(models.fit_forest(data.train, data.encoding)))
 
 
 def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's mean prediction against the mean test amount, from its lowest predictions to its highest."""
     data = training_data(spark, data_dir)
-    return evaluation.calibration(models.fit_forest(data.train_cells).predict_cells(data.test_cells))
+    return evaluation.calibration(models.fit_forest(data.train, data.encoding).predict(data.test))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forest relies on each of its six inputs."""
     data = training_data(spark, data_dir)
-    return models.input_importances(spark, models.fit_forest(data.train_cells))
+    return models.input_importances(spark, models.fit_forest(data.train, data.encoding))
 
 
 def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training_data(spark, data_dir)
     run = training.train_tracked_forest(data, runs)
     entries = runs.table.read()
-    sizes = {"train_rows": data.train_cells.extent.purchases, "test_rows": data.test_cells.extent.purchases}
+    sizes = {"train_rows": data.train.count(), "test_rows": data.test.count()}
     counts = {"model_rows": sum(sizes.values()), **sizes, "log_entries": entries.count()}
     return summarise_runs(entries.where(F.col("run_id") == run.run_id)).select(
         "experiment",
@@ -108,6 +112,27 @@ def forest_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_model_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row with the features and the prediction that stock Spark gets from a run's two saved models."""
+    runs, data = RunLog(Lake.scratch(spark)), training_data(spark, data_dir)
+    folder = runs.model_path(training.train_tracked_forest(data, runs).run_id)
+    if data.train.isEmpty():
+        predicted = AmountModel(data.encoding, None).predict(data.encoding.transform(data.rows))
+    else:
+        encoded = PipelineModel.load(f"{folder}/feature_pipeline").transform(data.rows)
+        predicted = RandomForestRegressionModel.load(f"{folder}/random_forest_model").transform(encoded)
+    return predicted.select(*PURCHASE_COLUMNS, "data_split", vector_to_array(FEATURES).alias(FEATURES), "prediction")
+
+
+def forest_retrain_promotion(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01") -> DataFrame:
+    """The history's forest against one that also knows the arrivals before `cutoff`, on the arrivals since."""
+    runs, history = RunLog(Lake.scratch(spark)), _staged_model_rows(spark, data_dir)
+    training.train_tracked_forest(TrainingData.prepare(history), runs)
+    feed, is_early = FEED.read(spark, data_dir), F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
+    fuller = history.select(*PURCHASE_COLUMNS).union(feed.where(is_early).select(*PURCHASE_COLUMNS))
+    return challenge_model(runs, history, stage(clean(fuller)), clean(feed.where(~is_early)))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation errors of four forest sizes, and the test error of the best."""
     return training.tune_forest(_staged_model_rows(spark, data_dir), RunLog(Lake.scratch(spark)))
@@ -134,7 +159,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's error on each month's new purchases, which shows when it goes stale."""
     data = training_data(spark, data_dir)
-    return scoring.monitor_feed(FEED.read(spark, data_dir), saved_forest(data), data.cells)
+    return scoring.monitor_feed(FEED.read(spark, data_dir), saved_forest(data), data.rows)
 
 
 def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
@@ -146,7 +171,7 @@ def saved_forest(data: TrainingData) -> AmountModel:
     """A forest trained on `data`, as a scoring job gets it: saved and loaded again."""
     spark = data.rows.sparkSession
     folder = scratch_folder(spark, "model")
-    models.fit_forest(data.train_cells).save(spark, folder)
+    models.fit_forest(data.train, data.encoding).save(spark, folder)
     return AmountModel.load(spark, folder)
 
 

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,6 @@ from tillage.ml import dataset, linear
 from tillage.ml.dataset import in_split
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.evaluation import overall_rmse
-from tillage.ml.grid import Cells
 from tillage.ml.models import AmountModel, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
 from tillage.ml.tracking import Run, RunLog
 from tillage.session import run_together, small_frame
@@ -35,24 +34,16 @@ _CONTEST_REPORT = "model string, validation_rmse double, chosen boolean, test_rm
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The model rows with their `data_split`, and their cells.
-
-    Encoding and bins are learned from the inputs of all rows, test rows included, but never from an amount.
-    """
+    """The model rows with their `data_split`, and the encoding, which all rows' inputs but no amounts go into."""
 
     rows: DataFrame
-    cells: Cells
+    encoding: FeatureEncoding
 
     @classmethod
     def prepare(cls, silver: DataFrame, validation_share: float = 0.0) -> TrainingData:
-        """Split and sum up `silver`, which is read twice and so should be a stored table."""
+        """Split and encode `silver`, which is read several times and so should be a stored table."""
         rows = dataset.with_split(dataset.model_rows(silver), validation_share=validation_share)
-        return cls(rows, Cells.of(rows, by=["data_split"]))
-
-    @property
-    def encoding(self) -> FeatureEncoding:
-        """How inputs become features."""
-        return self.cells.grid.encoding
+        return cls(rows, FeatureEncoding.fit(rows))
 
     @property
     def train(self) -> DataFrame:
@@ -64,19 +55,9 @@ class TrainingData:
         """The rows that models are judged on."""
         return self.rows.where(in_split("test"))
 
-    @cached_property
-    def train_cells(self) -> Cells:
-        """The cells of the training rows."""
-        return self.cells.where(in_split("train"))
-
-    @cached_property
-    def test_cells(self) -> Cells:
-        """The cells of the test rows."""
-        return self.cells.where(in_split("test"))
-
     def with_predictions(self, model: AmountModel) -> DataFrame:
         """All rows, from one scan, with a `prediction` for the test rows only."""
-        predicted = model.predict(self.rows, within=self.test_cells)
+        predicted = model.predict(self.rows)
         return predicted.withColumn("prediction", F.when(in_split("test"), F.col("prediction")))
 
 
@@ -97,8 +78,8 @@ class _Standing(NamedTuple):
 
 def train_tracked_forest(data: TrainingData, runs: RunLog, size: ForestSize = ForestSize()) -> TrackedRun:
     """Train and test a forest, then save it and log the run. A training that fails logs nothing."""
-    model = fit_forest(data.train_cells, size)
-    error = model.rmse_on(data.test_cells)
+    model = fit_forest(data.train, data.encoding, size)
+    error = _error_on(data, "test", model)
     (run_id,) = runs.record(Run(asdict(size), {"rmse": error}, model))
     log.info("run %d has a test RMSE of %s", run_id, error)
     return TrackedRun(run_id, error)
@@ -107,15 +88,15 @@ def train_tracked_forest(data: TrainingData, runs: RunLog, size: ForestSize = Fo
 def tune_forest(silver: DataFrame, runs: RunLog, sizes: Iterable[ForestSize] = CANDIDATE_SIZES) -> DataFrame:
     """Choose among forest `sizes` on validation rows, log each as a run, and test and save only the winner.
 
-    Ties go to fewer trees, then to less depth. However many sizes there are, `silver` is read twice.
+    Ties go to fewer trees, then to less depth.
     """
     sizes = sorted(set(sizes))
     if not sizes:
         raise ValueError("there is no forest size to choose from")
     data = TrainingData.prepare(silver, dataset.VALIDATION_SHARE)
-    forests = fit_forests(data.train_cells, sizes)
+    forests = fit_forests(data.train, data.encoding, sizes)
     standings = _choose(data, runs, {size: Run(asdict(size), {}, forest) for size, forest in zip(sizes, forests)})
-    count = data.cells.extent.purchases
+    count = data.rows.count()
     report = [(size.num_trees, size.max_depth, count, *standing) for size, standing in standings.items()]
     return small_frame(silver.sparkSession, report, _SEARCH_REPORT)
 
@@ -133,8 +114,8 @@ def compare_models(
     models = run_together(
         spark,
         lambda: linear.fit_least_squares(linear.moment_points(data.train)),
-        partial(fit_forest, data.train_cells, forest),
-        partial(fit_boosted_trees, data.train_cells, boosting),
+        partial(fit_forest, data.train, data.encoding, forest),
+        partial(fit_boosted_trees, data.train, data.encoding, boosting),
     )
     candidates = {name: Run({"model": name, **params[name]}, {}, model) for name, model in zip(params, models)}
     report = [(name, *standing) for name, standing in _choose(data, runs, candidates).items()]
@@ -144,8 +125,8 @@ def compare_models(
 def backtest_forest(silver: DataFrame, first_year: int, test_year: int, size: ForestSize = ForestSize()) -> DataFrame:
     """Predict `test_year` with an encoding and a forest that know only the years from `first_year` up to it."""
     rows = dataset.model_rows(silver)
-    past = Cells.of(rows.where(F.col("purchase_year").between(first_year, test_year - 1)))
-    return fit_forest(past, size).predict(rows.where(F.col("purchase_year") == test_year))
+    past = rows.where(F.col("purchase_year").between(first_year, test_year - 1))
+    return fit_forest(past, FeatureEncoding.fit(past), size).predict(rows.where(F.col("purchase_year") == test_year))
 
 
 def _choose(data: TrainingData, runs: RunLog, candidates: Mapping[Candidate, Run]) -> dict[Candidate, _Standing]:
@@ -163,7 +144,4 @@ def _choose(data: TrainingData, runs: RunLog, candidates: Mapping[Candidate, Run
 
 
 def _error_on(data: TrainingData, split: str, model: AmountModel) -> float | None:
-    """A tree model's error follows from the cells. Any other model has to see the rows."""
-    if model.grid:
-        return model.rmse_on(data.cells.where(in_split(split)))
     return overall_rmse(model.predict(data.rows.where(in_split(split))))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillage.functions.rules import FIRST_YEAR, LAST_YEAR
 from tillage.ml import dataset, evaluation, linear
-from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET, VARIANCE, WEIGHT
+from tillage.ml.dataset import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
 from tillage.ml.encoding import index_labels
-from tillage.ml.grid import Cells
 from tillage.ml.models import AmountModel, input_importances
 from tillage.ml.scoring import monitor_feed
 from tillage.ml.tracking import RunLog, leaderboard
@@ -57,9 +55,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "run_leaderboard": lambda lake: leaderboard(RunLog(lake).table.read()),
     "model_feature_importance": lambda lake: input_importances(lake.spark, _model(lake)),
     "model_segment_errors": lambda lake: evaluation.errors_by(_predicted(lake)),
-    "model_calibration": lambda lake: evaluation.calibration(
-        _predicted(lake).withColumns({WEIGHT: F.lit(1), VARIANCE: F.lit(0.0)})
-    ),
+    "model_calibration": lambda lake: evaluation.calibration(_predicted(lake)),
 }
 
 # Reports that set a load of feed records against silver. They tell most before the load is taken in.
@@ -71,7 +67,7 @@ FEED_REPORTS: dict[str, Callable[[Lake, DataFrame], DataFrame]] = {
     "numeric_drift_report": lambda lake, feed: drift.number_drift(
         _finite(lake), cleaning.clean_finite(feed), (*NUMERIC_FEATURES, TARGET)
     ),
-    "model_feed_monitor": lambda lake, feed: monitor_feed(feed, _model(lake), Cells.of(_model_rows(lake))),
+    "model_feed_monitor": lambda lake, feed: monitor_feed(feed, _model(lake), _model_rows(lake)),
 }
 
 
