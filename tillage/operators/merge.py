@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillage.functions.values import sql_name
-from tillage.operators import bloom
 from tillage.operators.packing import while_packed
 from tillage.session import cached
 from tillage.storage.table import Progress, Table
+from tillage.storage.versions import Version
 
 # The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
 _MAX_SPANS = 8
@@ -24,24 +24,27 @@ def insert_missing(
     rows: DataFrame,
     derive: Callable[[DataFrame], DataFrame] | None = None,
     progress: Progress | None = None,
-    max_sifted_load: int = bloom.CAPACITY,
+    key: str | None = None,
 ) -> None:
     """Append, once each, those `rows` that the table does not hold yet. Nulls match each other.
 
     `derive` adds the table's remaining columns to the new rows, so that those are neither read nor shuffled.
+    If the column `key` identifies a row and is never null, only that and the date are read from the table.
     """
     base = table.versions.latest()
-
-    def append(new: DataFrame) -> None:
+    with cached(rows):
+        new = missing_rows(table, base, rows, key)
         table.append(derive(new) if derive else new, progress, base)
 
-    if base is None or not base.folders:
-        append(while_packed(DataFrame.distinct, rows))
-        return
-    stored = table.read(base).select(*rows.columns)
-    with cached(rows):
-        matches = possible_matches(stored, rows, base.layout.date_column, max_sifted_load)
-        append(while_packed(distinct_except, rows, matches))
+
+def missing_rows(table: Table, version: Version | None, rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Those `rows`, once each, that a version of the table lacks. Only the days that they touch leave the scan."""
+    if version is None or not version.folders:
+        return while_packed(DataFrame.distinct, rows)
+    matches = on_touched_days(table.read(version), rows, version.layout.date_column)
+    if key:
+        return while_packed(DataFrame.distinct, rows).join(matches.select(key), key, "left_anti").select(*rows.columns)
+    return while_packed(distinct_except, rows, matches.select(*rows.columns))
 
 
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -55,20 +58,18 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     return merged.where("NOT _known").drop("_known")
 
 
-def possible_matches(stored: DataFrame, rows: DataFrame, date_column: str | None, max_sifted_load: int) -> DataFrame:
-    """The `stored` rows that might equal one of `rows`, picked out where they lie.
-
-    Only the days that `rows` touch are read. Unless `rows` would overfill it, a Bloom filter then sifts out
-    nearly all other rows, so that little of the table is shuffled.
-    """
-    day = F.unix_date(date_column) if date_column else F.lit(None)
-    rows_per_day = dict(rows.groupBy(day).count().collect())
-    if not rows_per_day:
+def on_touched_days(stored: DataFrame, rows: DataFrame, date_column: str | None) -> DataFrame:
+    """The `stored` rows of exactly the days on which `rows` has any. The calendar bounds the list of those."""
+    if date_column is None:
+        return stored
+    day = F.unix_date(date_column)
+    days = [number for (number,) in rows.select(day).distinct().collect()]
+    if not days:
         return stored.limit(0)
-    if date_column:
-        stored = stored.where(_on_days(date_column, rows_per_day))
-    count = sum(rows_per_day.values())
-    return bloom.possibly_among(stored, rows, count) if count <= max_sifted_load else stored
+    # Parquet skips pages by the spans. The list then drops the rows of the days in between.
+    listed = ", ".join("NULL" if number is None else str(number) for number in days)
+    is_listed = F.expr(f"unix_date({sql_name(date_column)}) IN ({listed})")
+    return stored.where(_on_days(date_column, days) & (day.isNull() | is_listed))
 
 
 def _on_days(date_column: str, days: Collection[int | None]) -> Column:

@@ -49,7 +49,7 @@ def count_purchases(purchases: DataFrame, name: str) -> DataFrame:
 
 
 def rebalance_purchases(rows: DataFrame, bucket: Column) -> DataFrame:
-    """The purchase columns of `rows`, rebalanced by a `sizing.bucket`."""
+    """The purchase columns of `rows`, rebalanced by one number that stands for their partition."""
     packed = _pack(rows.select(*PURCHASE_COLUMNS, bucket.alias("_bucket")))
     return _unpack(sizing.rebalance(packed, "_bucket"), PURCHASE_COLUMNS)
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillage.functions.rules import arrival_date
-from tillage.functions.values import empty_as_null
 from tillage.operators.merge import insert_missing
 from tillage.operators.packing import rebalance_purchases
 from tillage.schemas import FEED, PURCHASE, PURCHASE_COLUMNS, require_schema
@@ -17,7 +16,6 @@ from tillage.session import run_together
 from tillage.sources.csv_exports import parse_lines
 from tillage.storage.lake import BRONZE_LAYOUT, Lake
 from tillage.storage.scratch import stage
-from tillage.storage.sizing import bucket
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +24,7 @@ def load_bronze(lake: Lake, purchases: DataFrame) -> None:
     """Replace bronze, whatever schema it had, with `purchases`. Missing columns or wrong types are refused."""
     require_schema(purchases.schema, PURCHASE, "raw purchases", allow_extra=True)
     log.info("loading %s", lake.bronze.path)
-    declared = purchases.select(*PURCHASE_COLUMNS)
-    rows = rebalance_purchases(declared, bucket(BRONZE_LAYOUT.partition_by, sized_like=declared))
+    rows = rebalance_purchases(purchases, F.hash(*BRONZE_LAYOUT.partition_by))
     version = lake.bronze.overwrite(rows, replace_schema=True, rebalanced=True)
     log.info("published bronze version %d", version.number)
 
@@ -59,9 +56,7 @@ def append_load(lake: Lake, load: DataFrame) -> None:
 def land_records(lake: Lake, load: DataFrame) -> None:
     """Add to `feed_records` each record of `load` that it does not hold yet. A redelivery is an exact copy."""
     require_schema(load.schema, FEED, "feed load")
-    # A partition folder reads an empty label back as null, so that is what a redelivery must be compared as.
-    records = load.withColumns({"education": empty_as_null("education"), "arrival_date": arrival_date()})
-    insert_missing(lake.feed_records, records)
+    insert_missing(lake.feed_records, load.withColumn("arrival_date", arrival_date()), key="record_id")
 
 
 def landed_records(lake: Lake) -> DataFrame:

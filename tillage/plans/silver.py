@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.operators.cleaning import clean, enrich, normalise, rejected, valid_purchases
+from tillage.operators.cleaning import clean, enrich, rejected, valid_purchases
 from tillage.operators.merge import insert_missing
 from tillage.operators.packing import rebalance_purchases
 from tillage.schemas import PURCHASE, require_schema
 from tillage.storage.lake import SILVER_LAYOUT, Lake
-from tillage.storage.sizing import bucket
+from tillage.storage.plain import PlainTable
 from tillage.storage.table import Progress, Table
 from tillage.storage.upkeep import maintain
 
@@ -31,10 +31,13 @@ def build_silver(lake: Lake) -> None:
 
 def write_silver(lake: Lake, purchases: DataFrame, progress: Progress | None = None) -> None:
     """Replace silver, whatever schema it had, with the clean rows of raw `purchases`."""
-    by_partition = bucket(SILVER_LAYOUT.partition_by, sized_like=enrich(normalise(purchases)))
-    # The derived columns are not worth shuffling, so they are made again afterwards.
-    rows = enrich(rebalance_purchases(clean(purchases), by_partition))
-    lake.silver.overwrite(rows, replace_schema=True, progress=progress, rebalanced=True)
+    lake.silver.overwrite(_laid_out(purchases), replace_schema=True, progress=progress, rebalanced=True)
+
+
+def clean_plain_table(source: PlainTable, parent: str) -> PlainTable:
+    """The silver rows of a table that another tool wrote, as plain Parquet in a new folder below `parent`."""
+    require_schema(source.rows.schema, PURCHASE, source.path, allow_extra=True)
+    return PlainTable.write(_laid_out(source.rows), parent, SILVER_LAYOUT.partition_by)
 
 
 def update_silver(lake: Lake) -> None:
@@ -66,3 +69,8 @@ def quarantine_rejected(lake: Lake, purchases: DataFrame) -> Table:
     table = lake.quarantine("purchases")
     table.overwrite(rejected(purchases))
     return table
+
+
+def _laid_out(purchases: DataFrame) -> DataFrame:
+    # The derived columns are not worth shuffling, so they are made again afterwards.
+    return enrich(rebalance_purchases(clean(purchases), F.hash(*SILVER_LAYOUT.partition_by)))

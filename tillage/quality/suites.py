@@ -24,6 +24,11 @@ STATISTICS_MEASURES = ("avg_income", "avg_purchase", "customer_count")
 
 
 def check_bronze(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
+    """`bronze_suite` on the lake's stored table."""
+    return bronze_suite(_as_stored(lake.bronze), min_rows)
+
+
+def bronze_suite(rows: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Bronze has enough rows, exactly the declared columns and types, and no nulls."""
     suite = [
         checks.row_count(min_rows),
@@ -31,12 +36,16 @@ def check_bronze(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
         *_purchase_types(),
         *map(checks.no_nulls, PURCHASE_COLUMNS),
     ]
-    return checks.run_checks(_as_stored(lake.bronze), suite)
+    return checks.run_checks(rows, suite)
 
 
 def check_silver(lake: Lake, min_rows: int = MIN_ROWS) -> DataFrame:
+    """`silver_suite` on the lake's stored table."""
+    return silver_suite(_as_stored(lake.silver), min_rows)
+
+
+def silver_suite(rows: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Silver has enough rows, the declared types, no nulls in any column, and only expected years."""
-    rows = _as_stored(lake.silver)
     columns = dict.fromkeys([*PURCHASE_COLUMNS, *MONTH_COLUMNS, *SEGMENT_COLUMNS, *rows.columns])
     suite = [
         checks.row_count(min_rows),

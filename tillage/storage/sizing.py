@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillage.functions.values import has_values
-from tillage.session import estimated_bytes
+from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
 
 # A file should hold a sixteenth of its table, so that even a modest one is written and read in parallel,
-# but stay within these sizes. The smallest size holds about `MIN_FILE_ROWS` purchases.
+# but stay within these sizes.
 _FILES_PER_TABLE = 16
 MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEGABYTE, 128 * MEGABYTE
-MIN_FILE_ROWS = 400_000
 
 # Enough that two keys seldom share one, and under the 2000 from which Spark stops tracking the exact sizes
 # that it needs to split a hot one evenly.
@@ -30,34 +22,8 @@ def target_file_bytes(table_bytes: int) -> int:
 
 
 def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
-    """Gather the rows of each rare key in one task and split those of each hot key over many."""
-    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *keys) if keys else rows
+    """Gather the rows of each rare key in one task and split those of each hot key over many.
 
-
-def bucket(partition_by: Sequence[str], sized_like: DataFrame) -> Column:
-    """One key to rebalance a whole table by, in place of its partition columns.
-
-    Spark splits a key at a fixed number of shuffled bytes, which suits a large write but would leave most of a
-    middling one to a single task. So there the hot partitions are salted too. They are found by counting
-    `sized_like`: rows straight from files that fill the partitions in about the same way.
+    `spark.sql.adaptive.advisoryPartitionSizeInBytes` sets the size of a task, and so of a file.
     """
-    tasks = _tasks_per_partition(sized_like, partition_by)
-    if tasks is None:
-        return F.hash(*partition_by)
-    # The task that a row comes from tells its copies apart and, unlike its place there, is the same on a retry.
-    salt = F.pmod(F.xxhash64(*sized_like.columns, F.spark_partition_id()), tasks)
-    return F.hash(*partition_by, salt)
-
-
-def _tasks_per_partition(rows: DataFrame, partition_by: Sequence[str]) -> Column | None:
-    """The number of tasks that a row's partition calls for; None if no partition needs salt."""
-    if not 2 * MIN_FILE_BYTES < estimated_bytes(rows) < _FILES_PER_TABLE * MAX_FILE_BYTES:
-        return None
-    sizes = {tuple(labels): count for *labels, count in rows.groupBy(*partition_by).count().collect()}
-    file_rows = max(sum(sizes.values()) / _FILES_PER_TABLE, MIN_FILE_ROWS)
-    hot = [
-        F.when(has_values(dict(zip(partition_by, labels))), math.ceil(count / file_rows))
-        for labels, count in sizes.items()
-        if count > file_rows
-    ]
-    return F.coalesce(*hot, F.lit(1)) if hot else None
+    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *keys) if keys else rows
