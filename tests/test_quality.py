@@ -10,7 +10,7 @@ from tillage.operators.cleaning import clean
 from tillage.plans.refresh import refresh
 from tillage.quality import checks, suites
 from tillage.quality.drift import label_drift, number_drift
-from tillage.quality.feed import gate_batches, held_records, published_records
+from tillage.quality.feed import arrival_delays, gate_batches, held_records, published_records, without_held_records
 from tillage.quality.reconciliation import reconcile
 from tillage.sources.samples import sample_purchases
 
@@ -84,8 +84,25 @@ def test_one_faulty_record_holds_back_its_whole_batch(spark, lake):
     ]
     for _ in range(2):
         gate_batches(lake, feed(spark, *passing, *failing, *passing, *failing))
-        assert_same_rows(published_records(lake).read(), passing)
-        assert_same_rows(held_records(lake).read(), failing)
+        assert_same_rows(published_records(lake).read().drop("arrival_date"), passing)
+        assert_same_rows(held_records(lake).read().drop("arrival_date"), failing)
+
+
+def test_the_gate_keeps_earlier_uploads_and_lets_only_passing_records_on(spark, lake):
+    first = [record(1, batch_id=1), record(2, batch_id=2), record(3, batch_id=2, age=17)]
+    second = [record(2, batch_id=2), record(4, batch_id=3), record(5, batch_id=4, amount=None)]
+    for upload in (first, second, first):
+        gate_batches(lake, feed(spark, *upload))
+    assert_same_rows(published_records(lake).read().select("record_id"), [(1,), (4,)])
+    assert_same_rows(held_records(lake).read().select("record_id"), [(2,), (3,), (5,)])
+    assert_same_rows(without_held_records(lake, feed(spark, *first, *second)), [first[0], second[1]])
+
+
+def test_arrival_delays_of_hand_worked_records(spark):
+    days = [date(2024, 3, 17), date(2024, 3, 15), date(2024, 3, 14), date(2024, 3, 13), None]
+    delays = arrival_delays(feed(spark, *(record(number, day=day) for number, day in enumerate(days)), record(1)))
+    expected = [("early", 1, 0.2), ("1-2 days", 2, 0.4), ("3-7 days", 1, 0.2), ("undated", 1, 0.2)]
+    assert_same_rows(delays, [(date(2024, 3, 1), *row) for row in expected])
 
 
 def test_drift_is_undefined_against_an_empty_side(spark):

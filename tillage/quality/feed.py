@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import Bands
+from tillage.operators.merge import insert_missing, missing_rows
 from tillage.operators.packing import distinct_purchases
-from tillage.session import cached, run_together
-from tillage.storage.lake import BRONZE_LAYOUT, Lake
-from tillage.storage.scratch import broadcast_if_small
+from tillage.session import run_together
+from tillage.storage.lake import FEED_LAYOUT, Lake
+from tillage.storage.scratch import broadcast_if_small, stage
 from tillage.storage.table import Table
+from tillage.storage.versions import Layout
 
 log = logging.getLogger(__name__)
 
@@ -48,25 +49,44 @@ def judge_batches(records: DataFrame) -> DataFrame:
 
 def published_records(lake: Lake) -> Table:
     """The records of the batches that passed."""
-    return lake.table("bronze/published_feed", BRONZE_LAYOUT)
+    return lake.table("bronze/published_feed", FEED_LAYOUT)
 
 
 def held_records(lake: Lake) -> Table:
     """The records of the batches that failed."""
-    return lake.quarantine("feed_batches")
+    return lake.table("quarantine/feed_batches", Layout(date_column="arrival_date"))
+
+
+def gate_batches(lake: Lake, upload: DataFrame) -> DataFrame:
+    """Publish the upload's batches that pass, quarantine the others whole, and return their verdicts.
+
+    Earlier uploads stay. A record that is in either table already stays where it is, so a replay adds nothing.
+    """
+    records = stage(_dated(distinct_purchases(upload)))
+    judged = stage(judge_batches(records))
+    passed = broadcast_if_small(judged.where("passed").select("batch_id"))
+    published, held = published_records(lake), held_records(lake)
+    passing = _absent_from(held, records.join(passed, "batch_id", "left_semi").select(*records.columns))
+    failing = _absent_from(published, records.join(passed, "batch_id", "left_anti").select(*records.columns))
+    run_together(
+        lake.spark,
+        lambda: insert_missing(published, passing, key="record_id"),
+        lambda: insert_missing(held, failing, key="record_id"),
+        lambda: insert_missing(lake.table("quality/batch_verdicts"), judged),
+    )
+    log.info("gated an upload into %s and %s", published.path, held.path)
+    return judged
 
 
-def gate_batches(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Publish the batches that pass, quarantine the others whole, and return the stored verdicts."""
-    verdicts = lake.table("quality/batch_verdicts")
-    with cached(distinct_purchases(feed)) as records:
-        judged = verdicts.read(verdicts.overwrite(judge_batches(records)))
-        passed = broadcast_if_small(judged.where("passed").select("batch_id"))
+def without_held_records(lake: Lake, load: DataFrame) -> DataFrame:
+    """The records of `load` that the gate has not held back."""
+    return _absent_from(held_records(lake), _dated(load)).select(*load.columns)
 
-        def store(table: Table, join: str) -> None:
-            table.overwrite(records.join(passed, "batch_id", join).select(*feed.columns))
 
-        publish = partial(store, published_records(lake), "left_semi")
-        run_together(lake.spark, publish, partial(store, held_records(lake), "left_anti"))
-    log.info("gated the feed; verdicts are in %s", verdicts.path)
-    return judged
+def _absent_from(table: Table, records: DataFrame) -> DataFrame:
+    version = table.versions.latest()
+    return missing_rows(table, version, records, key="record_id") if version else records
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    return records.withColumn("arrival_date", rules.arrival_date())
