@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_matches_sql, purchase, purchases
+from tests.support import assert_matches_sql, purchase, purchases, record, write_parquet
 from tillage.cli import main
 from tillage.ml.scoring import predictions
 from tillage.plans import sql
@@ -39,8 +39,8 @@ def test_a_stage_without_its_input_fails(lake):
 
 def test_a_refreshed_lake_takes_a_feed_scores_requests_and_reports(spark, lake, small_dir):
     assert main(["refresh", lake.root, "--source", PURCHASES.path(small_dir), "--trees", "2", "--depth", "2"]) == 0
-    assert main(["gate-feed", lake.root, "--source", FEED.path(small_dir)]) == 0
     assert main(["load-feed", lake.root, "--source", FEED.path(small_dir)]) == 0
+    assert main(["gate-feed", lake.root, "--source", FEED.path(small_dir)]) == 0
     assert_matches_sql(lake.bronze.read(), sql.BRONZE_WITH_FEED, small_dir)
     upserted = f"SELECT * EXCLUDE (outcome) FROM ({sql.UPSERTED_TIME_ANALYTICS})"
     assert_matches_sql(lake.gold("time_analytics").read(), upserted, small_dir)
@@ -80,3 +80,22 @@ def test_an_export_holds_only_the_current_rows_and_replaces_nothing(spark, lake,
     with pytest.raises(AnalysisException, match="already exists"):
         main(["export", lake.bronze.path, "--to", folder])
     assert spark.read.parquet(folder).collect() == [purchase(age=30)]
+
+
+def test_a_gated_load_brings_only_passing_batches_to_bronze(lake, tmp_path):
+    write_parquet(tmp_path / "upload", [record(1), record(2, 2, age=50), record(3, 2, age=3)], FEED.schema)
+    assert main(["load-feed", lake.root, "--source", str(tmp_path / "upload"), "--gate"]) == 0
+    assert lake.bronze.read().collect() == [purchase()]
+
+
+def test_a_plain_table_is_checked_compacted_and_cleaned_by_path(spark, tmp_path, capsys):
+    path = str(tmp_path / "other tool")
+    rows = purchases(spark, *(purchase(education="007", age=age) for age in (20, 20, 30, 5)))
+    rows.write.partitionBy("education").parquet(path)
+    assert main(["check-plain", "--source", path]) == 1
+    for command, checks in (("compact-plain", []), ("clean-plain", ["--silver"])):
+        assert main([command, "--source", path, "--below", str(tmp_path / "results")]) == 0
+        path = capsys.readouterr().out.splitlines()[-1]
+        assert len(spark.read.parquet(path).inputFiles()) == 1
+        assert main(["check-plain", "--source", path, "--min-rows", "2", *checks]) == 0
+    assert sorted(spark.read.parquet(path).select("age", "education").collect()) == [(20, "007"), (30, "007")]

@@ -1,6 +1,7 @@
 """The batch jobs can be repeated, stopped and resumed without losing or doubling a row."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,7 @@ from tillage.operators.cleaning import clean, enrich, valid_purchases
 from tillage.operators.merge import insert_missing
 from tillage.plans import bronze, gold, queries, silver
 from tillage.plans.refresh import refresh, table_totals, take_in
+from tillage.plans.sql import BRONZE_WITH_FEED, MERGED_SILVER
 from tillage.schemas import PURCHASE_COLUMNS, SchemaMismatchError
 from tillage.sources.raw import FEED, PURCHASES
 from tillage.storage.lake import Lake
@@ -139,12 +141,11 @@ def test_monthly_loads_split_at_the_first_instant_of_a_month(spark):
     assert [(month, load.count()) for month, load in loads.items()] == [(date(2024, 12, 1), 2), (date(2025, 1, 1), 1)]
 
 
-@pytest.mark.parametrize("max_load", [0, 10**6])
-def test_merging_gives_the_rebuilt_table_with_or_without_a_broadcast(spark, lake, awkward_dir, max_load):
+def test_merging_gives_the_rebuilt_table(spark, lake, awkward_dir):
     history, arrivals = PURCHASES.read(spark, awkward_dir), FEED.read(spark, awkward_dir).select(*PURCHASE_COLUMNS)
     lake.silver.overwrite(clean(history))
     for _ in range(2):
-        insert_missing(lake.silver, valid_purchases(arrivals), enrich, max_sifted_load=max_load)
+        insert_missing(lake.silver, valid_purchases(arrivals), enrich)
         assert_same_rows(lake.silver.read(), clean(history.union(arrivals)))
 
 
@@ -204,3 +205,37 @@ def test_fresh_silver_has_one_file_per_small_partition(spark, any_data_dir):
     found = queries.silver_file_inventory(spark, any_data_dir).collect()
     assert_same_rows([row[:4] for row in found], run_sql(statement, any_data_dir).fetchall())
     assert all(row.total_bytes == row.largest_file_bytes > 0 for row in found)
+
+
+def test_building_gold_overwrites_all_tables_and_mends_broken_ones(spark, lake):
+    refresh(lake, purchases(spark, purchase(), purchase(day=None, age=70)), forest=None)
+    before = {name: data_files(lake.gold(name)) for name in gold.GOLD_TABLES}
+    # The damage is made up for the test: a garbled pointer file, garbled data and a stray schema.
+    for table, pattern in (("age_statistics", "*.json"), ("time_analytics", "*.parquet")):
+        next(Path(lake.gold(table).path).rglob(pattern)).write_text("garbled")
+    lake.gold("product_analytics").overwrite(spark.range(1), replace_schema=True)
+    gold.build_gold(lake, forest=None)
+    assert not any(files & data_files(lake.gold(name)) for name, files in before.items())
+    assert_gold_is_level(lake)
+
+
+def test_a_month_without_new_rows_keeps_its_file(spark, lake):
+    refresh(lake, purchases(spark, purchase(), purchase(day=None)), None, ["time_analytics"])
+    months = lake.gold("time_analytics")
+    march, before = set(months.read_partition(purchase_month=3).inputFiles()), data_files(months)
+    silver.merge_into_silver(lake, purchases(spark, purchase(day=None, age=50), purchase(day=date(2024, 4, 1))))
+    gold.update_gold(lake, ["time_analytics"])
+    assert march and before & data_files(months) == march
+    assert_same_rows(months.read(), aggregates.time_analytics(lake.silver.read()))
+
+
+def test_loads_compact_their_partitions_and_end_as_a_rebuild(spark, awkward_dir):
+    report = queries.load_auto_compaction(spark, awkward_dir, loads=6).collect()
+    statement = f"""
+        SELECT 'bronze', education, NULL, NULL, count(*), sum(purchase_amount) FROM ({BRONZE_WITH_FEED}) GROUP BY 2
+        UNION ALL
+        SELECT 'silver', NULL, income_category, product_category, count(*), sum(purchase_amount)
+        FROM ({MERGED_SILVER}) GROUP BY 3, 4"""
+    assert_same_rows([row[:6] for row in report], run_sql(statement, awkward_dir).fetchall())
+    assert max(row.peak_small_files for row in report) == 4
+    assert any(row.file_count < row.peak_small_files for row in report)

@@ -16,10 +16,10 @@ from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
 from tillage.ml.training import compare_models, tune_forest
 from tillage.plans import bronze, gold, silver
-from tillage.plans.refresh import refresh, table_totals, take_in
+from tillage.plans.refresh import MAX_SMALL_FILES, refresh, table_totals, take_in
 from tillage.plans.reporting import FEED_REPORTS, REPORTS, publish_feed_report, publish_report
 from tillage.quality import suites
-from tillage.quality.feed import gate_batches
+from tillage.quality.feed import gate_batches, without_held_records
 from tillage.session import build_session, estimated_bytes, size_shuffles
 from tillage.sources.csv_exports import read_export_files
 from tillage.sources.raw import read_declared
@@ -27,6 +27,7 @@ from tillage.sources.replay import watch_folder
 from tillage.sources.samples import SAMPLE_ROWS, sample_purchases
 from tillage.storage.compaction import compact_all, partition_inventory
 from tillage.storage.lake import Lake
+from tillage.storage.plain import PlainTable
 from tillage.storage.sizing import MEGABYTE
 from tillage.storage.table import Table
 from tillage.storage.vacuum import RETENTION, vacuum
@@ -106,11 +107,13 @@ def _gate_feed(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load_feed(spark: SparkSession, options: Namespace) -> None:
-    """Carry a feed load through bronze, silver and gold without rebuilding them."""
+    """Carry a feed load through bronze, silver and gold without rebuilding them. Held records stay out."""
     lake, load = Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED)
     history = [lake.silver.read()] if lake.silver.versions.latest() else []
     _size_for(load, *history)
-    take_in(lake, load)
+    if options.gate:
+        gate_batches(lake, load)
+    take_in(lake, without_held_records(lake, load), max_small_files=options.max_small_files)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -140,6 +143,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 def _feed_report(spark: SparkSession, options: Namespace) -> None:
     """Publish reports that set a feed load against silver and the model."""
     lake, feed = Lake(spark, options.lake), read_declared(spark, options.source, schemas.FEED)
+    _size_for(feed, *([lake.silver.read()] if lake.silver.versions.latest() else []))
     for name in options.names:
         _show(publish_feed_report(lake, name, feed).read())
 
@@ -196,6 +200,26 @@ def _inventory(spark: SparkSession, options: Namespace) -> None:
         _show(partition_inventory(Table(spark, path)).orderBy("total_bytes", ascending=False))
 
 
+def _check_plain(spark: SparkSession, options: Namespace) -> bool:
+    """Run the bronze or silver checks on plain Parquet files, and fail if any check does."""
+    suite = suites.silver_suite if options.silver else suites.bronze_suite
+    failures = suite(PlainTable(spark, options.source).rows, options.min_rows).where("NOT passed").cache()
+    _show(failures)
+    return failures.isEmpty()
+
+
+def _compact_plain(spark: SparkSession, options: Namespace) -> None:
+    """Copy plain Parquet files into fewer and larger ones, and print the new table's path."""
+    print(PlainTable(spark, options.source).compacted(options.below).path)
+
+
+def _clean_plain(spark: SparkSession, options: Namespace) -> None:
+    """Clean plain Parquet files of raw purchases into a plain silver table, and print its path."""
+    source = PlainTable(spark, options.source)
+    _size_for(source.rows)
+    print(silver.clean_plain_table(source, options.below).path)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Copy a table's current rows to a new folder of plain Parquet files, for other tools to read."""
     Table(spark, options.table).read().write.parquet(options.to)
@@ -232,7 +256,9 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, lake, purchases, forest)
     command("load-csv", _load_csv, lake, source)
     command("gate-feed", _gate_feed, lake, source)
-    command("load-feed", _load_feed, lake, source)
+    load_feed = command("load-feed", _load_feed, lake, source)
+    load_feed.add_argument("--gate", action="store_true", help="first hold back the load's faulty batches")
+    load_feed.add_argument("--max-small-files", type=int, default=MAX_SMALL_FILES, help="compact partitions with more")
     command("backfill", _backfill, lake, source).add_argument("--category", required=True)
     command("quality", _quality, lake).add_argument("--min-rows", type=int, default=suites.MIN_ROWS)
     command("report", _report, lake).add_argument("names", nargs="+", choices=REPORTS)
@@ -245,6 +271,11 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, tables).add_argument("--target-mb", type=float, help="by default 4 to 128")
     command("vacuum", _vacuum, tables).add_argument("--days", type=float, default=RETENTION.days)
     command("inventory", _inventory, tables)
+    check_plain = command("check-plain", _check_plain, source)
+    check_plain.add_argument("--silver", action="store_true", help="the table holds silver rows")
+    check_plain.add_argument("--min-rows", type=int, default=suites.MIN_ROWS)
+    for name, job in (("compact-plain", _compact_plain), ("clean-plain", _clean_plain)):
+        command(name, job, source).add_argument("--below", required=True, help="the folder to make the new table in")
     export = command("export", _export)
     export.add_argument("table", help="the table's path")
     export.add_argument("--to", required=True, help="a folder that does not exist yet")

@@ -38,15 +38,13 @@ def totals(silver: DataFrame, keys: Sequence[str], revenue: str = "total_revenue
 
 def buyer_totals(silver: DataFrame, keys: Sequence[str] = BUYER_KEYS) -> DataFrame:
     """`totals`, and the sum and number of each group's finite incomes and amounts."""
-    income, amount = finite_or_null("income"), finite_or_null("purchase_amount")
-    return silver.groupBy(*keys).agg(
-        F.count("*").alias("total_purchases"),
-        F.sum("purchase_amount").alias("total_revenue"),
-        F.sum(income).alias("finite_income_sum"),
-        F.count(income).alias("finite_incomes"),
-        F.sum(amount).alias("finite_amount_sum"),
-        F.count(amount).alias("finite_amounts"),
-    )
+    return silver.groupBy(*keys).agg(*_buyer_sums())
+
+
+def buyer_and_month_totals(silver: DataFrame) -> DataFrame:
+    """`buyer_totals` and, marked `by_month`, the same sums per calendar month, from one scan."""
+    groups = silver.groupingSets([list(BUYER_KEYS), list(MONTH_COLUMNS)], *BUYER_KEYS, *MONTH_COLUMNS)
+    return groups.agg((F.grouping(MONTH_COLUMNS[0]) == 0).alias("by_month"), *_buyer_sums())
 
 
 def product_analytics(silver: DataFrame) -> DataFrame:
@@ -144,6 +142,18 @@ def revenue_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
     return cube.select("rollup_level", *dimensions, "total_purchases", "total_revenue")
 
 
+def _buyer_sums() -> list[Column]:
+    income, amount = finite_or_null("income"), finite_or_null("purchase_amount")
+    return [
+        F.count("*").alias("total_purchases"),
+        F.sum("purchase_amount").alias("total_revenue"),
+        F.sum(income).alias("finite_income_sum"),
+        F.count(income).alias("finite_incomes"),
+        F.sum(amount).alias("finite_amount_sum"),
+        F.count(amount).alias("finite_amounts"),
+    ]
+
+
 def _sums(revenue: str = "total_revenue") -> list[Column]:
     return [F.sum(name).alias(name) for name in ("total_purchases", revenue)]
 

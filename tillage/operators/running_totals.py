@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillage.functions.values import same_values
+from tillage.storage.scratch import stage
 from tillage.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,12 +34,25 @@ class RunningTotals:
 
         If the source has only gained rows, just those are read and their groups upserted. Otherwise the
         table is rebuilt. The source's version is published with the figures, so nothing is counted twice.
+        In a table that is partitioned by some of the keys, partitions without new rows keep their files.
         """
         backlog = table.backlog(source)
         if backlog is None:
             return
-        sums = self.sums(backlog.rows)
-        if not backlog.starts_over:
-            sums = add_up(table.read(backlog.base).select(*sums.columns).union(sums), self.keys)
-        table.overwrite(self.finish(sums) if self.finish else sums, progress=backlog.progress, base=backlog.base)
+        sums, base = self.sums(backlog.rows), backlog.base
+        if backlog.starts_over:
+            table.overwrite(self._finished(sums), progress=backlog.progress, base=base)
+        elif partition_by := base.layout.partition_by:
+            sums, stored = stage(sums), table.read(base)
+            touched = [row.asDict() for row in sums.select(*partition_by).distinct().collect()]
+            earlier = stored.join(sums, same_values(stored, sums, partition_by), "left_semi")
+            table.swap_partitions(base, touched, self._merged(earlier, sums), backlog.progress)
+        else:
+            table.overwrite(self._merged(table.read(base), sums), progress=backlog.progress, base=base)
         log.info("%s %s", "rebuilt" if backlog.starts_over else "updated", table.path)
+
+    def _merged(self, stored: DataFrame, sums: DataFrame) -> DataFrame:
+        return self._finished(add_up(stored.select(*sums.columns).union(sums), self.keys))
+
+    def _finished(self, sums: DataFrame) -> DataFrame:
+        return self.finish(sums) if self.finish else sums

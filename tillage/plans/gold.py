@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS
 from tillage.ml.models import ForestSize
@@ -15,8 +16,11 @@ from tillage.ml.training import TrackedRun, TrainingData, train_tracked_forest
 from tillage.operators import aggregates
 from tillage.operators.aggregates import ANALYTICS_KEYS, BUYER_KEYS, STATISTICS_KEYS
 from tillage.operators.running_totals import RunningTotals
-from tillage.session import run_together
+from tillage.session import run_together, stack
 from tillage.storage.lake import Lake
+from tillage.storage.scratch import stage
+from tillage.storage.table import Progress, Table
+from tillage.storage.versions import Layout
 
 log = logging.getLogger(__name__)
 
@@ -35,23 +39,49 @@ _ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def build_gold(
     lake: Lake, forest: ForestSize | None = ForestSize(), tables: Collection[str] = GOLD_TABLES
 ) -> TrackedRun | None:
-    """Write the gold `tables` from silver and, beside that, train, log and save a `forest` unless that is None."""
+    """Rebuild the gold `tables` from silver and, beside that, train, log and save a `forest` unless that is None."""
     log.info("building gold from %s", lake.silver.path)
 
     def train() -> TrackedRun | None:
         return train_tracked_forest(TrainingData.prepare(lake.silver.read()), RunLog(lake), forest) if forest else None
 
-    _, run = run_together(lake.spark, partial(update_gold, lake, tables), train)
+    _, run = run_together(lake.spark, partial(rebuild_gold, lake, tables), train)
     return run
 
 
+def rebuild_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
+    """Overwrite gold `tables` from one scan of silver, changed or not. Wrong, lost and unreadable ones are mended."""
+    source = lake.silver.current()
+    write_gold(lake, lake.silver.read(source), tables, source.position)
+
+
+def write_gold(
+    lake: Lake, silver: DataFrame, tables: Collection[str] = GOLD_TABLES, progress: Progress | None = None
+) -> None:
+    """Overwrite gold `tables` with the figures of `silver` rows, which need not be stored."""
+    _require_known(tables)
+    sums = stage(aggregates.buyer_and_month_totals(silver))
+
+    def write_months() -> None:
+        if "time_analytics" in tables:
+            revenue = "total_revenue AS monthly_revenue"
+            months = sums.where("by_month").selectExpr(*MONTH_COLUMNS, "total_purchases", revenue)
+            _by_month(lake).recreate(aggregates.time_analytics_from(months), progress)
+
+    def write_rollups() -> None:
+        if rollups := [name for name in tables if name in _ROLLUPS]:
+            lake.gold(_BUYER_TOTALS).recreate(sums.where("NOT by_month").drop("by_month", *MONTH_COLUMNS), progress)
+            _roll_up(lake, rollups, even_if_level=True)
+
+    run_together(lake.spark, write_months, write_rollups)
+
+
 def update_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
     """Bring gold `tables` level with silver, in at most two scans of the rows that silver has gained.
 
     Late purchases correct their own month. If rows of silver were replaced, all of it is read.
     """
-    if unknown := set(tables).difference(GOLD_TABLES):
-        raise ValueError(f"no such gold tables: {sorted(unknown)}")
+    _require_known(tables)
     updates = []
     if "time_analytics" in tables:
         updates.append(partial(_update_time_analytics, lake))
@@ -66,14 +96,36 @@ def write_statistics(lake: Lake, silver: DataFrame) -> None:
     _roll_up(lake, STATISTICS_KEYS)
 
 
+def read_groups(lake: Lake) -> DataFrame:
+    """The stored groups of all five gold tables under common column names, told apart by `table_name`."""
+    common = {
+        "customer_count": "total_purchases",
+        "total_revenue": "revenue",
+        "monthly_revenue": "revenue",
+        "avg_purchase": "avg_purchase_amount",
+    }
+    tables = {name: lake.gold(name).read().withColumnsRenamed(common) for name in GOLD_TABLES}
+    return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+
+
 def read_analytics(lake: Lake) -> DataFrame:
     """The stored rows of the three analytics tables, told apart by `table_name`."""
     return aggregates.stack_analytics({name: lake.gold(name).read() for name in ANALYTICS_KEYS})
 
 
+def _require_known(tables: Collection[str]) -> None:
+    if unknown := set(tables).difference(GOLD_TABLES):
+        raise ValueError(f"no such gold tables: {sorted(unknown)}")
+
+
+def _by_month(lake: Lake) -> Table:
+    """`time_analytics`, with a folder per month so that a load rewrites only its own months."""
+    return lake.table("gold/time_analytics", Layout(partition_by=MONTH_COLUMNS))
+
+
 def _update_time_analytics(lake: Lake) -> None:
     by_month = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
-    by_month.update(lake.gold("time_analytics"), lake.silver)
+    by_month.update(_by_month(lake), lake.silver)
 
 
 def _update_rollups(lake: Lake, names: Collection[str]) -> None:
@@ -81,14 +133,14 @@ def _update_rollups(lake: Lake, names: Collection[str]) -> None:
     _roll_up(lake, names)
 
 
-def _roll_up(lake: Lake, names: Collection[str]) -> None:
+def _roll_up(lake: Lake, names: Collection[str], even_if_level: bool = False) -> None:
     totals = lake.gold(_BUYER_TOTALS)
     version = totals.current()
     sums = totals.read(version)
 
     def publish(name: str) -> None:
         table = lake.gold(name)
-        if not table.has_reached(version.position):
-            table.overwrite(_ROLLUPS[name](sums), progress=version.position)
+        if even_if_level or not table.has_reached(version.position):
+            table.recreate(_ROLLUPS[name](sums), version.position)
 
     run_together(lake.spark, *(partial(publish, name) for name in names))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS
 from tillage.functions.values import same_values
+from tillage.operators.aggregates import totals
 from tillage.plans import bronze, gold, silver
 from tillage.plans.refresh import refresh, table_totals, take_in
 from tillage.schemas import PURCHASE_COLUMNS
-from tillage.session import small_frame
+from tillage.session import small_frame, stack
 from tillage.sources.raw import CSV_LINES, FEED, PURCHASES
 from tillage.storage.compaction import partition_inventory
 from tillage.storage.lake import Lake
+from tillage.storage.scratch import stage
+from tillage.storage.sizing import MEGABYTE
 from tillage.storage.upkeep import maintain
 
 
@@ -108,6 +111,26 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(after["*"], outcome.alias("outcome"))
 
 
+def load_auto_compaction(
+    spark: SparkSession, data_dir: str, loads: int = 10, target_bytes: int = 128 * MEGABYTE
+) -> DataFrame:
+    """Bronze and silver per partition after the feed came in many loads, and the most small files after any of them."""
+    lake, feed = lake_with_bronze(spark, data_dir), FEED.read(spark, data_dir)
+    silver.build_silver(lake)
+    tables, states = {"bronze": lake.bronze, "silver": lake.silver}, []
+    for number in range(loads):
+        load = feed.where(F.pmod(F.xxhash64("record_id"), loads) == number)
+        take_in(lake, load, gold_tables=(), target_bytes=target_bytes)
+        inventories = {name: partition_inventory(table, target_bytes // 2) for name, table in tables.items()}
+        states.append(stage(_by_table(inventories)))
+
+    keys = ("table_name", "education", "income_category", "product_category")
+    revenues = {name: totals(table.read(), table.layout.partition_by) for name, table in tables.items()}
+    figures = stack([*(state.select(*keys, "small_files") for state in states[:-1]), states[-1], _by_table(revenues)])
+    final = (F.max(name).alias(name) for name in ("row_count", "total_revenue", "file_count", "total_bytes"))
+    return figures.groupBy(*keys).agg(*final, F.max("small_files").alias("peak_small_files"))
+
+
 def silver_partition_rebuild(spark: SparkSession, data_dir: str, category: str = "electronics") -> DataFrame:
     """Rows and revenue per silver partition after backfilling one category from history and feed together."""
     lake = lake_with_silver(spark, data_dir)
@@ -131,3 +154,7 @@ def silver_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake_with_silver(spark, data_dir).silver
     maintain(table)
     return partition_inventory(table)
+
+
+def _by_table(frames: dict[str, DataFrame]) -> DataFrame:
+    return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in frames.items())

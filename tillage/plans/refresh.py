@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from tillage.operators.aggregates import ANALYTICS_KEYS
 from tillage.plans.bronze import append_load, load_bronze
 from tillage.plans.gold import GOLD_TABLES, build_gold, update_gold
 from tillage.plans.silver import build_silver, update_silver
-from tillage.session import stack
+from tillage.session import run_together, stack
+from tillage.storage.compaction import compact
 from tillage.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
+MAX_SMALL_FILES = 4
+
 
 def refresh(
     lake: Lake,
@@ -36,15 +40,24 @@ def refresh(
     log.info("refreshed %s", lake.root)
 
 
-def take_in(lake: Lake, load: DataFrame) -> None:
+def take_in(
+    lake: Lake,
+    load: DataFrame,
+    gold_tables: Collection[str] = GOLD_TABLES,
+    max_small_files: int = MAX_SMALL_FILES,
+    target_bytes: int | None = None,
+) -> None:
     """Carry a load of feed records through bronze, silver and gold without rebuilding any of them.
 
     Each layer reads only what the one before it has gained since it last looked. So a run that stopped
-    is completed by the next one, whichever load that brings.
+    is completed by the next one, whichever load that brings. Last, each partition that has more than
+    `max_small_files` under half of `target_bytes` is compacted.
     """
     append_load(lake, load)
     update_silver(lake)
-    update_gold(lake)
+    update_gold(lake, gold_tables)
+    merge_files = partial(compact, target_bytes=target_bytes, max_small_files=max_small_files)
+    run_together(lake.spark, *(partial(merge_files, table) for table in (lake.feed_records, lake.bronze, lake.silver)))
     log.info("brought %s up to date", lake.root)
 
 

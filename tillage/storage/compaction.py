@@ -56,8 +56,11 @@ def live_files(table: Table, version: Version) -> DataFrame:
     return listing.select(folder.alias("folder"), F.col("length").alias("bytes"))
 
 
-def partition_inventory(table: Table) -> DataFrame:
-    """Rows, files and bytes per partition: where the table is skewed and where compaction is due."""
+def partition_inventory(table: Table, small_bytes: int | None = None) -> DataFrame:
+    """Rows, files and bytes per partition: where the table is skewed and where compaction is due.
+
+    With `small_bytes`, the column `small_files` counts the files under that size.
+    """
     version = table.current()
     keys = version.layout.partition_by
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
@@ -66,20 +69,24 @@ def partition_inventory(table: Table) -> DataFrame:
     else:
         rows = table.read(version).withColumns({"_file": F.lit(""), "_bytes": F.lit(0).cast("bigint")})
     files = rows.groupBy(*keys, "_file", "_bytes").count()
+    small_files = [F.count_if(F.col("_bytes") < small_bytes).alias("small_files")] if small_bytes else []
     return files.groupBy(*keys).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         F.sum("_bytes").alias("total_bytes"),
         F.max("_bytes").alias("largest_file_bytes"),
+        *small_files,
     )
 
 
-def compact(table: Table, target_bytes: int | None = None, small_share: float = 0.5) -> Compaction:
+def compact(
+    table: Table, target_bytes: int | None = None, small_share: float = 0.5, max_small_files: int = 1
+) -> Compaction:
     """Merge each partition's small files, in one Spark job, without changing a row.
 
     Only folders whose files average under `small_share` of the target are rewritten, so the cost
     follows what was appended since the last compaction and not the size of the table. By default
-    the target suits the table's size.
+    the target suits the table's size. A partition with at most `max_small_files` is left alone.
     """
     if target_bytes is not None and target_bytes <= 0:
         raise ValueError("the target file size must be positive")
@@ -88,7 +95,8 @@ def compact(table: Table, target_bytes: int | None = None, small_share: float =
     sizes = live_files(table, before).groupBy("folder").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
     stored = sorted(sizes.collect())
     target_bytes = target_bytes or target_file_bytes(sum(row.bytes for row in stored))
-    merges = _merges_due([row for row in stored if row.bytes / row.files < small_share * target_bytes], target_bytes)
+    small = [row for row in stored if row.bytes / row.files < small_share * target_bytes]
+    merges = _merges_due(small, target_bytes, max_small_files)
     if not merges:
         return Compaction(before, before)
 
@@ -131,7 +139,7 @@ def _size(table: Table, version: Version) -> tuple[int, int]:
     return table.read(version).count(), live_files(table, version).count()
 
 
-def _merges_due(small_folders: Iterable[Row], target_bytes: int) -> list[_Merge]:
+def _merges_due(small_folders: Iterable[Row], target_bytes: int, max_small_files: int) -> list[_Merge]:
     """The merges among these folders that would leave fewer files."""
     partitions = defaultdict(list)
     for row in small_folders:
@@ -139,6 +147,6 @@ def _merges_due(small_folders: Iterable[Row], target_bytes: int) -> list[_Merge]
     merges = []
     for partition, rows in partitions.items():
         wanted = math.ceil(sum(row.bytes for row in rows) / target_bytes)
-        if wanted < sum(row.files for row in rows):
+        if max(wanted, max_small_files) < sum(row.files for row in rows):
             merges.append(_Merge(list(partition), [row.folder for row in rows], wanted))
     return merges

@@ -11,12 +11,14 @@ A write that stops before its pointer file is never seen, and no write touches a
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -28,6 +30,8 @@ from tillage.storage import labels, sizing
 from tillage.storage.files import Folder, literal_path
 from tillage.storage.versions import Layout, Version, Versions, write_of
 
+log = logging.getLogger(__name__)
+
 WRITE_COLUMN = "_write"
 
 # How far a write has got in each of its sources. Published with the rows, it lets a rerun skip what is done.
@@ -173,6 +177,22 @@ class Table:
         checked = rows.where(F.assert_true(has_values(values), complaint).isNull())
         return self._publish(base, "replace", self._write(base, self._spread(base, checked)), retired)
 
+    def swap_partitions(
+        self, base: Version, partitions: Iterable[Mapping[str, object]], rows: DataFrame, progress: Progress
+    ) -> Version:
+        """Put `rows` in place of several partitions at once. The files of all others stay."""
+        retired = set().union(*(self._folders_of(base, values) for values in partitions))
+        return self._publish(base, "replace", self._write(base, self._spread(base, rows)), retired, progress)
+
+    def recreate(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+        """Make `rows` the whole table whatever it was before, even if its pointer file cannot be read."""
+        try:
+            base = self.versions.latest()
+        except (ValueError, KeyError, TypeError, Py4JJavaError):
+            log.warning("the pointer file of %s is unreadable; starting the table anew", self.path)
+            base = replace(self._blank(rows), number=self.versions.count())
+        return self.overwrite(rows, replace_schema=True, progress=progress, base=base)
+
     def rewrite_folders(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
         """Swap `folders` for new files of the same `rows`, one file per task and partition."""
         return self._publish(base, "compact", self._write(base, rows), retired=folders)

@@ -77,12 +77,16 @@ class Versions:
         return Version.from_json(self._folder.read_text(_file_name(number)))
 
     def latest(self) -> Version | None:
-        """The newest version, found by bisection so that a long history is never listed."""
+        """The newest version."""
+        count = self.count()
+        return self[count] if count else None
+
+    def count(self) -> int:
+        """The number of versions, found by bisection so that a long history is never listed."""
         beyond = 1
         while not self._is_free(beyond):
             beyond *= 2
-        count = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_free)
-        return self[count] if count else None
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_free)
 
     def publish(self, version: Version) -> None:
         """Make `version` the one that readers see."""
