@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
@@ -57,9 +57,14 @@ def repeated(rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(silver: DataFrame) -> DataFrame:
-    """The purchases that silver counts more than once because their labels come in several `spellings`."""
-    plain = silver.withColumns({name: plain_spelling(name) for name in DECLARED_LABELS})
-    return count_purchases(plain, "spellings").where(F.col("spellings") > 1)
+    """The purchases that silver counts more than once because their labels come in several `spellings`.
+
+    Each spelling has a row of its own, with the labels as they are `stored_` beside their plain forms.
+    """
+    stored = {f"stored_{name}": F.col(name) for name in DECLARED_LABELS}
+    plain = silver.withColumns(stored | {name: plain_spelling(name) for name in DECLARED_LABELS})
+    spellings = F.count("*").over(Window.partitionBy(*PURCHASE_COLUMNS)).alias("spellings")
+    return plain.select(*PURCHASE_COLUMNS, spellings, *stored).where(F.col("spellings") > 1)
 
 
 def rejected(rows: DataFrame) -> DataFrame:

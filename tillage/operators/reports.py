@@ -113,15 +113,24 @@ def buyer_profiles(silver: DataFrame) -> DataFrame:
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """How many of the buyer profiles that first bought in a month buy again in each later month.
 
+    Every month up to the last purchase of all has a row, also if nobody returned in it.
     Repeated purchases change nothing, so `purchases` only need to be valid.
     """
     active = _dated(purchases).select(*PROFILE_COLUMNS, F.trunc("purchase_date", "month").alias("month")).distinct()
     joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*PROFILE_COLUMNS)))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     counts = joined.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_buyers"))
-    # All of a cohort is active in its first month.
-    cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
-    return counts.withColumn("retention", F.col("active_buyers") / cohort_size)
+    # One row per pair of months: the calendar bounds this window, however many purchases there are.
+    last_month = F.max(F.add_months("cohort_month", "months_since")).over(Window.partitionBy())
+    cohort = Window.partitionBy("cohort_month").orderBy("months_since")
+    end = F.months_between(last_month, "cohort_month").cast("int")
+    # All of a cohort is active in its first month. Each count is followed by the months in which nobody returned.
+    until = F.coalesce(F.lead("months_since").over(cohort) - 1, end)
+    spans = counts.withColumns({"cohort_size": F.first("active_buyers").over(cohort), "until": until})
+    months = spans.withColumn("month", F.explode(F.sequence("months_since", "until")))
+    buyers = F.when(F.col("month") == F.col("months_since"), F.col("active_buyers")).otherwise(0)
+    retention = (buyers / F.col("cohort_size")).alias("retention")
+    return months.select("cohort_month", F.col("month").alias("months_since"), buyers.alias("active_buyers"), retention)
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -50,9 +50,11 @@ SELECT *, count(*) AS copies FROM (SELECT {NORMALISED_COLUMNS} FROM customer_pur
 _PLAIN = "translate(trim({0}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS {0}"
 
 NEAR_DUPLICATE_PURCHASES = f"""
-SELECT age, income, {_PLAIN.format("education")}, purchase_amount, purchase_date, {_PLAIN.format("product_category")},
-       count(*) AS spellings
-FROM {SILVER} GROUP BY ALL HAVING spellings > 1
+SELECT {COLUMNS}, count(*) OVER (PARTITION BY {COLUMNS}) AS spellings, stored_education, stored_product_category
+FROM (SELECT education AS stored_education, product_category AS stored_product_category,
+             * REPLACE ({_PLAIN.format("education")}, {_PLAIN.format("product_category")})
+      FROM {SILVER})
+QUALIFY spellings > 1
 """
 
 PRODUCT_ANALYTICS = f"""
@@ -146,10 +148,16 @@ WITH visits AS (
     SELECT (age, income, education) AS buyer, purchase_date,
            date_trunc('month', min(purchase_date) OVER (PARTITION BY age, income, education))::DATE AS cohort_month
     FROM {FINITE_SILVER} WHERE purchase_date IS NOT NULL),
-cohorts AS (SELECT cohort_month, count(DISTINCT buyer) AS buyers FROM visits GROUP BY ALL)
-SELECT cohort_month, date_diff('month', cohort_month, purchase_date)::INT AS months_since,
-       count(DISTINCT buyer) AS active_buyers, active_buyers / any_value(buyers) AS retention
-FROM visits JOIN cohorts USING (cohort_month) GROUP BY 1, 2
+cohorts AS (SELECT cohort_month, count(DISTINCT buyer) AS buyers FROM visits GROUP BY ALL),
+months AS (
+    SELECT *, unnest(range(date_diff('month', cohort_month, (SELECT max(purchase_date) FROM visits)) + 1)) AS since
+    FROM cohorts),
+active AS (
+    SELECT cohort_month, date_diff('month', cohort_month, purchase_date) AS since, count(DISTINCT buyer) AS returned
+    FROM visits GROUP BY ALL)
+SELECT cohort_month, since::INT AS months_since, coalesce(returned, 0) AS active_buyers,
+       active_buyers / buyers AS retention
+FROM months LEFT JOIN active USING (cohort_month, since)
 """
 
 FREQUENT_BUYER_PROFILES = """
