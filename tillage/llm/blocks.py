@@ -55,6 +55,8 @@ def per_text(
         for rows in runs(pc.binary_length(columns[0]).to_numpy(), block_bytes):
             values = compute(*(column[rows].to_pylist() for column in columns))
             parts.append(values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type))
+        # Spark reuses its Python workers, and Arrow would keep the memory of one operator's peak through all others.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return blockwise(text_or_empty(text).cast("binary"), *others)

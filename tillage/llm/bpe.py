@@ -36,7 +36,7 @@ _MAX_SHARED_WORD_BYTES = 48
 # from the tokenizer library.
 MAX_FOLDED_BYTES = 2048
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 # Spark searches a map from end to end, so the rank map is dealt by checksum into maps of about this many tokens.
 _TOKENS_PER_MAP = 3
 _NO_RANK = (1 << 31) - 1
@@ -170,6 +170,7 @@ def _frequent_words(docs: DataFrame, limit: int) -> DataFrame:
             for rows in runs(pc.binary_length(batch[0]).to_numpy(), _BLOCK_BYTES):
                 words = pre_tokens(Block(decoded(batch[0][rows].to_pylist())))
                 yield pa.record_batch({"word": words.spellings.cast(pa.string()), "uses": np.bincount(words.codes)})
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select(text_or_empty("text").cast("binary")).mapInArrow(count_words, "word string, uses bigint")
     totals = partial.where(F.octet_length("word") <= _MAX_SHARED_WORD_BYTES).groupBy("word").sum("uses")
