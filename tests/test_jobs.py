@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     NAN,
+    assert_gold_is_level,
     assert_matches_sql,
     assert_same_rows,
     data_files,
@@ -38,13 +39,6 @@ def stored_totals(lake):
     return {row.table_name: row.total_purchases for row in table_totals(lake).collect()}
 
 
-def assert_gold_is_level(lake):
-    for name in aggregates.ANALYTICS_KEYS:
-        assert_same_rows(lake.gold(name).read(), getattr(aggregates, name)(lake.silver.read()))
-    for name, key in aggregates.STATISTICS_KEYS.items():
-        assert_same_rows(lake.gold(name).read(), aggregates.buyer_statistics(lake.silver.read(), key))
-
-
 def test_bronze_refuses_other_input_and_replaces_an_earlier_schema(spark, lake):
     lake.bronze.overwrite(feed(spark, record(1)))
     with pytest.raises(SchemaMismatchError):

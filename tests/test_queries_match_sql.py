@@ -24,6 +24,8 @@ STATEMENTS = {
     plans.bronze_append_feed: plans_sql.BRONZE_WITH_FEED,
     plans.silver_incremental_merge: plans_sql.MERGED_SILVER,
     plans.gold_incremental_upsert: plans_sql.UPSERTED_TIME_ANALYTICS,
+    plans.feed_batch_retraction: plans_sql.GROUPS_AFTER_WITHDRAWAL,
+    plans.silver_label_repair: plans_sql.GROUPS_AFTER_LABEL_REPAIR,
     plans.silver_partition_rebuild: plans_sql.BACKFILLED_PARTITIONS,
     plans.silver_partition_read: plans_sql.LUXURY_ELECTRONICS,
     operators.product_analytics: operators_sql.PRODUCT_ANALYTICS,

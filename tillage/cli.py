@@ -15,7 +15,7 @@ from tillage.ml import scoring
 from tillage.ml.models import ForestSize
 from tillage.ml.tracking import RunLog
 from tillage.ml.training import compare_models, tune_forest
-from tillage.plans import bronze, gold, silver
+from tillage.plans import bronze, corrections, gold, silver
 from tillage.plans.refresh import MAX_SMALL_FILES, refresh, table_totals, take_in
 from tillage.plans.reporting import FEED_REPORTS, REPORTS, publish_feed_report, publish_report
 from tillage.quality import suites
@@ -116,6 +116,20 @@ def _load_feed(spark: SparkSession, options: Namespace) -> None:
     take_in(lake, without_held_records(lake, load), max_small_files=options.max_small_files)
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take loaded feed batches out of bronze, silver and gold without rebuilding them."""
+    lake = Lake(spark, options.lake)
+    _size_for(lake.bronze.read())
+    corrections.withdraw_batches(lake, options.batch_ids)
+
+
+def _repair_labels(spark: SparkSession, options: Namespace) -> None:
+    """Correct the case and padding of labels in silver, and carry the change into gold."""
+    lake = Lake(spark, options.lake)
+    _size_for(lake.silver.read())
+    corrections.repair_labels(lake)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild one category of silver from fuller raw purchases."""
     purchases = read_declared(spark, options.source, schemas.PURCHASE)
@@ -168,8 +182,10 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the feed files that land in a folder."""
+    lake = Lake(spark, options.lake)
+    _size_for(*(table.read() for table in (lake.feed_records, lake.silver) if table.versions.latest()))
     feed = watch_folder(spark, options.source, schemas.FEED, options.files_per_increment)
-    _FEED_STREAMS[options.into](Lake(spark, options.lake), feed, options.every)
+    _FEED_STREAMS[options.into](lake, feed, options.every)
 
 
 def _stream_score(spark: SparkSession, options: Namespace) -> None:
@@ -259,6 +275,8 @@ def _parser() -> ArgumentParser:
     load_feed = command("load-feed", _load_feed, lake, source)
     load_feed.add_argument("--gate", action="store_true", help="first hold back the load's faulty batches")
     load_feed.add_argument("--max-small-files", type=int, default=MAX_SMALL_FILES, help="compact partitions with more")
+    command("withdraw", _withdraw, lake).add_argument("batch_ids", nargs="+", type=int, metavar="batch_id")
+    command("repair-labels", _repair_labels, lake)
     command("backfill", _backfill, lake, source).add_argument("--category", required=True)
     command("quality", _quality, lake).add_argument("--min-rows", type=int, default=suites.MIN_ROWS)
     command("report", _report, lake).add_argument("names", nargs="+", choices=REPORTS)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import rules
 from tillage.functions.bands import buyer_bands, month_parts
-from tillage.functions.values import empty_as_null, is_finite, plain_spelling
+from tillage.functions.values import all_of, empty_as_null, is_finite, plain_spelling
 from tillage.operators.packing import count_purchases, distinct_purchases
 from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 
@@ -67,7 +67,22 @@ def near_duplicates(silver: DataFrame) -> DataFrame:
     return plain.select(*PURCHASE_COLUMNS, spellings, *stored).where(F.col("spellings") > 1)
 
 
+def misspelt(rows: DataFrame) -> DataFrame:
+    """The rows that `respell` changes."""
+    return rows.where(~all_of(_declared_spelling(name).eqNullSafe(F.col(name)) for name in DECLARED_LABELS))
+
+
+def respell(rows: DataFrame) -> DataFrame:
+    """Replace each label that is a declared one but for its case and padding. Other labels and nulls stay."""
+    return rows.withColumns({name: _declared_spelling(name) for name in DECLARED_LABELS})
+
+
 def rejected(rows: DataFrame) -> DataFrame:
     """Each invalid purchase once, with a flag for every rule and its number of `copies`."""
     flags = (flag.alias(name) for name, flag in rules.broken_rules().items())
     return with_copies(rows.where(rules.breaks(rules.valid_purchase()))).select(*PURCHASE_COLUMNS, *flags, "copies")
+
+
+def _declared_spelling(name: str) -> Column:
+    plain = plain_spelling(name)
+    return F.when(plain.isin(*DECLARED_LABELS[name]), plain).otherwise(F.col(name))

@@ -1,4 +1,4 @@
-"""Insert-only merges, which make a load safe to repeat."""
+"""Adding rows to stored ones and taking rows out, shuffling only the stored rows of the days concerned."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.functions.values import sql_name
+from tillage.functions.values import holds, sql_name
 from tillage.operators.packing import while_packed
 from tillage.session import cached
 from tillage.storage.table import Progress, Table
@@ -17,6 +17,8 @@ from tillage.storage.versions import Version
 
 # The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
 _MAX_SPANS = 8
+# The copies of one row are written out in runs of at most this many, which go to different tasks.
+_COPIES_PER_RUN = 10_000
 
 
 def insert_missing(
@@ -58,18 +60,38 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
     return merged.where("NOT _known").drop("_known")
 
 
+def without_rows(stored: DataFrame, leaving: DataFrame, date_column: str) -> DataFrame:
+    """The `stored` rows less one copy for each of the `leaving` ones. Rows of other days pass without a shuffle."""
+    touched = _is_on_touched_day(leaving, date_column)
+    return stored.where(~holds(touched)).unionByName(while_packed(_less_copies, stored.where(touched), leaving))
+
+
+def _less_copies(rows: DataFrame, leaving: DataFrame) -> DataFrame:
+    """As `DataFrame.exceptAll`, which would write out all remaining copies of a row in one task."""
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(leaving.withColumn("_copies", F.lit(-1)))
+    counted = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
+    copies, run = F.col("_copies"), F.lit(_COPIES_PER_RUN)
+    starts = counted.where(copies > run).withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, run)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = starts.repartition(tasks, "_start").withColumn("_copies", F.least(run, copies - F.col("_start")))
+    bounded = counted.where(copies.between(1, run)).unionByName(runs.drop("_start"))
+    return bounded.withColumn("_copies", F.explode(F.sequence(F.lit(1), copies))).drop("_copies")
+
+
 def on_touched_days(stored: DataFrame, rows: DataFrame, date_column: str | None) -> DataFrame:
     """The `stored` rows of exactly the days on which `rows` has any. The calendar bounds the list of those."""
-    if date_column is None:
-        return stored
+    return stored if date_column is None else stored.where(_is_on_touched_day(rows, date_column))
+
+
+def _is_on_touched_day(rows: DataFrame, date_column: str) -> Column:
     day = F.unix_date(date_column)
     days = [number for (number,) in rows.select(day).distinct().collect()]
     if not days:
-        return stored.limit(0)
+        return F.lit(False)
     # Parquet skips pages by the spans. The list then drops the rows of the days in between.
     listed = ", ".join("NULL" if number is None else str(number) for number in days)
     is_listed = F.expr(f"unix_date({sql_name(date_column)}) IN ({listed})")
-    return stored.where(_on_days(date_column, days) & (day.isNull() | is_listed))
+    return _on_days(date_column, days) & (day.isNull() | is_listed)
 
 
 def _on_days(date_column: str, days: Collection[int | None]) -> Column:

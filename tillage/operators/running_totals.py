@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillage.functions.values import same_values
 from tillage.storage.scratch import stage
-from tillage.storage.table import Table
+from tillage.storage.table import Progress, Table, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +44,30 @@ class RunningTotals:
             table.overwrite(self._finished(sums), progress=backlog.progress, base=base)
         elif partition_by := base.layout.partition_by:
             sums, stored = stage(sums), table.read(base)
-            touched = [row.asDict() for row in sums.select(*partition_by).distinct().collect()]
             earlier = stored.join(sums, same_values(stored, sums, partition_by), "left_semi")
-            table.swap_partitions(base, touched, self._merged(earlier, sums), backlog.progress)
+            table.swap_partitions(base, partitions_of(sums, base), self._merged(earlier, sums), backlog.progress)
         else:
             table.overwrite(self._merged(table.read(base), sums), progress=backlog.progress, base=base)
         log.info("%s %s", "rebuilt" if backlog.starts_over else "updated", table.path)
 
+    def recount(self, table: Table, touched: DataFrame, rows: DataFrame, progress: Progress) -> None:
+        """Count the `touched` groups again from `rows`, which hold all that is left of them. Emptied groups go.
+
+        Subtracting what they lost would not do: a sum stays NaN after the NaN that made it so is gone.
+        """
+        base, groups, sums = table.current(), touched.select(*self.keys).distinct(), self.sums(rows)
+        fresh = self._finished(sums.join(groups, same_values(sums, groups, self.keys), "left_semi"))
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return stored.join(groups, same_values(stored, groups, self.keys), "left_anti").unionByName(fresh)
+
+        if base.layout.partition_by:
+            partitions = partitions_of(groups, base)
+            table.swap_partitions(base, partitions, corrected(table.read_partitions(base, partitions)), progress)
+        else:
+            table.overwrite(corrected(table.read(base)), progress=progress, base=base)
+        log.info("corrected %s", table.path)
+
     def _merged(self, stored: DataFrame, sums: DataFrame) -> DataFrame:
         return self._finished(add_up(stored.select(*sums.columns).union(sums), self.keys))
 

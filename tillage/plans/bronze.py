@@ -65,13 +65,17 @@ def landed_records(lake: Lake) -> DataFrame:
 
 
 def append_feed_records(lake: Lake) -> None:
-    """Append to bronze the purchases of the feed records that it has not taken over yet."""
+    """Append to bronze the purchases of the feed records that it has not taken over yet, nor had withdrawn."""
     backlog = lake.bronze.backlog(lake.feed_records)
     if backlog is None:
         return
     if backlog.repeats_rows:
         raise RuntimeError(f"cannot tell which rows of {lake.feed_records.path} are new; load bronze again first")
-    version = lake.bronze.append(backlog.rows.select(*PURCHASE_COLUMNS), backlog.progress, backlog.base)
+    records, progress = backlog.rows, backlog.progress
+    if backlog.starts_over and (withdrawn := lake.withdrawn_records.versions.latest()):
+        records = records.join(lake.withdrawn_records.read(withdrawn), "record_id", "left_anti")
+        progress = {**progress, **withdrawn.position}
+    version = lake.bronze.append(records.select(*PURCHASE_COLUMNS), progress, backlog.base)
     log.info("appended feed records as bronze version %d", version.number)
 
 

@@ -19,7 +19,7 @@ from tillage.operators.running_totals import RunningTotals
 from tillage.session import run_together, stack
 from tillage.storage.lake import Lake
 from tillage.storage.scratch import stage
-from tillage.storage.table import Progress, Table
+from tillage.storage.table import Progress, Table, partitions_of
 from tillage.storage.versions import Layout
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 GOLD_TABLES = (*ANALYTICS_KEYS, *STATISTICS_KEYS)
 
 _BUYER_TOTALS = "buyer_totals"
+_BUYER_SUMS = RunningTotals(BUYER_KEYS, aggregates.buyer_totals)
+_MONTH_SUMS = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
 
 # The tables that are made from the stored buyer totals, without another look at silver.
 _ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -84,27 +86,47 @@ def update_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
     _require_known(tables)
     updates = []
     if "time_analytics" in tables:
-        updates.append(partial(_update_time_analytics, lake))
+        updates.append(partial(_MONTH_SUMS.update, _by_month(lake), lake.silver))
     if rollups := [name for name in tables if name in _ROLLUPS]:
         updates.append(partial(_update_rollups, lake, rollups))
     run_together(lake.spark, *updates)
 
 
+def recount_gold(lake: Lake, touched: DataFrame, since: Progress) -> None:
+    """Correct the stored totals of the `touched` groups, the only ones in which silver has changed `since`.
+
+    Totals that had not got that far are left to `update_gold`, which also derives the other tables from them.
+    """
+    source = lake.silver.current()
+
+    def recount(sums: RunningTotals, table: Table, rows: DataFrame) -> None:
+        if table.has_reached(since) and not table.has_reached(source.position):
+            sums.recount(table, touched, rows, source.position)
+
+    of_months = _around_months(lake.silver.read(source), touched)
+    of_buyers = lake.silver.read_partitions(source, partitions_of(touched, source))
+    run_together(
+        lake.spark,
+        partial(recount, _MONTH_SUMS, _by_month(lake), of_months),
+        partial(recount, _BUYER_SUMS, lake.gold(_BUYER_TOTALS), of_buyers),
+    )
+
+
 def write_statistics(lake: Lake, silver: DataFrame) -> None:
     """Replace the age and education statistics with those of `silver` rows, which need not be stored."""
     lake.gold(_BUYER_TOTALS).overwrite(aggregates.buyer_totals(silver))
     _roll_up(lake, STATISTICS_KEYS)
 
 
-def read_groups(lake: Lake) -> DataFrame:
-    """The stored groups of all five gold tables under common column names, told apart by `table_name`."""
+def read_groups(lake: Lake, names: Collection[str] = GOLD_TABLES) -> DataFrame:
+    """The stored groups of gold tables under common column names, told apart by `table_name`."""
     common = {
         "customer_count": "total_purchases",
         "total_revenue": "revenue",
         "monthly_revenue": "revenue",
         "avg_purchase": "avg_purchase_amount",
     }
-    tables = {name: lake.gold(name).read().withColumnsRenamed(common) for name in GOLD_TABLES}
+    tables = {name: lake.gold(name).read().withColumnsRenamed(common) for name in names}
     return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
 
 
@@ -123,13 +145,16 @@ def _by_month(lake: Lake) -> Table:
     return lake.table("gold/time_analytics", Layout(partition_by=MONTH_COLUMNS))
 
 
-def _update_time_analytics(lake: Lake) -> None:
-    by_month = RunningTotals(MONTH_COLUMNS, aggregates.month_totals, aggregates.time_analytics_from)
-    by_month.update(_by_month(lake), lake.silver)
+def _around_months(silver: DataFrame, touched: DataFrame) -> DataFrame:
+    """At least the rows of the `touched` months, by filters that let Parquet skip the pages of others."""
+    for name in MONTH_COLUMNS:
+        values = [value for (value,) in touched.select(name).dropna().distinct().collect()]
+        silver = silver.where(F.col(name).isin(values) | F.col(name).isNull())
+    return silver
 
 
 def _update_rollups(lake: Lake, names: Collection[str]) -> None:
-    RunningTotals(BUYER_KEYS, aggregates.buyer_totals).update(lake.gold(_BUYER_TOTALS), lake.silver)
+    _BUYER_SUMS.update(lake.gold(_BUYER_TOTALS), lake.silver)
     _roll_up(lake, names)
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.functions.bands import MONTH_COLUMNS
 from tillage.functions.values import same_values
-from tillage.operators.aggregates import totals
+from tillage.operators.aggregates import ANALYTICS_KEYS, totals
 from tillage.plans import bronze, gold, silver
+from tillage.plans.corrections import repair_labels, withdraw_batches
 from tillage.plans.refresh import refresh, table_totals, take_in
+from tillage.quality.feed import judge_batches
 from tillage.schemas import PURCHASE_COLUMNS
 from tillage.session import small_frame, stack
 from tillage.sources.raw import CSV_LINES, FEED, PURCHASES
@@ -17,8 +21,11 @@ from tillage.storage.compaction import partition_inventory
 from tillage.storage.lake import Lake
 from tillage.storage.scratch import stage
 from tillage.storage.sizing import MEGABYTE
+from tillage.storage.table import Table
 from tillage.storage.upkeep import maintain
 
+_GROUP_KEYS = ("table_name", "education", "product_category", "age_group", "income_category", *MONTH_COLUMNS)
+
 
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose bronze holds the purchase history."""
@@ -131,6 +138,30 @@ def load_auto_compaction(
     return figures.groupBy(*keys).agg(*final, F.max("small_files").alias("peak_small_files"))
 
 
+def feed_batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored group loses and keeps when the feed is loaded whole and its faulty batches are withdrawn."""
+    lake = lake_with_bronze(spark, data_dir)
+    bronze.append_load(lake, FEED.read(spark, data_dir))
+    silver.build_silver(lake)
+    gold.rebuild_gold(lake, ANALYTICS_KEYS)
+    layers = {"bronze": lake.bronze, "silver": lake.silver}
+    before = stage(_stored_groups(lake, layers, ANALYTICS_KEYS))
+    withdraw_batches(lake, judge_batches(FEED.read(spark, data_dir)).where("NOT passed"), ANALYTICS_KEYS)
+    removed = (F.col("purchases_before") - F.col("total_purchases")).alias("removed_purchases")
+    groups = _before_and_after(before, _stored_groups(lake, layers, ANALYTICS_KEYS))
+    return groups.select(*_GROUP_KEYS, removed, "total_purchases", "revenue")
+
+
+def silver_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group of silver and gold holds before and after the case and padding of labels are corrected."""
+    lake = lake_with_silver(spark, data_dir)
+    gold.rebuild_gold(lake)
+    layers = {"silver": lake.silver}
+    before = stage(_stored_groups(lake, layers, gold.GOLD_TABLES))
+    repair_labels(lake)
+    return _before_and_after(before, _stored_groups(lake, layers, gold.GOLD_TABLES))
+
+
 def silver_partition_rebuild(spark: SparkSession, data_dir: str, category: str = "electronics") -> DataFrame:
     """Rows and revenue per silver partition after backfilling one category from history and feed together."""
     lake = lake_with_silver(spark, data_dir)
@@ -158,3 +189,15 @@ def silver_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_table(frames: dict[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in frames.items())
+
+
+def _stored_groups(lake: Lake, layers: dict[str, Table], gold_tables: Collection[str]) -> DataFrame:
+    partitions = {name: totals(table.read(), table.layout.partition_by, "revenue") for name, table in layers.items()}
+    groups = stack([_by_table(partitions), gold.read_groups(lake, gold_tables)])
+    return groups.select(*_GROUP_KEYS, "total_purchases", "revenue")
+
+
+def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = stack([before.select(*_GROUP_KEYS, F.col("total_purchases").alias("purchases_before")), after])
+    counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("purchases_before", "total_purchases"))
+    return both.groupBy(*_GROUP_KEYS).agg(*counts, F.max("revenue").alias("revenue"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillage.operators.sql import COLUMNS, NORMALISED_COLUMNS, SILVER, silver_of
+from tillage.operators.sql import COLUMNS, NORMALISED_COLUMNS, SILVER, VALID, silver_of
 
 BRONZE_COLUMNS = "age, income, nullif(education, '') AS education, purchase_amount, purchase_date, product_category"
 
@@ -82,3 +82,54 @@ GROUP BY income_category, product_category
 """
 
 LUXURY_ELECTRONICS = f"SELECT * FROM {SILVER} WHERE income_category = 'luxury' AND product_category = 'electronics'"
+
+_GROUP_KEYS = "table_name, education, product_category, age_group, income_category, purchase_year, purchase_month"
+_SILVER_GROUPS = {
+    "silver": "income_category, product_category",
+    "product_analytics": "product_category",
+    "customer_analytics": "age_group, income_category",
+    "time_analytics": "purchase_year, purchase_month",
+}
+
+
+def _changed_groups(before: str, after: str, groups: dict[str, str]) -> str:
+    """A subquery of the purchases that each table's groups hold in two states, and their revenue in the second."""
+    tables = " UNION ALL BY NAME ".join(
+        f"""SELECT '{name}' AS table_name, {keys}, count(*) FILTER (NOT is_after) AS purchases_before,
+               count(*) FILTER (is_after) AS total_purchases, sum(purchase_amount) FILTER (is_after) AS revenue
+        FROM states GROUP BY {keys}"""
+        for name, keys in groups.items()
+    )
+    states = f"SELECT *, false AS is_after FROM {before} UNION ALL SELECT *, true FROM {after}"
+    return f"(WITH states AS ({states}) {tables})"
+
+
+GROUPS_AFTER_WITHDRAWAL = f"""
+WITH faulty AS (
+    SELECT batch_id FROM purchase_feed
+    WHERE ({VALID} AND education <> '' AND product_category <> ''
+           AND year(purchase_date) BETWEEN 2020 AND 2024) IS NOT TRUE),
+loaded AS ({BRONZE_WITH_FEED}),
+remaining AS ({BRONZE_WITH_FEED} WHERE batch_id NOT IN (FROM faulty))
+SELECT {_GROUP_KEYS}, purchases_before - total_purchases AS removed_purchases, total_purchases, revenue
+FROM ({_changed_groups("loaded", "remaining", {"bronze": "education"})}
+      UNION ALL BY NAME {_changed_groups(silver_of("loaded"), silver_of("remaining"), _SILVER_GROUPS)})
+"""
+
+
+def _respelt(name: str, *declared: str) -> str:
+    plain = f"translate(trim({name}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"CASE WHEN {plain} IN {declared} THEN {plain} ELSE {name} END AS {name}"
+
+
+_REPAIRED_GROUPS = _SILVER_GROUPS | {"age_statistics": "age_group", "education_statistics": "education"}
+
+GROUPS_AFTER_LABEL_REPAIR = f"""
+WITH respelt AS (
+    SELECT * REPLACE ({_respelt("education", "high_school", "bachelor", "master", "phd")},
+                      {_respelt("product_category", "electronics", "clothing", "books", "food", "other")})
+    FROM customer_purchases)
+SELECT {_GROUP_KEYS}, purchases_before, total_purchases,
+       CASE WHEN table_name NOT LIKE '%statistics' THEN revenue END AS revenue
+FROM {_changed_groups(SILVER, silver_of("respelt"), _REPAIRED_GROUPS)}
+"""

@@ -21,6 +21,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.bronze = self.table("bronze/purchases", BRONZE_LAYOUT)
         self.feed_records = self.table("bronze/feed_records", FEED_LAYOUT)
+        self.withdrawn_records = self.table("bronze/withdrawn_records", FEED_LAYOUT)
         self.silver = self.table("silver/purchases", SILVER_LAYOUT)
 
     @classmethod

@@ -56,6 +56,11 @@ class Backlog(NamedTuple):
         return self.starts_over and self.base is not None and self.progress.keys() <= self.base.progress.keys()
 
 
+def partitions_of(rows: DataFrame, version: Version) -> list[dict[str, object]]:
+    """The values of each of a table's partitions that some of `rows` belong to."""
+    return [row.asDict() for row in rows.select(*version.layout.partition_by).distinct().collect()]
+
+
 class Table:
     """The table at `path`. `layout` applies when it is created or overwritten; by default it keeps its own.
 
@@ -84,8 +89,11 @@ class Table:
 
     def read_partition(self, **values: object) -> DataFrame:
         """The rows with these partition values. Other partitions are neither listed nor read."""
-        version = self.current()
-        return self.read_folders(version, self._folders_of(version, values))
+        return self.read_partitions(self.current(), [values])
+
+    def read_partitions(self, version: Version, partitions: Iterable[Mapping[str, object]]) -> DataFrame:
+        """The rows of several partitions of a version."""
+        return self.read_folders(version, set().union(*(self._folders_of(version, values) for values in partitions)))
 
     def has_reached(self, progress: Progress) -> bool:
         """Whether the table has already got this far."""
