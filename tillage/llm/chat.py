@@ -137,24 +137,32 @@ def audit_conversations(pieces: DataFrame, template: ChatTemplate = ChatTemplate
 
     `turns_sha256` is over each turn's role, a line break, its text and a line break. `loss_sha256` is over the text
     under the loss mask. A digest cannot be computed in parts, so this check holds each conversation in one row.
+    Only the conversations that may have several pieces are shuffled for that.
     """
     turns = template.read_turns("formatted").alias("turns")
     loss = template.read_loss_text("formatted", "loss_spans").alias("loss")
-    read = pieces.select("conv_id", "piece", turns, loss, F.length("formatted").alias("chars"))
+    conversation = F.struct("conv_id").alias("conversation")
+    read = pieces.select(conversation, "piece", turns, loss, F.length("formatted").cast("bigint").alias("chars"))
     listing = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     texts = F.struct("piece", F.array_join(listing, "").alias("listing"), "loss")
-    whole = read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
-        F.sum("chars").alias("formatted_chars"),
+    listed = read.select("conversation", F.size("turns").cast("bigint").alias("n_turns"), texts.alias("texts"), "chars")
+
+    is_further_piece = "piece.unnumbered OR piece.stretch != 0 OR piece.tie IS NOT NULL"
+    split = stage(pieces.where(is_further_piece).select(conversation).distinct())
+    single = look_up(listed, split, "conversation", "left_anti").withColumn("texts", F.array("texts"))
+    several = look_up(listed, split, "conversation", "left_semi").groupBy("conversation")
+    gathered = several.agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sort_array(F.collect_list("texts")).alias("texts"),
+        F.sum("chars").alias("chars"),
     )
-    return whole.selectExpr(
-        "conv_id",
+    return single.unionByName(gathered).selectExpr(
+        "conversation.conv_id",
         "n_turns",
         "sha2(array_join(texts.listing, ''), 256) AS turns_sha256",
         "bigint(length(array_join(texts.loss, ''))) AS loss_chars",
         "sha2(array_join(texts.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
+        "chars AS formatted_chars",
     )
 
 
