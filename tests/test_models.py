@@ -112,7 +112,7 @@ def test_validation_takes_its_share_of_the_training_rows(data):
     assert abs(sizes["validation"] - 0.25 * count) <= 2 * math.sqrt(count)
 
 
-def test_the_encoding_equals_the_stock_pipeline(data):
+def test_the_encoding_equals_the_stock_pipeline(spark, data):
     names = list(dataset.CATEGORICAL_FEATURES)
     indexes, blocks = ([f"{name}_{suffix}" for name in names] for suffix in ("rank", "hot"))
     stages = [
@@ -121,7 +121,7 @@ def test_the_encoding_equals_the_stock_pipeline(data):
         VectorAssembler(inputCols=[*blocks, *dataset.NUMERIC_FEATURES], outputCol="stock"),
     ]
     stock = Pipeline(stages=stages).fit(data.rows).transform(data.rows)
-    for encoder in (data.encoding, data.encoding.to_pipeline_model(data.rows)):
+    for encoder in (data.encoding, data.encoding.to_pipeline_model(spark)):
         assert all(row.features == row.stock for row in encoder.transform(stock).collect())
 
 
