@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillage.session import small_frame
 from tillage.storage.labels import folder_labels
 from tillage.storage.sizing import target_file_bytes
-from tillage.storage.table import WRITE_COLUMN, Table
+from tillage.storage.table import LOAD_COLUMN, WRITE_COLUMN, Table, load_number
 from tillage.storage.versions import Version
 
 log = logging.getLogger(__name__)
@@ -110,11 +110,11 @@ def compact(
     # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
     run_rows = math.ceil(target_bytes / _TARGET_BYTES_PER_RUN_ROW)
     salt = F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {run_rows})")
-    rows = table.read_folders(before, folders, _partition=partition, _salt=salt)
+    rows = table.read_folders(before, folders, _partition=partition, _salt=salt, **{LOAD_COLUMN: load_number()})
     plan = small_frame(table.spark, shares, "_partition array<string>, _first_task int, _files int")
     task = (F.col("_first_task") + F.pmod("_salt", "_files")).cast("int")
-    merged = rows.join(plan, "_partition", "left").repartitionById(tasks, task).select(*before.schema.names)
-    after = table.rewrite_folders(before, folders, merged)
+    merged = rows.join(plan, "_partition", "left").repartitionById(tasks, task)
+    after = table.rewrite_folders(before, folders, merged.select(*before.schema.names, LOAD_COLUMN))
     log.info("compacted %d folders of %s into %d files", len(folders), table.path, tasks)
     return Compaction(before, after)
 

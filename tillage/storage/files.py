@@ -67,6 +67,10 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def mark(self, name: str) -> None:
+        """Make an empty file, unless there is one of that name."""
+        self._fs.createNewFile(self._at(name))
+
     def claim(self, prefix: str) -> str:
         """A name for a new subfolder that no other writer will use, remembered as this process's own."""
         name = f"{prefix}{uuid4().hex}"

@@ -3,10 +3,12 @@
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here Spark
 writes every change to a new folder, and one small pointer file then publishes it::
 
-    <table>/data/_write=<id>/<partition folders>/part-*.parquet
+    <table>/data/_write=<number>-<id>/<partition folders>/part-*.parquet
     <table>/versions/000000000001.json
 
-A write that stops before its pointer file is never seen, and no write touches an existing file.
+A write that stops before its pointer file is never seen, and no write touches an existing file. Only the
+newest pointer is ever read. Every row keeps the number of the load that brought it, in its folder's name or, once
+compacted, in a hidden column, so the next layer finds its new rows with a filter.
 """
 
 from __future__ import annotations
@@ -21,18 +23,21 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tillage.functions.values import has_values
 from tillage.schemas import require_schema
 from tillage.session import small_frame, stack
 from tillage.storage import labels, sizing
 from tillage.storage.files import Folder, literal_path
-from tillage.storage.versions import Layout, Version, Versions, write_of
+from tillage.storage.versions import Layout, Version, Versions, number_of, write_of
 
 log = logging.getLogger(__name__)
 
 WRITE_COLUMN = "_write"
+LOAD_COLUMN = "_load"
+# An empty file of this name, followed by the epoch second, marks a write whose folders have gone out of use.
+RETIRED_MARK = "_retired-"
 
 # How far a write has got in each of its sources. Published with the rows, it lets a rerun skip what is done.
 Progress = Mapping[str, int]
@@ -56,6 +61,11 @@ class Backlog(NamedTuple):
         return self.starts_over and self.base is not None and self.progress.keys() <= self.base.progress.keys()
 
 
+def load_number() -> Column:
+    """The number of the version that brought a row, as an `extra` column of `Table.read_folders`."""
+    return F.coalesce(LOAD_COLUMN, F.substring_index(WRITE_COLUMN, "-", 1).cast("bigint"))
+
+
 def partitions_of(rows: DataFrame, version: Version) -> list[dict[str, object]]:
     """The values of each of a table's partitions that some of `rows` belong to."""
     return [row.asDict() for row in rows.select(*version.layout.partition_by).distinct().collect()]
@@ -83,7 +93,7 @@ class Table:
         return version
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or an earlier version. Later changes do not affect the result."""
+        """The rows of the current version, or of one that the caller holds. Later changes do not affect them."""
         version = version or self.current()
         return self.read_folders(version, version.folders)
 
@@ -111,28 +121,24 @@ class Table:
         return Backlog(source.read(latest) if added is None else added, added is None, latest.position, base)
 
     def appended_between(self, after: int, until: Version) -> DataFrame | None:
-        """The rows added since version number `after`.
+        """The rows added since version number `after`. Only folders written since then are read.
 
-        None if they are not the whole difference, because rows were replaced meanwhile, or if their
-        files are gone. A follower must then start again from the whole table.
+        None if they are not the whole difference, because rows were replaced meanwhile. A follower must then start
+        again from the whole table.
         """
-        added: set[str] = set()
-        previous = self.versions[after].folders
-        for number in range(after + 1, until.number + 1):
-            version = self.versions[number]
-            if version.operation == "append":
-                added |= version.folders - previous
-            elif version.operation != "compact":
-                return None
-            previous = version.folders
-        if not all(self.data.exists(folder) for folder in added - until.folders):
+        if until.replaced_in > after:
             return None
-        return self.read_folders(until, added)
+        newer = {folder for folder in until.folders if number_of(folder) > after}
+        if not newer:
+            return self.read_folders(until, newer)
+        rows = self.read_folders(until, newer, **{LOAD_COLUMN: load_number()})
+        return rows.where(F.col(LOAD_COLUMN) > after).drop(LOAD_COLUMN)
 
     def read_folders(self, version: Version, folders: Collection[str], **extra: Column) -> DataFrame:
         """The rows in some data folders, plus `extra` columns, which see `_metadata` and the folders' labels."""
         names = labels.text_partitions(version.schema, version.layout.partition_by)
-        stored = StructType([*version.schema, *labels.kept_label_fields(names)]).add(WRITE_COLUMN, StringType())
+        stored = StructType([*version.schema, *labels.kept_label_fields(names)])
+        stored.add(LOAD_COLUMN, LongType()).add(WRITE_COLUMN, StringType())
         reader = self.spark.read.schema(stored).option("basePath", self.data.path)
         # Folders named by a digest are read apart, so that filters on the others still prune partitions.
         digested = {folder for folder in folders if labels.has_digest(folder)}
@@ -202,12 +208,12 @@ class Table:
         return self.overwrite(rows, replace_schema=True, progress=progress, base=base)
 
     def rewrite_folders(self, base: Version, folders: Collection[str], rows: DataFrame) -> Version:
-        """Swap `folders` for new files of the same `rows`, one file per task and partition."""
+        """Swap `folders` for new files of the same `rows` and their load numbers, one file per task and partition."""
         return self._publish(base, "compact", self._write(base, rows), retired=folders)
 
     def _blank(self, rows: DataFrame) -> Version:
         nothing: frozenset[str] = frozenset()
-        return Version(uuid4().hex, 0, "", 0.0, rows.schema.toNullable(), self.layout or Layout(), nothing, nothing, {})
+        return Version(uuid4().hex, 0, "", 0, rows.schema.toNullable(), self.layout or Layout(), nothing, nothing, {})
 
     def _folders_of(self, version: Version, values: Mapping[str, object]) -> set[str]:
         if not values or not set(values) <= set(version.layout.partition_by):
@@ -223,7 +229,7 @@ class Table:
         stored = labels.to_folder_labels(rows, labels.text_partitions(version.schema, partition_by))
         if date_column:
             stored = stored.sortWithinPartitions(*partition_by, date_column)
-        write = self.data.claim(f"{WRITE_COLUMN}=")
+        write = self.data.claim(f"{WRITE_COLUMN}={version.number + 1}-")
         stored.write.partitionBy(*partition_by).parquet(f"{self.data.path}/{write}")
         return self.data.glob("/".join([write, *(f"{name}=*" for name in partition_by)]))
 
@@ -236,14 +242,16 @@ class Table:
         progress: Progress | None = None,
     ) -> Version:
         kept = base.folders.difference(retired)
-        trimmed = base.partial_writes.union(map(write_of, retired))
+        trimmed = set(map(write_of, retired))
+        for write in trimmed:
+            self.data.mark(f"{write}/{RETIRED_MARK}{int(time.time())}")
         version = replace(
             base,
             number=base.number + 1,
             operation=operation,
-            published_at=time.time(),
+            replaced_in=base.replaced_in if operation in ("append", "compact") else base.number + 1,
             folders=kept.union(added),
-            partial_writes=trimmed.intersection(map(write_of, kept)),
+            partial_writes=base.partial_writes.union(trimmed).intersection(map(write_of, kept)),
             progress={**base.progress, **(progress or {})},
         )
         self.versions.publish(version)

@@ -17,7 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillage.session import small_frame
-from tillage.storage.table import WRITE_COLUMN, Table
+from tillage.storage.table import RETIRED_MARK, WRITE_COLUMN, Table
 from tillage.storage.versions import write_of
 
 log = logging.getLogger(__name__)
@@ -46,20 +46,16 @@ def vacuum(
 
 
 def _stale_folders(table: Table, cutoff: float) -> Iterator[str]:
-    needed = _needed_since(table, cutoff)
-    depths = {write_of(folder): folder.count("/") for folder in needed}
+    """The unused folders of the writes that were made, and last lost a folder, no later than `cutoff`."""
+    # A write is marked before the pointer drops it, so the pointer has to be read before the marks.
+    live = table.current().folders
+    marks = table.data.glob(f"{WRITE_COLUMN}=*/{RETIRED_MARK}*")
+    lately_retired = {write_of(mark) for mark in marks if int(mark.rpartition(RETIRED_MARK)[2]) > cutoff}
+    depths = {write_of(folder): folder.count("/") for folder in live}
     for write in table.data.glob(f"{WRITE_COLUMN}=*"):
+        if write in lately_retired or table.data.modified_at(write) > cutoff:
+            continue
         if write in depths:
-            yield from set(table.data.glob(write + "/*=*" * depths[write])) - needed
-        elif table.data.modified_at(write) <= cutoff:
+            yield from set(table.data.glob(write + "/*=*" * depths[write])) - live
+        else:
             yield write
-
-
-def _needed_since(table: Table, cutoff: float) -> set[str]:
-    """The folders of every version that has been current at some time since `cutoff`."""
-    version = table.current()
-    needed = set(version.folders)
-    while version.published_at > cutoff and version.number > 1:
-        version = table.versions[version.number - 1]
-        needed |= version.folders
-    return needed

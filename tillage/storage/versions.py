@@ -35,7 +35,8 @@ class Version:
     table_id: str
     number: int
     operation: str
-    published_at: float
+    # The number of the last change that took rows away. All later ones only added or compacted.
+    replaced_in: int
     schema: StructType
     layout: Layout
     # The live folders, each `<write>/<partition>`, and the writes of which only some folders are live.
@@ -68,21 +69,18 @@ class Version:
 
 
 class Versions:
-    """A table's versions, numbered from 1 without gaps."""
+    """A table's pointer files, numbered from 1 without gaps so that none is overwritten. Only the newest counts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
-    def __getitem__(self, number: int) -> Version:
-        return Version.from_json(self._folder.read_text(_file_name(number)))
-
     def latest(self) -> Version | None:
         """The newest version."""
         count = self.count()
-        return self[count] if count else None
+        return Version.from_json(self._folder.read_text(_file_name(count))) if count else None
 
     def count(self) -> int:
-        """The number of versions, found by bisection so that a long history is never listed."""
+        """The number of the newest version, found by bisection so that the folder is never listed."""
         beyond = 1
         while not self._is_free(beyond):
             beyond *= 2
@@ -104,5 +102,10 @@ def write_of(folder: str) -> str:
     return folder.partition("/")[0]
 
 
+def number_of(folder: str) -> int:
+    """The number of the version that a data folder was written for."""
+    return int(folder.partition("=")[2].partition("-")[0])
+
+
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
