@@ -314,6 +314,20 @@ def test_the_model_that_suits_the_amounts_wins_and_is_used_for_scoring(spark, la
     assert_same_rows(scored.select("status", F.col("prediction").isNotNull()), [("ok", True), ("invalid", False)])
 
 
+def test_calibration_bands_of_hand_worked_predictions(spark):
+    rows = [(-3.0, 1.0), (4.0, 7.0), (7.0, 10.0), (8.0, 8.0), (None, 5.0)]
+    bands = evaluation.calibration(small_frame(spark, rows, "prediction double, purchase_amount double"))
+    assert_same_rows(bands, [(0.0, 1, -3.0, 1.0, 4.0), (4.0, 2, 5.5, 8.5, 3.0), (8.0, 1, 8.0, 8.0, 0.0)])
+
+
+def test_the_calibration_report_accounts_for_every_test_row(spark, small_dir, data, bar):
+    bands = queries.forest_calibration(spark, small_dir).toPandas()
+    count, total = data.test.agg(F.count("*"), F.sum("purchase_amount")).first()
+    assert bands.test_rows.sum() == count
+    assert bands.test_rows @ bands.avg_purchase_amount == pytest.approx(total)
+    assert math.sqrt(bands.test_rows @ bands.rmse**2 / count) < bar
+
+
 def test_calibration_agrees_with_pandas(data, model):
     rows = model.predict(data.test).toPandas()
     expected = [

@@ -11,6 +11,7 @@ from tillage.plans.refresh import refresh
 from tillage.quality import checks, suites
 from tillage.quality.drift import label_drift, number_drift
 from tillage.quality.feed import arrival_delays, gate_batches, held_records, published_records, without_held_records
+from tillage.quality.profiles import audit_rules
 from tillage.quality.reconciliation import reconcile
 from tillage.sources.samples import sample_purchases
 
@@ -105,6 +106,14 @@ def test_arrival_delays_of_hand_worked_records(spark):
     assert_same_rows(delays, [(date(2024, 3, 1), *row) for row in expected])
 
 
+def test_a_rule_is_the_sole_cause_only_where_the_others_hold(spark):
+    valid = [purchase(age=18, amount=0.0), purchase(age=100, income=float("nan"))]
+    one_fault = [purchase(age=17), purchase(age=17), purchase(income=None)]
+    two_faults = [purchase(age=None, income=0.0), purchase(age=101, amount=-1.0)]
+    expected = [("age", 3, 1, 3, 2), ("income", 5, 1, 1, 1), ("purchase_amount", 6, 0, 1, 0)]
+    assert_same_rows(audit_rules(purchases(spark, *valid, *one_fault, *two_faults)), expected)
+
+
 def test_drift_is_undefined_against_an_empty_side(spark):
     drift = label_drift(purchases(spark, purchase()), purchases(spark), ["education"])
     assert_same_rows(drift, [("education", "master", 1, 0, 1.0, None, None)])
