@@ -62,6 +62,22 @@ def test_disguised_and_edited_items_are_found_and_fragments_are_not(spark):
     assert min(found.values()) == pytest.approx(51 / 56)
 
 
+def test_every_window_of_an_item_leads_to_it(spark):
+    search = LeakSearch(radius=0)
+    size = search.window_words(200)
+    words = prose(3, size + 30).split()
+    assert search.window_words(len(words)) == size
+    docs = numbered(spark, [" ".join(words[at : at + size]) for at in range(31)])
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(words))]), search)
+    assert sorted(row.doc_id for row in leaks.collect()) == list(range(31))
+
+
+def test_a_very_long_item_is_found_where_it_stands(spark):
+    item = prose(4, 20_000)
+    docs = numbered(spark, [f"{prose(5, 100)} {item} {prose(6, 100)}", prose(7, 30_000)])
+    assert_same_rows(find_leaks(docs, benchmark(spark, [(1, item)])), [(0, 1, 1.0, 100, 20_000)])
+
+
 def test_phrases_that_many_items_share_weigh_little(spark):
     preamble = prose(1, 54)
     items = benchmark(spark, [(number, f"{preamble} {prose(10 + number, 9)}") for number in range(20)])

@@ -5,7 +5,7 @@ A multi-index of 16-bit blocks (Norouzi, Punjani and Fleet, 2012) finds every it
 Each candidate is then verified by the exact cosine of its weighted word shingles.
 
 Benchmarks have hundreds of different lengths, and each window size costs a pass over the words. So lengths are rounded
-down to a ladder of sizes, and an item is indexed by several windows of its size. Verification always sets the whole
+down to a ladder of sizes, and an item is indexed by all its windows of that size. Verification always sets the whole
 item against a passage of its own length. A passage with all of an item's words in order is always found; an edited one
 is found if one of its windows stays within the radius.
 
@@ -34,7 +34,8 @@ from tillage.storage.scratch import stage
 
 _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: int, words: int>>"
 _WINDOWS_AT_ONCE = 16_384
-_WINDOWS_PER_ITEM = 8
+# Window sizes lie at most this many words apart, so that even a very long item has few windows.
+_MAX_SIZE_GAP = 32
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class LeakSearch:
     def window_words(self, item_words: int) -> int:
         """The largest size on the ladder that fits into an item."""
         size = self.shingle_words
-        while (larger := max(size + 1, int(size * self.size_step))) <= item_words:
+        while (larger := max(size + 1, min(int(size * self.size_step), size + _MAX_SIZE_GAP))) <= item_words:
             size = larger
         return size
 
@@ -168,9 +169,8 @@ class _LeakFinder:
         for item, (first, beyond) in enumerate(pairwise(self._items.firsts.tolist())):
             if beyond - first >= search.shingle_words:
                 size = search.window_words(beyond - first)
-                offsets = np.unique(np.linspace(0, beyond - first - size, _WINDOWS_PER_ITEM).round().astype(int))
-                prints[size].append(SlidingSimHash(hashes[first:beyond], size).windows(size)[offsets])
-                self._origins[size] += [(item, offset) for offset in offsets.tolist()]
+                prints[size].append(SlidingSimHash(hashes[first:beyond], size).windows(size))
+                self._origins[size] += [(item, offset) for offset in range(beyond - first - size + 1)]
         self._indexes = {size: HammingIndex(np.concatenate(own), search.radius) for size, own in prints.items()}
 
     def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
