@@ -107,6 +107,24 @@ def test_a_stopped_repair_is_completed_and_merges_equal_purchases(spark, lake):
     assert all(files) and untouched_files(lake) == files
 
 
+def test_a_withdrawal_follows_purchases_through_a_repair_of_their_labels(spark, lake):
+    refresh(lake, purchases(spark, purchase(age=21, category="FOOD"), purchase(age=22)), forest=None)
+    faulty = [
+        record(1, batch_id=7, age=20, category="Food "),
+        record(2, batch_id=7, age=21),
+        record(3, batch_id=7, age=22, education="Master"),
+        record(4, batch_id=7, age=23),
+    ]
+    take_in(lake, feed(spark, *faulty))
+    repair_labels(lake)
+    take_in(lake, feed(spark, record(5, batch_id=8, age=23, category="Food")))
+    withdraw_batches(lake, [7])
+
+    expected = [purchase(age=21), purchase(age=22), purchase(age=23, category="Food")]
+    assert_same_rows(lake.silver.read().select(*PURCHASE_COLUMNS), expected)
+    assert_gold_is_level(lake)
+
+
 def test_each_leaving_row_takes_one_copy_of_a_much_repeated_purchase(spark):
     stored = purchases(spark, *[purchase()] * 25_001, purchase(day=None), purchase(age=20), UNTOUCHED)
     leaving = purchases(spark, *[purchase()] * 3, *[purchase(age=20)] * 2, purchase(age=99))

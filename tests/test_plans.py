@@ -11,7 +11,7 @@ from tillage.ml.sql import BASELINE_ERRORS
 from tillage.operators import aggregates
 from tillage.operators import queries as operators
 from tillage.operators.cleaning import clean
-from tillage.operators.merge import distinct_except, missing_rows, on_touched_days
+from tillage.operators.merge import distinct_except, missing_rows, possible_matches
 from tillage.operators.sql import TOP_MONTHLY_PURCHASES
 from tillage.plans.bronze import land_records
 from tillage.quality import queries as quality
@@ -82,8 +82,9 @@ def test_a_merge_does_not_read_the_records_of_other_days(spark, lake):
         land_records(lake, feed(spark, *(record(100 * month + at, 1, datetime(2024, month, 9)) for at in range(10))))
     stored = lake.feed_records.read()
     load = stored.where("record_id IN (100, 300)")
-    matches = on_touched_days(stored, load, lake.feed_records.layout.date_column)
-    assert len(matches.collect()) == 20
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        matches = possible_matches(stored, load, "arrival_date", ["arrival_date"])
+        assert len(matches.collect()) == 20
     scan = matches._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 20
 
@@ -92,7 +93,7 @@ def test_only_the_ids_of_exactly_the_touched_days_leave_the_ledgers_scan(spark,
     records = [record(day, 1, datetime(2024, 1, day)) for day in range(1, 31)]
     land_records(lake, feed(spark, *records))
     ledger, load = lake.feed_records, feed(spark, *records[::2]).selectExpr("*", "date(arrived_at) AS arrival_date")
-    assert on_touched_days(ledger.read(), load, "arrival_date").count() == 15
+    assert possible_matches(ledger.read(), load, "arrival_date", ["arrival_date"]).count() == 15
     new = missing_rows(ledger, ledger.current(), load.replace(1, 99, "record_id"), key="record_id")
     assert "ReadSchema: struct<record_id:bigint,arrival_date:date>" in final_plan(new)
     assert [row.record_id for row in new.collect()] == [99]

@@ -1,8 +1,8 @@
-"""Adding rows to stored ones and taking rows out, shuffling only the stored rows of the days concerned."""
+"""Adding rows to stored ones and taking rows out, reading only the days concerned and shuffling little of them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from heapq import nlargest
 from itertools import pairwise
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tillage.functions.values import holds, sql_name
 from tillage.operators.packing import while_packed
-from tillage.session import cached
+from tillage.session import cached, stack
+from tillage.storage.scratch import stage
 from tillage.storage.table import Progress, Table
 from tillage.storage.versions import Version
 
+# One broadcast holds the 8-byte hashes of at most this many incoming rows.
+MAX_BROADCAST_ROWS = 4_000_000
 # The days of the incoming rows are covered by at most this many spans, which Parquet checks page by page.
 _MAX_SPANS = 8
 # The copies of one row are written out in runs of at most this many, which go to different tasks.
@@ -40,13 +43,54 @@ def insert_missing(
 
 
 def missing_rows(table: Table, version: Version | None, rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Those `rows`, once each, that a version of the table lacks. Only the days that they touch leave the scan."""
+    """Those `rows`, once each, that a version of the table lacks. Only their possible matches leave the scan."""
     if version is None or not version.folders:
         return while_packed(DataFrame.distinct, rows)
-    matches = on_touched_days(table.read(version), rows, version.layout.date_column)
+    compared = [key] if key else rows.columns
+    matches = possible_matches(table.read(version), rows, version.layout.date_column, compared)
     if key:
-        return while_packed(DataFrame.distinct, rows).join(matches.select(key), key, "left_anti").select(*rows.columns)
-    return while_packed(distinct_except, rows, matches.select(*rows.columns))
+        return while_packed(DataFrame.distinct, rows).join(matches, key, "left_anti").select(*rows.columns)
+    return while_packed(distinct_except, rows, matches)
+
+
+def possible_matches(
+    stored: DataFrame, rows: DataFrame, date_column: str | None, compared: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """All `stored` rows that equal one of `rows` in day and `compared` columns, and few others, without a shuffle.
+
+    The result has the `compared` and `carried` columns. Late rows touch many days with a few rows each. Those days are
+    taken in runs of at most `MAX_BROADCAST_ROWS` incoming rows, whose hashes are broadcast to a scan of just that run.
+    So each touched day is sifted once, and what passes grows with `rows` and not with the table. A day that alone has
+    more incoming rows passes whole, as does a table without a date column.
+    """
+    columns = [sql_name(name) for name in (*compared, *carried)]
+    if date_column is None:
+        return stored.select(*columns)
+    digest = F.xxhash64(*(F.col(sql_name(name)).cast(stored.schema[name].dataType) for name in compared))
+
+    def sift(days: list[int | None]) -> DataFrame:
+        is_in_run = _is_on_days(date_column, days)
+        digests = F.broadcast(rows.where(is_in_run).select(digest.alias("_digest")))
+        return stored.where(is_in_run).join(digests, digest == F.col("_digest"), "left_semi").select(*columns)
+
+    counts = _rows_per_day(rows, date_column)
+    quiet = {day: count for day, count in counts.items() if count <= MAX_BROADCAST_ROWS}
+    busy = stored.where(_is_on_days(date_column, counts.keys() - quiet.keys())).select(*columns)
+    # Runs after the first are written out one by one, so that their broadcasts are never needed together.
+    return stack([busy, *(stage(sift(days)) if number else sift(days) for number, days in enumerate(_runs(quiet)))])
+
+
+def _runs(counts: Mapping[int | None, int]) -> Iterator[list[int | None]]:
+    """The days in order, cut wherever their rows would overfill a broadcast."""
+    run, size = [], 0
+    for day in sorted(counts, key=lambda day: (day is None, day)):
+        if size + counts[day] > MAX_BROADCAST_ROWS:
+            yield run
+            run, size = [], 0
+        run.append(day)
+        size += counts[day]
+    if run:
+        yield run
 
 
 def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -62,7 +106,7 @@ def distinct_except(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def without_rows(stored: DataFrame, leaving: DataFrame, date_column: str) -> DataFrame:
     """The `stored` rows less one copy for each of the `leaving` ones. Rows of other days pass without a shuffle."""
-    touched = _is_on_touched_day(leaving, date_column)
+    touched = _is_on_days(date_column, _rows_per_day(leaving, date_column))
     return stored.where(~holds(touched)).unionByName(while_packed(_less_copies, stored.where(touched), leaving))
 
 
@@ -78,23 +122,21 @@ def _less_copies(rows: DataFrame, leaving: DataFrame) -> DataFrame:
     return bounded.withColumn("_copies", F.explode(F.sequence(F.lit(1), copies))).drop("_copies")
 
 
-def on_touched_days(stored: DataFrame, rows: DataFrame, date_column: str | None) -> DataFrame:
-    """The `stored` rows of exactly the days on which `rows` has any. The calendar bounds the list of those."""
-    return stored if date_column is None else stored.where(_is_on_touched_day(rows, date_column))
+def _rows_per_day(rows: DataFrame, date_column: str) -> dict[int | None, int]:
+    """The number of rows on each day since the epoch. The calendar bounds the size of this."""
+    return dict(rows.groupBy(F.unix_date(date_column)).count().collect())
 
 
-def _is_on_touched_day(rows: DataFrame, date_column: str) -> Column:
-    day = F.unix_date(date_column)
-    days = [number for (number,) in rows.select(day).distinct().collect()]
+def _is_on_days(date_column: str, days: Collection[int | None]) -> Column:
     if not days:
         return F.lit(False)
     # Parquet skips pages by the spans. The list then drops the rows of the days in between.
     listed = ", ".join("NULL" if number is None else str(number) for number in days)
     is_listed = F.expr(f"unix_date({sql_name(date_column)}) IN ({listed})")
-    return _on_days(date_column, days) & (day.isNull() | is_listed)
+    return _is_in_spans(date_column, days) & (F.isnull(date_column) | is_listed)
 
 
-def _on_days(date_column: str, days: Collection[int | None]) -> Column:
+def _is_in_spans(date_column: str, days: Collection[int | None]) -> Column:
     """A filter that passes these days since the epoch and skips the widest gaps between them."""
     value = sql_name(date_column)
     conditions = [f"{value} IS NULL"] if None in days else []

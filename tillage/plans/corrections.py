@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from tillage.functions.bands import MONTH_COLUMNS
 from tillage.operators.aggregates import BUYER_KEYS
 from tillage.operators.cleaning import enrich, misspelt, respell, valid_purchases
-from tillage.operators.merge import distinct_except, missing_rows, on_touched_days, without_rows
+from tillage.operators.merge import distinct_except, missing_rows, possible_matches, without_rows
 from tillage.operators.packing import while_packed
 from tillage.plans.bronze import append_feed_records
 from tillage.plans.gold import GOLD_TABLES, recount_gold, update_gold
 from tillage.plans.silver import update_silver
-from tillage.schemas import PURCHASE_COLUMNS
+from tillage.schemas import DECLARED_LABELS, PURCHASE_COLUMNS
 from tillage.session import small_frame
 from tillage.storage.lake import Lake
 from tillage.storage.scratch import broadcast_if_small, stage
@@ -35,8 +35,8 @@ def withdraw_batches(
     """Leave bronze, silver and gold as if some batches, given as ids or as a `batch_id` column, had never been loaded.
 
     Each of their records takes one row out of bronze. A purchase leaves silver only if no remaining bronze row equals
-    it. Unknown ids, and those withdrawn before, change nothing. The records stay in the ledger, so a redelivery does
-    not bring them back.
+    it, as it came or as `repair_labels` has since spelt it. Unknown ids, and those withdrawn before, change nothing.
+    The records stay in the ledger, so a redelivery does not bring them back.
     """
     if not isinstance(batches, DataFrame):
         batches = small_frame(lake.spark, [(batch_id,) for batch_id in batches], "batch_id bigint")
@@ -92,9 +92,8 @@ def _withdraw_from_silver(lake: Lake) -> None:
     if backlog is None:
         return
     bronze, withdrawn = lake.bronze.current(), valid_purchases(backlog.rows)
-    sources = valid_purchases(on_touched_days(lake.bronze.read(bronze), withdrawn, "purchase_date"))
-    stored = on_touched_days(lake.silver.read(backlog.base), withdrawn, "purchase_date").select(*PURCHASE_COLUMNS)
-    leaving = stage(while_packed(_without_source, withdrawn, sources, stored))
+    sources = valid_purchases(_under_any_label(lake.bronze.read(bronze), withdrawn))
+    leaving = stage(_without_source(withdrawn, sources, _under_any_label(lake.silver.read(backlog.base), withdrawn)))
 
     # Silver ends level with bronze only if the withdrawal is the one change of bronze that it has not seen.
     is_only_change = bronze.operation == "replace" and lake.silver.has_reached({bronze.table_id: bronze.number - 1})
@@ -102,8 +101,19 @@ def _withdraw_from_silver(lake: Lake) -> None:
     _correct_silver(lake, backlog.base, leaving, leaving.limit(0), progress)
 
 
+def _under_any_label(stored: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The `stored` rows that may equal one of the `purchases` in all but the labels."""
+    unlabelled = [name for name in PURCHASE_COLUMNS if name not in DECLARED_LABELS]
+    matches = possible_matches(stored, purchases, "purchase_date", unlabelled, carried=list(DECLARED_LABELS))
+    return stage(matches.select(*PURCHASE_COLUMNS))
+
+
 def _without_source(withdrawn: DataFrame, sources: DataFrame, stored: DataFrame) -> DataFrame:
-    return stored.intersect(distinct_except(withdrawn, sources))
+    """The `stored` purchases that stem from `withdrawn` ones and from none of the remaining `sources`."""
+    # A misspelt source that silver lacks as it came has been repaired, and now stands behind the right spelling.
+    repaired = respell(distinct_except(misspelt(sources), misspelt(stored)))
+    in_doubt = withdrawn.unionByName(respell(misspelt(withdrawn)))
+    return stored.intersect(while_packed(distinct_except, in_doubt, sources.unionByName(repaired)))
 
 
 def _correct_silver(lake: Lake, base: Version, leaving: DataFrame, arriving: DataFrame, progress: Progress) -> None:
