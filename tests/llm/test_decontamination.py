@@ -1,7 +1,10 @@
 """Sliding fingerprints and the Hamming index against brute force, and leaks planted in made-up documents."""
 
 import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -62,6 +65,54 @@ def test_disguised_and_edited_items_are_found_and_fragments_are_not(spark):
     assert min(found.values()) == pytest.approx(51 / 56)
 
 
+def leaks_by_brute_force(texts, items, threshold):
+    def shingles(words):
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    def unit(words):
+        weights = {key: n * math.log1p(len(items) / max(uses[key], 1)) for key, n in shingles(words).items()}
+        length = math.hypot(*weights.values())
+        return {key: weight / length for key, weight in weights.items()}
+
+    def passages(text, item):
+        yield from (text[at : at + len(item)] for at in range(max(len(text) - len(item), 0) + 1))
+        pairs = product(range(len(text) - 4), range(len(item) - 4))
+        aligned = {at - offset for at, offset in pairs if text[at : at + 5] == item[offset : offset + 5]}
+        yield from (text[max(at, 0) : at + len(item)] for at in aligned)
+
+    uses, leaks = Counter(key for item in items for key in shingles(item)), {}
+    for item_id, item in enumerate(items):
+        wanted = unit(item)
+        for doc_id, text in enumerate(texts):
+            if wanted.keys() & shingles(text).keys():
+                vectors = map(unit, passages(text, item))
+                best = max(sum(weight * wanted.get(key, 0) for key, weight in found.items()) for found in vectors)
+                if round(best, 9) >= threshold:
+                    leaks[doc_id, item_id] = best
+    return leaks
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(min_similarity=0.5, max_share_bytes=2000)])
+def test_edited_and_shortened_items_are_found_as_by_brute_force(spark, search):
+    # The items, some repetitive and some with a shared opening, and the damage to them are made up for the test.
+    def words(seed, count):
+        return re.findall(r"\w+", prose(seed, count).casefold())
+
+    items = [words(size, size) for size in (5, 15, 26, 38, 47, 59, 90)]
+    items += [words(1, 3) * 9, words(2, 7) * 3 + words(3, 9), *(words(4, 20) + words(seed, 12) for seed in (6, 7, 8))]
+    draw, texts = random.Random(0), []
+    for item in items * 3:
+        at, cut = draw.randrange(len(item)), draw.randint(1, len(item) // 3)
+        edits = [item[:at] + ["changed"] * added + item[at + gone :] for gone, added in ((3, 3), (0, 2), (2, 0))]
+        for passage in (*edits, item[cut:], item[:-cut], item[:-cut] * 2):
+            before, after = (words(draw.random(), draw.choice([0, 2, 30])) for _ in range(2))
+            texts.append(before + passage + after)
+    leaks = find_leaks(numbered(spark, map(" ".join, texts)), benchmark(spark, enumerate(map(" ".join, items))), search)
+    expected = leaks_by_brute_force(texts, items, search.min_similarity)
+    assert len(expected) > 50
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()} == pytest.approx(expected)
+
+
 def test_every_window_of_an_item_leads_to_it(spark):
     search = LeakSearch(radius=0)
     size = search.window_words(200)

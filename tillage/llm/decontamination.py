@@ -1,13 +1,14 @@
 """Find benchmark items inside documents, also when case, punctuation or a word here and there has changed.
 
-A window slides over every document word by word, once for each size of item, and gets a SimHash of its word pairs.
-A multi-index of 16-bit blocks (Norouzi, Punjani and Fleet, 2012) finds every item fingerprint within a Hamming radius.
-Each candidate is then verified by the exact cosine of its weighted word shingles.
+A passage is a stretch of a document as long as the item. It is shorter only if the document is, or if a shared shingle
+places the item across the document's beginning or end. Every shingle of a document is looked up among those of the
+items. The shared ones bound the cosine of each passage from above, and all passages whose bound reaches the threshold
+are verified by the exact cosine. So no leak is missed.
 
-Benchmarks have hundreds of different lengths, and each window size costs a pass over the words. So lengths are rounded
-down to a ladder of sizes, and an item is indexed by all its windows of that size. Verification always sets the whole
-item against a passage of its own length. A passage with all of an item's words in order is always found; an edited one
-is found if one of its windows stays within the radius.
+Several passages can be equally good, as around a shortened item. To align the item among them, a window slides over
+them word by word and gets a SimHash of its word pairs. A multi-index of 16-bit blocks (Norouzi, Punjani and Fleet,
+2012) finds every item fingerprint within a Hamming radius. Item lengths are rounded down to a ladder of sizes, and an
+item is indexed by all its windows of that size.
 
 Only the benchmark travels, in shares of bounded size. Documents are never shuffled.
 """
@@ -17,9 +18,10 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import xxhash
@@ -36,6 +38,10 @@ _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: int, wor
 _WINDOWS_AT_ONCE = 16_384
 # Window sizes lie at most this many words apart, so that even a very long item has few windows.
 _MAX_SIZE_GAP = 32
+# Bounds are lowered by this much, so that rounding never rules out a passage right at the threshold.
+_SLACK = 1e-6
+# Squared weights are whole numbers on this scale, so that sums over a sliding passage do not drift.
+_WEIGHT_SCALE = 1 << 60
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,9 @@ class LeakSearch:
 
     A passage leaks an item if the cosine of their shingles of `shingle_words` words is `min_similarity` or more.
     A shingle weighs its count times its inverse frequency among the items, so phrases that many items share count
-    little. Window sizes grow by the factor `size_step`; at 1 every length has its own. The benchmark is searched for in
-    shares of about `max_share_bytes` of text, with one pass over the documents for each.
+    little. Window sizes grow by the factor `size_step`; at 1 every length has its own. That and `radius` only choose
+    among equally good passages, and never decide whether there is a leak. The benchmark is searched for in shares of
+    about `max_share_bytes` of text, with one pass over the documents for each.
     """
 
     shingle_words: int = 5
@@ -57,6 +64,8 @@ class LeakSearch:
     def __post_init__(self) -> None:
         if self.shingle_words < 2 or not 0 <= self.radius < 64 or self.size_step < 1 or self.max_share_bytes < 1:
             raise ValueError(f"unusable settings: {self}")
+        if self.min_similarity <= 0:
+            raise ValueError("min_similarity must be positive, or every passage would leak every item")
 
     def window_words(self, item_words: int) -> int:
         """The largest size on the ladder that fits into an item."""
@@ -156,14 +165,73 @@ class SlidingSimHash:
         return np.packbits(ones > pairs // 2).view(np.uint64)
 
 
+class _ShingleIndex:
+    """Finds all passages that share enough shingles with an item to reach `min_similarity`.
+
+    A shingle's mass is its part of the squared length of the item's vector. By the Cauchy-Schwarz inequality, a
+    passage's squared cosine is at most the mass that it shares. Repeats and hash collisions only raise that bound.
+    """
+
+    def __init__(self, items: Words, square_weight: Callable[[str], int], search: LeakSearch) -> None:
+        self._size = search.shingle_words
+        self._spans = np.diff(items.firsts) - self._size + 1
+        self._needed = np.full(len(self._spans), search.min_similarity**2 - _SLACK)
+        keys = _shingle_hashes(_word_hashes(items), self._size)
+        masses = np.zeros(len(keys))
+        for item in np.flatnonzero(self._spans > 0):
+            first, beyond = items.firsts[item : item + 2]
+            shingles = _shingle_list(items.between(first, beyond), self._size)
+            counts, places = Counter(shingles), {shingle: at for at, shingle in enumerate(shingles, first)}
+            commonest_first = sorted(counts, key=square_weight)
+            own = np.array([counts[shingle] ** 2 * square_weight(shingle) for shingle in commonest_first], float)
+            own /= own.sum()
+            # The commonest shingles are taken as shared without a look, so a stock phrase does not lead to every item.
+            granted = np.cumsum(own) < self._needed[item] / 4
+            self._needed[item] -= own[granted].sum()
+            masses[[places[shingle] for shingle in commonest_first]] = np.where(granted, 0, own)
+        listed = np.flatnonzero(masses)
+        listed = listed[np.argsort(keys[listed])]
+        self._keys, self._items, self._masses = keys[listed], items.owners(listed), masses[listed]
+        self._is_listed = np.zeros(16 << len(listed).bit_length(), bool)
+        self._is_listed[self._slots(self._keys)] = True
+
+    def search(self, words: Words, word_hashes: np.ndarray) -> dict[tuple[int, int], list[range]]:
+        """Per text and item, the words at which such a passage may begin. It may overhang either end of the text."""
+        keys = _shingle_hashes(word_hashes, self._size)
+        places = np.flatnonzero(self._is_listed.take(self._slots(keys)))
+        firsts, beyonds = (np.searchsorted(self._keys, keys[places], side) for side in ("left", "right"))
+        places, entries = np.repeat(places, beyonds - firsts), spread(firsts, beyonds - firsts)
+        order = np.argsort(self._items[entries], kind="stable")
+        places, items, masses = places[order], self._items[entries[order]], self._masses[entries[order]]
+        # A passage whose first shared shingle is this one has to reach as far as the one that completes the mass.
+        sums, hits = np.cumsum(masses), np.arange(len(places))
+        lasts = np.maximum(np.searchsorted(sums, sums - masses + self._needed[items]), hits)
+        hits = np.flatnonzero(lasts < np.searchsorted(items, items, "right"))
+        items, latest, reach = items[hits], places[hits], places[lasts[hits]]
+        texts, earliest = words.owners(latest), reach - self._spans[items] + 1
+        fits = (earliest <= latest) & (texts == words.owners(reach + self._size - 1))
+        found = defaultdict(list)
+        for text, item, first, last in np.column_stack([texts, items, earliest, latest])[fits].tolist():
+            stretches = found[text, item]
+            if stretches and first <= stretches[-1].stop:
+                first = stretches.pop().start
+            stretches.append(range(first, last + 1))
+        return found
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (len(self._is_listed) - 1)
+
+
 class _LeakFinder:
-    """One share of the benchmark, indexed by window size. Called with texts, it lists the leaks of each."""
+    """One share of the benchmark, indexed by shingle and by window. Called with texts, it lists the leaks of each."""
 
     def __init__(
         self, ids: Sequence[int], texts: list[bytes], frequencies: Mapping[str, int], total: int, search: LeakSearch
     ) -> None:
-        self._ids, self._frequencies, self._total, self._search = ids, frequencies, total, search
+        self._ids, self._frequencies, self._search = ids, frequencies, search
+        self._squares = {n: int(math.log1p(total / n) ** 2 * _WEIGHT_SCALE) for n in {1, *frequencies.values()}}
         self._items = _plain_words(texts)
+        self._shingles = _ShingleIndex(self._items, self._square_weight, search)
         hashes = _word_hashes(self._items)
         prints, self._origins = defaultdict(list), defaultdict(list)
         for item, (first, beyond) in enumerate(pairwise(self._items.firsts.tolist())):
@@ -175,47 +243,74 @@ class _LeakFinder:
 
     def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
         words = _plain_words(texts)
-        leaks = [[] for _ in texts]
-        for (text, item), candidates in self._candidates(words).items():
-            passage = self._best_passage(words, text, item, [start for _, start in sorted(candidates)])
-            if passage[0] >= self._search.min_similarity:
+        hashes, leaks = _word_hashes(words), [[] for _ in texts]
+        for (text, item), stretches in self._shingles.search(words, hashes).items():
+            inside = range(*words.firsts[text : text + 2].tolist())
+            if passage := self._best_passage(words, hashes, inside, item, stretches):
                 leaks[text].append((self._ids[item], *passage))
         return leaks
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[tuple[int, int]]]:
-        """Per text and item, the distance of each close window and the word at which the item would then begin."""
-        hashes, largest = _word_hashes(words), max(self._indexes, default=0)
-        owners = np.repeat(np.arange(len(words.firsts) - 1), np.diff(words.firsts))
-        step, found = max(_WINDOWS_AT_ONCE, largest), defaultdict(set)
-        for first in range(0, len(hashes), step):
-            sliding = SlidingSimHash(hashes[first : first + step + largest], largest)
-            for size, index in self._indexes.items():
-                for window, stored, distance in index.search(sliding.windows(size)[:step]):
-                    start, (item, offset) = first + window, self._origins[size][stored]
-                    if owners[start] == owners[start + size - 1]:
-                        found[int(owners[start]), item].add((distance, start - offset))
-        return found
-
-    def _best_passage(self, words: Words, text: int, item: int, starts: list[int]) -> tuple[float, int, int]:
+    def _best_passage(
+        self, words: Words, hashes: np.ndarray, text: range, item: int, stretches: list[range]
+    ) -> tuple[float, int, int] | None:
+        """The similarity, first word and length of the best passage that begins in `stretches`, if it is a leak."""
         item_words = self._items.between(*self._items.firsts[item : item + 2])
-        wanted = self._unit_vector(item_words)
-        text_first, text_beyond = words.firsts[text : text + 2].tolist()
-        best = (-1.0, 0, 0)
-        for start in dict.fromkeys(starts):
-            first, beyond = max(start, text_first), min(start + len(item_words), text_beyond)
-            found = self._unit_vector(words.between(first, beyond))
-            similarity = round(sum(weight * wanted.get(shingle, 0.0) for shingle, weight in found.items()), 9)
-            if similarity > best[0]:
-                best = (similarity, first - text_first, beyond - first)
-            if similarity == 1:
-                break
-        return best
-
-    def _unit_vector(self, words: list[str]) -> dict[str, float]:
-        counts = _shingles(words, self._search.shingle_words)
-        weights = {key: uses * math.log1p(self._total / self._frequencies.get(key, 1)) for key, uses in counts.items()}
-        length = math.hypot(*weights.values())
-        return {shingle: weight / length for shingle, weight in weights.items()}
+        length, item_shingles = len(item_words), _shingle_list(item_words, self._search.shingle_words)
+        cosines = dict(leak for starts in stretches for leak in self._verified(words, text, item_shingles, starts))
+        if not cosines:
+            return None
+        best = max(cosines.values())
+        distances = {start: math.inf for start, cosine in cosines.items() if cosine == best}
+        if len(distances) > 1:
+            for starts in stretches:
+                for start, distance in self._alignments(hashes, _covered(starts, length, text), item, length):
+                    if start in distances:
+                        distances[start] = min(distances[start], distance)
+        _, start = min((distance, start) for start, distance in distances.items())
+        passage = _covered(range(start, start + 1), length, text)
+        return best, passage.start - text.start, len(passage)
+
+    def _verified(self, words: Words, text: range, item: list[str], starts: range) -> Iterator[tuple[int, float]]:
+        """The start and cosine of each passage that leaks an item's shingles. At each step one enters, one leaves."""
+        size, wanted = self._search.shingle_words, Counter(item)
+        covered = _covered(starts, len(item) + size - 1, text)
+        shingles = _shingle_list(words.between(covered.start, covered.stop), size)
+        weights = list(map(self._square_weight, shingles))
+        item_square = sum(uses * uses * self._square_weight(shingle) for shingle, uses in wanted.items())
+        held, product, square, entered = dict.fromkeys(shingles, 0), 0, 0, 0
+        for first, start in enumerate(starts, starts.start - covered.start):
+            beyond = min(first + len(item), len(shingles))
+            steps = [(at, 1) for at in range(entered, beyond)] + ([(first - 1, -1)] if first > 0 else [])
+            for at, change in steps:
+                shingle = shingles[at]
+                product += change * wanted.get(shingle, 0) * weights[at]
+                square += (2 * change * held[shingle] + 1) * weights[at]
+                held[shingle] += change
+            entered = beyond
+            cosine = round(product / math.sqrt(square * item_square), 9)
+            if cosine >= self._search.min_similarity:
+                is_whole = beyond - max(first, 0) == min(len(item), len(text) - size + 1)
+                if is_whole or any(map(eq, shingles[max(first, 0) : beyond], item[max(-first, 0) :])):
+                    yield start, cosine
+
+    def _alignments(self, hashes: np.ndarray, covered: range, item: int, length: int) -> Iterator[tuple[int, int]]:
+        """For each window close to one of the item's, the word at which the item would begin, and the distance."""
+        size = self._search.window_words(length)
+        step = max(_WINDOWS_AT_ONCE, size)
+        for first in range(covered.start, covered.stop - size + 1, step):
+            sliding = SlidingSimHash(hashes[first : min(first + step + size - 1, covered.stop)], size)
+            for window, stored, distance in self._indexes[size].search(sliding.windows(size)):
+                owner, offset = self._origins[size][stored]
+                if owner == item:
+                    yield first + window - offset, distance
+
+    def _square_weight(self, shingle: str) -> int:
+        return self._squares[self._frequencies.get(shingle, 1)]
+
+
+def _covered(starts: range, length: int, text: range) -> range:
+    """The words of a text that passages of this length cover from these starts."""
+    return range(max(starts[0], text.start), min(starts[-1] + length, text.stop))
 
 
 def _plain_words(texts: list[bytes]) -> Words:
@@ -228,7 +323,19 @@ def _word_hashes(words: Words) -> np.ndarray:
 
 
 def _shingles(words: list[str], size: int) -> Counter[str]:
-    return Counter(map(" ".join, zip(*(words[shift:] for shift in range(size)))))
+    return Counter(_shingle_list(words, size))
+
+
+def _shingle_list(words: list[str], size: int) -> list[str]:
+    return list(map(" ".join, zip(*(words[shift:] for shift in range(size)))))
+
+
+def _shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
+    keys = np.zeros(max(len(word_hashes) - size + 1, 0), np.uint64)
+    for shift in range(size):
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys += word_hashes[shift : shift + len(keys)]
+    return keys
 
 
 def _blocks(prints: np.ndarray) -> np.ndarray:
