@@ -79,6 +79,28 @@ def test_hot_conversations_are_cut_into_bounded_pieces_and_lose_no_turn(spark):
     assert said[:1000] == sorted(said[1000:], key=int) == list(map(str, range(1000)))
 
 
+@pytest.mark.parametrize("template, turns_per_piece", [(ChatTemplate(), 1), (TAGGED, 4)])
+def test_pieces_concatenate_to_the_whole_conversation(spark, template, turns_per_piece):
+    # Made-up turns with sparse, negative, tied and missing numbers.
+    draw = random.Random(2)
+    numbers, roles = [None, -3, 0, 0, 0, 1, 2, 5, 9000], ["user", "assistant", "assistant", "tool", None]
+    rows = [(draw.choice([None, 1, 2]), draw.choice(numbers), draw.choice(roles), f"{n % 9}</s>") for n in range(120)]
+    pieces = format_conversations(turns(spark, rows), template, turns_per_piece)
+    whole = format_conversations(turns(spark, rows), template)
+    joined = dict.fromkeys([None, 1, 2], "")
+    for row in pieces.orderBy("piece").collect():
+        joined[row.conv_id] += row.formatted
+    assert_same_rows(whole.select("conv_id", "formatted"), list(joined.items()))
+    assert_same_rows(audit_conversations(pieces, template), audit_conversations(whole, template).collect())
+
+
+def test_a_short_conversation_with_sparse_numbers_is_one_piece(spark):
+    # Made-up turns.
+    rows = [(1, -1, "user", "a"), (1, 5000, "user", "b"), (1, None, "assistant", "c")]
+    formatted = format_conversations(turns(spark, rows)).select("formatted")
+    assert_same_rows(formatted, [("<s>[INST]a[MORE]b[/INST][REPLY]c</s>",)])
+
+
 @pytest.mark.parametrize("separator", ["|", "[INST]", "INST", "]]", "a\\b"])
 def test_templates_that_could_not_be_read_back_are_refused(separator):
     with pytest.raises(ValueError):

@@ -16,10 +16,10 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillage.llm.expressions import running_sum, text_or_empty
+from tillage.llm.expressions import let, running_sum, text_or_empty
 from tillage.llm.joins import look_up
 from tillage.storage.scratch import stage
 
@@ -108,19 +108,20 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `piece`, `formatted` and `loss_spans`.
 
-    A span has the `start`, counted from 0, and the `length` in characters of one trained turn. A conversation whose
-    turn numbers are all from 0 to below `turns_per_piece` is one row. A longer one, which might not fit into a task,
-    has a complete formatted text for each such range of turns, and sorting by `piece` puts those in order.
+    A span has the `start`, counted from 0 in its piece, and the `length` in characters of one trained turn. A
+    conversation of up to `turns_per_piece` turns is one row. A longer one, which might not fit into a task, comes in
+    pieces of at most that many turns. Sorted by `piece`, they concatenate to exactly the whole conversation's text.
+    `piece` has its `number` from 0, the `total` of pieces, and the role whose open block it `resumes`, if any.
 
     Null roles and texts count as empty, and rows with a null `conv_id` form one conversation. Turns without a number
-    make a last piece. Every row is a turn, repeated ones too. Ties are ordered by role and text; if they overfill a
-    piece they are dealt over several, and that order holds within each. An empty table gives an empty result.
+    come last. Every row is a turn, repeated ones too. Ties are ordered by role and text. An empty table gives an empty
+    result.
     """
     role, text = text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    rows = _in_pieces(turns.select("conv_id", "turn", role, text), turns_per_piece)
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    pieces = rows.groupBy("conv_id", "piece").agg(ordered.alias("turns"))
-    parts = pieces.select("conv_id", "piece", _parts(_blocks(F.col("turns"), template), template).alias("parts"))
+    said = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("said")
+    pieces = _in_pieces(turns.select(F.struct("conv_id").alias("conversation"), said), turns_per_piece)
+    in_order = _parts(_blocks(F.col("turns"), template), F.col("piece"), F.col("stays_open"), template)
+    parts = pieces.select("conversation.conv_id", "piece", in_order.alias("parts"))
 
     def span(part: Column, end: Column) -> Column:
         length = F.length(part["text"])
@@ -133,13 +134,13 @@ def format_conversations(
 
 
 def audit_conversations(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests per conversation, read back from formatted text alone, to compare with its source.
+    """Counts and SHA-256 digests per conversation, read back from its formatted pieces, to compare with its source.
 
     `turns_sha256` is over each turn's role, a line break, its text and a line break. `loss_sha256` is over the text
     under the loss mask. A digest cannot be computed in parts, so this check holds each conversation in one row.
-    Only the conversations that may have several pieces are shuffled for that.
+    Only the conversations that have several pieces are shuffled for that.
     """
-    turns = template.read_turns("formatted").alias("turns")
+    turns = template.read_turns(_self_contained(F.col("formatted"), F.col("piece"), template)).alias("turns")
     loss = template.read_loss_text("formatted", "loss_spans").alias("loss")
     conversation = F.struct("conv_id").alias("conversation")
     read = pieces.select(conversation, "piece", turns, loss, F.length("formatted").cast("bigint").alias("chars"))
@@ -147,10 +148,8 @@ def audit_conversations(pieces: DataFrame, template: ChatTemplate = ChatTemplate
     texts = F.struct("piece", F.array_join(listing, "").alias("listing"), "loss")
     listed = read.select("conversation", F.size("turns").cast("bigint").alias("n_turns"), texts.alias("texts"), "chars")
 
-    is_further_piece = "piece.unnumbered OR piece.stretch != 0 OR piece.tie IS NOT NULL"
-    split = stage(pieces.where(is_further_piece).select(conversation).distinct())
-    single = look_up(listed, split, "conversation", "left_anti").withColumn("texts", F.array("texts"))
-    several = look_up(listed, split, "conversation", "left_semi").groupBy("conversation")
+    single = listed.where("texts.piece.total = 1").withColumn("texts", F.array("texts"))
+    several = listed.where("texts.piece.total > 1").groupBy("conversation")
     gathered = several.agg(
         F.sum("n_turns").alias("n_turns"),
         F.sort_array(F.collect_list("texts")).alias("texts"),
@@ -166,19 +165,41 @@ def audit_conversations(pieces: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def _self_contained(formatted: Column, piece: Column, template: ChatTemplate) -> Column:
+    """A piece with its first block opened and its last one closed. Reading skips a closer that is one too many."""
+    reopened = F.concat(template.opener(piece["resumes"]), F.substr(formatted, F.lit(len(template.separator) + 1)))
+    return F.concat(F.when(piece["resumes"].isNull(), formatted).otherwise(reopened), F.lit(template.other_role[2]))
+
+
 def _in_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
-    """Add `piece`, which rises with the turn and has about `turns_per_piece` rows at most."""
+    """Each `piece` of a `conversation` with its sorted `turns`, and whether its last block `stays_open`."""
     if turns_per_piece < 1:
         raise ValueError("a piece needs room for at least one turn")
-    stretch = F.expr(f"turn DIV {turns_per_piece} - int(turn % {turns_per_piece} < 0)")
-    rows = rows.withColumn("range", F.struct("conv_id", stretch.alias("stretch")))
-    # Turn numbers bound a piece only while they are distinct. A range with more rows than numbers is split by turn,
-    # and each turn into shares. The task that a row comes from tells its copies apart, and is the same on a retry.
-    shares = rows.groupBy("range").agg(F.ceil(F.count("*") / turns_per_piece).alias("shares"))
-    share = F.pmod(F.xxhash64("role", "text", F.spark_partition_id()), "shares").alias("share")
-    tie = F.when(F.col("shares").isNotNull(), F.struct("turn", share)).alias("tie")
-    piece = F.struct(F.isnull("turn").alias("unnumbered"), "range.stretch", tie).alias("piece")
-    return look_up(rows, stage(shares.where("shares > 1")), "range").select("conv_id", "turn", "role", "text", piece)
+    turns = F.sort_array(F.collect_list("said")).alias("turns")
+    long = stage(rows.groupBy("conversation").count().where(F.col("count") > turns_per_piece).drop("count"))
+    only = F.expr("named_struct('number', 0, 'total', 1L, 'resumes', string(NULL))").alias("piece")
+    short = look_up(rows, long, "conversation", "left_anti")
+    whole = short.groupBy("conversation").agg(turns, only, F.lit(False).alias("stays_open"))
+    if long.isEmpty():
+        return whole
+
+    # A sort by ranges spreads a conversation over many tasks and keeps its order, also among tied turns. The task that
+    # a row comes from tells its copies apart. The cuts depend on sampled ranges, so they are stored before any use.
+    ordered = look_up(rows, long, "conversation", "left_semi").withColumn("task", F.spark_partition_id())
+    run = F.expr(f"monotonically_increasing_id() DIV {turns_per_piece}").alias("run")
+    cut = stage(ordered.orderBy("conversation.conv_id", "said", "task").select("conversation", "said", run))
+    runs = cut.groupBy("conversation", "run")
+    roles = runs.agg(F.min("said")["role"].alias("opening"), F.max("said")["role"].alias("closing"))
+    conversation = Window.partitionBy("conversation")
+    in_order = conversation.orderBy("run")
+    piece = F.struct(
+        (F.row_number().over(in_order) - 1).alias("number"),
+        F.count("*").over(conversation).alias("total"),
+        F.when(F.lag("closing").over(in_order) == F.col("opening"), F.col("opening")).alias("resumes"),
+    )
+    stays_open = F.lead("opening").over(in_order).eqNullSafe(F.col("closing"))
+    edges = stage(roles.select("conversation", "run", piece.alias("piece"), stays_open.alias("stays_open")))
+    return whole.unionByName(look_up(runs.agg(turns), edges, ["conversation", "run"]).drop("run"))
 
 
 def _blocks(turns: Column, template: ChatTemplate) -> Column:
@@ -194,19 +215,24 @@ def _blocks(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _parts(blocks: Column, template: ChatTemplate) -> Column:
-    """The markers and texts in order, each with whether it is `trained` on."""
+def _parts(blocks: Column, piece: Column, stays_open: Column, template: ChatTemplate) -> Column:
+    """The markers and texts of a piece in order, each with whether it is `trained` on."""
 
     def part(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def of_block(block: Column) -> Column:
-        role = block["role"]
+    def of_block(block: Column, is_first: Column, is_last: Column) -> Column:
+        role, is_resumed = block["role"], is_first & piece["resumes"].isNotNull()
 
         def of_turn(text: Column, at: Column) -> Column:
-            lead = F.when(at == 0, template.opener(role)).otherwise(template.separator)
+            lead = F.when((at == 0) & ~is_resumed, template.opener(role)).otherwise(template.separator)
             return F.array(part(lead), part(text, role.isin(*template.trained_roles)))
 
-        return F.concat(F.flatten(F.transform(block["texts"], of_turn)), F.array(part(template.closer(role))))
+        closer = F.when(is_last & stays_open, "").otherwise(template.closer(role))
+        return F.concat(F.flatten(F.transform(block["texts"], of_turn)), F.array(part(closer)))
+
+    def of_blocks(bound: Column) -> Column:
+        return F.flatten(F.transform(bound, lambda block, at: of_block(block, at == 0, at == F.size(bound) - 1)))
 
-    return F.concat(F.array(part(F.lit(template.begin))), F.flatten(F.transform(blocks, of_block)))
+    begin = F.when(piece["number"] == 0, template.begin).otherwise("")
+    return F.concat(F.array(part(begin)), let(blocks, of_blocks))
