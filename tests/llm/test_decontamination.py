@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -141,6 +142,20 @@ def test_phrases_that_many_items_share_weigh_little(spark):
     assert find_leaks(docs, items).collect() == []
 
 
+def test_the_benchmark_is_indexed_without_being_collected(spark):
+    items = benchmark(spark, [(number, prose(number)) for number in range(30)])
+    docs, fetched, collect = numbered(spark, [prose(3), prose(17), prose(99)]), [], type(items).collect
+
+    def recording(frame):
+        fetched.extend(rows := collect(frame))
+        return rows
+
+    with mock.patch.object(type(items), "collect", recording):
+        leaks = find_leaks(docs, items, LeakSearch(max_share_bytes=5000))
+    assert len(fetched) <= 1
+    assert_same_rows(leaks, [(0, 3, 1.0, 0, 60), (1, 17, 1.0, 0, 60)])
+
+
 def test_odd_rows(spark):
     item, chinese = prose(1, 20), "下列哪一项是正确的答案"
     items = benchmark(spark, [(1, item), (1, item), (None, chinese), (2, None), (3, ""), (4, "too few words")])

@@ -22,17 +22,22 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from operator import eq
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.blocks import Block, Words, decoded, per_text, spread
 from tillage.llm.expressions import text_or_empty
 from tillage.llm.fuse_filter import mix
 from tillage.session import stack
-from tillage.storage.scratch import stage
+from tillage.storage.files import Folder
+from tillage.storage.scratch import scratch_folder, stage
 
 _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: int, words: int>>"
 _WINDOWS_AT_ONCE = 16_384
@@ -95,7 +100,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leak_columns(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    """For each share of the benchmark, an expression that lists the leaks in the column `text`."""
+    """For each share of the benchmark, an expression that lists the leaks in the column `text`.
+
+    A task indexes each share and stores it in the shared folder. The expression holds only the share's name.
+    """
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
     shares = math.ceil((size or 1) / search.max_share_bytes)
@@ -107,12 +115,46 @@ def _leak_columns(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
 
     uses = items.select("share", F.explode(per_text(distinct_shingles, "array<string>", "text")).alias("shingle"))
     tally = uses.groupBy("shingle").agg(F.count("*").alias("items"), F.collect_set("share").alias("shares"))
-    common = stage(tally.where("items > 1"))
-    for share in range(shares):
-        own = items.where(F.col("share") == share).select("item_id", F.col("text").cast("binary")).distinct().collect()
-        frequencies = dict(common.where(F.array_contains("shares", share)).select("shingle", "items").collect())
-        finder = _LeakFinder([row[0] for row in own], [bytes(row[1]) for row in own], frequencies, count, search)
-        yield per_text(finder, _LEAKS, "text")
+    common = stage(tally.where("items > 1").select(F.explode("shares").alias("share"), "shingle", "items"))
+
+    def indexed(key: tuple, own: pa.Table, shared: pa.Table) -> pa.Table:
+        frequencies = dict(zip(shared["shingle"].to_pylist(), shared["items"].to_pylist()))
+        finder = _LeakFinder(own["item_id"].to_pylist(), own["text"].to_pylist(), frequencies, count, search)
+        return pa.table({"share": [key[0].as_py()], "finder": [cloudpickle.dumps(finder)]})
+
+    spark = benchmark.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "benchmark"))
+    distinct = items.select("share", "item_id", F.col("text").cast("binary")).distinct()
+    by_share = distinct.groupBy("share").cogroup(common.groupBy("share"))
+    by_share.applyInArrow(indexed, "share bigint, finder binary").write.parquet(folder.path, "append", "share")
+    names = sorted(folder.glob("share=*"))
+    if not names:
+        yield F.array().cast(_LEAKS)
+    local_path = _reach_from_tasks(spark, folder.path)
+    for name in names:
+        yield per_text(_StoredFinder(local_path, name), _LEAKS, "text")
+
+
+def _reach_from_tasks(spark: SparkSession, folder: str) -> Callable[[], str]:
+    """What gives a task the local path of a shared folder. Unless it is mounted, each executor fetches a copy."""
+    if folder.startswith("file:"):
+        return lambda: folder.removeprefix("file:")
+    spark.sparkContext.addFile(folder, recursive=True)
+    return lambda: SparkFiles.get(folder.rpartition("/")[2])
+
+
+class _StoredFinder:
+    """The finder of one share, which a task reads from the shared folder when it first needs it."""
+
+    def __init__(self, folder: Callable[[], str], name: str) -> None:
+        self._folder, self._name, self._finder = folder, name, None
+
+    def __call__(self, texts: list[bytes]) -> list[list[tuple]]:
+        if self._finder is None:
+            (file,) = Path(self._folder(), self._name).glob("part-*.parquet")
+            with pq.ParquetFile(file) as stored:
+                self._finder = cloudpickle.loads(stored.read(use_threads=False)["finder"][0].as_py())
+        return self._finder(texts)
 
 
 class HammingIndex:
