@@ -48,12 +48,17 @@ def live_files(table: Table, version: Version) -> DataFrame:
     """The folder and bytes of each data file. Spark lists them in parallel and opens none."""
     if not version.folders:
         return small_frame(table.spark, [], "folder string, bytes bigint")
-    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return list_files(table.spark, table.locations(version, version.folders)).drop("modified")
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `folder`, `bytes` and `modified` epoch second of the files below a table's `paths`, hidden ones aside."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     encoded = F.regexp_extract("_metadata.file_path", f".*/({WRITE_COLUMN}=.*)/", 1)
     # The path is a URI, in which a plus sign stands for itself.
     folder = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    listing = reader.load(table.locations(version, version.folders))
-    return listing.select(folder.alias("folder"), F.col("length").alias("bytes"))
+    modified = F.col("modificationTime").cast("double").alias("modified")
+    return reader.load(paths).select(folder.alias("folder"), F.col("length").alias("bytes"), modified)
 
 
 def partition_inventory(table: Table, small_bytes: int | None = None) -> DataFrame:

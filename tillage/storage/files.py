@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
+class Entry(NamedTuple):
+    """A listed name, when it last changed in seconds since the epoch, and its bytes unless it is a folder."""
+
+    name: str
+    modified: float
+    size: int | None
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take names relative to it."""
 
@@ -32,10 +41,6 @@ class Folder:
         """Whether there is a file, and not a folder, of that name."""
         return self.exists(name) and self._fs.getFileStatus(self._at(name)).isFile()
 
-    def modified_at(self, name: str) -> float:
-        """When the file or folder last changed, in seconds since the epoch."""
-        return self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000
-
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files below a folder and their bytes."""
         summary = self._fs.getContentSummary(self._at(name))
@@ -43,9 +48,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a wildcard pattern."""
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        return [name for name, _ in self._matches(pattern)]
+
+    def entries(self, pattern: str) -> list[Entry]:
+        """The files and folders that match a wildcard pattern, with what the listing itself tells of them."""
+        return [
+            Entry(name, match.getModificationTime() / 1000, match.getLen() if match.isFile() else None)
+            for name, match in self._matches(pattern)
+        ]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -90,5 +100,10 @@ class Folder:
         is_own = f"{self.path}/{top}" in _own_folders and ".." not in below
         return is_own and self._fs.delete(self._at(name), True)
 
+    def _matches(self, pattern: str) -> list[tuple]:
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return [("/".join(match.getPath().toString().split("/")[-depth:]), match) for match in matches]
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

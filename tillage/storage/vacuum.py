@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tillage.session import small_frame
+from tillage.session import small_frame, stack
+from tillage.storage.compaction import list_files
+from tillage.storage.files import literal_path
 from tillage.storage.table import RETIRED_MARK, WRITE_COLUMN, Table
 from tillage.storage.versions import write_of
 
@@ -36,8 +38,7 @@ def vacuum(
         raise ValueError("the retention period must not be negative")
     cutoff = (time.time() if now is None else now) - retention.total_seconds()
     report = []
-    for folder in sorted(_stale_folders(table, cutoff)):
-        files, size = table.data.usage(folder)
+    for folder, files, size in sorted(_stale_folders(table, cutoff)):
         removed = not dry_run and table.data.remove_if_own(folder)
         report.append((f"{table.data.path}/{folder}", files, size, "removed" if removed else "stale"))
     if left := [size for _, _, size, status in report if status == "stale"]:
@@ -45,17 +46,36 @@ def vacuum(
     return small_frame(table.spark, report, "folder string, file_count bigint, total_bytes bigint, status string")
 
 
-def _stale_folders(table: Table, cutoff: float) -> Iterator[str]:
-    """The unused folders of the writes that were made, and last lost a folder, no later than `cutoff`."""
+def _stale_folders(table: Table, cutoff: float) -> list[Row]:
+    """Name, files and bytes of the unused folders of writes that last changed or lost a folder by `cutoff`."""
     # A write is marked before the pointer drops it, so the pointer has to be read before the marks.
-    live = table.current().folders
-    marks = table.data.glob(f"{WRITE_COLUMN}=*/{RETIRED_MARK}*")
-    lately_retired = {write_of(mark) for mark in marks if int(mark.rpartition(RETIRED_MARK)[2]) > cutoff}
-    depths = {write_of(folder): folder.count("/") for folder in live}
-    for write in table.data.glob(f"{WRITE_COLUMN}=*"):
-        if write in lately_retired or table.data.modified_at(write) > cutoff:
-            continue
-        if write in depths:
-            yield from set(table.data.glob(write + "/*=*" * depths[write])) - live
-        else:
-            yield write
+    spark, version = table.spark, table.current()
+    depths = {write_of(folder): folder.count("/") for folder in version.folders}
+    old = [write.name for write in table.data.entries(f"{WRITE_COLUMN}=*") if write.modified <= cutoff]
+    due = [write for write in old if write not in depths or write in version.partial_writes]
+    if not due:
+        return []
+    writes = small_frame(spark, [(write, depths.get(write, 0) + 1) for write in due], "write string, levels int")
+    live = small_frame(spark, [(folder,) for folder in version.folders], "folder string")
+    listed = list_files(spark, [literal_path(f"{table.data.path}/{write}") for write in due])
+    # Each write has a row of its own, so that one without any file is reported too.
+    bare = writes.selectExpr("write AS folder", "0 AS files", "0 AS bytes")
+    files = stack([listed.withColumn("files", F.lit(1)), _hidden_files(table, set(due)), bare])
+    files = files.withColumn("write", F.substring_index("folder", "/", 1)).join(writes, "write")
+    recent = files.groupBy("write").agg(F.max("modified").alias("modified")).where(F.col("modified") > cutoff)
+    # A write without a live folder goes whole. Of any other only partitions go, and never a folder above them.
+    inside = files.where("regexp_like(folder || '/', '^([^/]*=[^/]*/){' || levels || '}')")
+    placed = inside.withColumn("folder", F.expr("substring_index(folder, '/', levels)"))
+    stale = placed.join(live, "folder", "left_anti").join(recent, "write", "left_anti")
+    return stale.groupBy("folder").agg(F.sum("files"), F.sum("bytes")).collect()
+
+
+def _hidden_files(table: Table, writes: set[str]) -> DataFrame:
+    """What Spark's listing skips in each write: marks, dated by their names, and the leftovers of a stopped job."""
+    rows = []
+    for name, modified, size in table.data.entries(f"{WRITE_COLUMN}=*/_*"):
+        write, _, leaf = name.partition("/")
+        if write in writes and "=" not in leaf:
+            moment = float(leaf.removeprefix(RETIRED_MARK)) if leaf.startswith(RETIRED_MARK) else modified
+            rows.append((write, moment, *(table.data.usage(name) if size is None else (1, size))))
+    return small_frame(table.spark, rows, "folder string, modified double, files bigint, bytes bigint")
