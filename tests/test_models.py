@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -404,6 +405,13 @@ def test_predicting_shuffles_no_row(data, model):
     assert "Exchange" not in final_plan(model.predict(data.rows))
 
 
+def test_a_forest_scores_similar_buyers_together_and_as_from_stock_vectors(data, model):
+    stock = model.regressor.transform(data.encoding.transform(data.rows)).drop("features")
+    assert_same_rows(model.predict(data.rows), stock, tolerance=0)
+    buyers = [row[:-1] for row in model.predict(data.rows.coalesce(1)).select(*INPUTS, "prediction").collect()]
+    assert len(list(groupby(buyers))) == len(set(buyers)) < len(buyers)
+
+
 def test_scoring_scans_the_requests_once_and_shuffles_none(spark, small_dir, model):
     plan = final_plan(scoring.score(REQUESTS.read(spark, small_dir), model))
     assert plan.count("FileScan") == 1
