@@ -1,5 +1,7 @@
 """Trees grown from the totals of cells are those that MLlib grows from the single rows."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -7,10 +9,11 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, purchase, purchases, setting
-from tillage.ml import pooling
+from tillage.ml import models, pooling, training
 from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
+from tillage.ml.tracking import RunLog
 from tillage.operators.cleaning import clean
 from tillage.storage.scratch import stage
 
@@ -115,3 +118,10 @@ def test_pooled_boosting_equals_stock_boosting_on_the_rows_given_the_same_thresh
     assert_same_rows(boosted.predict(rows), stock.transform(encoded).drop("features"))
     boosted.regressor.save(str(tmp_path / "trees"))
     assert spark.read.parquet(str(tmp_path / "trees/data")).agg(F.max("nodeData.rawCount")).first()[0] < ROWS / 10
+
+
+def test_tuning_adds_up_the_rows_once_for_all_sizes(rows, lake):
+    with mock.patch.object(models, "pooled_points", wraps=pooling.pooled_points) as added_up:
+        report = training.tune_forest(rows, RunLog(lake), [ForestSize(2, 1), SIZE]).collect()
+    assert added_up.call_count == 1
+    assert [row.chosen for row in report] == [False, True]
