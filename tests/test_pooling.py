@@ -125,3 +125,11 @@ def test_tuning_adds_up_the_rows_once_for_all_sizes(rows, lake):
         report = training.tune_forest(rows, RunLog(lake), [ForestSize(2, 1), SIZE]).collect()
     assert added_up.call_count == 1
     assert [row.chosen for row in report] == [False, True]
+
+
+def test_a_contest_pools_the_rows_of_both_tree_models(rows, lake):
+    with mock.patch.object(models, "pooled_points", wraps=pooling.pooled_points) as added_up:
+        report = training.compare_models(rows, RunLog(lake), SIZE, Boosting(num_trees=2)).collect()
+    assert added_up.call_count == 2
+    assert [row.model for row in report if row.chosen] == ["linear"]
+    assert all(0 < row.validation_rmse < rows.agg(F.stddev(TARGET)).first()[0] for row in report)
