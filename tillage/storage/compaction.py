@@ -68,16 +68,16 @@ def partition_inventory(table: Table, small_bytes: int | None = None) -> DataFra
     """
     version = table.current()
     keys = version.layout.partition_by
-    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    # Only a file's first row carries its size, which counts each file once without grouping every row by a long path.
+    size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
     if version.folders:
-        rows = table.read_folders(version, version.folders, _file=path, _bytes=size)
+        rows = table.read_folders(version, version.folders, _bytes=size)
     else:
-        rows = table.read(version).withColumns({"_file": F.lit(""), "_bytes": F.lit(0).cast("bigint")})
-    files = rows.groupBy(*keys, "_file", "_bytes").count()
+        rows = table.read(version).withColumn("_bytes", F.lit(0).cast("bigint"))
     small_files = [F.count_if(F.col("_bytes") < small_bytes).alias("small_files")] if small_bytes else []
-    return files.groupBy(*keys).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
+    return rows.groupBy(*keys).agg(
+        F.sum(F.lit(1)).alias("row_count"),
+        F.count("_bytes").alias("file_count"),
         F.sum("_bytes").alias("total_bytes"),
         F.max("_bytes").alias("largest_file_bytes"),
         *small_files,
