@@ -1,20 +1,22 @@
 """Trees grown from the totals of cells are those that MLlib grows from the single rows."""
 
+import math
 from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, purchase, purchases, setting
+from tests.support import assert_same_rows, final_plan, purchase, purchases, setting
 from tillage.ml import models, pooling, training
 from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
 from tillage.ml.tracking import RunLog
-from tillage.operators.cleaning import clean
+from tillage.operators.cleaning import clean, enrich
 from tillage.storage.scratch import stage
 
 ROWS = 6000
@@ -47,6 +49,18 @@ def forest(rows):
     return fit_forest(rows, FeatureEncoding.fit(rows), SIZE)
 
 
+@pytest.fixture
+def looked_up():
+    """Counts how often rows look up their cell's prediction."""
+    original = models.AmountModel._predict_by_cell
+    with mock.patch.object(models.AmountModel, "_predict_by_cell", autospec=True, side_effect=original) as watched:
+        yield watched
+
+
+def stock_predictions(model, rows):
+    return model.regressor.transform(model.encoding.transform(rows)).drop("features")
+
+
 def points_of(rows, encoding, **resampling):
     cells = pooling.Cells.fit(rows, ROWS, encoding)
     dealt = pooling.deal_by_cell(rows, cells, rows.groupBy(cells.number()).count(), 2)
@@ -133,3 +147,38 @@ def test_a_contest_pools_the_rows_of_both_tree_models(rows, lake):
     assert added_up.call_count == 2
     assert [row.model for row in report if row.chosen] == ["linear"]
     assert all(0 < row.validation_rmse < rows.agg(F.stddev(TARGET)).first()[0] for row in report)
+
+
+def test_trees_grow_from_sparse_vectors(rows):
+    many_labels = rows.withColumn("product_category", F.expr("string(int(income / 1e4))"))
+    with mock.patch.object(GBTRegressor, "fit", autospec=True) as fit:
+        fit_boosted_trees(many_labels, FeatureEncoding.fit(many_labels))
+    assert {type(point.features) for point in fit.call_args.args[1].collect()} == {SparseVector}
+
+
+def test_predictions_by_cell_equal_the_stock_ones_on_and_beside_every_threshold(spark, rows, forest):
+    borders = pooling.Cells.fit(rows, ROWS, forest.encoding).borders["income"]
+    incomes = [math.nextafter(border, side) for border in borders for side in (0, border, math.inf)]
+    buyers = [
+        purchase(age, income, category=category)
+        for age in (22, 31, 32, 55, 56, None)
+        for income in (*incomes, -math.inf, math.inf, math.nan, None)
+        for category in ("a", "b", "unseen", None)
+    ]
+    asked = enrich(stage(purchases(spark, *buyers, *buyers[:9])))
+    predicted = forest.predict(asked)
+    assert_same_rows(predicted, stock_predictions(forest, asked), 0)
+    own_way, shared_way = final_plan(predicted).split("BroadcastExchange")
+    assert "Exchange" not in own_way and "Sort" not in own_way
+    assert "HashAggregate" in shared_way
+
+
+def test_rows_beyond_the_shared_cells_get_their_own_prediction(rows, forest, monkeypatch):
+    monkeypatch.setattr(models, "MAX_SHARED_CELLS", 3)
+    assert_same_rows(forest.predict(rows), stock_predictions(forest, rows), 0)
+
+
+def test_trees_without_any_threshold_predict_by_cell(rows, forest, looked_up):
+    stumps = fit_forest(rows, forest.encoding, ForestSize(2, 0))
+    assert_same_rows(stumps.predict(rows), stock_predictions(stumps, rows), 0)
+    assert looked_up.call_count == 1
