@@ -182,3 +182,10 @@ def test_trees_without_any_threshold_predict_by_cell(rows, forest, looked_up):
     stumps = fit_forest(rows, forest.encoding, ForestSize(2, 0))
     assert_same_rows(stumps.predict(rows), stock_predictions(stumps, rows), 0)
     assert looked_up.call_count == 1
+
+
+def test_a_contest_picks_out_the_validation_rows_once_for_all_candidates(rows, lake, looked_up):
+    training.compare_models(rows, RunLog(lake), ForestSize(2, 1), Boosting(num_trees=1))
+    for_forest, for_boosting = (set(call.args[1].inputFiles()) for call in looked_up.call_args_list)
+    assert for_forest == for_boosting
+    assert for_forest.isdisjoint(rows.inputFiles())
