@@ -10,8 +10,8 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, purchase, purchases, setting
-from tillage.ml import models, pooling, training
+from tests.support import assert_same_rows, feed, final_plan, purchase, purchases, record, setting
+from tillage.ml import models, pooling, scoring, training
 from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
@@ -57,6 +57,10 @@ def looked_up():
         yield watched
 
 
+def row_by_row(spark):
+    return setting(spark, MIN_POOLED_ROWS_SETTING, str(10**18))
+
+
 def stock_predictions(model, rows):
     return model.regressor.transform(model.encoding.transform(rows)).drop("features")
 
@@ -189,3 +193,12 @@ def test_a_contest_picks_out_the_validation_rows_once_for_all_candidates(rows, l
     for_forest, for_boosting = (set(call.args[1].inputFiles()) for call in looked_up.call_args_list)
     assert for_forest == for_boosting
     assert for_forest.isdisjoint(rows.inputFiles())
+
+
+def test_the_feed_monitor_reports_the_same_by_cell(spark, rows, forest, looked_up):
+    records = [record(at, age=10 + at, income=2000.0 * at, category="abc"[at % 3]) for at in range(90)]
+    arrivals = feed(spark, *records, *records[:20])
+    with row_by_row(spark):
+        expected = scoring.monitor_feed(arrivals, forest, rows)
+    assert_same_rows(scoring.monitor_feed(arrivals, forest, rows), expected)
+    assert looked_up.call_count == 1
