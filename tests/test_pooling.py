@@ -202,3 +202,9 @@ def test_the_feed_monitor_reports_the_same_by_cell(spark, rows, forest, looked_u
         expected = scoring.monitor_feed(arrivals, forest, rows)
     assert_same_rows(scoring.monitor_feed(arrivals, forest, rows), expected)
     assert looked_up.call_count == 1
+
+
+def test_a_forest_needs_no_scan_of_its_own_to_decide_on_resampling(rows, forest):
+    with mock.patch.object(rows, "count", wraps=rows.count) as counted:
+        assert fit_forest(rows, forest.encoding, ForestSize(2, 1)).regressor.getBootstrap()
+    assert counted.call_count == 0
