@@ -208,3 +208,9 @@ def test_a_forest_needs_no_scan_of_its_own_to_decide_on_resampling(rows, forest)
     with mock.patch.object(rows, "count", wraps=rows.count) as counted:
         assert fit_forest(rows, forest.encoding, ForestSize(2, 1)).regressor.getBootstrap()
     assert counted.call_count == 0
+
+
+def test_a_backtest_predicts_the_later_year_by_cell(rows, forest, looked_up):
+    both_years = rows.union(rows.withColumn("purchase_year", F.lit(2023)))
+    assert_same_rows(training.backtest_forest(both_years, 2020, 2024, SIZE), stock_predictions(forest, rows), 0)
+    assert looked_up.call_count == 1
