@@ -11,12 +11,14 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, feed, final_plan, purchase, purchases, record, setting
-from tillage.ml import models, pooling, scoring, training
+from tillage.ml import evaluation, models, pooling, scoring, training
 from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
 from tillage.ml.tracking import RunLog
 from tillage.operators.cleaning import clean, enrich
+from tillage.plans.gold import build_gold
+from tillage.plans.silver import write_silver
 from tillage.storage.scratch import stage
 
 ROWS = 6000
@@ -214,3 +216,11 @@ def test_a_backtest_predicts_the_later_year_by_cell(rows, forest, looked_up):
     both_years = rows.union(rows.withColumn("purchase_year", F.lit(2023)))
     assert_same_rows(training.backtest_forest(both_years, 2020, 2024, SIZE), stock_predictions(forest, rows), 0)
     assert looked_up.call_count == 1
+
+
+def test_the_gold_stage_tests_its_forest_by_cell(rows, lake, looked_up):
+    write_silver(lake, rows)
+    run = build_gold(lake, SIZE)
+    predicted = stock_predictions(RunLog(lake).load_model(), training.TrainingData.prepare(rows).test)
+    assert run.rmse == pytest.approx(evaluation.overall_rmse(predicted), rel=1e-12)
+    assert looked_up.call_count == 1
