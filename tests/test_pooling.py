@@ -19,7 +19,9 @@ from tillage.ml.tracking import RunLog
 from tillage.operators.cleaning import clean, enrich
 from tillage.plans.gold import build_gold
 from tillage.plans.silver import write_silver
+from tillage.sources.replay import replay_table
 from tillage.storage.scratch import stage
+from tillage.streaming.scoring import live_predictions, score_stream
 
 ROWS = 6000
 SIZE = ForestSize(num_trees=3, max_depth=4)
@@ -59,6 +61,12 @@ def looked_up():
         yield watched
 
 
+@pytest.fixture(scope="module")
+def requests(spark):
+    asked = [record(at, age=10 + at, income=2000.0 * at, category=["a", "b", "c", None][at % 4]) for at in range(90)]
+    return feed(spark, *asked).selectExpr("record_id AS request_id", "age", "income", "education", "product_category")
+
+
 def row_by_row(spark):
     return setting(spark, MIN_POOLED_ROWS_SETTING, str(10**18))
 
@@ -224,3 +232,11 @@ def test_the_gold_stage_tests_its_forest_by_cell(rows, lake, looked_up):
     predicted = stock_predictions(RunLog(lake).load_model(), training.TrainingData.prepare(rows).test)
     assert run.rmse == pytest.approx(evaluation.overall_rmse(predicted), rel=1e-12)
     assert looked_up.call_count == 1
+
+
+def test_each_increment_of_a_stream_is_scored_by_cell(spark, requests, forest, lake, tmp_path, looked_up):
+    requests.repartition(2).write.parquet(path := str(tmp_path / "requests"))
+    score_stream(lake, replay_table(spark, path, requests.schema, increments=2), forest)
+    with row_by_row(spark):
+        assert_same_rows(live_predictions(lake).read(), scoring.score(requests, forest), 0)
+    assert looked_up.call_count == 2
