@@ -75,6 +75,10 @@ def stock_predictions(model, rows):
     return model.regressor.transform(model.encoding.transform(rows)).drop("features")
 
 
+def held_out_predictions(model, data):
+    return stock_predictions(model, data.test).unionByName(data.train, allowMissingColumns=True)
+
+
 def points_of(rows, encoding, **resampling):
     cells = pooling.Cells.fit(rows, ROWS, encoding)
     dealt = pooling.deal_by_cell(rows, cells, rows.groupBy(cells.number()).count(), 2)
@@ -240,3 +244,9 @@ def test_each_increment_of_a_stream_is_scored_by_cell(spark, requests, forest, l
     with row_by_row(spark):
         assert_same_rows(live_predictions(lake).read(), scoring.score(requests, forest), 0)
     assert looked_up.call_count == 2
+
+
+def test_only_the_cells_of_held_out_rows_are_predicted(rows, forest, looked_up):
+    data = training.TrainingData.prepare(rows)
+    assert_same_rows(data.with_predictions(forest), held_out_predictions(forest, data), 0)
+    assert_same_rows(looked_up.call_args.args[2], data.test)
