@@ -18,7 +18,9 @@ from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit
 from tillage.ml.tracking import RunLog
 from tillage.operators.cleaning import clean, enrich
 from tillage.plans.gold import build_gold
+from tillage.plans.refresh import refresh
 from tillage.plans.silver import write_silver
+from tillage.schemas import PURCHASE_COLUMNS
 from tillage.sources.replay import replay_table
 from tillage.storage.scratch import stage
 from tillage.streaming.scoring import live_predictions, score_stream
@@ -250,3 +252,10 @@ def test_only_the_cells_of_held_out_rows_are_predicted(rows, forest, looked_up):
     data = training.TrainingData.prepare(rows)
     assert_same_rows(data.with_predictions(forest), held_out_predictions(forest, data), 0)
     assert_same_rows(looked_up.call_args.args[2], data.test)
+
+
+def test_a_refresh_trains_and_tests_its_forest_by_cell(rows, lake, looked_up):
+    with mock.patch.object(models, "pooled_points", wraps=pooling.pooled_points) as added_up:
+        refresh(lake, rows.select(*PURCHASE_COLUMNS), SIZE)
+    assert (added_up.call_count, looked_up.call_count) == (1, 1)
+    assert RunLog(lake).load_model().regressor.getNumTrees == SIZE.num_trees
