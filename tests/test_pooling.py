@@ -259,3 +259,12 @@ def test_a_refresh_trains_and_tests_its_forest_by_cell(rows, lake, looked_up):
         refresh(lake, rows.select(*PURCHASE_COLUMNS), SIZE)
     assert (added_up.call_count, looked_up.call_count) == (1, 1)
     assert RunLog(lake).load_model().regressor.getNumTrees == SIZE.num_trees
+
+
+def test_a_reloaded_forest_scores_requests_by_cell_however_it_was_trained(spark, rows, requests, tmp_path, looked_up):
+    with row_by_row(spark):
+        trained = fit_forest(rows, FeatureEncoding.fit(rows), SIZE)
+        expected = scoring.score(requests, trained)
+    trained.save(spark, path := str(tmp_path / "model"))
+    assert_same_rows(scoring.score(requests, models.AmountModel.load(spark, path)), expected, 0)
+    assert looked_up.call_count == 1
