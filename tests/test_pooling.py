@@ -268,3 +268,8 @@ def test_a_reloaded_forest_scores_requests_by_cell_however_it_was_trained(spark,
     trained.save(spark, path := str(tmp_path / "model"))
     assert_same_rows(scoring.score(requests, models.AmountModel.load(spark, path)), expected, 0)
     assert looked_up.call_count == 1
+
+
+def test_both_sides_of_the_split_are_counted_together(rows):
+    data = training.TrainingData.prepare(rows, validation_share=0.25)
+    assert data.sizes() == {"train_rows": data.train.count(), "test_rows": data.test.count()}
