@@ -273,3 +273,10 @@ def test_a_reloaded_forest_scores_requests_by_cell_however_it_was_trained(spark,
 def test_both_sides_of_the_split_are_counted_together(rows):
     data = training.TrainingData.prepare(rows, validation_share=0.25)
     assert data.sizes() == {"train_rows": data.train.count(), "test_rows": data.test.count()}
+
+
+def test_segment_errors_are_the_same_by_cell(rows, forest, looked_up):
+    data = training.TrainingData.prepare(rows)
+    expected = evaluation.errors_by(held_out_predictions(forest, data))
+    assert_same_rows(evaluation.errors_by(data.with_predictions(forest)), expected)
+    assert looked_up.call_count == 1
