@@ -280,3 +280,9 @@ def test_segment_errors_are_the_same_by_cell(rows, forest, looked_up):
     expected = evaluation.errors_by(held_out_predictions(forest, data))
     assert_same_rows(evaluation.errors_by(data.with_predictions(forest)), expected)
     assert looked_up.call_count == 1
+
+
+def test_calibration_is_the_same_by_cell(rows, forest, looked_up):
+    expected = evaluation.calibration(stock_predictions(forest, rows))
+    assert_same_rows(evaluation.calibration(forest.predict(rows)), expected)
+    assert looked_up.call_count == 1
