@@ -286,3 +286,11 @@ def test_calibration_is_the_same_by_cell(rows, forest, looked_up):
     expected = evaluation.calibration(stock_predictions(forest, rows))
     assert_same_rows(evaluation.calibration(forest.predict(rows)), expected)
     assert looked_up.call_count == 1
+
+
+def test_boosted_trees_predict_the_same_by_cell(spark, rows, forest, looked_up):
+    boosted = fit_boosted_trees(rows, forest.encoding, Boosting(num_trees=3))
+    with row_by_row(spark):
+        expected = boosted.predict(rows)
+    assert_same_rows(boosted.predict(rows), expected, 0)
+    assert looked_up.call_count == 1
