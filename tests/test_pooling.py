@@ -294,3 +294,18 @@ def test_boosted_trees_predict_the_same_by_cell(spark, rows, forest, looked_up):
         expected = boosted.predict(rows)
     assert_same_rows(boosted.predict(rows), expected, 0)
     assert looked_up.call_count == 1
+
+
+def test_resamples_need_no_sort_by_spark_and_do_not_depend_on_how_the_rows_arrive(spark, rows, forest):
+    _, dealt, points = points_of(rows, forest.encoding, trees=3, seed=SEED)
+    assert "Sort" not in final_plan(points)
+    expected = points.collect()
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"):
+        assert_same_rows(pooling.pooled_points(dealt.sortWithinPartitions(F.desc(TARGET)), 3, SEED), expected, 0)
+
+
+def test_points_keep_the_totals_of_a_task_with_several_runs_of_rows(spark):
+    dealt = spark.range(25_001, numPartitions=1).selectExpr("id % 7 AS cell", f"double(id % 1000) AS {TARGET}")
+    totals = [F.expr(f"sum(purchases * pow({TARGET}, {power}))") for power in range(3)]
+    single = dealt.withColumn("purchases", F.lit(1.0))
+    assert_same_rows(pooling.pooled_points(dealt).groupBy("cell").agg(*totals), single.groupBy("cell").agg(*totals))
