@@ -1,6 +1,7 @@
 """Trees grown from the totals of cells are those that MLlib grows from the single rows."""
 
 import math
+import sys
 from unittest import mock
 
 import numpy as np
@@ -309,3 +310,21 @@ def test_points_keep_the_totals_of_a_task_with_several_runs_of_rows(spark):
     totals = [F.expr(f"sum(purchases * pow({TARGET}, {power}))") for power in range(3)]
     single = dealt.withColumn("purchases", F.lit(1.0))
     assert_same_rows(pooling.pooled_points(dealt).groupBy("cell").agg(*totals), single.groupBy("cell").agg(*totals))
+
+
+def test_points_keep_the_totals_of_amounts_whose_squares_overflow(spark):
+    amounts = f"(id + 1) * IF(id < 2, 1e200, 1.0D) AS {TARGET}"
+    points = pooling.pooled_points(spark.range(4, numPartitions=1).selectExpr("id DIV 2 AS cell", amounts))
+    assert_same_rows(points.drop("tree"), [(0, 1e200, 1.0), (0, 2e200, 1.0), (1, 3.0, 1.0), (1, 4.0, 1.0)])
+
+
+@pytest.mark.parametrize("huge", [1e120, sys.float_info.max])
+def test_huge_amounts_do_not_make_the_trees_walk_every_row(spark, rows, forest, huge):
+    # The absurd amounts are made up for the test.
+    faulty = [purchase(22, 1e4 + at, amount=huge, category="a") for at in range(90)]
+    train = stage(rows.union(enrich(purchases(spark, *faulty))))
+    with mock.patch.object(models, "pooled_points", wraps=pooling.pooled_points) as added_up:
+        fitted = [fit_forest(train, forest.encoding, SIZE), fit_boosted_trees(train, forest.encoding, Boosting(2, 2))]
+    assert added_up.call_count == 2
+    for model in fitted:
+        assert all(0 < row.prediction <= huge for row in model.predict(rows).collect())
