@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, feed, final_plan, purchase, purchases, record, setting
-from tillage.ml import evaluation, models, pooling, scoring, training
+from tillage.ml import evaluation, models, pooling, queries, scoring, training
 from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
@@ -328,3 +328,13 @@ def test_huge_amounts_do_not_make_the_trees_walk_every_row(spark, rows, forest,
     assert added_up.call_count == 2
     for model in fitted:
         assert all(0 < row.prediction <= huge for row in model.predict(rows).collect())
+
+
+def test_the_split_is_drawn_once_and_stored_with_the_model_rows(spark, rows, tmp_path):
+    unusable = purchases(spark, purchase(age=17), purchase(income=math.inf), purchase(category=""))
+    raw = rows.select(*PURCHASE_COLUMNS).union(unusable).union(purchases(spark, purchase(day=None), purchase(day=None)))
+    raw.write.parquet(str(tmp_path / "customer_purchases.parquet"))
+    data, expected = queries.training_data(spark, str(tmp_path)), training.TrainingData.prepare(clean(raw))
+    assert data.encoding == expected.encoding
+    assert_same_rows(data.rows, expected.rows, 0)
+    assert "xxhash64" not in final_plan(data.test)
