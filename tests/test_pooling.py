@@ -338,3 +338,14 @@ def test_the_split_is_drawn_once_and_stored_with_the_model_rows(spark, rows, tmp
     assert data.encoding == expected.encoding
     assert_same_rows(data.rows, expected.rows, 0)
     assert "xxhash64" not in final_plan(data.test)
+
+
+def test_the_feed_monitor_merges_redeliveries_only_once(spark, rows, forest, looked_up):
+    records = [record(at, age=20 + at, category="a") for at in range(30)]
+    (month,) = scoring.monitor_feed(feed(spark, *records, *records), forest, rows).collect()
+    assert (month.scored_records, month.skipped_records) == (20, 10)
+    assert "Aggregate" not in final_plan(looked_up.call_args.args[2])
+
+
+def test_cells_taken_from_other_rows_change_no_prediction(rows, forest):
+    assert_same_rows(forest.predict(rows, like=rows.where("age = 22")), stock_predictions(forest, rows), 0)
