@@ -17,6 +17,7 @@ from tillage.ml.dataset import SEED, TARGET
 from tillage.ml.encoding import FeatureEncoding
 from tillage.ml.models import MIN_POOLED_ROWS_SETTING, Boosting, ForestSize, fit_boosted_trees, fit_forest, fit_forests
 from tillage.ml.tracking import RunLog
+from tillage.operators.aggregates import label_counts
 from tillage.operators.cleaning import clean, enrich
 from tillage.plans.gold import build_gold
 from tillage.plans.refresh import refresh
@@ -349,3 +350,11 @@ def test_the_feed_monitor_merges_redeliveries_only_once(spark, rows, forest, loo
 
 def test_cells_taken_from_other_rows_change_no_prediction(rows, forest):
     assert_same_rows(forest.predict(rows, like=rows.where("age = 22")), stock_predictions(forest, rows), 0)
+
+
+def test_labels_are_ranked_by_their_rows_but_counted_by_their_combinations(spark):
+    varied = [purchase(age, category="a") for age in (22, 40, 70)]
+    bought = enrich(purchases(spark, *varied, *[purchase(category="c"), purchase(category="b")] * 4))
+    with mock.patch("tillage.ml.encoding.label_counts", wraps=label_counts) as counted:
+        assert FeatureEncoding.fit(bought).labels["product_category"] == ["b", "c", "a"]
+    assert counted.call_args.args[0].count() == 5
