@@ -25,6 +25,7 @@ from tillage.plans.silver import write_silver
 from tillage.schemas import PURCHASE_COLUMNS
 from tillage.sources.replay import replay_table
 from tillage.storage.scratch import stage
+from tillage.streaming.queries import stream_score_requests
 from tillage.streaming.scoring import live_predictions, score_stream
 
 ROWS = 6000
@@ -358,3 +359,18 @@ def test_labels_are_ranked_by_their_rows_but_counted_by_their_combinations(spark
     with mock.patch("tillage.ml.encoding.label_counts", wraps=label_counts) as counted:
         assert FeatureEncoding.fit(bought).labels["product_category"] == ["b", "c", "a"]
     assert counted.call_args.args[0].count() == 5
+
+
+@pytest.fixture(scope="module")
+def raw_dir(rows, requests, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("raw")
+    rows.select(*PURCHASE_COLUMNS).write.parquet(str(folder / "customer_purchases.parquet"))
+    requests.withColumn("requested_at", F.localtimestamp()).write.parquet(str(folder / "scoring_requests.parquet"))
+    return str(folder)
+
+
+def test_a_stream_is_scored_by_a_forest_that_learns_from_the_stored_split(spark, raw_dir, rows, requests, forest):
+    with mock.patch.object(models, "fit_forest", return_value=forest) as fit:
+        assert_same_rows(stream_score_requests(spark, raw_dir), scoring.score(requests, forest), 0)
+    assert_same_rows(fit.call_args.args[0], training.TrainingData.prepare(rows).train, 0)
+    assert "xxhash64" not in final_plan(fit.call_args.args[0])
