@@ -374,3 +374,10 @@ def test_a_stream_is_scored_by_a_forest_that_learns_from_the_stored_split(spark,
         assert_same_rows(stream_score_requests(spark, raw_dir), scoring.score(requests, forest), 0)
     assert_same_rows(fit.call_args.args[0], training.TrainingData.prepare(rows).train, 0)
     assert "xxhash64" not in final_plan(fit.call_args.args[0])
+
+
+def test_calibration_finds_the_held_out_rows_without_drawing_them_again(spark, raw_dir, rows, forest):
+    with mock.patch.object(models, "fit_forest", return_value=forest):
+        bands = queries.forest_calibration(spark, raw_dir)
+    assert_same_rows(bands, evaluation.calibration(stock_predictions(forest, training.TrainingData.prepare(rows).test)))
+    assert "xxhash64" not in final_plan(bands)
