@@ -381,3 +381,12 @@ def test_calibration_finds_the_held_out_rows_without_drawing_them_again(spark, r
         bands = queries.forest_calibration(spark, raw_dir)
     assert_same_rows(bands, evaluation.calibration(stock_predictions(forest, training.TrainingData.prepare(rows).test)))
     assert "xxhash64" not in final_plan(bands)
+
+
+def test_boosted_predictions_find_the_held_out_rows_without_drawing_them_again(spark, raw_dir, rows):
+    data = training.TrainingData.prepare(rows)
+    boosted = fit_boosted_trees(data.train, data.encoding, Boosting(2, 2))
+    with mock.patch.object(models, "fit_boosted_trees", return_value=boosted):
+        predicted = queries.boosted_predictions(spark, raw_dir)
+    assert_same_rows(predicted, held_out_predictions(boosted, data).select(*predicted.columns), 0)
+    assert "xxhash64" not in final_plan(predicted)
