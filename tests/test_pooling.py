@@ -390,3 +390,13 @@ def test_boosted_predictions_find_the_held_out_rows_without_drawing_them_again(s
         predicted = queries.boosted_predictions(spark, raw_dir)
     assert_same_rows(predicted, held_out_predictions(boosted, data).select(*predicted.columns), 0)
     assert "xxhash64" not in final_plan(predicted)
+
+
+def test_points_are_shuffled_without_their_vectors_and_give_the_same_trees(rows, forest, monkeypatch):
+    frame = type(rows)
+    with mock.patch.object(frame, "repartitionById", autospec=True, side_effect=frame.repartitionById) as shuffled:
+        narrow = fit_forest(rows, forest.encoding, SIZE)
+    assert "features" not in shuffled.call_args.args[0].columns
+    monkeypatch.setattr("tillage.storage.scratch.MAX_SMALL_BYTES", 0)
+    wide = fit_forest(rows, forest.encoding, SIZE)
+    assert narrow.regressor.toDebugString.splitlines()[1:] == wide.regressor.toDebugString.splitlines()[1:]
